@@ -1,0 +1,95 @@
+"""Reports on stop tables, and cross-checks between them and the service table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trackloom.functions.text import comparable_name
+from trackloom.functions.times import seconds_until, stop_seconds
+from trackloom.operators.keyed import fan_out_join, skew_join
+from trackloom.operators.services import with_plain_train_no
+from trackloom.operators.stops import calling_order, current_stops
+from trackloom.schemas import SERVICE_KEY, SERVICE_PAIR
+from trackloom.session import materialize
+
+
+def stop_segments(stop_rows: DataFrame) -> DataFrame:
+    """Each stop with the next one: ``run_s`` to get there, and ``dwell_s`` spent waiting before."""
+    linked = calling_order(with_plain_train_no(stop_rows)).with_next(current_stops(stop_rows), "arrival", "station")
+    departure = stop_seconds("departure")
+    return linked.where(F.isnotnull("next")).select(
+        "train_no",
+        "stop_seq",
+        F.col("station").alias("from_station"),
+        F.col("next.station").alias("to_station"),
+        seconds_until(departure, stop_seconds("next.arrival")).alias("run_s"),
+        seconds_until(stop_seconds("arrival"), departure).alias("dwell_s"),
+    )
+
+
+def stopping_patterns(stop_rows: DataFrame) -> DataFrame:
+    """The lines of each network: its trains grouped by the exact sequence of stations they call at."""
+    train = ["network_id", "train_no"]
+    named = current_stops(stop_rows, train).withColumn("name", comparable_name("station")).where("name != ''")
+    in_order = F.sort_array(F.collect_list(F.struct("stop_seq", "name")))
+    return (
+        named.groupBy(*train)
+        .agg(in_order["name"].alias("pattern"))
+        .groupBy("network_id", "pattern")
+        .agg(F.min("train_no").alias("first_train"), F.count("*").alias("n_trains"))
+        .selectExpr("network_id", "first_train", "pattern", "CAST(size(pattern) AS BIGINT) AS n_stops", "n_trains")
+    )
+
+
+def check_departures(services: DataFrame, stop_rows: DataFrame) -> DataFrame:
+    """A ``verdict`` on whether each service leaves at the minute that its train's stop table shows."""
+    calls = (
+        current_stops(stop_rows)
+        .where(F.isnotnull("station"))
+        .groupBy("train_no", comparable_name("station").alias("name"))
+        .agg(F.min("stop_seq").alias("stop_seq"), F.min_by(stop_seconds("departure"), "stop_seq").alias("tabled"))
+    )
+    tabled_trains = with_plain_train_no(stop_rows).select("train_no", F.lit(True).alias("has_table")).distinct()
+    claims = services.select(
+        *SERVICE_KEY,
+        comparable_name("start_station_name").alias("name"),
+        stop_seconds("start_departure_time").alias("claimed"),
+    )
+    checked = skew_join(skew_join(claims, tabled_trains, ["train_no"], "left"), calls, ["train_no", "name"], "left")
+    verdict = (
+        F.when(F.isnull("has_table"), "no_table")
+        .when(F.isnull("stop_seq"), "no_stop")
+        .when(F.isnull("claimed") | F.isnull("tabled"), "no_time")
+        .when(F.expr("claimed DIV 60 = tabled DIV 60"), "agree")
+        .otherwise("differ")
+    )
+    return checked.select(*SERVICE_KEY, "stop_seq", verdict.alias("verdict"))
+
+
+def missing_services(stop_rows: DataFrame, stations: DataFrame, service_rows: DataFrame) -> DataFrame:
+    """Rides that a stop table implies but no service row records, and whether the pair has rows at all."""
+    ids = (
+        stations.groupBy("network_id", comparable_name("station_name").alias("name"))
+        .agg(F.min("station_id").alias("station_id"))
+        .where("name != ''")
+    )
+    stops = current_stops(stop_rows).withColumn("name", comparable_name("station"))
+    # A ride exists if the first call at its start is before the last call at its end, so each station of a
+    # train enters the join once, however often the train calls there.
+    calls = materialize(
+        skew_join(stops, ids, ["network_id", "name"])
+        .groupBy("train_no", "station_id")
+        .agg(F.min("stop_seq").alias("first_call"), F.max("stop_seq").alias("last_call"))
+    )
+    starts = calls.selectExpr("train_no", "station_id AS start_station_id", "first_call")
+    ends = calls.selectExpr("train_no", "station_id AS end_station_id", "last_call")
+    implied = (
+        fan_out_join(starts, ends, ["train_no"], "start_station_id")
+        .where("first_call < last_call AND start_station_id != end_station_id")
+        .select(*SERVICE_KEY)
+    )
+    recorded = with_plain_train_no(service_rows).select(*SERVICE_KEY).distinct()
+    served = service_rows.select(*SERVICE_PAIR, F.lit(True).alias("pair_has_rows")).distinct()
+    missing = implied.join(recorded, SERVICE_KEY, "left_anti")
+    return skew_join(missing, served, SERVICE_PAIR, "left").fillna({"pair_has_rows": False})
