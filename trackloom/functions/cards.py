@@ -122,7 +122,7 @@ class _Page(HTMLParser):
             self._texts.append(text)
             owner = self._open[-1]
             if not owner.has_text:
-                owner.has_text, owner.is_card = True, CARD_WORDS in " ".join(text.split())
+                owner.has_text, owner.is_card = True, CARD_WORDS in _collapsed(text)
 
     def _close_nearest(self, tags: set[str], shields: set[str]) -> None:
         for depth in reversed(range(len(self._open))):
@@ -138,6 +138,10 @@ class _Page(HTMLParser):
         del self._open[depth:]
 
 
+def _collapsed(text: str) -> str:
+    return " ".join(text.split())
+
+
 def read_cards(html: str | None) -> list[tuple[str, str | None]]:
     """The (train_no, href) of a page's cards, in page order; a card without a number is left out.
 
@@ -149,7 +153,7 @@ def read_cards(html: str | None) -> list[tuple[str, str | None]]:
 
     def number_in(element: _Element | None) -> re.Match | None:
         if element not in numbers:
-            numbers[element] = CARD_NUMBER.search(page.text_of(element))
+            numbers[element] = CARD_NUMBER.search(_collapsed(page.text_of(element)))
         return numbers[element]
 
     cards = []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -63,7 +63,7 @@ def learn_train_types(service_rows: DataFrame, store: ModelStore) -> DataFrame:
 
     The saved model adds ``predicted_type`` to the output of :func:`train_features`.
     """
-    # A fixed layout makes the forest's random draws, and so the model, repeatable.
+    # A fixed layout makes the sample from which split points are chosen, and so the model, repeatable.
     trains = materialize(
         train_features(service_rows)
         .join(known_types(service_rows), "train_no", "left")
@@ -79,8 +79,8 @@ def learn_train_types(service_rows: DataFrame, store: ModelStore) -> DataFrame:
         return trains.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
 
     label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, featureSubsetStrategy="0.5", seed=1)
-    fitted = forest.fit(training.withColumn("label", label).where("label >= 0"))
+    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, seed=1)
+    fitted = tree.fit(training.withColumn("label", label).where("label >= 0"))
     model = PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)])
     scored = model.transform(trains).select(*columns)
     quality = scored.where("is_test").agg(

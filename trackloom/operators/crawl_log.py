@@ -28,6 +28,9 @@ class Source:
     ERROR = "error"
 
 
+SUCCESS_SOURCES = (Source.NET, Source.CACHE_NEW, Source.CACHE_OLD)
+FAILURE_SOURCES = (Source.TIMEOUT, Source.HTTP, Source.ERROR)
+
 # The counters that split ``done`` by source.
 _SOURCE_COUNTERS = {
     "skipped_recent": [Source.SKIPPED],
@@ -46,11 +49,11 @@ def has_source(*sources: str) -> Column:
 
 def is_success() -> Column:
     """Whether a page was obtained, from a cache or from the site."""
-    return has_source(Source.NET, Source.CACHE_NEW, Source.CACHE_OLD)
+    return has_source(*SUCCESS_SOURCES)
 
 
 def is_failure() -> Column:
-    return has_source(Source.TIMEOUT, Source.HTTP, Source.ERROR)
+    return has_source(*FAILURE_SOURCES)
 
 
 def is_request() -> Column:

@@ -44,7 +44,9 @@ RUNNING_DAYS = (
     "Mon-Fri",
 )
 
-# What a name may hold besides letters, as the inside of a character class, in a row and in a trailer.
+# The insides of character classes: a name's letters, and what else it may hold in a row and in a trailer.
+ASCII_LETTERS = "A-Za-z"
+ANY_LETTER_OR_DIGIT = r"\p{L}\p{M}0-9"
 _ROW_NAME_MARKS = r" \-()'/&."
 _TERMINUS_NAME_MARKS = r" \-()/&."
 
@@ -84,7 +86,7 @@ class PageRules:
     strict_fares: bool = False
     chars_before: int = 1200
     chars_after: int = 600
-    name_letters: str = "A-Za-z"
+    name_letters: str = ASCII_LETTERS
     train_types: Sequence[str] = TRAIN_TYPES
     running_days: Sequence[str] = RUNNING_DAYS
 
@@ -167,11 +169,11 @@ def anchor_contexts(texts: DataFrame, rules: PageRules = DEFAULT_RULES, keep_emp
 
 def with_schedule(contexts: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add the :data:`ROW_FIELDS` of the leftmost timetable row in ``left_ctx``; all null without one."""
-    letters = rules.name_letters
-    name, time = f"([{letters}][{letters}{_ROW_NAME_MARKS}]+?)", f"({_TIME})"
+    initial, in_name = f"[{rules.name_letters}&&[^0-9]]", f"[{rules.name_letters}{_ROW_NAME_MARKS}]"
+    name, time = f"({initial}{in_name}+?)", f"({_TIME})"
     # A row can only begin at the first letter of a run of name characters. Saying so spares the matcher a
     # fresh attempt at every letter of a long notice.
-    run_start = f"(?<![{letters}{_ROW_NAME_MARKS}])[{_ROW_NAME_MARKS}]*+"
+    run_start = f"(?<!{in_name})[{in_name}&&[^{initial}]]*+"
     row = f"(?s){run_start}{name} {time} {time} {name} {time} {name} {time} (.+)"
 
     # One match yields all fields: they are set off with line breaks, which visible text never holds.

@@ -16,6 +16,8 @@ from trackloom.sources.datasets import Dataset, KeyedTable
 
 logger = logging.getLogger(__name__)
 
+SHARED_DIGITS = 3
+
 TRAIN_STOP = record(record(train_no=TEXT, stop_seq=LONG), STOP, page_id=LONG)
 CARD_STOP = record(record(page_id=LONG, card_seq=LONG, stop_seq=LONG, train_no=TEXT), STOP)
 
@@ -29,15 +31,15 @@ class StopExport:
     """Stores the stop lists of train cards as headed CSV.
 
     Trains are filed by ``series``, their number without its last ``shared_digits`` digits. Reading a train
-    then opens one folder of about a hundred trains whatever the size of the table, with a hundredth of the
-    files that a folder per train would need. Pass 0 for a folder per train.
+    then opens one small file whatever the size of the table, without the millions of files that a folder per
+    train would need. Pass 0 for a folder per train.
 
     Attributes:
         per_train: The last stop table found for each train, in stop order.
         combined: The stops of every card of the latest run, all copies of a train included.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shared_digits: int = 2) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shared_digits: int = SHARED_DIGITS) -> None:
         self.shared_digits = shared_digits
         self.per_train = Dataset(
             spark, f"{folder}/train_stops", record(TRAIN_STOP, series=TEXT), "csv", "series", ["train_no", "stop_seq"]

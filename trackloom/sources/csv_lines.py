@@ -14,14 +14,15 @@ from urllib.parse import unquote, urlsplit
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trackloom.functions.text import null_if_empty
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.session import materialize
 from trackloom.sources.folders import Folder
 
-# A non-empty line below the header. Lines count from 1, the header and empty lines included.
-LINE = record(file_path=TEXT, line_no=LONG, header=TEXT, line=TEXT)
+# A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
+LINE = record(file_path=TEXT, line_no=LONG, header=ArrayType(TEXT), line=TEXT)
 
 _ANY_DEPTH = "/**/"
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
@@ -62,6 +63,7 @@ def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = Fals
             (F.sum("n").over(in_file) - F.col("last_row")).alias("shift"),
             F.first("top").over(in_file).alias("header"),
         )
+        .withColumn("header", _column_names("header"))
     )
     numbered = scanned.join(blocks, ["uri", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
     return _below_header(numbered), n_files
@@ -70,7 +72,7 @@ def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = Fals
 def archive_lines(archive: DataFrame) -> DataFrame:
     """The lines of files held in a table of (file_path, content), without writing them out first."""
     files = archive.select("file_path", F.regexp_replace("content", r"\A\ufeff|\r(?=\n|\z)", "").alias("text"))
-    headed = files.select("file_path", "text", F.substring_index("text", "\n", 1).alias("header"))
+    headed = files.select("file_path", "text", _column_names(F.substring_index("text", "\n", 1)).alias("header"))
     lines = headed.select("file_path", "header", F.posexplode(F.split("text", "\n")).alias("index", "line"))
     return _below_header(lines.withColumn("line_no", F.col("index").cast("long") + 1))
 
@@ -80,23 +82,22 @@ def bind_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A field is null if it is empty, if the line ends before it, or if the header does not name it.
     """
-    split = lines.withColumns(
-        {"names": F.split(F.translate(_without_quoted_commas("header"), '"', ""), ","), "fields": _fields("line")}
+    # Exploding a single value fences the split off: Spark would copy it into every later filter on a field.
+    split = lines.withColumn("fields", F.explode(F.array(_fields("line"))))
+    located = split.selectExpr(
+        "*",
+        "size(fields) > size(header) AS has_extra_fields",
+        *(f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in names),
     )
-    located = split.withColumns(
-        {name: F.get("fields", (F.array_position("names", name) - 1).cast("int")) for name in names}
-        | {"has_extra_fields": F.size("fields") > F.size("names")}
-    )
-    unquoted = located.withColumns({name: _unquote(F.col(name)) for name in names})
-    return unquoted.drop("header", "names", "fields")
+    return located.withColumns({name: _unquote(F.col(name)) for name in names}).drop("header", "fields")
 
 
-def _fields(line: str) -> Column:
+def _fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
-def _without_quoted_commas(header: str) -> Column:
-    return F.regexp_replace(header, r'"(?:([^",]*+)"|[^"]*+")', "$1")
+def _column_names(header: Column | str) -> Column:
+    return F.transform(_fields(header), _unquote)
 
 
 def _unquote(field: Column) -> Column:
