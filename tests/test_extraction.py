@@ -5,13 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import result_page, train_html
-from trackloom.operators.extraction import (
-    ANY_LETTER_OR_DIGIT,
-    PageRules,
-    anchor_contexts,
-    extract_services,
-    with_text,
-)
+from trackloom.operators.extraction import PageRules, anchor_contexts, extract_services, with_text
 
 PRICES = ("price_1st_rs", "price_2nd_rs", "price_3rd_rs")
 
@@ -72,10 +66,10 @@ def test_plain_words_before_a_row_join_its_first_name(read):
 
 
 @pytest.mark.parametrize(("origin", "plainly"), [("HALT 01", None), ("ÉCLUSE", "CLUSE")])
-def test_digits_and_accents_in_names_need_the_wider_letters(read, origin, plainly):
+def test_digits_and_accents_in_names_need_wide_names(read, origin, plainly):
     page = result_page(train_html("1"), train_html("2", origin=origin))
     assert read(page, "your_station", nearest_row=True)[1] == (plainly,)
-    assert read(page, "your_station", nearest_row=True, name_letters=ANY_LETTER_OR_DIGIT)[1] == (origin,)
+    assert read(page, "your_station", nearest_row=True, wide_names=True)[1] == (origin,)
 
 
 def test_labels(read):

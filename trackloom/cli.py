@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.crawl_log import SUCCESS_SOURCES
-from trackloom.operators.extraction import ANY_LETTER_OR_DIGIT, ASCII_LETTERS, PageRules
+from trackloom.operators.extraction import PageRules
 from trackloom.plans.catalog import CatalogJob
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
@@ -162,7 +162,7 @@ class Commands:
         return store.unionByName(read_earlier_stores(self.spark, self.args.earlier_cache, self.args.earlier_shards))
 
     def _rules(self) -> PageRules:
-        return PageRules(self.args.nearest_row, self.args.strict_fares, name_letters=self.args.name_letters)
+        return PageRules(self.args.nearest_row, self.args.strict_fares, self.args.wide_names)
 
 
 def _route(text: str) -> tuple[int, int]:
@@ -189,14 +189,7 @@ def _option_groups() -> list[argparse.ArgumentParser]:
 
     rules.add_argument("--nearest-row", action="store_true", help="never read a neighbouring train's row or trailer")
     rules.add_argument("--strict-fares", action="store_true", help="read fares below their heading, with commas")
-    rules.add_argument(
-        "--wide-names",
-        dest="name_letters",
-        action="store_const",
-        const=ANY_LETTER_OR_DIGIT,
-        default=ASCII_LETTERS,
-        help="allow accents and digits in station names",
-    )
+    rules.add_argument("--wide-names", action="store_true", help="allow accents and digits in station names")
     return groups
 
 

@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from trackloom.functions.text import collapse_white_space, strip_white_space
 
 _NAME_END = r"(?![^\s/>])"
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 
 # What follows the "<" of markup that shows no text: a comment, a script or style element, a declaration.
 _HIDDEN = "|".join(
     [
-        r"!--(?:-?>|.*?(?:--!?>|\z))",
-        *(rf"{name}{_NAME_END}.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)" for name in ("script", "style")),
+        r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)",
+        rf"(?i:script){_NAME_END}(?:[^<]++|<(?!/(?i:script){_NAME_END}))*+[^>]*+>?",
+        rf"(?i:style){_NAME_END}(?:[^<]++|<(?!/(?i:style){_NAME_END}))*+[^>]*+>?",
         r"[!?][^>]*+>?",
     ]
 )
-_MARKUP = rf"<(?:{_HIDDEN}|/?[a-z]{_ATTRIBUTES}>?)"
+_MARKUP = rf"<(?:(?=[!?sS])(?:{_HIDDEN})|/?+[a-zA-Z]{_ATTRIBUTES}>?+)"
 
 # A name without its semicolon is left alone before "=", where it is a parameter of an address.
 _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
@@ -68,9 +69,13 @@ def _numbered_character(entity: Column) -> Column:
 
 def visible_text(page: Column | str) -> Column:
     """The text that a page shows, on one line. Markup counts as a space; null gives the empty string."""
-    # Taking &nbsp; along with the tags leaves the slower general decoding only a few entities per page.
-    without_markup = F.regexp_replace(page, rf"(?is)(?=[<&])(?:{_MARKUP}\s*+|(?-i:&nbsp;))++", " ")
-    return F.coalesce(collapse_white_space(decode_entities(without_markup)), F.lit(""))
+    without_markup = F.regexp_replace(page, rf"{_MARKUP}\s*+(?:{_MARKUP}\s*+)*+", " ")
+    return F.coalesce(_as_shown(without_markup), F.lit(""))
+
+
+def _as_shown(text: Column) -> Column:
+    # Nine entities in ten are &nbsp;, and a plain replacement is much faster than the general decoding.
+    return collapse_white_space(decode_entities(F.replace(text, F.lit("&nbsp;"), F.lit(" "))))
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -85,7 +90,7 @@ def attribute(element: Column, name: str) -> Column:
 def dropdown_options(page: Column | str, select_id: str) -> Column:
     """The options of the select with this id, as an array of (value, label), both stripped."""
     form_tag = rf"</?(?:select|option|optgroup){_NAME_END}{_ATTRIBUTES}>?"
-    form = F.regexp_replace(page, rf"(?is)({form_tag})|{_MARKUP}", "$1")
+    form = F.regexp_replace(page, rf"(?i)({form_tag})|{_MARKUP}", "$1")
     selects = _find_all(form, rf"<select{_ATTRIBUTES}>(?:[^<]++|(?!</?select)(?:{form_tag}|<))*+")
     chosen = F.array_join(F.filter(selects, lambda select: attribute(select, "id") == select_id), "")
 
@@ -102,7 +107,7 @@ def dropdown_options(page: Column | str, select_id: str) -> Column:
 def tables(page: Column | str) -> Column:
     """The outermost tables of a page in order, reduced to text and bare table, tr, td and th tags."""
     table_tag = rf"(</?t(?:able|r|d|h)){_NAME_END}{_ATTRIBUTES}(>)"
-    skeleton = F.regexp_replace(page, rf"(?is)(?=<)(?:{table_tag}|{_MARKUP})", "$1$2 ")
+    skeleton = F.regexp_replace(page, rf"(?i)(?=<)(?:{table_tag}|{_MARKUP})", "$1$2 ")
     table = "<table>"
     for _ in range(_MAX_TABLE_NESTING):
         table = rf"<table>(?:[^<]++|<(?!/?table>)|{table})*+(?:</table>)?"
@@ -114,7 +119,7 @@ def cell_texts(table: Column) -> Column:
 
     def read_row(row: Column) -> Column:
         cells = _find_all(row, r"<td> *+((?:[^<]++|<(?!/?t[dh]>))*+)", group=1)
-        return F.transform(cells, lambda cell: collapse_white_space(decode_entities(cell)))
+        return F.transform(cells, _as_shown)
 
     return F.transform(_find_all(table, r"<tr>(?:[^<]++|<(?!/?t(?:r|able)>))*+"), read_row)
 

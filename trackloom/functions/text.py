@@ -14,8 +14,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 def collapse_white_space(text: Column | str) -> Column:
     """Make each run of white space one space and trim both ends."""
-    # The lookahead passes over lone spaces between words, which are right as they stand.
-    return F.trim(F.regexp_replace(text, rf"(?! ?[!-~]){WHITE_SPACE}++", " "))
+    # Lone spaces between words are right as they stand, and passing over them saves most of the work.
+    return F.trim(F.regexp_replace(text, rf"(?: (?![!-~])|[^ -~](?<={WHITE_SPACE})){WHITE_SPACE}*+", " "))
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -44,16 +44,15 @@ RUNNING_DAYS = (
     "Mon-Fri",
 )
 
-# The insides of character classes: a name's letters, and what else it may hold in a row and in a trailer.
-ASCII_LETTERS = "A-Za-z"
-ANY_LETTER_OR_DIGIT = r"\p{L}\p{M}0-9"
+# What a station name may hold besides letters, in a row and in a trailer.
 _ROW_NAME_MARKS = r" \-()'/&."
 _TERMINUS_NAME_MARKS = r" \-()/&."
+# With wide names, both may hold these, and letters of any script.
+_WIDE_NAME_MARKS = r" \-()'/&.,0-9\p{M}"
 
 _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 _GROUPED_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
-ANCHOR = f"(?i:{ANCHOR_LABEL}) ?([0-9]++)"
 
 ROW_FIELDS = (
     "your_station",
@@ -75,23 +74,34 @@ class PageRules:
         nearest_row: Stop a train's contexts at the neighbouring anchors. Without it, the leftmost row in
             reach is read, so a later train can show an earlier train's times.
         strict_fares: Read fares only below their heading, with thousands commas. Without it, 1,200.00 is 1.
+        wide_names: Allow accents, digits and commas in station names, and apostrophes in a terminus. Without
+            it, such a name is cut short or its whole row goes unread.
         chars_before: Length of the context in which a train's row is looked for.
         chars_after: Length of the context in which its trailer is looked for.
-        name_letters: What counts as a letter in a station name, as the inside of a character class.
         train_types: The labels of train types.
         running_days: The phrases for running days, tried in order.
     """
 
     nearest_row: bool = False
     strict_fares: bool = False
+    wide_names: bool = False
     chars_before: int = 1200
     chars_after: int = 600
-    name_letters: str = ASCII_LETTERS
     train_types: Sequence[str] = TRAIN_TYPES
     running_days: Sequence[str] = RUNNING_DAYS
 
+    def name_characters(self, plain_marks: str) -> tuple[str, str]:
+        """The letters and the other characters of a name, each as the inside of a character class."""
+        return (r"\p{L}", _WIDE_NAME_MARKS) if self.wide_names else ("A-Za-z", plain_marks)
+
+
+def _in_any_case(label: str) -> str:
+    """A pattern for a label in any case. Java scans for a spelt-out first character much faster."""
+    return f"[{label[0].upper()}{label[0].lower()}](?i:{re.escape(label[1:])})"
+
 
 DEFAULT_RULES = PageRules()
+ANCHOR = f"{_in_any_case(ANCHOR_LABEL)} ?([0-9]++)"
 
 
 def with_text(pages: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def train_numbers(text: Column | str) -> Column:
 
 def fare_of(text: Column, fare_class: str, strict: bool = False) -> Column:
     """The price that a page's text gives for a class; null on a page without the fares heading."""
-    label = f"(?i){fare_class} Class "
+    label = _in_any_case(f"{fare_class} Class ")
     if strict:
         below_heading = F.substr(text, F.instr(text, FARES_HEADING) + len(FARES_HEADING))
         digits = F.translate(F.regexp_extract(below_heading, f"{label}({_GROUPED_NUMBER})", 1), ",", "")
@@ -124,7 +134,7 @@ def with_fares(texts: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add the three prices and ``total_distance_km`` of each page."""
     text = F.col("text")
     prices = {name: fare_of(text, fare_class, rules.strict_fares) for fare_class, name in PRICE_COLUMNS.items()}
-    distance = _to_double(F.regexp_extract(text, f"(?i){DISTANCE_LABEL} ?({_NUMBER}) ?km", 1))
+    distance = _to_double(F.regexp_extract(text, f"{_in_any_case(DISTANCE_LABEL)} ?({_NUMBER}) ?(?i:km)", 1))
     return texts.withColumns({**prices, "total_distance_km": distance})
 
 
@@ -148,15 +158,12 @@ def anchor_contexts(texts: DataFrame, rules: PageRules = DEFAULT_RULES, keep_emp
     def pieces_within(n_chars: int) -> int:
         return 1 if rules.nearest_row else 1 + math.ceil(n_chars / (len(ANCHOR_LABEL) + 1))
 
-    def past_first_anchor(text: Column) -> Column:
-        return F.regexp_replace(text, rf"\A{ANCHOR}", "")
-
     seq = F.col("index") + 1
     n_before = F.least(seq, F.lit(pieces_within(rules.chars_before)))
     before = F.array_join(F.slice("pieces", seq - n_before + 1, n_before), "")
     after = F.array_join(F.slice("pieces", seq + 1, pieces_within(rules.chars_after)), "")
     if rules.nearest_row:
-        before = past_first_anchor(before)
+        before = F.regexp_replace(before, rf"\A{ANCHOR}", "")
     anchor_length = F.length(F.regexp_extract("piece", ANCHOR, 0))
     contexts = {
         "anchor_seq": seq.cast("long"),
@@ -169,11 +176,11 @@ def anchor_contexts(texts: DataFrame, rules: PageRules = DEFAULT_RULES, keep_emp
 
 def with_schedule(contexts: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add the :data:`ROW_FIELDS` of the leftmost timetable row in ``left_ctx``; all null without one."""
-    initial, in_name = f"[{rules.name_letters}&&[^0-9]]", f"[{rules.name_letters}{_ROW_NAME_MARKS}]"
-    name, time = f"({initial}{in_name}+?)", f"({_TIME})"
+    letters, marks = rules.name_characters(_ROW_NAME_MARKS)
+    name, time = f"([{letters}][{letters}{marks}]+)", f"({_TIME})"
     # A row can only begin at the first letter of a run of name characters. Saying so spares the matcher a
     # fresh attempt at every letter of a long notice.
-    run_start = f"(?<!{in_name})[{in_name}&&[^{initial}]]*+"
+    run_start = f"(?<![{letters}{marks}])[{marks}]*+"
     row = f"(?s){run_start}{name} {time} {time} {name} {time} {name} {time} (.+)"
 
     # One match yields all fields: they are set off with line breaks, which visible text never holds.
@@ -184,14 +191,14 @@ def with_schedule(contexts: DataFrame, rules: PageRules = DEFAULT_RULES) -> Data
 
 def with_labels(schedules: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Split ``rest``, the end of a timetable row, into ``train_type``, ``frequency`` and ``train_name``."""
-    any_type = f"(?i){_one_of(rules.train_types)}"
+    any_type = _one_of(rules.train_types)
     typed = schedules.withColumns(
         {
             "train_type": first_match("rest", any_type, 0),
             "untyped": collapse_spaces(F.regexp_replace("rest", any_type, "")),
         }
     )
-    dated = typed.withColumn("phrase", F.regexp_extract("untyped", rf"(?i)\A{_one_of(rules.running_days)}", 0))
+    dated = typed.withColumn("phrase", F.regexp_extract("untyped", rf"\A{_one_of(rules.running_days)}", 0))
     spelling = F.coalesce(
         *(F.when(F.col("phrase").rlike(rf"(?i)\A{re.escape(days)}\z"), days) for days in rules.running_days)
     )
@@ -201,15 +208,16 @@ def with_labels(schedules: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataF
 
 
 def _one_of(phrases: Sequence[str]) -> str:
-    """A pattern for the first of these phrases that fits. The lookahead rules out most places at once."""
-    initials = re.escape("".join(sorted({phrase[0] for phrase in phrases})))
-    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, phrases))})"
+    """A pattern for the first of these phrases that fits in any case. The lookahead rules out most places at once."""
+    initials = re.escape("".join(phrase[0].upper() + phrase[0].lower() for phrase in phrases))
+    return f"(?=[{initials}])(?i:{'|'.join(map(re.escape, phrases))})"
 
 
 def with_trailer(contexts: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Add ``available_classes``, ``train_ends_at`` and ``train_ends_time`` from ``right_ctx``."""
     classes = F.trim(F.regexp_extract("right_ctx", f"(?is){CLASSES_LABEL}(.+?) {TERMINUS_LABEL}", 1))
-    terminus = f"(?i){TERMINUS_LABEL} ([{rules.name_letters}{_TERMINUS_NAME_MARKS}]+?) at ({_TIME})"
+    letters, marks = rules.name_characters(_TERMINUS_NAME_MARKS)
+    terminus = f"{_in_any_case(TERMINUS_LABEL)} ([{letters}{marks}]+?) (?i:at) ({_TIME})"
     return contexts.withColumns(
         {
             "available_classes": null_if_empty(F.replace(classes, F.lit(" ,"), F.lit(","))),

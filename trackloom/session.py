@@ -60,6 +60,18 @@ def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[Dat
     return stored, counted.get["n"]
 
 
+def materialize_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` to the shared folder as Parquet; return them and their number.
+
+    A checkpoint inherits the optimizer's size estimate, whose digits multiply in a loop that joins a frame
+    with itself until planning alone takes hours. A table starts again from its real size.
+    """
+    spark, counted = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "table")
+    rows.observe(counted, F.count("*").alias("n")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), counted.get["n"]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

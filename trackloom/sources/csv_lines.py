@@ -65,7 +65,7 @@ def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = Fals
         )
         .withColumn("header", _column_names("header"))
     )
-    numbered = scanned.join(blocks, ["uri", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
+    numbered = scanned.join(blocks, ["uri", "block"], "left").withColumn("line_no", F.col("row") + F.col("shift"))
     return _below_header(numbered), n_files
 
 
@@ -82,14 +82,18 @@ def bind_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A field is null if it is empty, if the line ends before it, or if the header does not name it.
     """
-    # Exploding a single value fences the split off: Spark would copy it into every later filter on a field.
-    split = lines.withColumn("fields", F.explode(F.array(_fields("line"))))
-    located = split.selectExpr(
-        "*",
-        "size(fields) > size(header) AS has_extra_fields",
-        *(f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in names),
+
+    def field(name: Column) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    bound = F.struct(
+        F.transform(F.transform(F.lit(list(names)), field), _unquote).alias("values"),
+        (F.size("fields") > F.size("header")).alias("has_extra_fields"),
     )
-    return located.withColumns({name: _unquote(F.col(name)) for name in names}).drop("header", "fields")
+    # Inlining a single struct fences the parsing off: Spark would copy it into every later filter on a field.
+    fenced = lines.withColumn("fields", _fields("line")).select(*lines.columns, F.inline(F.array(bound)))
+    named = fenced.selectExpr("*", *(f"get(values, {index}) AS {name}" for index, name in enumerate(names)))
+    return named.drop("header", "values")
 
 
 def _fields(line: Column | str) -> Column:
