@@ -20,7 +20,8 @@ def spark() -> Iterator[SparkSession]:
         # A zone with an odd offset and summer time shows up anything that depends on the zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -109,6 +109,14 @@ def test_one_shards_requests_can_be_read_alone(spark, table, folder):
     assert request.url.endswith("00%3A00%3A01&searchCriteria.startStationID=2&searchCriteria.endStationID=1")
 
 
+def test_planning_one_shard_replaces_only_its_requests_even_with_none(table, folder):
+    stations = table("stations", *listed(1, 2))
+    publish_requests(stations, table("crawl_log"), TWO_SHARDS, folder)
+    both_done = table("crawl_log", {"start_id": 1, "end_id": 2}, {"start_id": 2, "end_id": 1})
+    requests = publish_requests(stations, both_done, replace(TWO_SHARDS, shard_index=0), folder)
+    assert rows_of(requests.read(), *PAIR, "shard_tag") == [(2, 1, "shard_1_of_2")]
+
+
 class TestRouteCrawl:
     FINAL = [("42", 1, 2, "shard_0_of_2"), ("7", 1, 2, "shard_0_of_2"), ("8", 1, 3, "shard_1_of_2")]
 
@@ -147,7 +155,7 @@ class TestRouteCrawl:
         RouteCrawl(spark, folder, TWO_SHARDS).visit(*inputs)
         following = RouteCrawl(spark, folder, replace(TWO_SHARDS, now=ago(days=-6)))
         assert rows_of(following.visit(*inputs[:2]), "source") == ["skip-recent"] * 5
-        assert len(following.partial.folders()) == 1
+        assert len(list(Path(following.partial.path).glob("commit=*"))) == 1
         assert following.log.read().count() == 10
 
     @pytest.mark.parametrize("lost", ["partial", "log", "final"])

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import html
+
 import pytest
 
-from tests.builders import result_page, train_html
+from tests.builders import result_page, rows_of, train_html, write_tables
 from trackloom.operators.extraction import PageRules, anchor_contexts, extract_services, with_text
+from trackloom.queries.pages import route_services_corrected
 
 PRICES = ("price_1st_rs", "price_2nd_rs", "price_3rd_rs")
 
 
 @pytest.fixture
 def read(spark):
-    def read_page(html: str, *columns: str, **rules) -> list[tuple]:
-        page = spark.createDataFrame([(html,)], "html string")
+    def read_page(markup: str, *columns: str, **rules) -> list[tuple]:
+        page = spark.createDataFrame([(markup,)], "html string")
         trains = extract_services(with_text(page), PageRules(**rules)).orderBy("anchor_seq")
         return (trains.select(*columns) if columns else trains).collect()
 
@@ -104,6 +107,19 @@ def test_fares(read, footer, plain, strict):
     assert read(page, *PRICES, strict_fares=True) == [strict]
 
 
+def test_corrected_services_give_back_what_was_put_on_the_page(spark, tmp_path):
+    names = ["ÉCLUSE", "HALT 01", "O'SHEA'S CROSS", "MILL, LOW LEVEL", "B & B (NORTH)"]
+    trains = [(str(number), f"0{number}:30:00", name) for number, name in enumerate(names)]
+    rows = (
+        train_html(number, leaves, html.escape(name), trailer=f"Train ends at {html.escape(name)} at 10:05:00")
+        for number, leaves, name in trains
+    )
+    page = result_page(*rows, footer="Ticket Prices 1st Class 1,234.50")
+    services = route_services_corrected(spark, write_tables(tmp_path, route_pages=[{"html": page}]))
+    read_back = rows_of(services, "train_no", "start_departure_time", "your_station", "train_ends_at", "price_1st_rs")
+    assert read_back == [(*train, train[-1], 1234.5) for train in trains]
+
+
 def test_contexts_are_whole_on_a_page_of_nothing_but_anchors(spark):
     anchors = [f"Train No:{number % 10}" for number in range(3000)]
     text, width = "".join(anchors), len(anchors[0])

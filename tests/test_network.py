@@ -9,14 +9,15 @@ from itertools import pairwise, product
 
 import pytest
 
-from tests.builders import clock, listed, ride, rows_of
-from tests.comparing import assert_same_rows
+from tests.builders import clock, listed, ride, rows_of, write_tables
+from tests.comparing import assert_matches_statement, assert_same_rows
 from trackloom.analytics import distances
 from trackloom.analytics.connections import one_change_connections
 from trackloom.analytics.journeys import journey_options
 from trackloom.analytics.network_shape import station_components, station_rank
 from trackloom.analytics.paths import busiest_origin, cheapest_fares, earliest_arrivals, fewest_rides
 from trackloom.operators import keyed
+from trackloom.sources.tables import read_table
 
 DAYS = {"Daily": range(1, 8), "Weekdays": range(1, 6), "Saturday": [6], "Sunday": [7], "Public Holidays": []}
 
@@ -109,6 +110,16 @@ def test_one_change_needs_another_train_and_ends_in_one_network(table):
     assert rows_of(one_change_connections(rows, stations)) == [(1, 2, 9, "5", "6", 300, 7200)]
 
 
+def test_one_change_equals_trying_every_two_legs(spark, tmp_path):
+    draw = random.Random(5)
+    times = [clock(minutes * 60) for minutes in range(0, 1440, 115)]
+    links = [(start, end) for start, end in product(range(12), repeat=2) if draw.random() < 0.25]
+    rows = [ride(*link, str(train), *draw.choices(times, k=2)) for link in links for train in range(draw.choice([1, 2, 25]))]
+    data_dir = write_tables(tmp_path, service_rows=rows, stations=listed(*range(10)))
+    result = one_change_connections(*(read_table(spark, data_dir, name) for name in ("service_rows", "stations")))
+    assert_matches_statement(result, "one_change_connections", data_dir)
+
+
 def every_journey(legs: list[dict], fares: dict, day: int) -> dict[tuple, set]:
     """All journeys of one traffic day by pair, as (-departure, arrival, changes, fare)."""
     runs = [

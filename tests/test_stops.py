@@ -13,7 +13,7 @@ import pytest
 
 from tests.builders import card_page, rows_of, stop_page
 from tests.comparing import as_tuples, run_sql
-from trackloom.operators.stop_pages import train_cards, with_linked_stops
+from trackloom.operators.stop_pages import links_to_fetch, train_cards, with_linked_stops
 from trackloom.operators.stops import match_station_names
 from trackloom.plans.stop_export import StopExport, latest_stop_tables
 from trackloom.queries import stops as queries
@@ -28,6 +28,13 @@ def test_a_card_gets_the_stops_of_the_newest_page_at_its_link(table):
     assert rows_of(linked, "card_seq", "stops.station") == [(1, ["B", "A"]), (2, ["B", "A"]), (3, []), (4, []), (5, [])]
 
 
+def test_links_are_fetched_until_their_newest_page_has_stops(table):
+    cards = table("card_pages", {"html": card_page(("1", "/a"), ("2", "/b"), ("3", "/c"), ("3", "/c")) + "<p>Train No: 4"})
+    failed = {"page_id": 9, "href": "/b"}
+    pages = table("stop_pages", {"href": "/a"}, *({"href": href, "html": stop_page("A")} for href in ("/a", "/b")), failed, failed)
+    assert rows_of(links_to_fetch(train_cards(cards), pages)) == [("/b", "no_stops", 1, 2), ("/c", "never_fetched", 2, 0)]
+
+
 class TestStopExport:
     @pytest.fixture
     def run(self, table):
@@ -55,6 +62,13 @@ class TestStopExport:
         (current,) = export.per_train.folders()
         assert sorted(path.name for path in Path(current).glob("series=*")) == [f"series={name}" for name in series]
 
+    def test_a_file_holds_whole_trains_in_stop_order(self, spark, folder, run):
+        run(StopExport(spark, folder), *((str(number), "/3") for number in (9, 3, 7, 1, 5)))
+        (file,) = Path(folder).glob("train_stops/*/*/*.csv")
+        header, *lines = file.read_text().splitlines()
+        assert header == "train_no,stop_seq,arrival,departure,station,page_id"
+        assert len(lines) == 15 and lines == sorted(lines)
+
     def test_nothing_is_written_without_stops(self, spark, folder, run):
         run(StopExport(spark, folder), ("1", "/0"))
         assert not Path(folder).exists()

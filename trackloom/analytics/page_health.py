@@ -10,7 +10,6 @@ from trackloom.operators.extraction import (
     DEFAULT_RULES,
     PageRules,
     anchor_contexts,
-    distinct_page_texts,
     fare_of,
     train_numbers,
     with_fares,
@@ -23,10 +22,10 @@ from trackloom.schemas import PRICE_COLUMNS, SERVICE_PAIR
 from trackloom.session import materialize
 
 
-def extraction_quality(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def extraction_quality(texts: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """Per fetch day, the pages and trains whose fields could not be read. A jump means a new layout."""
     trains = (
-        with_fares(distinct_page_texts(pages), rules)
+        with_fares(texts, rules)
         .transform(anchor_contexts, rules, keep_empty=True)
         .transform(with_schedule, rules)
         .transform(with_trailer, rules)

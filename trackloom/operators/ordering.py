@@ -50,6 +50,13 @@ class GroupOrder:
         all_fit = rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
         return cls(keys, order, None if all_fit else section)
 
+    def with_total(self, rows: DataFrame, name: str, amount: Column, also_by: Sequence[str] = ()) -> DataFrame:
+        """Add the sum of an amount over the row's whole group, or over the part that shares ``also_by``."""
+        keys = [*self.keys, *also_by]
+        if self.section is None:
+            return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(*keys)))
+        return skew_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys, "left")
+
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
         return self.with_running_totals(rows, **{name: F.lit(1)})
@@ -95,7 +102,8 @@ class GroupOrder:
         section_key = [*self.keys, "_section"]
         sectioned = materialize(rows.withColumn("_section", self.section))
         summaries = sectioned.groupBy(*section_key).agg(summary.alias("_summary"))
-        return sectioned.join(summaries.select(*section_key, carry.alias("_carry")), section_key)
+        # An inner join could broadcast the rows into the summaries' partitions, which hold whole groups.
+        return sectioned.join(summaries.select(*section_key, carry.alias("_carry")), section_key, "left")
 
     def _inside(self) -> WindowSpec:
         section = [] if self.section is None else ["_section"]
@@ -111,8 +119,7 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: st
     Spark's own median holds all distinct values of a group in the memory of one task.
     """
     order = GroupOrder.measured(counts, keys, [value], section=F.floor(F.log2(value) * 4096))
-    sizes = counts.groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    ranked = skew_join(order.with_running_totals(counts, _through=F.col(weight)), sizes, keys)
+    ranked = order.with_running_totals(order.with_total(counts, "_size", F.col(weight)), _through=F.col(weight))
     half = F.col("_size") / 2
     middle = ranked.where((F.col("_through") >= half) & (F.col("_through") - F.col(weight) <= half))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -67,22 +67,15 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     return first_per_key(numbered, PAIR, "network_id").drop("network_id")
 
 
-def _line_counts(stations: DataFrame) -> DataFrame:
-    """Per network and station, its number of lines ``n_lines`` and the ``n_ends`` that each one pairs with."""
-    repeats = stations.groupBy(*_MEMBER).agg(F.count("*").alias("n_lines"))
-    sizes = repeats.groupBy("network_id").agg(F.sum("n_lines").alias("size"))
-    counts = skew_join(repeats, sizes, ["network_id"])
-    return counts.select(*_MEMBER, "n_lines", (F.col("size") - F.col("n_lines")).alias("n_ends"))
-
-
 def _numbered_lines(stations: DataFrame) -> DataFrame:
     """Each line as (network_id, station_id, line, first_pair_idx), both numbers counting from 0."""
     order = GroupOrder.measured(stations, ["network_id"], ["row_id"], id_section("row_id"))
-    lines = skew_join(stations.select("row_id", *_MEMBER), _line_counts(stations), _MEMBER)
-    counted = order.with_running_totals(lines, lines_so_far=F.lit(1), pairs_so_far=F.col("n_ends"))
-    return materialize(
-        counted.selectExpr(*_MEMBER, "lines_so_far - 1 AS line", "pairs_so_far - n_ends AS first_pair_idx")
-    )
+    lines = order.with_total(stations.select("row_id", *_MEMBER), "n_lines", F.lit(1))
+    lines = order.with_total(lines, "n_own_lines", F.lit(1), also_by=["station_id"])
+    n_ends = F.col("n_lines") - F.col("n_own_lines")
+    counted = order.with_running_totals(lines, lines_so_far=F.lit(1), pairs_so_far=n_ends)
+    first_pair_idx = (F.col("pairs_so_far") - n_ends).alias("first_pair_idx")
+    return materialize(counted.select(*_MEMBER, (F.col("lines_so_far") - 1).alias("line"), first_pair_idx))
 
 
 def shard_tag(shard: Column | str, settings: CrawlSettings) -> Column:
@@ -99,8 +92,9 @@ def assign_shards(pairs: DataFrame, settings: CrawlSettings) -> DataFrame:
 
 def planned_per_shard(stations: DataFrame, settings: CrawlSettings) -> DataFrame:
     """For each ``shard_tag`` of the run, ``planned``: the number of list entries dealt to it."""
-    length = F.sum(F.col("n_lines") * F.col("n_ends"))
-    lists = _line_counts(stations).groupBy("network_id").agg(length.alias("length"))
+    # All combinations of two lines, less those of two lines with the same id.
+    length = F.expr("sum(count) * sum(count) - sum(count * count) AS length")
+    lists = stations.groupBy(*_MEMBER).count().groupBy("network_id").agg(length)
     own = settings.own_shards
     shares = lists.withColumn("shard", F.explode(F.sequence(F.lit(own[0]), F.lit(own[-1]))))
     dealt = F.expr(f"(length - shard + {settings.shards - 1}) DIV {settings.shards}")

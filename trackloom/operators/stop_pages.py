@@ -74,6 +74,19 @@ def with_linked_stops(cards: DataFrame, stop_pages: DataFrame) -> DataFrame:
     return linked.withColumn("stops", F.coalesce("stops", F.array().cast(STOP_LIST)))
 
 
+def links_to_fetch(cards: DataFrame, stop_pages: DataFrame) -> DataFrame:
+    """The cards' links that lead to no stops yet, with the ``reason`` and the number of cards waiting."""
+    links = cards.where(F.isnotnull("href")).groupBy("href").agg(F.count("*").alias("n_cards"))
+    fetches = stop_pages.groupBy("href").agg(F.count_distinct("page_id").alias("n_fetches"))
+    waiting = with_linked_stops(links, stop_pages).where("size(stops) = 0").join(fetches, "href", "left")
+    return waiting.selectExpr(
+        "href",
+        "if(n_fetches IS NULL, 'never_fetched', 'no_stops') AS reason",
+        "n_cards",
+        "coalesce(n_fetches, 0) AS n_fetches",
+    )
+
+
 def last_stop_lists(stop_lists: DataFrame, *order: str) -> DataFrame:
     """For each train, its last row in ``order`` that has any ``stops``."""
     has_stops = F.size("stops") > 0

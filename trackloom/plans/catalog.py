@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.stations import catalog_of, latest_form_options, networks_without_form, unreadable_options
 from trackloom.schemas import LONG, TEXT, record
-from trackloom.session import materialize
+from trackloom.session import materialize, side_by_side
 from trackloom.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -42,11 +42,13 @@ class CatalogJob:
 
     def run(self, form_pages: DataFrame) -> CatalogReport:
         forms = materialize(latest_form_options(form_pages))
-        report = CatalogReport(
-            n_networks_without_form=self.networks_without_form.replace(networks_without_form(form_pages)).n_rows,
-            n_rejected_options=self.rejected_options.replace(unreadable_options(forms)).n_rows,
-            n_stations=self.stations.replace(catalog_of(forms)).n_rows,
+        written = side_by_side(
+            forms.sparkSession,
+            lambda: self.stations.replace(catalog_of(forms)),
+            lambda: self.rejected_options.replace(unreadable_options(forms)),
+            lambda: self.networks_without_form.replace(networks_without_form(form_pages)),
         )
+        report = CatalogReport(*(write.n_rows for write in written))
         logger.info("Published the station catalog: %s", report)
         return report
 

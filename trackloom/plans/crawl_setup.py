@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from trackloom.operators.responses import CURRENT_TIER, latest_usable_responses
 from trackloom.schemas import LONG, PAIR, TEXT, record
 from trackloom.session import materialize
 from trackloom.settings import CrawlSettings
-from trackloom.sources.datasets import Dataset
+from trackloom.sources.datasets import Dataset, Written
 from trackloom.sources.page_stores import shard_stores
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,8 @@ def publish_requests(stations: DataFrame, log: DataFrame, settings: CrawlSetting
     """Write the requests for all pairs that are due, in one folder per shard."""
     planned = assign_shards(numbered_pairs(stations), settings)
     requests = Dataset(stations.sparkSession, f"{folder}/requests", REQUEST, partition_by="shard_tag")
-    written = requests.replace(with_request_url(pending_pairs(planned, log, settings), settings))
+    due = with_request_url(pending_pairs(planned, log, settings), settings)
+    written = _replace_own_shards(requests, due, settings, settings.own_shard_tags)
     logger.info("Planned %d requests in %s", written.n_rows, written.folder)
     return requests
 
@@ -40,8 +42,14 @@ def reshard_cache(stations: DataFrame, store: DataFrame, settings: CrawlSettings
     homes = kept.select("fetch_id", F.lit(CURRENT_TIER).alias("tier"), F.col("shard").alias("store_index"))
     # The hint keeps Spark from broadcasting the bodies, which are far larger than their size on disk.
     moved = store.drop("tier", "store_index").join(homes.hint("merge"), "fetch_id")
-    written = shard_stores(store.sparkSession, f"{folder}/cache").replace(moved)
+    stores = shard_stores(store.sparkSession, f"{folder}/cache")
+    written = _replace_own_shards(stores, moved, settings, settings.own_shards)
     logger.info("Kept %d responses in %s", written.n_rows, written.folder)
 
     is_expired = F.col("fetched_at") <= local_time(settings.unexpired_after)
     return kept.select(*PAIR, "shard", "fetch_id", "n_bytes", is_expired.alias("is_expired"))
+
+
+def _replace_own_shards(dataset: Dataset, rows: DataFrame, settings: CrawlSettings, own: Sequence[object]) -> Written:
+    """A run for all shards replaces everything; a run for one shard leaves the others as they are."""
+    return dataset.replace(rows) if settings.shard_index is None else dataset.replace_partitions(rows, own)

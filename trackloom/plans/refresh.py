@@ -13,6 +13,7 @@ from trackloom.plans.route_crawl import RouteCrawl
 from trackloom.plans.shards import merge_shard_lines, merged_dataset
 from trackloom.plans.stop_export import StopExport, route_stop_lists
 from trackloom.schemas import SERVICE, SERVICE_KEY
+from trackloom.session import side_by_side
 from trackloom.settings import CrawlSettings
 from trackloom.sources.crawl_files import SHARD_FILE
 from trackloom.sources.csv_lines import archive_lines
@@ -27,7 +28,7 @@ class TimetableRefresh:
     """Publishes stations, services and stops from the input tables.
 
     Each stage reads what the stages before it stored, and leaves a marker for the run's clock when it is
-    done. Running again with the same clock goes on at the first unfinished stage; a later clock starts anew.
+    done. Running again with the same clock runs only the unfinished stages; a later clock starts anew.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, settings: CrawlSettings) -> None:
@@ -42,11 +43,18 @@ class TimetableRefresh:
 
     def run(self) -> DataFrame:
         """Run the unfinished stages; return each published ``dataset`` with the ``n_rows`` read back."""
-        self._once("catalog", self.build_catalog)
-        self._once("crawl", self.crawl_routes)
-        self._once("merge", self.merge_shards)
+
+        def catalog_then_crawl() -> None:
+            self._once("catalog", self.build_catalog)
+            self._once("crawl", self.crawl_routes)
+
+        side_by_side(
+            self.spark,
+            catalog_then_crawl,
+            lambda: self._once("merge", self.merge_shards),
+            lambda: self._once("stops", self.export_stops),
+        )
         self._once("services", self.publish_services)
-        self._once("stops", self.export_stops)
         published = {"stations": self.catalog.stations, "services": self.services, "stops": self.stops}
         return row_counts({name: dataset.read() for name, dataset in published.items()}, "dataset")
 

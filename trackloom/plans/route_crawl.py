@@ -18,7 +18,7 @@ from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks, with_station_names
 from trackloom.plans.shards import ShardFinalizer
 from trackloom.schemas import LOCAL_TIME, LOG_ENTRY, LONG, PAIR, SERVICE, SERVICE_KEY, TEXT, record
-from trackloom.session import materialize, materialize_and_count
+from trackloom.session import materialize, materialize_and_count, side_by_side
 from trackloom.settings import CrawlSettings
 from trackloom.sources.datasets import Dataset
 
@@ -57,8 +57,8 @@ class RouteCrawl:
     def run(self, stations: DataFrame, store: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
         """Visit, finalize and report; return the services of all shards with the ``fetch_id`` behind each."""
         counters = crawl_counters(self.visit(stations, store, earlier_log), by=["shard_tag"])
-        self.finalize()
-        self.report.replace(planned_per_shard(stations, self.settings).join(counters, "shard_tag", "left").fillna(0))
+        report = planned_per_shard(stations, self.settings).join(counters, "shard_tag", "left").fillna(0)
+        side_by_side(stations.sparkSession, self.finalize, lambda: self.report.replace(report))
         return self.services()
 
     def visit(self, stations: DataFrame, store: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
@@ -67,12 +67,14 @@ class RouteCrawl:
         ``earlier_log`` is history from outside this folder. A pair without a response stays pending.
         """
         visits = materialize(self._plan_visits(stations, store, earlier_log))
-        appended = self.partial.append(self._extract(visits.where(is_success()), stations, store))
+        services, n_services = materialize_and_count(self._extract(visits.where(is_success()), stations, store))
+        if n_services:
+            self.partial.append(services)
 
-        counts = self.partial.read_written(appended).groupBy("fetch_id").agg(F.count("*").alias("rows_written"))
+        counts = services.groupBy("fetch_id").agg(F.count("*").alias("rows_written"))
         entries = skew_join(visits, counts, ["fetch_id"], "left").fillna({"rows_written": 0})
         logged = self.log.append(entries.withColumn("logged_at", local_time(self.settings.now)))
-        logger.info("Appended %d service rows and logged %d pairs", appended.n_rows, logged.n_rows)
+        logger.info("Appended %d service rows and logged %d pairs", n_services, logged.n_rows)
         return self.log.read_written(logged)
 
     def finalize(self) -> None:
@@ -121,7 +123,8 @@ def rebuild_offline(
     trains = unique_services(extract_services(with_text(chosen_pages(store, choices)), rules), ["anchor_seq"])
     services = materialize(with_station_names(skew_join(trains, choices, ["fetch_id"], "left"), stations))
 
-    written = Dataset(stations.sparkSession, f"{folder}/services", SERVICE, "csv").replace(services)
-    n_uncached = count_planned_pairs(stations) - n_cached
+    final = Dataset(stations.sparkSession, f"{folder}/services", SERVICE, "csv")
+    written, n_planned = side_by_side(final.spark, lambda: final.replace(services), lambda: count_planned_pairs(stations))
+    n_uncached = n_planned - n_cached
     logger.info("Rebuilt %d services; %d planned pairs had no cached page", written.n_rows, n_uncached)
     return OfflineResult(services.select(*SERVICE.names, "fetch_id", "source"), n_uncached)

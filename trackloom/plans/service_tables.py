@@ -13,6 +13,7 @@ from trackloom.operators.services import latest_services, service_versions, uniq
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.validation import with_broken_rules
 from trackloom.schemas import FLAG, LOCAL_TIME, LONG, SERVICE, SERVICE_KEY, TABLES, TEXT, record
+from trackloom.session import side_by_side
 from trackloom.sources.datasets import Dataset, KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -85,7 +86,10 @@ class Validation:
     def run(self, service_rows: DataFrame, stations: DataFrame) -> DataFrame:
         """Write both tables; return one (row_id, rule) for each broken rule."""
         checked = with_broken_rules(service_rows, stations)
-        n_faulty = self.quarantine.replace(checked.where(F.size("rules") > 0)).n_rows
-        n_clean = self.clean.replace(checked.where(F.size("rules") == 0)).n_rows
-        logger.info("Passed %d service rows and quarantined %d", n_clean, n_faulty)
+        clean, faulty = side_by_side(
+            checked.sparkSession,
+            lambda: self.clean.replace(checked.where("size(rules) = 0")),
+            lambda: self.quarantine.replace(checked.where("size(rules) > 0")),
+        )
+        logger.info("Passed %d service rows and quarantined %d", clean.n_rows, faulty.n_rows)
         return self.quarantine.read().select("row_id", F.explode("rules").alias("rule"))

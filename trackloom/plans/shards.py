@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackloom.operators.services import unique_services
 from trackloom.schemas import LONG, SERVICE, TEXT, record
-from trackloom.session import materialize
+from trackloom.session import materialize, side_by_side
 from trackloom.sources.crawl_files import SHARD_FILE
 from trackloom.sources.csv_lines import folder_lines
 from trackloom.sources.datasets import Dataset
@@ -37,8 +37,10 @@ class ShardFinalizer:
     def run(self, rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
         """Replace the final tables of the shards in ``rows``; return each shard's first row per key."""
         unique = materialize(unique_services(rows, order, within=["shard_tag"]))
-        written = self.final.replace_partitions(unique)
-        self.unique_rows.replace(unique.groupBy("shard_tag").agg(F.count("*").alias("n_rows")))
+        counts = unique.groupBy("shard_tag").agg(F.count("*").alias("n_rows"))
+        written, _ = side_by_side(
+            rows.sparkSession, lambda: self.final.replace_partitions(unique), lambda: self.unique_rows.replace(counts)
+        )
         logger.info("Finalized %d unique rows in %s", written.n_rows, written.folder)
         return unique
 
@@ -63,8 +65,11 @@ def merge_shard_lines(lines: DataFrame, folder: str, keep_last: bool = False) ->
     The first line of a key wins, by path and position, or the last with ``keep_last``.
     """
     parsed = SHARD_FILE.parse(lines)
-    n_rejected = parsed.quarantine(f"{folder}/rejected_lines")
-    services = materialize(unique_services(parsed.accepted(), _MERGE_ORDER, keep_last=keep_last))
+    services, n_rejected = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(unique_services(parsed.accepted(), _MERGE_ORDER, keep_last=keep_last)),
+        lambda: parsed.quarantine(f"{folder}/rejected_lines"),
+    )
     n_kept = merged_dataset(lines.sparkSession, folder).replace(services).n_rows
     return MergeResult(services.select(*SERVICE.names, "file_path"), n_kept, n_rejected)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from trackloom.operators.stations import station_names
 from trackloom.operators.stops import calling_order, current_stops, match_station_names
 from trackloom.operators.validation import with_broken_rules
 from trackloom.schemas import SERVICE_PAIR
-from trackloom.session import materialize
+from trackloom.session import materialize, side_by_side
 from trackloom.sources.datasets import READ_OPTIONS, WRITE_OPTIONS, Commits, Mode
 
 # Each link of the feed: a table and column, and the table and column in which its values must be found.
@@ -193,8 +193,8 @@ def publish_feed(feed: dict[str, DataFrame], folder: str) -> dict[str, DataFrame
     spark = feed["stops"].sparkSession
     commits = Commits(spark, f"{folder}/feed")
     target = commits.new_folder()
-    for name, table in feed.items():
-        table.write.save(f"{target}/{name}", "csv", **WRITE_OPTIONS["csv"])
+    writers = {name: table.write.options(**WRITE_OPTIONS["csv"]) for name, table in feed.items()}
+    side_by_side(spark, *(partial(writer.csv, f"{target}/{name}") for name, writer in writers.items()))
     commits.commit(target, Mode.REPLACE)
     reader = spark.read.options(**READ_OPTIONS["csv"])
     return {name: reader.csv(f"{target}/{name}", table.schema) for name, table in feed.items()}

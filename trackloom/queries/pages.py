@@ -11,12 +11,12 @@ from trackloom.operators.stations import with_station_names
 from trackloom.plans.service_tables import PAGE_ORDER, publish_page_services
 from trackloom.schemas import PRICE_COLUMNS, SERVICE_COLUMNS
 from trackloom.session import scratch_folder
-from trackloom.sources.tables import read_pages, read_table
+from trackloom.sources.tables import read_pages, read_table, spread_if_small
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every result page on one line, which is what all extraction works on."""
-    return _texts(spark, data_dir).select("page_id", "text")
+    return extraction.distinct_page_texts(_pages(spark, data_dir)).select("page_id", "text")
 
 
 def anchor_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,16 @@ def route_services_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_page_services(_pages(spark, data_dir), stations, folder, PageRules(nearest_row=True)).read()
 
 
+def route_services_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the service table with every correction on: own rows, whole fares, accents and digits in names."""
+    rules = PageRules(nearest_row=True, strict_fares=True, wide_names=True)
+    stations, folder = read_table(spark, data_dir, "stations"), scratch_folder(spark, "services")
+    return publish_page_services(_pages(spark, data_dir), stations, folder, rules).read()
+
+
 def extraction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch day, how many pages and trains could not be read, to notice when a site changes its layout."""
-    return page_health.extraction_quality(_pages(spark, data_dir))
+    return page_health.extraction_quality(_texts(spark, data_dir))
 
 
 def rows_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +91,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.distinct_page_texts(_pages(spark, data_dir))
+    return spread_if_small(extraction.distinct_page_texts(_pages(spark, data_dir)), data_dir, "route_pages")
 
 
 def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,13 @@ def train_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_pages.train_cards(read_pages(spark, data_dir, "card_pages"))
 
 
+def stop_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail links on the chosen routes that a fetcher still has to get, or to get again."""
+    routes, pages = read_table(spark, data_dir, "stop_routes"), read_pages(spark, data_dir, "card_pages")
+    cards = stop_pages.train_cards(stop_pages.on_routes(pages, routes))
+    return stop_pages.links_to_fetch(cards, _detail_pages(spark, data_dir))
+
+
 def table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every stop table as its cell texts, to see which rows are not taken for stops."""
     return stop_pages.table_cells(_detail_pages(spark, data_dir))

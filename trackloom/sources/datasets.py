@@ -104,21 +104,30 @@ class Dataset:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows and leave the earlier ones untouched. Without rows, nothing is committed."""
-        return self._write(rows, Mode.APPEND)
+        written = self._write(rows)
+        if written.n_rows:
+            self._commits.commit(written.folder, Mode.APPEND)
+        return written
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole dataset. They may be computed from the dataset itself."""
-        return self._write(rows, Mode.REPLACE)
+        written = self._write(rows)
+        self._commits.commit(written.folder, Mode.REPLACE)
+        return written
 
-    def replace_partitions(self, rows: DataFrame) -> Written:
-        """Replace the partitions that occur in ``rows`` and keep all others."""
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[object] = ()) -> Written:
+        """Replace the partitions that occur in ``rows`` or in ``even_if_empty``, and keep all others."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partitions")
-        return self._write(rows, Mode.REPLACE_PARTITIONS)
+        written = self._write(rows)
+        for value in even_if_empty:
+            Folder(self.spark, f"{written.folder}/{self.partition_by}={value}").mark("_replaced")
+        self._commits.commit(written.folder, Mode.REPLACE_PARTITIONS)
+        return written
 
     def folders(self) -> list[str]:
         """The folders whose files make up the dataset now."""
-        commits = Commits(self.spark, self.path).current()
+        commits = self._commits.current()
         if all(mode != Mode.REPLACE_PARTITIONS for _, mode in commits):
             return [folder for folder, _ in commits]
         by_partition: dict[str, list[str]] = {}
@@ -137,26 +146,29 @@ class Dataset:
         """The rows of a single write."""
         return self._read([written.folder] if written.n_rows else [])
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Only the dataset's columns, in its order."""
+        return rows.to(self.schema.toNullable())
+
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path)
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.path, **READ_OPTIONS[self.file_format])
-        return reader.load(folders, self.file_format, self.schema).select(*self.schema.names)
+        return self.conform(reader.load(folders, self.file_format, self.schema))
 
-    def _write(self, rows: DataFrame, mode: Mode) -> Written:
-        counted = Observation()
-        commits = Commits(self.spark, self.path)
-        folder = commits.new_folder()
+    def _write(self, rows: DataFrame) -> Written:
+        counted, folder = Observation(), self._commits.new_folder()
         self._laid_out(rows).observe(counted, F.count("*").alias("n")).write.save(
             folder, self.file_format, partitionBy=self.partition_by, **WRITE_OPTIONS[self.file_format]
         )
-        n_rows = counted.get["n"]
-        if n_rows or mode == Mode.REPLACE:
-            commits.commit(folder, mode)
-        return Written(n_rows, folder)
+        return Written(counted.get["n"], folder)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names)
+        rows = self.conform(rows)
         order = list(self.sort_by)
         if self.partition_by:
             # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
@@ -182,11 +194,11 @@ class KeyedTable:
     max_loads: int = 16
 
     def upsert(self, rows: DataFrame) -> None:
-        load = rows.select(*self.dataset.schema.names)
+        load = self.dataset.conform(rows)
         if len(self.dataset.folders()) < self.max_loads:
             self.dataset.append(self.winners(load))
         else:
             self.dataset.replace(self.winners(self.dataset.read().unionByName(load)))
 
     def read(self) -> DataFrame:
-        return self.winners(self.dataset.read()).select(*self.dataset.schema.names)
+        return self.dataset.conform(self.winners(self.dataset.read()))

@@ -28,16 +28,19 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
 
 
 def read_pages(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of pages that are about to be parsed.
+    """Read a table of pages that are about to be parsed."""
+    return spread_if_small(read_table(spark, folder, name), folder, name)
 
-    Markup compresses so well that one small file can hold minutes of parsing, so a table too small to
-    occupy every core is spread out by its id. A large table is parsed where it is read, without a shuffle.
+
+def spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal rows that come from a table out to all cores, if that table is too small to occupy them.
+
+    Markup compresses so well that one small file can hold minutes of parsing. A large table is parsed where
+    it is read, without a shuffle.
     """
-    pages = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, _path(folder, name)).is_smaller_than(cores * _BYTES_PER_BUSY_CORE):
-        return pages.repartition(cores, TABLES[name][0].name)
-    return pages
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = Folder(rows.sparkSession, _path(folder, name)).is_smaller_than(cores * _BYTES_PER_BUSY_CORE)
+    return rows.repartition(cores) if is_small else rows
 
 
 def split_into_loads(rows: DataFrame, arrival_id: str, n_loads: int) -> list[DataFrame]:
