@@ -15,7 +15,7 @@ from trackloom.schemas import SERVICE_COLUMNS
 
 _HUBS = [1, 2]
 _STATIONS = [*_HUBS, -7, 0, *range(3, 14), 2**40, 2**62]
-_NAMES = ["MILL ROAD", "Mill  Road ", "NORTH GATE", "SOUTH BAY", "ÉCLUSE", "écluse", 'A "NEW", HALT', "HALT 01", " ", ""]
+_NAMES = ["MILL ROAD", "Mill  Road ", "NORTH GATE", "BAY", "ÉCLUSE", "écluse", 'A "NEW", HALT', "HALT 01", " ", ""]
 _TRAINS = ["42", "042", "0042", "7", "0", "000", "100", "9", "15", "20", "31", "12345678901234567890123"]
 _TIMES = ["00:00:00", "00:04:59", "05:59:59", "06:00:00", "06:05:00", "07:00:00", "12:00:00", "23:30:00", "23:59:59"]
 _BAD_TIMES = ["24:00:00", "06:60:00", "06:05", "6:05:00", "06:05:00\n", "", "--"]
@@ -161,15 +161,18 @@ class _Maker(random.Random):
             lines = [",".join(names)]
             for _ in range(self.choice([0, 30, 30])):
                 line = ",".join(self.choice(columns[name]) for name in names)
-                lines.append(self.choice([line] * 6 + ["", lines[0], f"{line},", line[: self.randrange(len(line) + 1)]]))
+                torn = line[: self.randrange(len(line) + 1)]
+                lines.append(self.choice([line] * 6 + ["", lines[0], f"{line},", torn]))
             return self.maybe([self.choice(["\n", "\r\n"]).join(lines)] * 8 + [""])
 
         ids = ["1", "2", '"2"', "-3", str(2**40)] * 3 + ["", "x", "1.0", "9" * 20]
         texts = ["", " padded ", '"a, b"', '"a ""b"" c"', '""', 'a"b', "É\\"]
         times = ["2024-01-30T23:59:59", "2024-02-30T00:00:00", "2024-01-30 10:00:00", "2024-01-30", ""]
+        log_columns = {"timestamp": times, "start_id": ids, "end_id": ids, "rows_written": ids, "source": texts}
         kinds = {
             "stations.csv": {"station_id": ids, "station_name": texts},
-            "completed_pairs.{tag}.csv": dict(timestamp=times, start_id=ids, end_id=ids, rows_written=ids, source=texts),
+            "completed_pairs.{tag}.csv": log_columns,
+            "completed_pairs.csv": log_columns,
             "services.{tag}.partial.csv": {
                 "start_station_id": ids,
                 "end_station_id": ids,

@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 
 from tests.builders import NOW, ago, filled_rows, listed, response, rows_of
 from trackloom.operators.crawl_log import SUCCESS_SOURCES, pending_pairs
-from trackloom.operators.pairs import assign_shards, count_planned_pairs, locate_pairs, numbered_pairs, planned_per_shard
+from trackloom.operators.pairs import (
+    assign_shards,
+    count_planned_pairs,
+    locate_pairs,
+    numbered_pairs,
+    planned_per_shard,
+)
 from trackloom.operators.responses import choose_responses
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
@@ -54,7 +60,8 @@ def test_numbers_and_counts_agree_with_the_written_out_lists(spark, lines):
     five_shards = CrawlSettings(NOW, shards=5)
 
     assert rows_of(numbered_pairs(stations)) == expected
-    assert rows_of(locate_pairs(asked, stations)) == sorted((*pair, n) for pair, n in first_numbers.items() if max(pair) < 12)
+    located = [(*pair, number) for pair, number in first_numbers.items() if max(pair) < 12]
+    assert rows_of(locate_pairs(asked, stations)) == sorted(located)
     assert count_planned_pairs(stations) == len(first_numbers)
     planned = Counter(dict(rows_of(planned_per_shard(stations, five_shards))))
     assert planned == Counter(f"shard_{entry[1] % 5}_of_5" for entry in expected)
@@ -72,7 +79,8 @@ def test_which_log_rows_make_a_pair_count_as_done(table):
     )
     pairs = table("stop_routes", *({"end_id": end} for end in range(2, 8)))
     assert rows_of(pending_pairs(pairs, log, TWO_SHARDS), "end_id") == [2, 6, 7]
-    assert rows_of(pending_pairs(pairs, log, replace(TWO_SHARDS, done_sources=SUCCESS_SOURCES)), "end_id") == [2, 5, 6, 7]
+    retrying = replace(TWO_SHARDS, done_sources=SUCCESS_SOURCES)
+    assert rows_of(pending_pairs(pairs, log, retrying), "end_id") == [2, 5, 6, 7]
 
 
 def test_the_order_in_which_responses_are_preferred(table):
@@ -135,8 +143,8 @@ class TestRouteCrawl:
 
     def test_appends_logs_finalizes_and_reports(self, spark, folder, inputs):
         crawl = RouteCrawl(spark, folder, TWO_SHARDS)
-        services = crawl.run(*inputs)
-        assert rows_of(services, "train_no", "end_station_name") == [("42", "STATION 2"), ("7", "STATION 2"), ("8", "STATION 3")]
+        services = rows_of(crawl.run(*inputs), "train_no", "end_station_name")
+        assert services == [("42", "STATION 2"), ("7", "STATION 2"), ("8", "STATION 3")]
         assert rows_of(crawl.partial.read(), "train_no") == ["0042", "42", "7", "8"]
         assert rows_of(crawl.final.read(), *SERVICE_KEY, "shard_tag") == self.FINAL
         assert rows_of(crawl.log.read(), *PAIR, "rows_written", "source") == [
@@ -184,7 +192,8 @@ class TestRouteCrawl:
 
     def test_offline_uses_caches_only_and_counts_the_rest(self, folder, inputs):
         result = rebuild_offline(*inputs[:2], TWO_SHARDS, folder)
-        assert (rows_of(result.services, *SERVICE_KEY, "source"), result.n_uncached_pairs) == ([("8", 1, 3, "cache-new")], 5)
+        assert rows_of(result.services, *SERVICE_KEY, "source") == [("8", 1, 3, "cache-new")]
+        assert result.n_uncached_pairs == 5
 
 
 def test_resharding_keeps_the_latest_usable_body_byte_for_byte(spark, table, folder):
@@ -198,5 +207,5 @@ def test_resharding_keeps_the_latest_usable_body_byte_for_byte(spark, table, fol
     )
     kept = reshard_cache(table("stations", *listed(1, 2)), store, TWO_SHARDS, folder)
     assert rows_of(kept) == [(1, 2, 0, 2, 256, True), (2, 1, 1, 5, 4, False)]
-    stored = shard_stores(spark, f"{folder}/cache").read()
-    assert rows_of(stored, "store_index", "tier", "body") == [(0, "current", bytes(range(256))), (1, "current", b"back")]
+    stored = rows_of(shard_stores(spark, f"{folder}/cache").read(), "store_index", "tier", "body")
+    assert stored == [(0, "current", bytes(range(256))), (1, "current", b"back")]

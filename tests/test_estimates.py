@@ -100,7 +100,8 @@ def test_fare_model_never_sees_a_test_price(service_rows, store):
 
 
 def test_fare_model_takes_the_first_real_distance_and_works_without_training_fares(table, store):
-    rows = [ride(1, 2, total_distance_km=km, price_3rd_rs=fare) for km, fare in [(0.0, 5.0), (7.0, math.nan), (8.0, 6.0)]]
+    readings = [(0.0, 5.0), (7.0, math.nan), (8.0, 6.0)]
+    rows = [ride(1, 2, total_distance_km=km, price_3rd_rs=fare) for km, fare in readings]
     assert rows_of(learn_fares(table("service_rows", *rows), store)) == [(1, 2, 7.0, None, False, 7.0)]
     with pytest.raises(FileNotFoundError):
         store.quality()
@@ -113,7 +114,8 @@ def test_train_type_model_beats_the_commonest_type_and_scores_new_trains(service
     baseline = (tested.known_type == training.known_type.mode()[0]).mean()
     assert accuracy > baseline + 0.2
     assert set(trains.predicted_type) <= set(training.known_type)
-    assert store.quality() == pytest.approx({"n_test": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline})
+    measured = {"n_test": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}
+    assert store.quality() == pytest.approx(measured)
 
     unread_train = train_features(table("service_rows", ride(1, 2)))
     assert store.load(PipelineModel).transform(unread_train).first().predicted_type in set(training.known_type)
@@ -140,7 +142,8 @@ def test_pair_yield_model_ranks_served_pairs_first_and_scores_from_the_saved_mod
     scored = learn_pair_yield(stations, log, store)
     assert rows_of(scored, *PAIR) == sorted(as_tuples(run_sql(statement("_planned_pairs"), sample_dir)))
 
-    served, unserved = (np.array(rows_of(scored.where(f"is_test AND {kind}"), "score")) for kind in ("has_trains", "NOT has_trains"))
+    served = np.array(rows_of(scored.where("is_test AND has_trains"), "score"))
+    unserved = np.array(rows_of(scored.where("is_test AND NOT has_trains"), "score"))
     area = (np.sign(served[:, None] - unserved).mean() + 1) / 2
     assert area > 0.8
     assert store.quality()["area_under_roc"] == pytest.approx(area, abs=0.005)

@@ -65,7 +65,8 @@ def test_a_missing_trailer_is_borrowed_unless_the_nearest_is_asked_for(read):
 
 
 def test_plain_words_before_a_row_join_its_first_name(read):
-    assert read(result_page(train_html("1"), heading="Direct Trains"), "your_station") == [("Direct Trains NORTH GATE",)]
+    page = result_page(train_html("1"), heading="Direct Trains")
+    assert read(page, "your_station") == [("Direct Trains NORTH GATE",)]
 
 
 @pytest.mark.parametrize(("origin", "plainly"), [("HALT 01", None), ("ÉCLUSE", "CLUSE")])

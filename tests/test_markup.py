@@ -72,7 +72,8 @@ def test_escaped_text_comes_back_unchanged(spark, pages):
 
 def test_huge_pages_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     n = 200_000
-    inputs = ["<b>" * n + "x", "<a " + "b='c' " * n + ">x", "x<!--" * n, "x" + "<a b" * n, "x" + " " * n, "x<script>" * n]
+    inputs = ["<b>" * n + "x", "<a " + "b='c' " * n + ">x", "x" + " " * n]
+    inputs += ["x" + unclosed * n for unclosed in ("<!--x", "<a b", "<script>x")]
     assert apply(spark, visible_text, inputs) == ["x"] * len(inputs)
 
 
@@ -116,12 +117,13 @@ def test_stop_list(spark):
     ("page", "cards"),
     [
         (None, []),
-        ('<p>Train No: 007 <a href="/m">Map</a><a href="/s?a=1&amp;b=2"><b>Schedule</b></a></p>', [("007", "/s?a=1&b=2")]),
+        ('<p>Train No: 007 <a href="/m">Map</a><a href="?a&amp;b"><b>Schedule</b></a></p>', [("007", "?a&b")]),
         ('<div><a href="/m">Map</a><p>Train No: 1 <a href="/d">details</a></p></div>', [("1", "/m")]),
-        ('<div><div><span>Train\n No:</span>&nbsp;<b>2</b><a href="/a">x</a></div><a href="/b">y</a></div>', [("2", "/a")]),
+        ('<div><div><span>Train\n No:</span>&nbsp;<b>2</b><a href=/a>x</a></div><a href=/b>y</a></div>', [("2", "/a")]),
         ('<section><a href="/a">x</a><div>Train No: 3<br>06:00 <a href="/b">open</a></div></section>', [("3", "/a")]),
         ('<div><p>Train No: 4 <a onclick="go()">Details</a></p><a href="/a">x</a></div>', [("4", None)]),
-        ('<DIV><P>Train No: 5<P>Train No: 6 <A HREF="/6">Details</A></DIV><p>Train No: 7', [("5", "/6"), ("6", "/6"), ("7", None)]),
+        ('<DIV><P>Train No: 5<P>Train No: 6 <A HREF="/6">Details</A></DIV>', [("5", "/6"), ("6", "/6")]),
+        ('<a href="/a">Details</a><p>Train No: 7', [("7", None)]),
         ('<ul><li>Train No: 8<li>Train No: 9 <a href="/9">Details</ul>', [("8", None), ("9", "/9")]),
         ("<p>1 < 2, Train No: 10</p><p>Train No: 10</p>", [("10", None), ("10", None)]),
         ("<div><p>TRAIN NO: 1</p></div><div><p>Train No: soon</p></div><p>See<br>Train No: 2</p>", []),

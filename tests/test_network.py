@@ -25,7 +25,8 @@ DAYS = {"Daily": range(1, 8), "Weekdays": range(1, 6), "Saturday": [6], "Sunday"
 def test_components_follow_a_long_line_and_keep_lone_stations(table):
     line = random.Random(1).sample(range(100, 5000), 600)
     links = [*pairwise(line), (7, 7), (9, 8), (9, 8), (2**40, 8)]
-    result = station_components(table("service_rows", *(ride(*link) for link in links)), table("stations", *listed(5, 8)))
+    rows = table("service_rows", *(ride(*link) for link in links))
+    result = station_components(rows, table("stations", *listed(5, 8)))
     expected = [(5, 5, 1), (7, 7, 1), (8, 8, 3), (9, 8, 3), (2**40, 8, 3), *((id, min(line), 600) for id in line)]
     assert rows_of(result) == sorted(expected)
 
@@ -33,7 +34,8 @@ def test_components_follow_a_long_line_and_keep_lone_stations(table):
 @pytest.mark.parametrize("dead_ends", [[], [50, 51, 52]])
 def test_rank_equals_power_iteration(table, dead_ends):
     draw = random.Random(2)
-    rides = [(draw.randrange(9), draw.choice([*range(9), *dead_ends]), draw.choice(["1", "01", "2"])) for _ in range(90)]
+    destinations = [*range(9), *dead_ends]
+    rides = [(draw.randrange(9), draw.choice(destinations), draw.choice(["1", "01", "2"])) for _ in range(90)]
     rides.append((60, 1, "1"))
     weights = Counter(link[:2] for link in {(a, b, int(train)) for a, b, train in rides if a != b})
     stations = {id for link in weights for id in link}
@@ -114,7 +116,8 @@ def test_one_change_equals_trying_every_two_legs(spark, tmp_path):
     draw = random.Random(5)
     times = [clock(minutes * 60) for minutes in range(0, 1440, 115)]
     links = [(start, end) for start, end in product(range(12), repeat=2) if draw.random() < 0.25]
-    rows = [ride(*link, str(train), *draw.choices(times, k=2)) for link in links for train in range(draw.choice([1, 2, 25]))]
+    services = [(*link, str(train)) for link in links for train in range(draw.choice([1, 2, 25]))]
+    rows = [ride(*service, *draw.choices(times, k=2)) for service in services]
     data_dir = write_tables(tmp_path, service_rows=rows, stations=listed(*range(10)))
     result = one_change_connections(*(read_table(spark, data_dir, name) for name in ("service_rows", "stations")))
     assert_matches_statement(result, "one_change_connections", data_dir)
@@ -155,7 +158,7 @@ def test_journey_options_are_exactly_the_unbeaten_journeys(table):
         )
         for _ in range(70)
     ]
-    legs += [{"start": id, "end": id + 1, "leaves": (id + 14) * 3600, "ride": 3300, "days": "Daily"} for id in (6, 7, 8)]
+    legs += [dict(start=id, end=id + 1, leaves=(id + 14) * 3600, ride=3300, days="Daily") for id in (6, 7, 8)]
     expected = [
         (*pair, day, -journey[0], *journey[1:3], None if math.isinf(journey[3]) else journey[3])
         for day in range(1, 8)
@@ -170,8 +173,8 @@ def test_journey_options_are_exactly_the_unbeaten_journeys(table):
         | {"frequency": leg["days"], "price_3rd_rs": fares[leg["start"], leg["end"]]}
         for number, leg in enumerate(legs)
     ]
-    outside = ride(1, 77, "500", "06:00:00", "06:01:00", frequency="Daily")
-    options = journey_options(table("service_rows", *rows, outside, ride(1, 2, "501")), table("stations", *listed(*ids)))
+    unusable = [ride(1, 77, "500", "06:00:00", "06:01:00", frequency="Daily"), ride(1, 2, "501")]
+    options = journey_options(table("service_rows", *rows, *unusable), table("stations", *listed(*ids)))
     assert_same_rows(options.drop("network_id", "trains", "via_ids"), expected)
     for option in options.collect():
         ridden = [(legs[int(train)]["start"], legs[int(train)]["end"]) for train in option.trains]

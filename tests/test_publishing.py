@@ -52,7 +52,8 @@ def test_catalog_is_published_in_order_and_what_is_left_out_is_reported(spark, t
     )
     job = CatalogJob(spark, folder)
     assert job.run(forms) == CatalogReport(n_stations=3, n_rejected_options=1, n_networks_without_form=1)
-    assert csv_lines(job.stations.path) == ["network_id,station_id,station_name,pos", "1,9,AZ,1", "1,7,Ab,2", "1,8,Ab,3"]
+    header = "network_id,station_id,station_name,pos"
+    assert csv_lines(job.stations.path) == [header, "1,9,AZ,1", "1,7,Ab,2", "1,8,Ab,3"]
     assert rows_of(job.rejected_options.read()) == [(1, 2, "n/a", "Halt")]
     assert rows_of(job.networks_without_form.read()) == [(2, 1)]
 
@@ -183,7 +184,10 @@ class TestFeed:
             ("8", "23:00:00", "23:00:00", 22, 1),
             ("8", "24:30:00", "24:30:00", 1, 2),
         ]
-        assert rows_of(feed["trips"]) == [("1-333", "0000011", "7", "STATION 333"), ("22-1", "0000000", "8", "STATION 1")]
+        assert rows_of(feed["trips"]) == [
+            ("1-333", "0000011", "7", "STATION 333"),
+            ("22-1", "0000000", "8", "STATION 1"),
+        ]
         assert rows_of(feed["calendar"])[1] == ("0000011", 0, 0, 0, 0, 0, 1, 1, "20240131", "20240430")
         assert rows_of(feed["fare_attributes"], "fare_id", "price") == [("1-333-3rd", 40.0)]
 

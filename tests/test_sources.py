@@ -120,7 +120,7 @@ def test_lines_bind_to_their_own_header_and_bad_ones_are_rejected(table):
 
 
 def test_patterns_count_empty_files_and_give_relative_paths(spark, table, folder):
-    files = {"a b/x.csv": "h\n1", "a b/deep/y.csv": "h\n2", "c+%20/z.csv": "h\n3", "c/empty.csv": None, "c/x.txt": "h\n4"}
+    files = {"a b/x.csv": "h\n1", "a b/deep/y.csv": "h\n2", "c+%20/z.csv": "h\n3", "c/0.csv": None, "c/x.txt": "h\n4"}
     archive = table("crawl_files", *({"file_path": path, "content": text} for path, text in files.items()))
     assert restore_files(archive, folder) == 5
 

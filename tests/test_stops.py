@@ -21,7 +21,8 @@ from trackloom.queries.sql import statement
 
 
 def test_a_card_gets_the_stops_of_the_newest_page_at_its_link(table):
-    cards = table("card_pages", {"html": card_page(("1", "/a"), ("1", "/a"), ("2", "/b"), ("3", "/c")) + "<p>Train No: 4"})
+    page = card_page(("1", "/a"), ("1", "/a"), ("2", "/b"), ("3", "/c")) + "<p>Train No: 4"
+    cards = table("card_pages", {"html": page})
     newest = {"page_id": 9, "href": "/a", "html": stop_page("B", "A")}
     others = [{"href": "/a", "html": stop_page("OLD")}, {"href": "/b", "html": stop_page("OLD")}, {"href": "/b"}]
     linked = with_linked_stops(train_cards(cards), table("stop_pages", *others, newest, newest))
@@ -29,10 +30,12 @@ def test_a_card_gets_the_stops_of_the_newest_page_at_its_link(table):
 
 
 def test_links_are_fetched_until_their_newest_page_has_stops(table):
-    cards = table("card_pages", {"html": card_page(("1", "/a"), ("2", "/b"), ("3", "/c"), ("3", "/c")) + "<p>Train No: 4"})
+    page = card_page(("1", "/a"), ("2", "/b"), ("3", "/c"), ("3", "/c")) + "<p>Train No: 4"
+    cards = train_cards(table("card_pages", {"html": page}))
+    fetched = [{"href": href, "html": stop_page("A")} for href in ("/a", "/b")]
     failed = {"page_id": 9, "href": "/b"}
-    pages = table("stop_pages", {"href": "/a"}, *({"href": href, "html": stop_page("A")} for href in ("/a", "/b")), failed, failed)
-    assert rows_of(links_to_fetch(train_cards(cards), pages)) == [("/b", "no_stops", 1, 2), ("/c", "never_fetched", 2, 0)]
+    pages = table("stop_pages", {"href": "/a"}, *fetched, failed, failed)
+    assert rows_of(links_to_fetch(cards, pages)) == [("/b", "no_stops", 1, 2), ("/c", "never_fetched", 2, 0)]
 
 
 class TestStopExport:
@@ -49,7 +52,8 @@ class TestStopExport:
     def test_the_last_table_with_stops_wins_and_the_combined_table_keeps_all(self, spark, folder, run):
         export = StopExport(spark, folder)
         run(export, ("007", "/3"), ("007", "/2"), ("007", "/0"), ("7", "/1"), ("8", "/0"))
-        assert rows_of(export.read(), "train_no", "stop_seq", "station") == [("007", 1, "C"), ("007", 2, "B"), ("7", 1, "C")]
+        stored = rows_of(export.read(), "train_no", "stop_seq", "station")
+        assert stored == [("007", 1, "C"), ("007", 2, "B"), ("7", 1, "C")]
         assert export.combined.read().count() == 6
 
     @pytest.mark.parametrize(("shared_digits", "series"), [(3, ["01xxx", "2xxx"]), (0, ["01001", "2001", "2002"])])

@@ -17,13 +17,16 @@ from trackloom.analytics.connections import MIN_CHANGE_S
 from trackloom.analytics.fares import third_class_tickets
 from trackloom.analytics.timetable import WEEKDAYS, legs_of
 from trackloom.functions.times import DAY_S, DAYS_OF_PHRASE, HOUR_S, running_days
-from trackloom.operators.keyed import first_per_key, skew_join
+from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
 from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks
 from trackloom.schemas import SERVICE_PAIR
 from trackloom.session import materialize, materialize_and_count
 
-_SEARCH = ["network_id", "day", "start_id", "station_id"]
+# Within one network and kind of day: where a journey began, where it has got to, and both.
+_ORIGIN = ["network_id", "day", "start_id"]
+_PLATFORM = ["network_id", "day", "station_id"]
+_SEARCH = [*_ORIGIN, "station_id"]
 _AT_LEAST_AS_GOOD = {"departure_s": ">=", "arrival_s": "<=", "cents": "<="}
 
 
@@ -50,7 +53,9 @@ def journey_options(
     newest, n_new = materialize_and_count(_unbeaten(_direct_journeys(rides)))
     found = newest
     while n_new:
-        longer = _without_matched(_one_train_further(newest, rides, min_change_s), rivals=found)
+        onward = pruned_by(rides, newest, n_new, _PLATFORM)
+        rivals = pruned_by(found, newest, n_new, _ORIGIN)
+        longer = _without_matched(_one_train_further(newest, onward, min_change_s), rivals)
         newest, n_new = materialize_and_count(_unbeaten(longer))
         found = found.unionByName(newest)
 
@@ -106,7 +111,7 @@ def _daily_rides(service_rows: DataFrame, stations: DataFrame, night_end_s: int,
 
 def _with_waiting_spans(rides: DataFrame) -> DataFrame:
     """Mark rides that a later one overtakes. Each other is the best from ``previous_leaves`` until it leaves."""
-    link = ["network_id", "day", "station_id", "next_id"]
+    link = [*_PLATFORM, "next_id"]
     # With one ride per second at most, the windows are bounded by the length of the traffic day.
     rides = first_per_key(rides, [*link, "leaves"], "arrives", "train_no")
     later = Window.partitionBy(*link).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +137,7 @@ def _direct_journeys(rides: DataFrame) -> DataFrame:
 def _one_train_further(journeys: DataFrame, rides: DataFrame, min_change_s: int) -> DataFrame:
     """Extend each journey to every neighbour by the one ride that gets there first; all cost the same."""
     ready = F.col("arrival_s") + min_change_s
-    onward = skew_join(journeys, rides.where("NOT is_overtaken"), ["network_id", "day", "station_id"]).where(
+    onward = skew_join(journeys, rides.where("NOT is_overtaken"), _PLATFORM).where(
         (ready > F.col("previous_leaves")) & (ready <= F.col("leaves")) & (F.col("next_id") != F.col("start_id"))
     )
     return onward.selectExpr(
@@ -151,7 +156,6 @@ def _one_train_further(journeys: DataFrame, rides: DataFrame, min_change_s: int)
 def _unbeaten(journeys: DataFrame) -> DataFrame:
     """Of journeys with equally many changes, those that no other one beats."""
     quickest = first_per_key(journeys, [*_SEARCH, "departure_s", "cents"], "arrival_s", "trains", "via_ids")
-    quickest = materialize(quickest)
     return _without_matched(quickest, quickest, "(rival_departure_s != departure_s OR rival_cents != cents)")
 
 
@@ -160,4 +164,5 @@ def _without_matched(journeys: DataFrame, rivals: DataFrame, *conditions: str) -
     compared = rivals.selectExpr(*(f"{name} AS rival_{name}" for name in [*_SEARCH, *_AT_LEAST_AS_GOOD]))
     same_search = [f"rival_{name} = {name}" for name in _SEARCH]
     as_good = [f"rival_{name} {comparison} {name}" for name, comparison in _AT_LEAST_AS_GOOD.items()]
-    return journeys.join(compared, F.expr(" AND ".join([*same_search, *as_good, *conditions])), "left_anti")
+    is_matched = F.expr(" AND ".join([*same_search, *as_good, *conditions]))
+    return journeys.join(compared.hint("merge"), is_matched, "left_anti")

@@ -70,6 +70,16 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with ``other``, drop rows whose key it lacks, if it is small enough to filter their scan.
+
+    This keeps a large table out of the shuffle when only a few of its keys are wanted.
+    """
+    if n_other > BROADCAST_ROW_LIMIT:
+        return rows
+    return skew_join(rows, F.broadcast(other.select(*keys)), keys, "left_semi")
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, with its name in the column ``label`` and its ``n_rows``."""
     counts = (rows.select(F.lit(name).alias(label), F.count("*").alias("n_rows")) for name, rows in tables.items())

@@ -87,5 +87,5 @@ def _close_names(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFra
         .withColumn("segment", segment("name", shift))
     )
     candidates = skew_join(probes, segments, ["network_id", "length", "part", "segment"])
-    distance = F.levenshtein("name", "listed", max_edits)
-    return candidates.select("network_id", "name", "listed", distance.alias("distance")).where("distance >= 0").distinct()
+    distance = F.levenshtein("name", "listed", max_edits).alias("distance")
+    return candidates.select("network_id", "name", "listed", distance).where("distance >= 0").distinct()

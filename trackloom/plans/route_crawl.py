@@ -124,7 +124,9 @@ def rebuild_offline(
     services = materialize(with_station_names(skew_join(trains, choices, ["fetch_id"], "left"), stations))
 
     final = Dataset(stations.sparkSession, f"{folder}/services", SERVICE, "csv")
-    written, n_planned = side_by_side(final.spark, lambda: final.replace(services), lambda: count_planned_pairs(stations))
+    written, n_planned = side_by_side(
+        final.spark, lambda: final.replace(services), lambda: count_planned_pairs(stations)
+    )
     n_uncached = n_planned - n_cached
     logger.info("Rebuilt %d services; %d planned pairs had no cached page", written.n_rows, n_uncached)
     return OfflineResult(services.select(*SERVICE.names, "fetch_id", "source"), n_uncached)

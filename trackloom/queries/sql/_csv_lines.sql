@@ -1,7 +1,8 @@
 -- Every non-empty line below a header, with its fields in a map by column name.
 WITH lines AS (
     SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1), lambda field:
-        nullif(if(field LIKE '"%', replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field), '')) AS fields
+        nullif(if(field LIKE '"%', replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field),
+            '')) AS fields
     FROM (
         SELECT file_path, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
         FROM (SELECT file_path, regexp_split_to_array(content, '\r?\n') AS parts FROM crawl_files)

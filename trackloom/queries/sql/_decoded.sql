@@ -1,6 +1,7 @@
 -- Expression: markup with each tag made a space and its entities decoded.
 array_to_string(list_transform(
-    regexp_extract_all(regexp_replace(markup, '</?[A-Za-z](?:"[^"]*"|''[^'']*''|[^>"''])*>', ' ', 'g'), '&#?\w+;|&|[^&]+'),
+    regexp_extract_all(regexp_replace(markup, '</?[A-Za-z](?:"[^"]*"|''[^'']*''|[^>"''])*>', ' ', 'g'),
+        '&#?\w+;|&|[^&]+'),
     lambda token: CASE
         WHEN regexp_full_match(token, '&#\d+;') THEN chr(token[3:-2]::INTEGER)
         WHEN regexp_full_match(token, '(?i)&#x[0-9a-f]+;') THEN chr(('0x' || token[4:-2])::INTEGER)

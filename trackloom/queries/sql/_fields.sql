@@ -8,8 +8,10 @@ WITH matched AS (
     FROM contexts
 ), typed AS (
     SELECT *, nullif(COLUMNS('^f_(.*)'), '') AS '\1',
-        nullif(regexp_extract(f_rest, '(?i)EXPRESS TRAIN|LOCAL TRAINS|INTERCITY|MIXED|COMMUTER|SPECIAL'), '') AS train_type,
-        trim(regexp_replace(regexp_replace(f_rest, '(?i)EXPRESS TRAIN|LOCAL TRAINS|INTERCITY|MIXED|COMMUTER|SPECIAL', '', 'g'),
+        nullif(regexp_extract(f_rest, '(?i)EXPRESS TRAIN|LOCAL TRAINS|INTERCITY|MIXED|COMMUTER|SPECIAL'),
+            '') AS train_type,
+        trim(regexp_replace(regexp_replace(f_rest, '(?i)EXPRESS TRAIN|LOCAL TRAINS|INTERCITY|MIXED|COMMUTER|SPECIAL',
+            '', 'g'),
             ' +', ' ', 'g'), ' ') AS untyped
     FROM matched
 ), dated AS (
@@ -23,6 +25,8 @@ SELECT *,
     nullif(rtrim(ltrim(substr(untyped, coalesce(length(frequency), 0) + 1), ' '), ' -'), '') AS train_name,
     nullif(replace(trim(regexp_extract(right_ctx, '(?i)Available Classes:(.+?) Train ends at', 1), ' '), ' ,', ','), '')
         AS available_classes,
-    nullif(regexp_extract(right_ctx, '(?i)Train ends at ([A-Z \-()/&.]+?) at (\d\d:\d\d:\d\d)', 1), '') AS train_ends_at,
-    nullif(regexp_extract(right_ctx, '(?i)Train ends at ([A-Z \-()/&.]+?) at (\d\d:\d\d:\d\d)', 2), '') AS train_ends_time
+    nullif(regexp_extract(right_ctx, '(?i)Train ends at ([A-Z \-()/&.]+?) at (\d\d:\d\d:\d\d)', 1),
+        '') AS train_ends_at,
+    nullif(regexp_extract(right_ctx, '(?i)Train ends at ([A-Z \-()/&.]+?) at (\d\d:\d\d:\d\d)', 2),
+        '') AS train_ends_time
 FROM dated

@@ -5,7 +5,8 @@ WITH RECURSIVE tickets AS MATERIALIZED (
     SELECT station_id, 0::DOUBLE FROM {{_busiest_origin}}
     UNION ALL
     SELECT end_station_id, offer
-    FROM (SELECT end_station_id, min(best_fare + ticket) AS offer FROM reached JOIN tickets ON start_station_id = station_id GROUP BY ALL)
+    FROM (SELECT end_station_id,
+        min(best_fare + ticket) AS offer FROM reached JOIN tickets ON start_station_id = station_id GROUP BY ALL)
     LEFT JOIN recurring.reached known ON known.station_id = end_station_id
     WHERE known.best_fare IS NULL OR offer < known.best_fare
 )

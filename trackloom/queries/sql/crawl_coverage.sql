@@ -5,7 +5,8 @@ SELECT network_id, start_id, count(*) AS n_planned,
 FROM (SELECT DISTINCT network_id, start_id, end_id FROM {{od_pairs}})
 LEFT JOIN (
     SELECT start_id, end_id,
-        CASE WHEN bool_or(is_success AND is_recent) THEN 'fresh' WHEN bool_or(is_success) THEN 'stale' ELSE 'unfinished' END
+        CASE WHEN bool_or(is_success AND is_recent) THEN 'fresh' WHEN bool_or(is_success) THEN 'stale'
+            ELSE 'unfinished' END
             AS state
     FROM {{_whole_entries}} GROUP BY ALL
 ) USING (start_id, end_id)

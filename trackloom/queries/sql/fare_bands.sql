@@ -1,4 +1,5 @@
-SELECT fare_class, band_km, count(*) AS n_fares, min(fare) AS min_fare, median(fare) AS median_fare, max(fare) AS max_fare,
+SELECT fare_class, band_km, count(*) AS n_fares, min(fare) AS min_fare, median(fare) AS median_fare,
+    max(fare) AS max_fare,
     sum(fare) / sum(total_distance_km) AS fare_per_km
 FROM (
     SELECT total_distance_km, (floor(total_distance_km / 25) * 25)::BIGINT AS band_km,

@@ -5,6 +5,7 @@ FROM (
     FROM crawl_log WHERE start_id IS NOT NULL AND end_id IS NOT NULL GROUP BY ALL
 )
 FULL JOIN (
-    SELECT shard_tag, start_station_id AS start_id, end_station_id AS end_id, count(*) AS kept FROM service_rows GROUP BY ALL
+    SELECT shard_tag, start_station_id AS start_id, end_station_id AS end_id,
+        count(*) AS kept FROM service_rows GROUP BY ALL
 ) USING (shard_tag, start_id, end_id)
 WHERE n_logged != n_stored

@@ -7,6 +7,7 @@ WITH calls AS (
     FROM calls a JOIN calls b USING (train_no) WHERE a.stop_seq < b.stop_seq AND a.station_id != b.station_id
 )
 SELECT *, EXISTS (
-    FROM service_rows r WHERE r.start_station_id = implied.start_station_id AND r.end_station_id = implied.end_station_id
+    FROM service_rows r WHERE r.start_station_id = implied.start_station_id
+        AND r.end_station_id = implied.end_station_id
 ) AS pair_has_rows
 FROM implied ANTI JOIN {{_plain_rows}} USING (train_no, start_station_id, end_station_id)

@@ -1,5 +1,6 @@
 SELECT start_station_id, end_station_id, day_of_week,
-    count(*) FILTER (list_contains(running_days, day_of_week)) AS n_trains, count(*) FILTER (running_days IS NULL) AS n_undated
+    count(*) FILTER (list_contains(running_days, day_of_week)) AS n_trains,
+    count(*) FILTER (running_days IS NULL) AS n_undated
 FROM (
     SELECT *, unnest(generate_series(1, 7)) AS day_of_week, CASE
         WHEN lower(frequency) IN ('daily', 'monday to sunday') THEN [1, 2, 3, 4, 5, 6, 7]

@@ -1,5 +1,6 @@
 SELECT row_id, unnest(list_filter([
-    if(start_station_id NOT IN (SELECT station_id FROM stations) OR end_station_id NOT IN (SELECT station_id FROM stations),
+    if(start_station_id NOT IN (SELECT station_id FROM stations)
+        OR end_station_id NOT IN (SELECT station_id FROM stations),
         'unknown_station', NULL),
     if(start_departure_time IS NULL OR dest_time IS NULL, 'no_schedule', NULL),
     if(len(list_filter([start_arrival_time, start_departure_time, dest_time, end_arrival_time, train_ends_time],

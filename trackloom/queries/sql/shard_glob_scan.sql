@@ -8,7 +8,8 @@ SELECT file_path, line_no,
     field['start_departure_time'] AS start_departure_time, field['dest_station'] AS dest_station,
     field['dest_time'] AS dest_time, field['end_arrival_time'] AS end_arrival_time, field['frequency'] AS frequency,
     field['train_name'] AS train_name, field['train_type'] AS train_type,
-    try_cast(field['price_1st_rs'] AS DOUBLE) AS price_1st_rs, try_cast(field['price_2nd_rs'] AS DOUBLE) AS price_2nd_rs,
+    try_cast(field['price_1st_rs'] AS DOUBLE) AS price_1st_rs,
+    try_cast(field['price_2nd_rs'] AS DOUBLE) AS price_2nd_rs,
     try_cast(field['price_3rd_rs'] AS DOUBLE) AS price_3rd_rs,
     try_cast(field['total_distance_km'] AS DOUBLE) AS total_distance_km
 FROM {{_csv_lines}}

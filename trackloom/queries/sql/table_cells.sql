@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT DISTINCT page_id, regexp_extract_all({{_without_hidden}}, '(?is)<table\b.*?(?:</table>|$)') AS tables FROM stop_pages
+    SELECT DISTINCT page_id,
+        regexp_extract_all({{_without_hidden}}, '(?is)<table\b.*?(?:</table>|$)') AS tables FROM stop_pages
 ), first_tables AS (
     SELECT page_id, regexp_split_to_array(tables[1], '(?i)<tr\b[^>]*>')[2:] AS table_rows FROM found
     WHERE len(list_filter(tables, lambda markup: {{_visible}} ILIKE '%arrival time%')) > 0

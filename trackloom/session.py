@@ -15,20 +15,28 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+# Settings that can only be given when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, so loops would compile theirs again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Without ``master``, the one from spark-submit applies."""
-    builder = SparkSession.builder.appName("trackloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session that suits the library's jobs. Without ``master``, the one from spark-submit applies."""
+    builder = SparkSession.builder.appName("trackloom").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Streaming state grows with the number of pairs, so unless told otherwise it is kept off the heap.
+    if not spark.sparkContext.getConf().contains(_STATE_STORE):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

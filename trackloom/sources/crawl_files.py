@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from trackloom.functions.text import to_integer, to_number
 from trackloom.functions.times import to_local_time
-from trackloom.schemas import DOUBLE, LOCAL_TIME, LONG, SERVICE, TEXT, record
+from trackloom.schemas import DOUBLE, LOCAL_TIME, LONG, SERVICE, TABLES, TEXT, record
 from trackloom.session import no_rows
 from trackloom.sources.csv_lines import LINE, NoFilesFound, bind_columns, folder_lines
 from trackloom.sources.datasets import Dataset
@@ -44,22 +45,23 @@ class FileKind:
     """How one kind of file is named and what its lines must hold.
 
     Attributes:
-        name_glob: The file name, in which ``*`` stands for any characters.
+        name_globs: The file names, in which ``*`` stands for any characters.
         schema: The columns to read. A field that does not fit its type is null.
         requirements: SQL conditions on the typed columns, each under the reason given to a line that fails it.
     """
 
-    name_glob: str
+    name_globs: Sequence[str]
     schema: StructType
     requirements: Mapping[str, str]
 
     def below(self, folder: str) -> str:
         """The pattern for all files of this kind at any depth below a folder."""
-        return f"{folder}/**/{self.name_glob}"
+        return f"{folder}/**/{{{','.join(self.name_globs)}}}"
 
     def matches(self, path: str = "file_path") -> Column:
         """Whether a column holds the path of a file of this kind."""
-        return F.substring_index(path, "/", -1).like(self.name_glob.replace("_", r"\_").replace("*", "%"))
+        names = "|".join(re.escape(glob).replace(r"\*", "[^/]*") for glob in self.name_globs)
+        return F.col(path).rlike(rf"(?:\A|/)(?:{names})\z")
 
     def parse(self, lines: DataFrame) -> ParsedLines:
         typed = bind_columns(lines, self.schema.names).withColumns(
@@ -72,17 +74,17 @@ class FileKind:
 
 
 STATION_FILE = FileKind(
-    "stations.csv",
+    ["stations.csv"],
     record(station_id=LONG, station_name=TEXT),
     {"bad_station_id": "station_id IS NOT NULL"},
 )
 LOG_FILE = FileKind(
-    "completed_pairs.*.csv",
+    ["completed_pairs.csv", "completed_pairs.*.csv"],
     record(timestamp=LOCAL_TIME, start_id=LONG, end_id=LONG, rows_written=LONG, source=TEXT),
     {"bad_station_id": "start_id IS NOT NULL AND end_id IS NOT NULL"},
 )
 SHARD_FILE = FileKind(
-    "*.partial.csv",
+    ["*.partial.csv"],
     SERVICE,
     {
         "bad_station_id": "start_station_id IS NOT NULL AND end_station_id IS NOT NULL",
@@ -119,4 +121,5 @@ def read_log_files(spark: SparkSession, pattern: str, quarantine: str) -> DataFr
 
 def as_station_table(station_lines: DataFrame) -> DataFrame:
     """The lines of station files in the shape of the stations table, each file being one network."""
-    return station_lines.selectExpr("line_no AS row_id", "xxhash64(file_path) AS network_id", *STATION_FILE.schema.names)
+    position = {"row_id": F.col("line_no"), "network_id": F.xxhash64("file_path")}
+    return station_lines.withColumns(position).to(TABLES["stations"])

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 from trackloom.functions.text import null_if_empty
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.session import materialize
-from trackloom.sources.folders import Folder
+from trackloom.sources.folders import Folder, count_input_files
 
 # A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
 LINE = record(file_path=TEXT, line_no=LONG, header=ArrayType(TEXT), line=TEXT)
@@ -39,7 +39,7 @@ def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = Fals
     fixed leading folders. A large file is read by many tasks: each numbers the lines of its own block.
     """
     text = _open_text(spark, pattern, skip_unreadable)
-    n_files = len(text.inputFiles())
+    n_files = count_input_files(text)
     if not n_files:
         raise NoFilesFound(f"no file matches {pattern}")
 

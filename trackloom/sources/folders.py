@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -41,3 +41,8 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty marker file. Being empty, it is either there or not, even on an object store."""
         self._files.create((self / name)._location, True).close()
+
+
+def count_input_files(scan: DataFrame) -> int:
+    """The number of files behind a scan. ``inputFiles`` would fetch their names from the JVM one by one."""
+    return len(scan._jdf.inputFiles())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
-from trackloom.operators.keyed import broadcast_if_few, first_per_key, skew_join
+from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
 from trackloom.operators.ordering import GroupOrder, id_section
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
@@ -34,7 +34,7 @@ def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: P
 
     def append_unseen(batch: DataFrame) -> None:
         trains, n_trains = materialize_and_count(first_per_key(batch, SERVICE_KEY, *PAGE_ORDER))
-        seen = _stored_for(trains, n_trains, services, SERVICE_KEY)
+        seen = pruned_by(services.read(), trains, n_trains, SERVICE_KEY)
         services.append(with_station_names(trains.join(seen, SERVICE_KEY, "left_anti"), stations))
 
     extracted = extract_services(with_text(pages), rules)
@@ -64,7 +64,7 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     def append_changes(batch: DataFrame) -> None:
         prices, n_prices = materialize_and_count(batch.distinct())
         latest = [F.max("page_id").alias("known_page"), F.max_by("new_fare", "page_id").alias("known_fare")]
-        known = _stored_for(prices, n_prices, events, _FARE_KEY).groupBy(*_FARE_KEY).agg(*latest)
+        known = pruned_by(events.read(), prices, n_prices, _FARE_KEY).groupBy(*_FARE_KEY).agg(*latest)
         unseen = skew_join(prices, known, _FARE_KEY, "left").where("known_page IS NULL OR page_id > known_page")
         in_arrival = GroupOrder.measured(prices, _FARE_KEY, ["page_id"], id_section("page_id"))
         compared = in_arrival.with_previous(unseen, "fare").withColumns(
@@ -75,8 +75,3 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     fares = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
     writer = for_each_batch(fares, append_changes, f"{events.path}/_checkpoint")
     return StreamJob([writer], lambda: events.read().where(F.isnotnull("old_fare")))
-
-
-def _stored_for(batch: DataFrame, n_rows: int, stored: Dataset, keys: list[str]) -> DataFrame:
-    """The stored rows with a key of the batch. A small batch filters the scan, so the table is not shuffled."""
-    return skew_join(stored.read(), broadcast_if_few(batch.select(*keys).distinct(), n_rows), keys, "left_semi")
