@@ -54,13 +54,16 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def apply(settings: dict[str, object]) -> None:
         for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
-            changed.append(key)
 
     yield apply
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

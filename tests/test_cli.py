@@ -26,6 +26,8 @@ def published(folder: str) -> set[str]:
         ("recrawl", "recrawled"),
         ("finalize", "final"),
         ("validate", "clean"),
+        ("upsert stop_rows", "latest_stops"),
+        ("learn fare", "model"),
         ("stops --shared-digits 0", "train_stops"),
         ("feed --currency EUR", "feed"),
         (f"refresh {RUN}", "services"),

@@ -194,6 +194,8 @@ class TestRouteCrawl:
         result = rebuild_offline(*inputs[:2], TWO_SHARDS, folder)
         assert rows_of(result.services, *SERVICE_KEY, "source") == [("8", 1, 3, "cache-new")]
         assert result.n_uncached_pairs == 5
+        with pytest.raises(ValueError, match="one shard"):
+            rebuild_offline(*inputs[:2], replace(TWO_SHARDS, shard_index=0), folder)
 
 
 def test_resharding_keeps_the_latest_usable_body_byte_for_byte(spark, table, folder):

@@ -18,7 +18,7 @@ from tests.comparing import as_tuples, run_sql
 from trackloom.analytics.sketches import daily_summaries, latency_quantiles, station_reach, weekly_pair_counts
 from trackloom.models.fare import learn_fares
 from trackloom.models.holdout import is_test_pair, is_test_train
-from trackloom.models.pair_yield import learn_pair_yield, pair_features, score_pairs
+from trackloom.models.pair_yield import PairEvidence, learn_pair_yield, score_pairs
 from trackloom.models.station_clusters import cluster_means, cluster_stations, departure_profiles
 from trackloom.models.store import ModelStore
 from trackloom.models.train_type import learn_train_types, train_features
@@ -149,7 +149,7 @@ def test_pair_yield_model_ranks_served_pairs_first_and_scores_from_the_saved_mod
     assert store.quality()["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert scored.where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()
 
-    without_test_rows = pair_features(stations, log.where(~is_test_pair(PAIR)))
+    without_test_rows = PairEvidence(stations, log.where(~is_test_pair(PAIR))).planned_pairs()
     rescored = score_pairs(store.load(LogisticRegressionModel), without_test_rows)
     assert rows_of(rescored, *PAIR, "score") == rows_of(scored, *PAIR, "score")
 

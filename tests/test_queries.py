@@ -13,7 +13,6 @@ from trackloom.queries.sql import stated_queries
 from trackloom.sources.csv_lines import NoFilesFound
 
 QUERIES = all_queries()
-NEED_FILES = ["station_file_scan", "shard_glob_scan", "merge_shards"]
 FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 8}
 
 
@@ -43,12 +42,11 @@ def test_gives_rows_on_awkward_tables(spark, awkward_dir, name):
     assert QUERIES[name](spark, awkward_dir).collect()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_FILES])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "merge_shards"])
 def test_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
 
 
-@pytest.mark.parametrize("name", NEED_FILES)
-def test_fails_clearly_without_files(spark, empty_dir, name):
+def test_a_merge_fails_clearly_without_files(spark, empty_dir):
     with pytest.raises(NoFilesFound):
-        QUERIES[name](spark, empty_dir)
+        QUERIES["merge_shards"](spark, empty_dir)

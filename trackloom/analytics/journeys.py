@@ -155,7 +155,8 @@ def _one_train_further(journeys: DataFrame, rides: DataFrame, min_change_s: int)
 
 def _unbeaten(journeys: DataFrame) -> DataFrame:
     """Of journeys with equally many changes, those that no other one beats."""
-    quickest = first_per_key(journeys, [*_SEARCH, "departure_s", "cents"], "arrival_s", "trains", "via_ids")
+    same_offer = [*_SEARCH, "departure_s", "cents"]
+    quickest = materialize(first_per_key(journeys, same_offer, "arrival_s", "trains", "via_ids"))
     return _without_matched(quickest, quickest, "(rival_departure_s != departure_s OR rival_cents != cents)")
 
 

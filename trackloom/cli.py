@@ -13,15 +13,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackloom.models.fare import learn_fares
+from trackloom.models.pair_yield import learn_pair_yield
+from trackloom.models.store import ModelStore
+from trackloom.models.train_type import learn_train_types
 from trackloom.operators.crawl_log import SUCCESS_SOURCES
 from trackloom.operators.extraction import PageRules
 from trackloom.plans.catalog import CatalogJob
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
-from trackloom.plans.service_tables import Recrawl, Validation, publish_page_services
+from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_page_services
 from trackloom.plans.shards import ShardFinalizer, merge_shard_files
-from trackloom.plans.stop_export import SHARED_DIGITS, StopExport
+from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
 from trackloom.plans.transit_feed import FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.queries import all_queries
 from trackloom.schemas import TABLES
@@ -46,10 +50,20 @@ STREAMS = {
     "shard-sessions": (log_streams.shard_sessions, "crawl_log"),
 }
 
+# Each model, and the tables that it learns from.
+MODELS = {
+    "fare": (learn_fares, ["service_rows"]),
+    "train-type": (learn_train_types, ["service_rows"]),
+    "pair-yield": (learn_pair_yield, ["stations", "crawl_log"]),
+}
+
+# The stored table that each kind of load updates.
+UPSERTS = {"service_rows": current_services, "stop_rows": latest_stop_tables}
+
 
 @dataclass(frozen=True)
 class Commands:
-    """One method per command. The first line of its docstring is the command's help."""
+    """One method per command. Its docstring is the command's help."""
 
     spark: SparkSession
     args: argparse.Namespace
@@ -100,6 +114,10 @@ class Commands:
         """Split service rows into clean and quarantined ones."""
         Validation(self.spark, self.args.output).run(self._table("service_rows"), self._table("stations"))
 
+    def upsert(self) -> None:
+        """Apply a load of service rows or stop rows to the stored table of the newest ones."""
+        UPSERTS[self.args.table](self.spark, self.args.output).upsert(self._table(self.args.table))
+
     def stops(self) -> None:
         """Export the stop tables of the trains on the chosen routes."""
         chosen = self.args.route
@@ -130,6 +148,12 @@ class Commands:
             job.start(self.args.every)
             self.spark.streams.awaitAnyTermination()
 
+    def learn(self) -> None:
+        """Fit and save a model, and publish its predictions."""
+        learn, tables = MODELS[self.args.model]
+        predictions = learn(*map(self._table, tables), ModelStore(self.spark, f"{self.args.output}/model"))
+        Dataset(self.spark, f"{self.args.output}/predictions", predictions.schema).replace(predictions)
+
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or store all of them as Parquet."""
         result = all_queries()[self.args.name](self.spark, self.args.input)
@@ -214,6 +238,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.finalize, source, target)
     add(Commands.validate, source, target)
     add(Commands.refresh, source, target, run)
+    add(Commands.upsert, source, target).add_argument("table", choices=UPSERTS)
+    add(Commands.learn, source, target).add_argument("model", choices=MODELS)
 
     merge = add(Commands.merge, target)
     merge.add_argument("pattern", help="a glob, or folder/**/name-glob for any depth")

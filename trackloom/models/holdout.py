@@ -1,10 +1,10 @@
-"""Which rows are held out for testing. The rules use ids alone, so they hold steady as the data grows."""
+"""Repeatable training: which rows are held out, and how rows are laid out. Both depend on ids alone."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,8 @@ def is_test_pair(ends: Sequence[str]) -> Column:
 def is_test_train() -> Column:
     """A fifth of all trains: those whose number ends in 0 or 5."""
     return F.col("train_no").rlike(r"[05]\z")
+
+
+def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Partition and sort by a unique key. Seeded samples, and so models, only repeat if the layout does."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key).sortWithinPartitions(key)

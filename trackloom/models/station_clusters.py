@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trackloom.functions.times import DAY_S, is_service_time, service_seconds
+from trackloom.models.holdout import in_fixed_layout
 from trackloom.schemas import DOUBLE, LONG, record
-from trackloom.session import materialize_and_count, shuffle_partitions
+from trackloom.session import materialize_and_count
 from trackloom.sources.datasets import Dataset
 
 _PARTS_OF_DAY = 6
@@ -33,10 +34,7 @@ def cluster_means(spark: SparkSession, folder: str) -> Dataset:
 
 def cluster_stations(service_rows: DataFrame, folder: str, n_clusters: int = 5) -> DataFrame:
     """Add a k-means ``cluster`` to each departure profile, and store every cluster's mean profile."""
-    spark = service_rows.sparkSession
-    # A fixed layout makes the random start, and so the clusters, repeatable.
-    laid_out = departure_profiles(service_rows).repartition(shuffle_partitions(spark), "station_id")
-    profiles, n_stations = materialize_and_count(laid_out.sortWithinPartitions("station_id"))
+    profiles, n_stations = materialize_and_count(in_fixed_layout(departure_profiles(service_rows), "station_id"))
     if not n_stations:
         return profiles.withColumn("cluster", F.lit(None).cast("long"))
 
@@ -45,5 +43,5 @@ def cluster_stations(service_rows: DataFrame, folder: str, n_clusters: int = 5)
     clustered = model.transform(points).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster"))
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(_PARTS_OF_DAY)))
     means = clustered.groupBy("cluster").agg(F.count("*").alias("n_stations"), mean.alias("profile"))
-    cluster_means(spark, folder).replace(means)
+    cluster_means(service_rows.sparkSession, folder).replace(means)
     return clustered

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from trackloom.analytics.timetable import with_ride_times
 from trackloom.functions.numbers import positive_or_null
 from trackloom.functions.times import HOUR_S, seconds_until, service_seconds
-from trackloom.models.holdout import is_test_train
+from trackloom.models.holdout import in_fixed_layout, is_test_train
 from trackloom.models.store import ModelStore
 from trackloom.operators.keyed import first_per_key
 from trackloom.operators.services import with_plain_train_no
 from trackloom.schemas import PRICE_COLUMNS
-from trackloom.session import materialize, shuffle_partitions
+from trackloom.session import materialize
 
 # Spark's classifiers take at most this many classes; the commonest types are the ones learnt.
 _MAX_TYPES = 100
@@ -63,14 +63,8 @@ def learn_train_types(service_rows: DataFrame, store: ModelStore) -> DataFrame:
 
     The saved model adds ``predicted_type`` to the output of :func:`train_features`.
     """
-    # A fixed layout makes the sample from which split points are chosen, and so the model, repeatable.
-    trains = materialize(
-        train_features(service_rows)
-        .join(known_types(service_rows), "train_no", "left")
-        .withColumn("is_test", is_test_train())
-        .repartition(shuffle_partitions(service_rows.sparkSession), "train_no")
-        .sortWithinPartitions("train_no")
-    )
+    described = train_features(service_rows).join(known_types(service_rows), "train_no", "left")
+    trains = materialize(in_fixed_layout(described.withColumn("is_test", is_test_train()), "train_no"))
     columns = ["train_no", "known_type", "is_test", "predicted_type"]
     training = trains.where("NOT is_test AND known_type IS NOT NULL")
     commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(_MAX_TYPES)

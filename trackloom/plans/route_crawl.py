@@ -118,6 +118,8 @@ def rebuild_offline(
     stations: DataFrame, store: DataFrame, settings: CrawlSettings, folder: str, rules: PageRules = DEFAULT_RULES
 ) -> OfflineResult:
     """Replace the service table with what cached pages give, using neither new fetches nor the resume log."""
+    if settings.shard_index is not None:
+        raise ValueError("an offline rebuild replaces the whole service table, so it cannot run for one shard")
     planned = in_shared_networks(choose_responses(store, settings, offline=True), stations)
     choices, n_cached = materialize_and_count(planned.select("fetch_id", "source").distinct())
     trains = unique_services(extract_services(with_text(chosen_pages(store, choices)), rules), ["anchor_seq"])

@@ -15,7 +15,7 @@ from trackloom.sources.tables import read_pages
 def station_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all station files with their position, which fixes the order of a crawl's pairs."""
     pattern, folder = _restore(spark, data_dir, STATION_FILE)
-    return read_files(spark, STATION_FILE, pattern, f"{folder}/rejected_lines")
+    return read_files(spark, STATION_FILE, pattern, f"{folder}/rejected_lines", missing_ok=True)
 
 
 def log_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def log_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service rows of all partial shard files in one layout, repeats included, with file and position."""
     pattern, folder = _restore(spark, data_dir, SHARD_FILE)
-    return read_files(spark, SHARD_FILE, pattern, f"{folder}/rejected_lines")
+    return read_files(spark, SHARD_FILE, pattern, f"{folder}/rejected_lines", missing_ok=True)
 
 
 def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,11 +48,13 @@ class FileKind:
         name_globs: The file names, in which ``*`` stands for any characters.
         schema: The columns to read. A field that does not fit its type is null.
         requirements: SQL conditions on the typed columns, each under the reason given to a line that fails it.
+        skip_unreadable: Whether a file that cannot be read is passed over instead of failing the job.
     """
 
     name_globs: Sequence[str]
     schema: StructType
     requirements: Mapping[str, str]
+    skip_unreadable: bool = False
 
     def below(self, folder: str) -> str:
         """The pattern for all files of this kind at any depth below a folder."""
@@ -82,6 +84,7 @@ LOG_FILE = FileKind(
     ["completed_pairs.csv", "completed_pairs.*.csv"],
     record(timestamp=LOCAL_TIME, start_id=LONG, end_id=LONG, rows_written=LONG, source=TEXT),
     {"bad_station_id": "start_id IS NOT NULL AND end_id IS NOT NULL"},
+    skip_unreadable=True,
 )
 SHARD_FILE = FileKind(
     ["*.partial.csv"],
@@ -93,13 +96,20 @@ SHARD_FILE = FileKind(
 )
 
 
-def read_files(spark: SparkSession, kind: FileKind, pattern: str, quarantine: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, kind: FileKind, pattern: str, quarantine: str, missing_ok: bool = False
+) -> DataFrame:
     """The accepted lines of the matching files, with file and position; the others go to ``quarantine``.
 
     Raises:
-        NoFilesFound: If nothing matches.
+        NoFilesFound: If nothing matches, unless ``missing_ok``.
     """
-    lines, _ = folder_lines(spark, pattern)
+    try:
+        lines, _ = folder_lines(spark, pattern, kind.skip_unreadable)
+    except NoFilesFound:
+        if not missing_ok:
+            raise
+        lines = no_rows(spark, LINE)
     parsed = kind.parse(lines)
     parsed.quarantine(quarantine)
     return parsed.accepted()
@@ -110,13 +120,7 @@ def read_log_files(spark: SparkSession, pattern: str, quarantine: str) -> DataFr
 
     A missing or unreadable log is an empty history: at worst its pairs are visited again.
     """
-    try:
-        lines, _ = folder_lines(spark, pattern, skip_unreadable=True)
-    except NoFilesFound:
-        lines = no_rows(spark, LINE)
-    parsed = LOG_FILE.parse(lines)
-    parsed.quarantine(quarantine)
-    return parsed.accepted().withColumnRenamed("timestamp", "logged_at")
+    return read_files(spark, LOG_FILE, pattern, quarantine, missing_ok=True).withColumnRenamed("timestamp", "logged_at")
 
 
 def as_station_table(station_lines: DataFrame) -> DataFrame:
