@@ -5,15 +5,17 @@ from __future__ import annotations
 import html
 import sys
 from collections.abc import Callable
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from trackloom.functions.cards import read_cards
 from trackloom.functions.markup import decode_entities, dropdown_options, visible_text
-from trackloom.functions.text import collapse_white_space, strip_white_space
+from trackloom.functions.text import collapse_white_space, last_characters, strip_white_space
 from trackloom.operators.stop_pages import stop_list
 
 
@@ -63,6 +65,11 @@ def test_white_space_is_what_python_takes_for_it(spark):
     assert apply(spark, strip_white_space, inputs) == [text.strip() for text in inputs]
 
 
+def test_last_characters_never_split_a_character(spark):
+    inputs = ["".join(letters) for length in range(6) for letters in product("aé\u20ac\U0001f686", repeat=length)]
+    assert apply(spark, lambda name: last_characters(F.col(name), 3), inputs) == [text[-3:] for text in inputs]
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.lists(st.text(st.sampled_from("<>&;#'\"x1 \n\xa0") | st.characters(codec="utf-8"))), min_size=10))
 def test_escaped_text_comes_back_unchanged(spark, pages):

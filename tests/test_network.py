@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import clock, listed, ride, rows_of, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
-from trackloom.analytics import distances
+from trackloom.analytics import connections, distances
 from trackloom.analytics.connections import one_change_connections
 from trackloom.analytics.journeys import journey_options
 from trackloom.analytics.network_shape import station_components, station_rank
@@ -112,7 +112,9 @@ def test_one_change_needs_another_train_and_ends_in_one_network(table):
     assert rows_of(one_change_connections(rows, stations)) == [(1, 2, 9, "5", "6", 300, 7200)]
 
 
-def test_one_change_equals_trying_every_two_legs(spark, tmp_path):
+@pytest.mark.parametrize("legs_per_slot", [1, 32])
+def test_one_change_equals_trying_every_two_legs(spark, tmp_path, monkeypatch, legs_per_slot):
+    monkeypatch.setattr(connections, "_LEGS_PER_SLOT", legs_per_slot)
     draw = random.Random(5)
     times = [clock(minutes * 60) for minutes in range(0, 1440, 115)]
     links = [(start, end) for start, end in product(range(12), repeat=2) if draw.random() < 0.25]

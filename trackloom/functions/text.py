@@ -28,6 +28,12 @@ def collapse_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, "  +", " "))
 
 
+def last_characters(text: Column, n: int) -> Column:
+    """The last ``n`` characters. Cutting bytes first, four per character, spares a walk over the whole text."""
+    ending = F.substring(text.cast("binary"), -4 * n, 4 * n).cast("string")
+    return F.substring(ending, -n, n)
+
+
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.markup import visible_text
-from trackloom.functions.text import collapse_spaces, first_match, null_if_empty
+from trackloom.functions.text import collapse_spaces, first_match, last_characters, null_if_empty
 from trackloom.schemas import PRICE_COLUMNS
 
 # The wording of result pages. Running-days phrases are tried in this order.
@@ -168,7 +168,7 @@ def anchor_contexts(texts: DataFrame, rules: PageRules = DEFAULT_RULES, keep_emp
     contexts = {
         "anchor_seq": seq.cast("long"),
         "train_no": F.regexp_extract("piece", ANCHOR, 1),
-        "left_ctx": F.trim(F.substring(before, -rules.chars_before, rules.chars_before)),
+        "left_ctx": F.trim(last_characters(before, rules.chars_before)),
         "right_ctx": F.substr(after, anchor_length + 1, F.lit(rules.chars_after)),
     }
     return anchors.withColumns(contexts).drop("pieces", "index", "piece")

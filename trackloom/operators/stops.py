@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.text import comparable_name
-from trackloom.operators.keyed import newest_per_key, skew_join
+from trackloom.operators.keyed import fan_out_join, first_per_key, newest_per_key, skew_join
 from trackloom.operators.ordering import GroupOrder, id_section
 from trackloom.operators.services import with_plain_train_no
 from trackloom.session import materialize
@@ -42,19 +42,18 @@ def match_station_names(stop_rows: DataFrame, stations: DataFrame, max_edits: in
         .withColumn("name", comparable_name("station"))
         .where("name != ''")
     )
-    listed = stations.select("network_id", comparable_name("station_name").alias("listed"), "station_id").dropna()
-    close = _close_names(written.select(*name_key).distinct(), listed.drop("station_id").distinct(), max_edits)
-    best = (
-        skew_join(close, listed.distinct(), ["network_id", "listed"])
-        .groupBy(*name_key, "distance")
+    named = stations.where(F.isnotnull("station_name"))
+    ids = named.select("network_id", comparable_name("station_name").alias("listed"), "station_id").distinct()
+    listed = ids.drop("station_id").distinct()
+    misspelt = skew_join(written.select(*name_key), listed.toDF(*name_key), name_key, "left_anti").distinct()
+    exact = listed.selectExpr("network_id", "listed AS name", "listed", "0 AS distance")
+    close = exact.union(_close_names(materialize(misspelt), listed, max_edits))
+    per_distance = (
+        skew_join(close, ids, ["network_id", "listed"])
+        .groupBy(*name_key, F.col("distance").cast("long").alias("distance"))
         .agg(F.min("station_id").alias("station_id"), F.count_distinct("station_id").alias("n_best"))
-        .groupBy(*name_key)
-        .agg(
-            F.min_by("station_id", "distance").alias("station_id"),
-            F.min("distance").cast("long").alias("distance"),
-            F.min_by("n_best", "distance").alias("n_best"),
-        )
     )
+    best = first_per_key(per_distance, name_key, "distance").select(*name_key, "station_id", "distance", "n_best")
     return skew_join(written, best, name_key, "left").drop("name").fillna({"n_best": 0})
 
 
@@ -86,6 +85,6 @@ def _close_names(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFra
         .where(F.abs(F.length("name") - F.col("length") - shift) <= max_edits - part)
         .withColumn("segment", segment("name", shift))
     )
-    candidates = skew_join(probes, segments, ["network_id", "length", "part", "segment"])
+    candidates = fan_out_join(probes, segments, ["network_id", "length", "part", "segment"], "name")
     distance = F.levenshtein("name", "listed", max_edits).alias("distance")
     return candidates.select("network_id", "name", "listed", distance).where("distance >= 0").distinct()

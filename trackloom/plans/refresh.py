@@ -15,8 +15,7 @@ from trackloom.plans.stop_export import StopExport, route_stop_lists
 from trackloom.schemas import SERVICE, SERVICE_KEY
 from trackloom.session import side_by_side
 from trackloom.settings import CrawlSettings
-from trackloom.sources.crawl_files import SHARD_FILE
-from trackloom.sources.csv_lines import archive_lines
+from trackloom.sources.crawl_files import SHARD_FILE, read_archived_lines
 from trackloom.sources.datasets import Dataset
 from trackloom.sources.folders import Folder
 from trackloom.sources.tables import read_optional_table, read_pages, read_table
@@ -66,7 +65,7 @@ class TimetableRefresh:
         self.crawl.run(self.catalog.station_table(), self._pages("page_store"), log)
 
     def merge_shards(self) -> None:
-        merge_shard_lines(archive_lines(self._pages("crawl_files").where(SHARD_FILE.matches())), self._merge_folder)
+        merge_shard_lines(read_archived_lines(self.spark, self.data_dir, SHARD_FILE), self._merge_folder)
 
     def publish_services(self) -> None:
         """Combine merged and crawled services; where both have a key, the merged row wins."""

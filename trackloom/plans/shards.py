@@ -88,9 +88,11 @@ def merge_shard_files(spark: SparkSession, pattern: str, folder: str, keep_last:
 
 def account_for_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """For each ``file_path``, how many of its lines a merge rejects, drops as repeats and keeps."""
-    parsed = SHARD_FILE.parse(lines)
-    read = parsed.lines.groupBy("file_path").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-    kept = unique_services(parsed.accepted(), _MERGE_ORDER).groupBy("file_path").agg(F.count("*").alias("n_kept"))
+    keys_only = replace(SHARD_FILE, schema=record(train_no=TEXT, start_station_id=LONG, end_station_id=LONG))
+    keyed = materialize(keys_only.parse(lines).lines.drop("line"))
+    accepted = keyed.where(F.isnull("reason"))
+    read = keyed.groupBy("file_path").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
+    kept = unique_services(accepted, _MERGE_ORDER).groupBy("file_path").agg(F.count("*").alias("n_kept"))
     counts = files.select("file_path").join(read, "file_path", "left").join(kept, "file_path", "left").fillna(0)
     n_repeated = F.expr("n_lines - n_rejected - n_kept AS n_repeated")
     return counts.select("file_path", "n_lines", "n_rejected", n_repeated, "n_kept")

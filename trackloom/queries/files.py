@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.plans.shards import account_for_files, merge_shard_files
 from trackloom.session import scratch_folder
 from trackloom.sources.archive import restore_files
-from trackloom.sources.crawl_files import LOG_FILE, SHARD_FILE, STATION_FILE, FileKind, read_files, read_log_files
-from trackloom.sources.csv_lines import archive_lines
-from trackloom.sources.tables import read_pages
+from trackloom.sources.crawl_files import (
+    LOG_FILE,
+    SHARD_FILE,
+    STATION_FILE,
+    FileKind,
+    read_archived_lines,
+    read_files,
+    read_log_files,
+)
+from trackloom.sources.tables import read_pages, read_table
 
 
 def station_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +44,12 @@ def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge does with the lines of each shard file, so that none goes missing unnoticed."""
-    archived = _archived(spark, data_dir, SHARD_FILE)
-    return account_for_files(archived, archive_lines(archived))
-
-
-def _archived(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
-    return read_pages(spark, data_dir, "crawl_files").where(kind.matches())
+    files = read_table(spark, data_dir, "crawl_files").where(SHARD_FILE.matches())
+    return account_for_files(files, read_archived_lines(spark, data_dir, SHARD_FILE))
 
 
 def _restore(spark: SparkSession, data_dir: str, kind: FileKind) -> tuple[str, str]:
     """Put the archived files of one kind back into folders; return their pattern and a folder for output."""
     folder = scratch_folder(spark, "crawl-files")
-    restore_files(_archived(spark, data_dir, kind), f"{folder}/restored")
+    restore_files(read_pages(spark, data_dir, "crawl_files").where(kind.matches()), f"{folder}/restored")
     return kind.below(f"{folder}/restored"), folder

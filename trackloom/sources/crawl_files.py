@@ -14,8 +14,9 @@ from trackloom.functions.text import to_integer, to_number
 from trackloom.functions.times import to_local_time
 from trackloom.schemas import DOUBLE, LOCAL_TIME, LONG, SERVICE, TABLES, TEXT, record
 from trackloom.session import no_rows
-from trackloom.sources.csv_lines import LINE, NoFilesFound, bind_columns, folder_lines
+from trackloom.sources.csv_lines import LINE, NoFilesFound, archive_lines, bind_columns, folder_lines
 from trackloom.sources.datasets import Dataset
+from trackloom.sources.tables import read_table, spread_if_small
 
 REJECTED_LINE = record(file_path=TEXT, line_no=LONG, reason=TEXT, line=TEXT)
 
@@ -123,6 +124,12 @@ def read_log_files(spark: SparkSession, pattern: str, quarantine: str) -> DataFr
     return read_files(spark, LOG_FILE, pattern, quarantine, missing_ok=True).withColumnRenamed("timestamp", "logged_at")
 
 
+def read_archived_lines(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    """The lines of the files of one kind in the input table ``crawl_files``, ready to be parsed."""
+    files = read_table(spark, folder, "crawl_files").where(kind.matches())
+    return spread_if_small(archive_lines(files), folder, "crawl_files")
+
+
 def as_station_table(station_lines: DataFrame) -> DataFrame:
     """The lines of station files in the shape of the stations table, each file being one network."""
     position = {"row_id": F.col("line_no"), "network_id": F.xxhash64("file_path")}
