@@ -39,7 +39,7 @@ def test_commands_publish(spark, tiny_dir, folder, command, dataset):
     assert dataset in published(folder)
 
 
-def test_a_crawl_from_csv_files_reuses_a_resharded_cache_and_can_be_merged(spark, tmp_path, folder):
+def test_a_crawl_from_csv_files_reuses_a_resharded_cache_and_can_be_merged(spark, capsys, tmp_path, folder):
     (tmp_path / "stations.csv").write_text("station_id,station_name\n1,NORTH GATE\n2,MILL ROAD\n")
     (tmp_path / "log.csv").write_text("timestamp,start_id,end_id\n2024-01-30T00:00:00,2,1\n")
     files = f"{RUN} --station-files {tmp_path}/stations.csv --output {folder}"
@@ -49,10 +49,11 @@ def test_a_crawl_from_csv_files_reuses_a_resharded_cache_and_can_be_merged(spark
     for command in (
         f"reshard {files} --input {fetched}",
         f"crawl {files} --input {nothing_fetched} --log-files {tmp_path}/log.csv --earlier-cache {folder}/cache",
-        f"merge {folder}/final/**/*.csv --output {folder}",
+        f"merge --crawl {folder} --output {folder}",
+        f"folders {folder}/merged",
     ):
         assert main(command.split()) == 0
-    merged = spark.read.csv(f"{folder}/merged", header=True)
+    merged = spark.read.csv(capsys.readouterr().out.splitlines()[-1], header=True)
     assert rows_of(merged, "train_no", "end_station_name") == [("7", "MILL ROAD")]
 
 
@@ -71,3 +72,4 @@ def test_a_shard_index_out_of_range_is_refused(capsys, tiny_dir, folder):
 def test_a_merge_without_files_fails(spark, capsys, tmp_path, folder):
     assert main(["merge", f"{tmp_path}/*.csv", "--output", folder]) == 1
     assert "no file matches" in capsys.readouterr().err
+    assert main(["merge", "--crawl", str(tmp_path), "--output", folder]) == 1

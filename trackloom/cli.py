@@ -24,7 +24,7 @@ from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
 from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_page_services
-from trackloom.plans.shards import ShardFinalizer, merge_shard_files
+from trackloom.plans.shards import ShardFinalizer, merge_final_shards, merge_shard_files
 from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
 from trackloom.plans.transit_feed import FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.queries import all_queries
@@ -33,7 +33,7 @@ from trackloom.session import build_session
 from trackloom.settings import CrawlSettings
 from trackloom.sources.crawl_files import STATION_FILE, as_station_table, read_files, read_log_files
 from trackloom.sources.csv_lines import NoFilesFound
-from trackloom.sources.datasets import Dataset
+from trackloom.sources.datasets import Commits, Dataset
 from trackloom.sources.page_stores import read_earlier_stores
 from trackloom.sources.tables import read_optional_table, read_pages, read_table
 from trackloom.streaming import log_streams, page_streams
@@ -108,7 +108,8 @@ class Commands:
 
     def merge(self) -> None:
         """Merge shard CSV files into one deduplicated service table."""
-        merge_shard_files(self.spark, self.args.pattern, self.args.output, self.args.keep_last)
+        merge = merge_final_shards if self.args.crawl else merge_shard_files
+        merge(self.spark, self.args.crawl or self.args.pattern, self.args.output, self.args.keep_last)
 
     def validate(self) -> None:
         """Split service rows into clean and quarantined ones."""
@@ -162,6 +163,10 @@ class Commands:
         else:
             result.show(truncate=40)
 
+    def folders(self) -> None:
+        """Print the folders that make up a published dataset now, for tools other than Spark."""
+        print(*Commits(self.spark, self.args.dataset).current_folders(), sep="\n")
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.input, name)
 
@@ -195,17 +200,17 @@ def _route(text: str) -> tuple[int, int]:
 
 
 def _option_groups() -> list[argparse.ArgumentParser]:
-    """The options that several commands share: input, output, run settings, crawl sources, page rules."""
-    source, target, run, files, rules = groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    """The options that several commands share: input, output, run settings, shard, crawl files, page rules."""
+    source, target, run, shard, files, rules = groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
     source.add_argument("--input", required=True, help="folder with the input tables")
     target.add_argument("--output", required=True, help="folder to publish into")
 
     run.add_argument("--now", type=datetime.fromisoformat, help="the run's clock in local time (default: now)")
     run.add_argument("--shards", type=int, default=1)
-    run.add_argument("--shard-index", type=int, help="work on this shard only")
     run.add_argument("--earlier-shards", type=int, default=0, help="reuse the caches of a run with this many shards")
     run.add_argument("--retry-failed", action="store_true", help="let only successes make a pair count as done")
     run.add_argument("--search-url", default=CrawlSettings.search_url)
+    shard.add_argument("--shard-index", type=int, help="work on this shard only")
 
     files.add_argument("--station-files", help="pattern of station CSV files to use instead of the stations table")
     files.add_argument("--log-files", help="pattern of resume log CSV files to use instead of the crawl_log table")
@@ -220,7 +225,7 @@ def _option_groups() -> list[argparse.ArgumentParser]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackloom", description="Turn crawled timetable pages into tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    source, target, run, files, rules = _option_groups()
+    source, target, run, shard, files, rules = _option_groups()
 
     def add(command: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
@@ -229,20 +234,23 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add(Commands.catalog, source, target)
-    add(Commands.plan, source, target, run, files)
-    add(Commands.crawl, source, target, run, files, rules)
+    add(Commands.plan, source, target, run, shard, files)
+    add(Commands.crawl, source, target, run, shard, files, rules)
     add(Commands.offline, source, target, run, files, rules)
-    add(Commands.reshard, source, target, run, files)
+    add(Commands.reshard, source, target, run, shard, files)
     add(Commands.extract, source, target, rules)
     add(Commands.recrawl, source, target, rules)
     add(Commands.finalize, source, target)
     add(Commands.validate, source, target)
     add(Commands.refresh, source, target, run)
+    add(Commands.folders).add_argument("dataset", help="a folder that holds _commits, such as out/crawl/final")
     add(Commands.upsert, source, target).add_argument("table", choices=UPSERTS)
     add(Commands.learn, source, target).add_argument("model", choices=MODELS)
 
     merge = add(Commands.merge, target)
-    merge.add_argument("pattern", help="a glob, or folder/**/name-glob for any depth")
+    shards = merge.add_mutually_exclusive_group(required=True)
+    shards.add_argument("pattern", nargs="?", help="a glob, or folder/**/name-glob for any depth")
+    shards.add_argument("--crawl", help="instead of a pattern, the output folder of the crawl or finalize command")
     merge.add_argument("--keep-last", action="store_true", help="let the last row of a key win, not the first")
 
     stops = add(Commands.stops, source, target)
@@ -272,7 +280,7 @@ def _crawl_settings(args: argparse.Namespace) -> CrawlSettings:
     return CrawlSettings(
         now=args.now or datetime.now().replace(microsecond=0),
         shards=args.shards,
-        shard_index=args.shard_index,
+        shard_index=getattr(args, "shard_index", None),
         earlier_shards=args.earlier_shards,
         done_sources=SUCCESS_SOURCES if args.retry_failed else None,
         search_url=args.search_url,

@@ -40,7 +40,7 @@ class ModelStore:
         return self.spark.read.parquet(f"{self._current()}/quality").first().asDict()
 
     def _current(self) -> str:
-        commits = Commits(self.spark, self.path).current()
-        if not commits:
+        folders = Commits(self.spark, self.path).current_folders()
+        if not folders:
             raise FileNotFoundError(f"no model has been saved in {self.path}")
-        return commits[-1][0]
+        return folders[-1]

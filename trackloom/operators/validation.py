@@ -61,9 +61,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     cells = rows.selectExpr(f"stack({len(SERVICE)}, {', '.join(map(cell, SERVICE))})").toDF(*cell_columns)
     values = cells.groupBy(*cell_columns).count()
     # A null that counts for nothing keeps every column in the profile of an empty table.
-    every_column = rows.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(SERVICE.names)).alias("column_name"), F.col("id").alias("count")
-    )
+    every_column = rows.sparkSession.tvf.explode(F.lit(SERVICE.names)).selectExpr("col AS column_name", "0L AS count")
     is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
     return (
         values.unionByName(every_column, allowMissingColumns=True)

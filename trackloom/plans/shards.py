@@ -13,7 +13,7 @@ from trackloom.operators.services import unique_services
 from trackloom.schemas import LONG, SERVICE, TEXT, record
 from trackloom.session import materialize, side_by_side
 from trackloom.sources.crawl_files import SHARD_FILE
-from trackloom.sources.csv_lines import folder_lines
+from trackloom.sources.csv_lines import NoFilesFound, folder_lines
 from trackloom.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -86,6 +86,20 @@ def merge_shard_files(spark: SparkSession, pattern: str, folder: str, keep_last:
     return result
 
 
+def merge_final_shards(spark: SparkSession, crawl_folder: str, folder: str, keep_last: bool = False) -> int:
+    """Merge the shards that a :class:`ShardFinalizer` published, in the order of their tags; return the rows kept.
+
+    Raises:
+        NoFilesFound: If no shard has been finalized there.
+    """
+    final = ShardFinalizer(spark, crawl_folder).final
+    if not final.folders():
+        raise NoFilesFound(f"no shard has been finalized in {crawl_folder}")
+    written = merged_dataset(spark, folder).replace(unique_services(final.read(), ["shard_tag"], keep_last=keep_last))
+    logger.info("Merged the final shards into %d rows in %s", written.n_rows, written.folder)
+    return written.n_rows
+
+
 def account_for_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """For each ``file_path``, how many of its lines a merge rejects, drops as repeats and keeps."""
     keys_only = replace(SHARD_FILE, schema=record(train_no=TEXT, start_station_id=LONG, end_station_id=LONG))

@@ -63,8 +63,19 @@ class Commits:
         """Make a completely written :meth:`new_folder` visible."""
         self._markers.mark(f"{folder.rpartition('=')[2]}.{mode}")
 
-    def current(self) -> list[tuple[str, Mode]]:
-        """The committed folders from the last full replacement on, oldest first."""
+    def current_folders(self) -> list[str]:
+        """The folders that count now: whole commits, or their partitions once some have been replaced."""
+        commits = self._since_last_replacement()
+        if all(mode != Mode.REPLACE_PARTITIONS for _, mode in commits):
+            return [folder for folder, _ in commits]
+        by_partition: dict[str, list[str]] = {}
+        for folder, mode in commits:
+            for partition in (name for name in Folder(self.spark, folder).names() if "=" in name):
+                kept = by_partition.get(partition, []) if mode == Mode.APPEND else []
+                by_partition[partition] = [*kept, f"{folder}/{partition}"]
+        return [folder for folders in by_partition.values() for folder in folders]
+
+    def _since_last_replacement(self) -> list[tuple[str, Mode]]:
         commits = []
         for marker in self._markers.names():
             name, _, mode = marker.partition(".")
@@ -127,16 +138,7 @@ class Dataset:
 
     def folders(self) -> list[str]:
         """The folders whose files make up the dataset now."""
-        commits = self._commits.current()
-        if all(mode != Mode.REPLACE_PARTITIONS for _, mode in commits):
-            return [folder for folder, _ in commits]
-        by_partition: dict[str, list[str]] = {}
-        for folder, mode in commits:
-            for name in Folder(self.spark, folder).names():
-                if name.startswith(f"{self.partition_by}="):
-                    kept = by_partition.get(name, []) if mode == Mode.APPEND else []
-                    by_partition[name] = [*kept, f"{folder}/{name}"]
-        return [folder for folders in by_partition.values() for folder in folders]
+        return self._commits.current_folders()
 
     def read(self) -> DataFrame:
         """The rows committed so far; none if nothing was. Later commits do not change the frame."""
