@@ -17,62 +17,55 @@ from trackloom.models.store import ModelStore
 from trackloom.operators.crawl_log import has_pair, is_success
 from trackloom.operators.keyed import first_per_key, skew_join
 from trackloom.operators.pairs import member_pairs
-from trackloom.operators.stations import in_shared_networks, network_members
+from trackloom.operators.stations import network_members
 from trackloom.schemas import PAIR
 from trackloom.session import materialize
 
 _WORDS = range(4)
 _BITS_PER_WORD = 64
+_IS_TRAINING = "NOT is_test AND has_trains IS NOT NULL"
 
 
-class PairEvidence:
-    """What the log has shown so far about the pairs of each network.
+def pair_labels(log: DataFrame) -> DataFrame:
+    """``has_trains`` for each pair whose page was obtained: whether any visit wrote a row."""
+    visits = log.where(has_pair() & is_success() & (F.col("rows_written") >= 0))
+    return visits.groupBy(*PAIR).agg((F.max("rows_written") > 0).alias("has_trains"))
+
+
+def pair_features(stations: DataFrame, log: DataFrame) -> DataFrame:
+    """Every planned pair with ``has_trains``, ``is_test`` and ``features``.
 
     Features draw on training pairs only, and on neither direction of the pair itself, so a labelled pair looks
     to the model just as an unvisited one will. A pair in several networks is judged within the lowest.
     """
-
-    def __init__(self, stations: DataFrame, log: DataFrame) -> None:
-        visits = log.where(has_pair() & is_success() & (F.col("rows_written") >= 0))
-        self._stations = stations
-        self._labels = visits.groupBy(*PAIR).agg((F.max("rows_written") > 0).alias("has_trains"))
-        self._visited = materialize(in_shared_networks(self._labels, stations))
-        self._profiles = materialize(_station_profiles(self._visited.where(~is_test_pair(PAIR))))
-
-    def labelled_pairs(self) -> DataFrame:
-        """The planned pairs whose page was obtained, with ``has_trains``, ``is_test`` and ``features``."""
-        return self._describe(first_per_key(self._visited, PAIR, "network_id"))
-
-    def planned_pairs(self) -> DataFrame:
-        """All planned pairs with the same columns; ``has_trains`` is null where it is not known."""
-        planned = first_per_key(member_pairs(network_members(self._stations)), PAIR, "network_id")
-        return self._describe(planned.join(self._labels, PAIR, "left"))
-
-    def _describe(self, pairs: DataFrame) -> DataFrame:
-        for end in ("start", "end"):
-            at_end = self._profiles.toDF("network_id", f"{end}_id", f"{end}_served", f"{end}_unserved")
-            pairs = skew_join(pairs, at_end, ["network_id", f"{end}_id"], "left")
-            pairs = pairs.withColumn(f"{end}_itself", _as_bit_set(f"{end}_id"))
-
-        def odds(end: str) -> Column:
-            return F.log((_overlap(f"{end}_served") + 0.5) / (_overlap(f"{end}_unserved") + 0.5))
-
-        measured = pairs.withColumns(
-            {
-                "start_odds": odds("start"),
-                "end_odds": odds("end"),
-                "n_both": _overlap("start_served", "end_served"),
-                "n_one": _overlap("start_served", "end_unserved") + _overlap("start_unserved", "end_served"),
-            }
-        )
-        features = F.array(
-            F.least("start_odds", "end_odds"),
-            F.greatest("start_odds", "end_odds"),
-            F.log1p("n_both"),
-            F.log1p("n_one"),
-            F.expr("n_both / (n_both + n_one + 1)"),
-        )
-        return measured.select(*PAIR, "has_trains", is_test_pair(PAIR).alias("is_test"), features.alias("features"))
+    planned = member_pairs(network_members(stations)).withColumn("is_test", is_test_pair(PAIR))
+    listings = materialize(skew_join(planned, pair_labels(log), PAIR, "left"))
+    profiles = materialize(_station_profiles(listings.where(_IS_TRAINING)))
+    pairs = first_per_key(listings, PAIR, "network_id")
+    for end in ("start", "end"):
+        at_end = profiles.toDF("network_id", f"{end}_id", f"{end}_served", f"{end}_unserved")
+        pairs = skew_join(pairs, at_end, ["network_id", f"{end}_id"], "left")
+        pairs = pairs.withColumn(f"{end}_itself", _as_bit_set(f"{end}_id"))
+
+    def odds(end: str) -> Column:
+        return F.log((_overlap(f"{end}_served") + 0.5) / (_overlap(f"{end}_unserved") + 0.5))
+
+    measured = pairs.withColumns(
+        {
+            "start_odds": odds("start"),
+            "end_odds": odds("end"),
+            "n_both": _overlap("start_served", "end_served"),
+            "n_one": _overlap("start_served", "end_unserved") + _overlap("start_unserved", "end_served"),
+        }
+    )
+    features = F.array(
+        F.least("start_odds", "end_odds"),
+        F.greatest("start_odds", "end_odds"),
+        F.log1p("n_both"),
+        F.log1p("n_one"),
+        F.expr("n_both / (n_both + n_one + 1)"),
+    )
+    return measured.select(*PAIR, "has_trains", "is_test", features.alias("features"))
 
 
 def _station_profiles(training: DataFrame) -> DataFrame:
@@ -82,7 +75,7 @@ def _station_profiles(training: DataFrame) -> DataFrame:
     ).withColumn("other", _as_bit_set("other_id"))
 
     def union_where(condition: str) -> Column:
-        return F.array(*(F.expr(f"bit_or(if({condition}, other[{word}], 0L))") for word in _WORDS))
+        return F.struct(*(F.expr(f"bit_or(if({condition}, other.word{word}, 0L)) AS word{word}") for word in _WORDS))
 
     return partners.groupBy("network_id", "station_id").agg(
         union_where("has_trains").alias("served"), union_where("NOT has_trains").alias("unserved")
@@ -90,21 +83,22 @@ def _station_profiles(training: DataFrame) -> DataFrame:
 
 
 def _as_bit_set(station: str) -> Column:
-    """The set that holds only this station, as an array of 64-bit words."""
+    """The set that holds only this station, as a struct of 64-bit words."""
     place = f"pmod(hash({station}), {_BITS_PER_WORD * len(_WORDS)})"
     bit = f"shiftleft(1L, {place} % {_BITS_PER_WORD})"
-    return F.array(*(F.expr(f"if({place} DIV {_BITS_PER_WORD} = {word}, {bit}, 0L)") for word in _WORDS))
+    words = (f"if({place} DIV {_BITS_PER_WORD} = {word}, {bit}, 0L) AS word{word}" for word in _WORDS)
+    return F.struct(*map(F.expr, words))
 
 
 def _overlap(*sets: str) -> Column:
     """How many stations other than the pair's own ends are in all of these bit sets."""
     operands = [*sets, "~start_itself", "~end_itself"]
-    per_word = (" & ".join(f"{operand}[{word}]" for operand in operands) for word in _WORDS)
+    per_word = (" & ".join(f"{operand}.word{word}" for operand in operands) for word in _WORDS)
     return F.coalesce(F.expr(" + ".join(f"bit_count({common})" for common in per_word)), F.lit(0))
 
 
 def score_pairs(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
-    """Replace the ``features`` from a :class:`PairEvidence` by ``score``, the chance that a pair has trains."""
+    """Replace the ``features`` of :func:`pair_features` by ``score``, the chance that a pair has trains."""
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
     return described.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
@@ -115,15 +109,16 @@ def learn_pair_yield(stations: DataFrame, log: DataFrame, store: ModelStore) ->
 
     Until pairs with and without trains have both been seen, nothing is saved and every score is one half.
     """
-    evidence = PairEvidence(stations, log)
-    labelled = materialize(evidence.labelled_pairs().withColumn("label", F.col("has_trains").cast("double")))
-    has_both_labels = F.min("label") < F.max("label")
-    training = labelled.where("NOT is_test").withColumn("features", array_to_vector("features"))
+    described = materialize(pair_features(stations, log))
+    label = F.col("has_trains").cast("double")
+    has_both_labels = F.min(label) < F.max(label)
+    training = described.where(_IS_TRAINING).withColumns({"label": label, "features": array_to_vector("features")})
     if not training.agg(has_both_labels).first()[0]:
-        return evidence.planned_pairs().drop("features").withColumn("score", F.lit(0.5))
+        return described.drop("features").withColumn("score", F.lit(0.5))
 
     model = LogisticRegression(maxIter=15, regParam=0.001).fit(training)
-    tested = score_pairs(model, labelled.where("is_test"))
+    scored = score_pairs(model, described)
+    tested = scored.where("is_test AND has_trains IS NOT NULL").withColumn("label", label)
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
     store.save(model, tested.agg(F.count("*").alias("n_test"), F.when(has_both_labels, area).alias("area_under_roc")))
-    return score_pairs(model, evidence.planned_pairs())
+    return scored

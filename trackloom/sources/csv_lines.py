@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from trackloom.functions.text import null_if_empty
 from trackloom.schemas import LONG, TEXT, record
-from trackloom.session import materialize
+from trackloom.session import materialize, shuffle_partitions
 from trackloom.sources.folders import Folder, count_input_files
 
 # A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
@@ -65,7 +65,9 @@ def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = Fals
         )
         .withColumn("header", _column_names("header"))
     )
-    numbered = scanned.join(blocks, ["uri", "block"], "left").withColumn("line_no", F.col("row") + F.col("shift"))
+    # Lines compress so well that adaptive execution, going by shuffle size, would parse them in too few tasks.
+    by_block = scanned.repartition(shuffle_partitions(spark), "uri", "block")
+    numbered = by_block.join(blocks, ["uri", "block"], "left").withColumn("line_no", F.col("row") + F.col("shift"))
     return _below_header(numbered), n_files
 
 
