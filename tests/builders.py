@@ -67,7 +67,9 @@ def listed(*station_ids: int, network_id: int = 1) -> list[dict]:
     return [{"network_id": network_id, "station_id": id, "station_name": f"STATION {id}"} for id in station_ids]
 
 
-def ride(start: int, end: int, train_no: str = "1", leaves: str | None = None, arrives: str | None = None, **other):
+def ride(
+    start: int, end: int, train_no: str = "1", leaves: str | None = None, arrives: str | None = None, **other
+) -> dict:
     """A service row."""
     times = {"start_departure_time": leaves, "dest_time": arrives}
     return {"start_station_id": start, "end_station_id": end, "train_no": train_no, **times, **other}

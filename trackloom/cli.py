@@ -199,80 +199,98 @@ def _route(text: str) -> tuple[int, int]:
     return int(start), int(end)
 
 
-def _option_groups() -> list[argparse.ArgumentParser]:
-    """The options that several commands share: input, output, run settings, shard, crawl files, page rules."""
-    source, target, run, shard, files, rules = groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    source.add_argument("--input", required=True, help="folder with the input tables")
-    target.add_argument("--output", required=True, help="folder to publish into")
+def _input(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="folder with the input tables")
 
-    run.add_argument("--now", type=datetime.fromisoformat, help="the run's clock in local time (default: now)")
-    run.add_argument("--shards", type=int, default=1)
-    run.add_argument("--earlier-shards", type=int, default=0, help="reuse the caches of a run with this many shards")
-    run.add_argument("--retry-failed", action="store_true", help="let only successes make a pair count as done")
-    run.add_argument("--search-url", default=CrawlSettings.search_url)
-    shard.add_argument("--shard-index", type=int, help="work on this shard only")
 
-    files.add_argument("--station-files", help="pattern of station CSV files to use instead of the stations table")
-    files.add_argument("--log-files", help="pattern of resume log CSV files to use instead of the crawl_log table")
-    files.add_argument("--earlier-cache", help="root of an earlier run's stores, as the reshard command writes them")
+def _output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder to publish into")
 
-    rules.add_argument("--nearest-row", action="store_true", help="never read a neighbouring train's row or trailer")
-    rules.add_argument("--strict-fares", action="store_true", help="read fares below their heading, with commas")
-    rules.add_argument("--wide-names", action="store_true", help="allow accents and digits in station names")
-    return groups
+
+def _run_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--now", type=datetime.fromisoformat, help="the run's clock in local time (default: now)")
+    parser.add_argument("--shards", type=int, default=1, help="number of shards that the pairs are dealt out to")
+    parser.add_argument("--earlier-shards", type=int, default=0, help="reuse the caches of a run with this many shards")
+    parser.add_argument("--retry-failed", action="store_true", help="let only successes make a pair count as done")
+    parser.add_argument("--search-url", default=CrawlSettings.search_url, help="address of the site's search page")
+
+
+def _one_shard(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--shard-index", type=int, help="work on this shard only")
+
+
+def _station_files(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--station-files", help="pattern of station CSV files to use instead of the stations table")
+
+
+def _earlier_cache(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--earlier-cache", help="root of an earlier run's stores, as the reshard command writes them")
+
+
+def _log_files(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--log-files", help="pattern of resume log CSV files to use instead of the crawl_log table")
+
+
+def _page_rules(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--nearest-row", action="store_true", help="never read a neighbouring train's row or trailer")
+    parser.add_argument("--strict-fares", action="store_true", help="read fares below their heading, with commas")
+    parser.add_argument("--wide-names", action="store_true", help="allow accents and digits in station names")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackloom", description="Turn crawled timetable pages into tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    source, target, run, shard, files, rules = _option_groups()
 
-    def add(command: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *shared_options: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
-        added = commands.add_parser(command.__name__, parents=groups, help=summary, description=summary)
+        added = commands.add_parser(command.__name__, help=summary, description=summary)
         added.set_defaults(command=command)
+        for add_options in shared_options:
+            add_options(added)
         return added
 
-    add(Commands.catalog, source, target)
-    add(Commands.plan, source, target, run, shard, files)
-    add(Commands.crawl, source, target, run, shard, files, rules)
-    add(Commands.offline, source, target, run, files, rules)
-    add(Commands.reshard, source, target, run, shard, files)
-    add(Commands.extract, source, target, rules)
-    add(Commands.recrawl, source, target, rules)
-    add(Commands.finalize, source, target)
-    add(Commands.validate, source, target)
-    add(Commands.refresh, source, target, run)
-    add(Commands.folders).add_argument("dataset", help="a folder that holds _commits, such as out/crawl/final")
-    add(Commands.upsert, source, target).add_argument("table", choices=UPSERTS)
-    add(Commands.learn, source, target).add_argument("model", choices=MODELS)
-
-    merge = add(Commands.merge, target)
+    add(Commands.catalog, _input, _output)
+    add(Commands.plan, _input, _output, _run_settings, _one_shard, _station_files, _log_files)
+    crawl_sources = (_station_files, _earlier_cache)
+    add(Commands.crawl, _input, _output, _run_settings, _one_shard, *crawl_sources, _log_files, _page_rules)
+    add(Commands.offline, _input, _output, _run_settings, *crawl_sources, _page_rules)
+    add(Commands.reshard, _input, _output, _run_settings, _one_shard, *crawl_sources)
+    add(Commands.extract, _input, _output, _page_rules)
+    add(Commands.recrawl, _input, _output, _page_rules)
+    add(Commands.finalize, _input, _output)
+    add(Commands.validate, _input, _output)
+    add(Commands.refresh, _input, _output, _run_settings)
+    add(Commands.upsert, _input, _output).add_argument("table", choices=UPSERTS)
+    add(Commands.learn, _input, _output).add_argument("model", choices=MODELS)
+
+    merge = add(Commands.merge, _output)
     shards = merge.add_mutually_exclusive_group(required=True)
     shards.add_argument("pattern", nargs="?", help="a glob, or folder/**/name-glob for any depth")
     shards.add_argument("--crawl", help="instead of a pattern, the output folder of the crawl or finalize command")
     merge.add_argument("--keep-last", action="store_true", help="let the last row of a key win, not the first")
 
-    stops = add(Commands.stops, source, target)
+    stops = add(Commands.stops, _input, _output)
     stops.add_argument("--route", type=_route, action="append", metavar="START:END", help="default: table stop_routes")
     stops.add_argument("--shared-digits", type=int, default=SHARED_DIGITS, help="0 gives every train its own folder")
 
-    feed = add(Commands.feed, source, target)
+    feed = add(Commands.feed, _input, _output)
     feed.add_argument("--valid-from", type=date.fromisoformat, default=date.today())
     feed.add_argument("--agency", default=FeedSettings.agency_name)
     feed.add_argument("--zone", default=FeedSettings.time_zone)
     feed.add_argument("--currency", default=FeedSettings.currency)
 
-    stream = add(Commands.stream, target)
+    stream = add(Commands.stream, _output)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True)
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--input", default=".", help="folder with the stations table, for the services job")
     stream.add_argument("--max-files", type=int, help="most files per batch")
     stream.add_argument("--every", help="keep running at an interval such as '60 seconds' (default: catch up and stop)")
 
-    query = add(Commands.query, source)
+    query = add(Commands.query, _input)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output")
+    query.add_argument("--output", help="folder to store the result in")
+
+    add(Commands.folders).add_argument("dataset", help="a folder that holds _commits, such as out/crawl/final")
     return parser
 
 

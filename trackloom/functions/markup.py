@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.text import collapse_white_space, strip_white_space
 
+# The end of a tag's name, and the rest of the tag, in which a quoted value may hold ">".
 _NAME_END = r"(?![^\s/>])"
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 
@@ -26,6 +27,7 @@ _HIDDEN = "|".join(
         r"[!?][^>]*+>?",
     ]
 )
+# One piece of markup: hidden content, or else any start or end tag.
 _MARKUP = rf"<(?:(?=[!?sS])(?:{_HIDDEN})|/?+[a-zA-Z]{_ATTRIBUTES}>?+)"
 
 # A name without its semicolon is left alone before "=", where it is a parameter of an address.
@@ -41,6 +43,7 @@ _CONTROL_CODES = range(0x80, 0xA0)
 _CONTROLS = "".join(map(chr, _CONTROL_CODES))
 _CONTROLS_AS_SHOWN = "".join(html.unescape(f"&#{code};") for code in _CONTROL_CODES)
 
+# Patterns cannot count, so the one for a table is nested in itself this often.
 _MAX_TABLE_NESTING = 16
 
 

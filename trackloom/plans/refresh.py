@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.operators.keyed import row_counts
 from trackloom.plans.catalog import CatalogJob
 from trackloom.plans.route_crawl import RouteCrawl
 from trackloom.plans.shards import merge_shard_lines, merged_dataset
@@ -16,7 +15,7 @@ from trackloom.schemas import SERVICE, SERVICE_KEY
 from trackloom.session import side_by_side
 from trackloom.settings import CrawlSettings
 from trackloom.sources.crawl_files import SHARD_FILE, read_archived_lines
-from trackloom.sources.datasets import Dataset
+from trackloom.sources.datasets import Dataset, row_counts
 from trackloom.sources.folders import Folder
 from trackloom.sources.tables import read_optional_table, read_pages, read_table
 

@@ -16,14 +16,14 @@ from trackloom.analytics.fares import one_row_per_fare
 from trackloom.analytics.timetable import train_itineraries
 from trackloom.functions.numbers import is_positive
 from trackloom.functions.times import DAY_S, clock_text, running_days, seconds_until, service_seconds, stop_seconds
-from trackloom.operators.keyed import first_per_key, row_counts, skew_join
+from trackloom.operators.keyed import first_per_key, skew_join
 from trackloom.operators.services import unique_services
 from trackloom.operators.stations import station_names
 from trackloom.operators.stops import calling_order, current_stops, match_station_names
 from trackloom.operators.validation import with_broken_rules
 from trackloom.schemas import SERVICE_PAIR
 from trackloom.session import materialize, side_by_side
-from trackloom.sources.datasets import READ_OPTIONS, WRITE_OPTIONS, Commits, Mode
+from trackloom.sources.datasets import READ_OPTIONS, WRITE_OPTIONS, Commits, Mode, row_counts
 
 # Each link of the feed: a table and column, and the table and column in which its values must be found.
 LINKS = [

@@ -25,6 +25,7 @@ from trackloom.sources.folders import Folder, count_input_files
 LINE = record(file_path=TEXT, line_no=LONG, header=ArrayType(TEXT), line=TEXT)
 
 _ANY_DEPTH = "/**/"
+# A quoted field, which a torn line may leave unclosed, or else a plain one.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
 
@@ -107,6 +108,7 @@ def _column_names(header: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    """A field without its outer quotes and with doubled quotes made single; null if nothing is left."""
     inside = F.regexp_replace(field, r'\A"|"(")|"', "$1")
     return F.when(field.startswith('"'), null_if_empty(inside)).when(field != "", field)
 
@@ -116,9 +118,7 @@ def _below_header(lines: DataFrame) -> DataFrame:
 
 
 def _open_text(spark: SparkSession, pattern: str, skip_unreadable: bool) -> DataFrame:
-    reader = spark.read.options(
-        lineSep="\n", ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
-    )
+    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
     path, any_depth, name = pattern.partition(_ANY_DEPTH)
     if any_depth:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name)

@@ -4,20 +4,21 @@ Spark's overwrite mode empties a folder before it fills it, so a reader or a cra
 gone. Here every write goes to a folder of its own and counts only once its marker exists::
 
     services/
-        _commits/000001-5f2c9a1e.replace
-        _commits/000002-b07d33c4.append
-        commit=000001-5f2c9a1e/part-....csv
-        commit=000002-b07d33c4/part-....csv
+        _commits/000000001-5f2c9a1e.replace
+        _commits/000000002-b07d33c4.append
+        commit=000000001-5f2c9a1e/part-....csv
+        commit=000000002-b07d33c4/part-....csv
 
-Nothing is ever deleted or renamed; superseded folders are left to the storage's retention rules.
+Nothing is deleted or renamed here, so a reader of superseded folders can always finish.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class Commits:
         """An unused folder for the next write. The random part keeps retries and other shards apart."""
         markers = self._markers.names()
         number = int(markers[-1].partition("-")[0]) + 1 if markers else 1
-        return f"{self.path}/commit={number:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/commit={number:09d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, folder: str, mode: Mode) -> None:
         """Make a completely written :meth:`new_folder` visible."""
@@ -204,3 +205,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         return self.dataset.conform(self.winners(self.dataset.read()))
+
+
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per table, with its name in the column ``label`` and its ``n_rows``."""
+    counts = (rows.select(F.lit(name).alias(label), F.count("*").alias("n_rows")) for name, rows in tables.items())
+    return reduce(DataFrame.union, counts)
