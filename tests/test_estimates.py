@@ -107,6 +107,11 @@ def test_fare_model_takes_the_first_real_distance_and_works_without_training_far
         store.quality()
 
 
+def test_one_training_fare_is_enough_for_a_positive_prediction(table, store):
+    rows = [ride(1, 2, total_distance_km=9.0, price_3rd_rs=40.0), ride(1, 4, total_distance_km=1e300)]
+    assert rows_of(learn_fares(table("service_rows", *rows), store), "predicted_fare") == [40.0, 40.0]
+
+
 def test_train_type_model_beats_the_commonest_type_and_scores_new_trains(service_rows, table, store):
     trains = learn_train_types(service_rows, store).toPandas()
     tested, training = (trains[(trains.is_test == side) & trains.known_type.notna()] for side in (True, False))
@@ -181,3 +186,9 @@ def test_clusters_explain_much_of_the_spread_and_their_means_are_stored(spark, s
         assert mean == pytest.approx(profiles[stations.cluster == cluster].mean(axis=0))
     within = ((profiles - np.stack(stations.cluster.map(means))) ** 2).sum()
     assert within < 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize("n_stations", [1, 3])
+def test_equal_profiles_share_a_cluster_even_if_there_are_too_few(table, folder, n_stations):
+    rows = [ride(station, 0, leaves=f"0{hour}:00:00") for station in range(n_stations) for hour in range(5)]
+    assert rows_of(cluster_stations(table("service_rows", *rows), folder), "cluster") == [0] * n_stations

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from trackloom.functions.times import DAY_S, is_service_time, service_seconds
 from trackloom.models.holdout import in_fixed_layout
 from trackloom.schemas import DOUBLE, LONG, record
-from trackloom.session import materialize_and_count
+from trackloom.session import materialize
 from trackloom.sources.datasets import Dataset
 
 _PARTS_OF_DAY = 6
@@ -34,14 +34,18 @@ def cluster_means(spark: SparkSession, folder: str) -> Dataset:
 
 def cluster_stations(service_rows: DataFrame, folder: str, n_clusters: int = 5) -> DataFrame:
     """Add a k-means ``cluster`` to each departure profile, and store every cluster's mean profile."""
-    profiles, n_stations = materialize_and_count(in_fixed_layout(departure_profiles(service_rows), "station_id"))
-    if not n_stations:
-        return profiles.withColumn("cluster", F.lit(None).cast("long"))
-
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=n_clusters, maxIter=15, tol=1e-3, seed=1).fit(points)
-    clustered = model.transform(points).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster"))
+    profiles = materialize(in_fixed_layout(departure_profiles(service_rows), "station_id"))
+    clustered = _with_cluster(profiles, n_clusters)
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(_PARTS_OF_DAY)))
     means = clustered.groupBy("cluster").agg(F.count("*").alias("n_stations"), mean.alias("profile"))
     cluster_means(service_rows.sparkSession, folder).replace(means)
     return clustered
+
+
+def _with_cluster(profiles: DataFrame, n_clusters: int) -> DataFrame:
+    # Spark's k-means fails unless at least two points differ.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
+        return profiles.withColumn("cluster", F.lit(0).cast("long"))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=n_clusters, maxIter=15, tol=1e-3, seed=1).fit(points)
+    return model.transform(points).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster"))
