@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.builders import NOW, ago, listed, ride, rows_of
-from trackloom.analytics import crawl_health, page_health, stop_checks, timetable
+from trackloom.analytics import crawl_health, page_health, stop_reports, timetable
 from trackloom.analytics.fares import direction_mismatches, fare_bands
 from trackloom.operators.crawl_log import running_progress
 from trackloom.operators.services import merge_conflicts, service_versions, timetable_changes
@@ -81,7 +81,7 @@ def test_a_null_conflicts_with_a_value(table):
 def test_a_loop_line_implies_rides_in_both_directions(table):
     calls = [{"visit_id": 1, "station": name} for name in ("station  1", "STATION 2", "UNLISTED", "STATION 1")]
     inputs = table("stop_rows", *calls), table("stations", *listed(1, 2)), table("service_rows", ride(1, 2, "01"))
-    assert rows_of(stop_checks.missing_services(*inputs)) == [("1", 2, 1, False)]
+    assert rows_of(stop_reports.missing_services(*inputs)) == [("1", 2, 1, False)]
 
 
 def test_only_visible_differences_make_a_new_page_version(table):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.analytics import stop_checks
+from trackloom.analytics import stop_reports
 from trackloom.operators import stop_pages
 from trackloom.operators.services import unique_services
 from trackloom.operators.stops import match_station_names
@@ -67,12 +67,12 @@ def latest_stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train's station-to-station segments with their running and waiting times."""
-    return stop_checks.stop_segments(_stop_rows(spark, data_dir))
+    return stop_reports.stop_segments(_stop_rows(spark, data_dir))
 
 
 def stopping_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each network, found by grouping trains that call at the same stations in the same order."""
-    return stop_checks.stopping_patterns(_stop_rows(spark, data_dir))
+    return stop_reports.stopping_patterns(_stop_rows(spark, data_dir))
 
 
 def stop_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +83,13 @@ def stop_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_stop_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each service's departure agrees with its train's stop table."""
     services = unique_services(read_table(spark, data_dir, "service_rows"))
-    return stop_checks.check_departures(services, _stop_rows(spark, data_dir))
+    return stop_reports.check_departures(services, _stop_rows(spark, data_dir))
 
 
 def missing_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that stop tables imply but the route crawl never recorded, as candidates for another visit."""
     stations, service_rows = (read_table(spark, data_dir, name) for name in ("stations", "service_rows"))
-    return stop_checks.missing_services(_stop_rows(spark, data_dir), stations, service_rows)
+    return stop_reports.missing_services(_stop_rows(spark, data_dir), stations, service_rows)
 
 
 def _detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
