@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from tests.builders import NOW, rows_of
 from trackloom.analytics.network_shape import station_components
 from trackloom.operators.crawl_log import recent_pairs
-from trackloom.operators.keyed import BROADCAST_ROW_LIMIT, broadcast_if_few, fan_out_join, first_per_key, skew_join
-from trackloom.operators.ordering import MAX_GROUP_ROWS, GroupOrder, exact_medians, id_section
+from trackloom.operators.keyed import (
+    BROADCAST_ROW_LIMIT,
+    broadcast_if_few,
+    fan_out_join,
+    first_per_key,
+    pruned_by,
+    skew_join,
+)
+from trackloom.operators.ordering import MAX_GROUP_ROWS, GroupOrder, exact_medians
 from trackloom.operators.pairs import locate_pairs
 from trackloom.operators.stations import in_shared_networks
 from trackloom.queries import all_queries
@@ -86,11 +93,12 @@ def test_a_hot_group_of_a_many_to_many_join_is_spread_over_tasks(spark, configur
     assert largest_task_share(joined, "other") < 0.3
 
 
-def test_a_hot_group_is_ordered_in_sections_with_the_same_result(spark, configure):
+@pytest.mark.parametrize("ids", ["id * 37 - 5000", "id * 20000", "if(id < 9, -id * 1000000000, id)"])
+def test_a_hot_group_is_ordered_in_sections_with_the_same_result(spark, configure, ids):
     configure(NO_COALESCING)
-    rows = spark.range(40_000).selectExpr("if(id % 4 = 0, id % 100, -1) AS key", "id * 37 - 5000 AS id")
-    whole, split = GroupOrder(["key"], ["id"]), GroupOrder.measured(rows, ["key"], ["id"], id_section("id"))
-    assert GroupOrder.measured(rows.where("key >= 0"), ["key"], ["id"], id_section("id")).section is None
+    rows = spark.range(40_000).selectExpr("if(id % 4 = 0, id % 100, -1) AS key", f"{ids} AS id")
+    whole, split = GroupOrder(["key"], ["id"]), GroupOrder.measured(rows, ["key"], ["id"])
+    assert not GroupOrder.measured(rows.where("key >= 0"), ["key"], ["id"]).in_sections
 
     def scanned(order: GroupOrder) -> DataFrame:
         linked = order.with_next(order.with_previous(order.with_total(rows, "size", F.lit(1)), "id"), "id")
@@ -133,6 +141,17 @@ def test_only_few_rows_are_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_few(rows, BROADCAST_ROW_LIMIT + 1), "id"))
 
 
+def test_pruning_keeps_every_wanted_row_and_few_others(spark, configure):
+    configure(NO_BROADCASTS)
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "string(id) AS payload")
+    wanted = spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+    pruned = pruned_by(rows, wanted, 1000, ["key"])
+    assert skew_join(pruned, wanted, ["key"]).count() == 1000 <= pruned.count() < 1100
+    assert not re.search(r"Exchange\nInput.*payload#", plan_of(pruned, "formatted"))
+    overfull = pruned_by(rows, wanted, 1, ["key"])
+    assert skew_join(overfull, wanted, ["key"]).count() == 1000
+
+
 def test_tasks_lost_half_way_neither_lose_nor_repeat_rows(spark, folder):
     def fail_on_first_attempt(batches):
         for number, batch in enumerate(batches):

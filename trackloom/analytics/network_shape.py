@@ -6,60 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.text import plain_train_no
+from trackloom.operators.components import component_roots
 from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.schemas import SERVICE_PAIR
-from trackloom.session import materialize, materialize_as_table
+from trackloom.session import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
 
 def station_components(service_rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's ``component_id`` (the lowest id that trains connect it with) and ``component_size``.
-
-    The graph is contracted until no link is left: every node merges into the node with the lowest hash within
-    two links, under a new hash each time. A hub absorbs all its neighbours at once, and even one long line
-    takes a logarithmic number of steps (Lacki et al., "Connected Components at Scale via Local Contractions").
-    """
-    links, n_links = materialize_as_table(_undirected(service_rows.select(*SERVICE_PAIR)))
-    ids = links.select(F.explode(F.array("low", "high")).alias("node")).union(stations.select("station_id"))
-    merges = [ids.distinct().withColumn("merged", F.col("node"))]
-    while n_links:
-        merge = materialize(_lowest_within_two_links(links, seed=len(merges)))
-        merges.append(merge)
-        for end in ("low", "high"):
-            links = skew_join(links, broadcast_if_few(merge.toDF(end, f"merged_{end}"), 2 * n_links), [end])
-        between = links.select("merged_low", "merged_high").where("merged_low != merged_high")
-        links, n_links = materialize_as_table(_undirected(between))
-
-    roots = materialize(_after_all_merges(merges))
+    """Each station's ``component_id`` (the lowest id that trains connect it with) and ``component_size``."""
+    linked = component_roots(service_rows.select(*SERVICE_PAIR))
+    listed = stations.select(F.col("station_id").alias("node")).distinct()
+    roots = materialize(listed.join(linked, "node", "full").withColumn("root", F.coalesce("root", "node")))
     components = roots.groupBy("root").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     return skew_join(roots, components, ["root"]).drop("root").withColumnRenamed("node", "station_id")
 
 
-def _undirected(ends: DataFrame) -> DataFrame:
-    return ends.select(F.least(*ends.columns).alias("low"), F.greatest(*ends.columns).alias("high")).distinct()
-
-
-def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the node that it is ``merged`` into."""
-    neighbours = links.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, other)")
-
-    def lowest(offers: DataFrame, offered: str) -> DataFrame:
-        return offers.groupBy("node").agg(F.min_by(offered, F.xxhash64(F.lit(seed), offered)).alias("merged"))
-
-    within_one = lowest(neighbours, "other").withColumnRenamed("node", "other")
-    return lowest(skew_join(neighbours, within_one, ["other"]), "merged")
-
-
-def _after_all_merges(merges: list[DataFrame]) -> DataFrame:
-    """The ``root`` that each ``node`` ends up in. Going backwards keeps each join as small as its step was."""
-    roots = merges[-1].toDF("node", "root")
-    for merge in reversed(merges[:-1]):
-        followed = skew_join(merge, roots.toDF("merged", "root"), ["merged"], "left")
-        roots = followed.select("node", F.coalesce("root", "merged").alias("root"))
-    return roots
-
-
 def station_rank(service_rows: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked station's PageRank ``score`` after ``steps`` steps, links weighted by their trains."""
     links = materialize(

@@ -80,8 +80,7 @@ def page_changes(pages: DataFrame) -> DataFrame:
     """
     digest = F.sha2("text", 256).alias("digest")
     digests = materialize(with_text(pages).select("page_id", *SERVICE_PAIR, "fetched_at", digest).distinct())
-    hour = F.struct(F.to_date("fetched_at"), F.hour("fetched_at"))
-    in_time = GroupOrder.measured(digests, SERVICE_PAIR, ["fetched_at", "page_id"], section=hour)
+    in_time = GroupOrder.measured(digests, SERVICE_PAIR, ["fetched_at", "page_id"])
     change = (
         F.when(F.isnull("previous"), "first")
         .when(F.col("previous.digest") == F.col("digest"), "same")

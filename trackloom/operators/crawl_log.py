@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.times import local_time
 from trackloom.operators.keyed import skew_join
-from trackloom.operators.ordering import GroupOrder, id_section
+from trackloom.operators.ordering import GroupOrder
 from trackloom.schemas import PAIR
 from trackloom.settings import CrawlSettings
 
@@ -114,7 +114,7 @@ def crawl_counters(log: DataFrame, by: Sequence[str] = SHARD_RUN) -> DataFrame:
 
 def write_order(log: DataFrame) -> GroupOrder:
     """The order in which each shard of each run wrote its log."""
-    return GroupOrder.measured(log, SHARD_RUN, ["log_id"], id_section("log_id"))
+    return GroupOrder.measured(log, SHARD_RUN, ["log_id"])
 
 
 def running_progress(log: DataFrame, every: int = 25) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from trackloom.session import shuffle_partitions
 # For rows of a few numbers each, this many stay well within an executor's memory.
 BROADCAST_ROW_LIMIT = 500_000
 
-_ROWS_PER_LANE = 128
+# The most 64-bit words of a Bloom filter. They tell some ten million keys from the others.
+_MAX_FILTER_WORDS = 2**21
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -44,7 +46,9 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, rows_per_lane: int = 128
+) -> DataFrame:
     """A many-to-many equi-join for results that are by nature much larger than their inputs.
 
     Adaptive execution goes by input size, so it would leave such a join in few tasks. Here the left rows of a
@@ -52,7 +56,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_
     The result keeps the column ``lane`` and is partitioned by key and lane; left rows that are equal in
     ``spread_by`` share a lane.
     """
-    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("n_lanes"))
+    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("n_lanes"))
     partitions = shuffle_partitions(left.sparkSession)
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
@@ -70,10 +74,16 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a join with ``other``, drop rows whose key it lacks, if it is small enough to filter their scan.
+    """Ahead of a join with ``other``, drop most rows whose key it lacks, without shuffling ``rows``.
 
-    This keeps a large table out of the shuffle when only a few of its keys are wanted.
+    The keys of ``other``, about ``n_other`` of them, are broadcast as a Bloom filter of bounded size. No wanted
+    row is ever dropped; once the filter is at its largest, more keys only let more unwanted rows through.
     """
-    if n_other > BROADCAST_ROW_LIMIT:
-        return rows
-    return skew_join(rows, F.broadcast(other.select(*keys)), keys, "left_semi")
+    n_words = min(n_other // 2 + 1, _MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.shiftrightunsigned(hashed, 24) % n_words
+    bits = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), bit) for bit in bits))
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    might_match = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), might_match, "left_semi")

@@ -1,8 +1,9 @@
 """Positions, running totals and neighbouring rows within groups of any size.
 
 A window puts each group into one task, which is the fastest plan until one group is huge. So the groups are
-measured first. If one is too large, all are cut into consecutive sections: windows run inside the sections,
-and one summary row per section carries the result on from each section to the next.
+measured first. If one is too large, the rows are cut into consecutive sections of about equal size, at bounds
+sampled from the data. Windows run inside the sections, and one summary row per section carries the result on
+from each section to the next.
 """
 
 from __future__ import annotations
@@ -14,46 +15,39 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import skew_join
-from trackloom.session import materialize
+from trackloom.session import materialize, shuffle_partitions
 
 # Session setting: the most rows of one group that a single task is given.
 MAX_GROUP_ROWS = "spark.trackloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 20_000
 
 
-def id_section(name: str) -> Column:
-    """Sections for an order by a unique id: 16,384 consecutive ids each."""
-    return F.shiftright(name, 14)
-
-
 @dataclass(frozen=True)
 class GroupOrder:
-    """An ascending order without ties inside each group. Keys and sections must not be null.
+    """An ascending order without ties inside each group. Keys must not be null.
 
     Attributes:
-        section: A value that never falls along the order, or None to keep each group whole.
+        in_sections: Whether groups are cut into sections, or each stays whole in one task.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    section: Column | None = None
+    in_sections: bool = False
 
     @classmethod
-    def measured(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], section: Column
-    ) -> GroupOrder:
-        """Use ``section`` only if a group of ``rows`` is too large for one task.
+    def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> GroupOrder:
+        """Use sections only if a group of ``rows`` is too large for one task.
 
         This runs a count over the key columns. Any cheaper frame with groups at least as large will do.
         """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         all_fit = rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-        return cls(keys, order, None if all_fit else section)
+        return cls(keys, order, in_sections=not all_fit)
 
     def with_total(self, rows: DataFrame, name: str, amount: Column, also_by: Sequence[str] = ()) -> DataFrame:
         """Add the sum of an amount over the row's whole group, or over the part that shares ``also_by``."""
         keys = [*self.keys, *also_by]
-        if self.section is None:
+        if not self.in_sections:
             return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(*keys)))
         return skew_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys, "left")
 
@@ -65,7 +59,7 @@ class GroupOrder:
         """Add, under each name, the sum of a non-null amount over the group up to and including the row."""
         so_far = self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        if self.section is None:
+        if not self.in_sections:
             return rows.withColumns(totals)
 
         before = self._across().rowsBetween(Window.unboundedPreceding, -1)
@@ -89,7 +83,7 @@ class GroupOrder:
         self, rows: DataFrame, name: str, values: Column, step: Callable, nearest_end: Callable
     ) -> DataFrame:
         neighbour = step(values).over(self._inside())
-        if self.section is None:
+        if not self.in_sections:
             return rows.withColumn(name, neighbour)
 
         carried = self._with_carry(
@@ -100,13 +94,14 @@ class GroupOrder:
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         """Add ``_section``, and ``_carry``: what a section needs from the ``_summary`` of the others."""
         section_key = [*self.keys, "_section"]
-        sectioned = materialize(rows.withColumn("_section", self.section))
+        in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *self.order)
+        sectioned = materialize(in_ranges.withColumn("_section", F.spark_partition_id()))
         summaries = sectioned.groupBy(*section_key).agg(summary.alias("_summary"))
         # An inner join could broadcast the rows into the summaries' partitions, which hold whole groups.
         return sectioned.join(summaries.select(*section_key, carry.alias("_carry")), section_key, "left")
 
     def _inside(self) -> WindowSpec:
-        section = [] if self.section is None else ["_section"]
+        section = ["_section"] if self.in_sections else []
         return Window.partitionBy(*self.keys, *section).orderBy(*self.order)
 
     def _across(self) -> WindowSpec:
@@ -114,11 +109,11 @@ class GroupOrder:
 
 
 def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """The exact ``median`` of each group, from one row per distinct positive value with its count.
+    """The exact ``median`` of each group, from one row per distinct value with its count.
 
     Spark's own median holds all distinct values of a group in the memory of one task.
     """
-    order = GroupOrder.measured(counts, keys, [value], section=F.floor(F.log2(value) * 4096))
+    order = GroupOrder.measured(counts, keys, [value])
     ranked = order.with_running_totals(order.with_total(counts, "_size", F.col(weight)), _through=F.col(weight))
     half = F.col("_size") / 2
     middle = ranked.where((F.col("_through") >= half) & (F.col("_through") - F.col(weight) <= half))

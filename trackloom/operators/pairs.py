@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import fan_out_join, first_per_key, skew_join
-from trackloom.operators.ordering import GroupOrder, id_section
+from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import in_shared_networks, network_counts, network_members
 from trackloom.schemas import PAIR
 from trackloom.session import materialize
@@ -69,7 +69,7 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _numbered_lines(stations: DataFrame) -> DataFrame:
     """Each line as (network_id, station_id, line, first_pair_idx), both numbers counting from 0."""
-    order = GroupOrder.measured(stations, ["network_id"], ["row_id"], id_section("row_id"))
+    order = GroupOrder.measured(stations, ["network_id"], ["row_id"])
     lines = order.with_total(stations.select("row_id", *_MEMBER), "n_lines", F.lit(1))
     lines = order.with_total(lines, "n_own_lines", F.lit(1), also_by=["station_id"])
     n_ends = F.col("n_lines") - F.col("n_own_lines")

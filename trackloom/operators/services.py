@@ -40,7 +40,7 @@ def latest_services(rows: DataFrame) -> DataFrame:
 def service_versions(rows: DataFrame) -> DataFrame:
     """Each service's versions, numbered from 1, with ``valid_from`` and ``valid_to`` (null while current)."""
     sightings = with_plain_train_no(rows.select(*SERVICE_KEY, "row_id", "written_at", *VERSIONED_COLUMNS))
-    in_time = GroupOrder.measured(sightings, SERVICE_KEY, ["written_at"], section=F.to_date("written_at"))
+    in_time = GroupOrder.measured(sightings, SERVICE_KEY, ["written_at"])
 
     states = first_per_key(sightings, [*SERVICE_KEY, "written_at"], F.desc("row_id")).select(
         *SERVICE_KEY, "written_at", F.struct(*VERSIONED_COLUMNS).alias("state")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.text import comparable_name
 from trackloom.operators.keyed import fan_out_join, first_per_key, newest_per_key, skew_join
-from trackloom.operators.ordering import GroupOrder, id_section
+from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.services import with_plain_train_no
 from trackloom.session import materialize
 
@@ -26,7 +26,7 @@ def current_stops(stop_rows: DataFrame, keys: Sequence[str] = ("train_no",)) ->
 
 def calling_order(stops: DataFrame) -> GroupOrder:
     """The order in which each train calls at its stops."""
-    return GroupOrder.measured(stops, ["train_no"], ["stop_seq"], id_section("stop_seq"))
+    return GroupOrder.measured(stops, ["train_no"], ["stop_seq"])
 
 
 def match_station_names(stop_rows: DataFrame, stations: DataFrame, max_edits: int = 2) -> DataFrame:

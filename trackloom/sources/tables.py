@@ -46,7 +46,8 @@ def spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def split_into_loads(rows: DataFrame, arrival_id: str, n_loads: int) -> list[DataFrame]:
     """Cut a table into consecutive ranges of ``arrival_id`` of about equal size that together hold all rows.
 
-    Rows with the same id stay together. The ranges reach the Parquet scan, so each load reads only its part.
+    Rows with the same id stay together, and those without one come last. The ranges reach the Parquet scan, so
+    each load reads only its part.
     """
     if n_loads < 2:
         return [rows]
@@ -56,7 +57,7 @@ def split_into_loads(rows: DataFrame, arrival_id: str, n_loads: int) -> list[Dat
         return [rows]
     arrival = F.col(arrival_id)
     middle = [(arrival > low) & (arrival <= high) for low, high in pairwise(cuts)]
-    return [rows.where(in_load) for in_load in (arrival <= cuts[0], *middle, arrival > cuts[-1])]
+    return [rows.where(in_load) for in_load in (arrival <= cuts[0], *middle, (arrival > cuts[-1]) | arrival.isNull())]
 
 
 def _path(folder: str, name: str) -> str:

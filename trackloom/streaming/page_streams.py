@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
 from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
-from trackloom.operators.ordering import GroupOrder, id_section
+from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
 from trackloom.plans.service_tables import PAGE_ORDER, PAGE_SERVICE
@@ -66,7 +66,7 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
         latest = [F.max("page_id").alias("known_page"), F.max_by("new_fare", "page_id").alias("known_fare")]
         known = pruned_by(events.read(), prices, n_prices, _FARE_KEY).groupBy(*_FARE_KEY).agg(*latest)
         unseen = skew_join(prices, known, _FARE_KEY, "left").where("known_page IS NULL OR page_id > known_page")
-        in_arrival = GroupOrder.measured(prices, _FARE_KEY, ["page_id"], id_section("page_id"))
+        in_arrival = GroupOrder.measured(prices, _FARE_KEY, ["page_id"])
         compared = in_arrival.with_previous(unseen, "fare").withColumns(
             {"old_fare": F.coalesce("previous.fare", "known_fare"), "new_fare": F.col("fare")}
         )
