@@ -30,6 +30,10 @@ class Folder:
         """The full address, with its scheme and with special characters escaped."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, unescaped, as Spark takes paths."""
+        return self._files.makeQualified(self._location).toString()
+
     def is_smaller_than(self, n_bytes: int) -> bool:
         """Whether the files below this path hold fewer bytes. The listing stops once it is clear."""
         total = 0

@@ -32,14 +32,15 @@ def read_pages(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_if_small(read_table(spark, folder, name), folder, name)
 
 
-def spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, folder: str, name: str, bytes_per_core: int | None = None) -> DataFrame:
     """Deal rows that come from a table out to all cores, if that table is too small to occupy them.
 
     Markup compresses so well that one small file can hold minutes of parsing. A large table is parsed where
     it is read, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = Folder(rows.sparkSession, _path(folder, name)).is_smaller_than(cores * _BYTES_PER_BUSY_CORE)
+    enough = cores * (bytes_per_core or _BYTES_PER_BUSY_CORE)
+    is_small = Folder(rows.sparkSession, _path(folder, name)).is_smaller_than(enough)
     return rows.repartition(cores) if is_small else rows
 
 
