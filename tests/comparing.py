@@ -10,16 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackloom.queries.sql import statement
-from trackloom.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
