@@ -19,6 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ READ_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"},
 }
+# A CSV file whose values may hold line breaks is read by one task, so no file gets more rows than this.
+_ROWS_PER_FILE = {"parquet": 0, "csv": 200_000}
+
+
+class ConcurrentWrite(RuntimeError):
+    """A dataset changed while a write that was computed from it was under way."""
 
 
 class Mode(StrEnum):
@@ -45,6 +52,7 @@ class Mode(StrEnum):
     APPEND = "append"
     REPLACE = "replace"
     REPLACE_PARTITIONS = "replace-partitions"
+    FOLD = "fold"
 
 
 @dataclass(frozen=True)
@@ -60,13 +68,33 @@ class Commits:
         number = int(markers[-1].partition("-")[0]) + 1 if markers else 1
         return f"{self.path}/commit={number:09d}-{uuid.uuid4().hex[:8]}"
 
+    def batch_folder(self, batch_id: int) -> str | None:
+        """An unused folder for a stream's batch, found without listing anything; None if it is committed already."""
+        for name in (f"{batch_id + 1:09d}-{attempt:08d}" for attempt in count()):
+            if (self._markers / f"{name}.{Mode.APPEND}").exists():
+                return None
+            if not Folder(self.spark, f"{self.path}/commit={name}").exists():
+                return f"{self.path}/commit={name}"
+
+    def plan_fold(self) -> tuple[list[str], str]:
+        """The current folders, and one to stand for them. Its name sorts right after theirs and counts the markers."""
+        markers = self._markers.names()
+        name = f"{markers[-1].partition('-')[0]}-of{len(markers):09d}-{uuid.uuid4().hex[:8]}"
+        return self._folders_of(markers), f"{self.path}/commit={name}"
+
+    def version(self) -> int:
+        return len(self._markers.names())
+
     def commit(self, folder: str, mode: Mode) -> None:
-        """Make a completely written :meth:`new_folder` visible."""
+        """Make a completely written folder visible."""
         self._markers.mark(f"{folder.rpartition('=')[2]}.{mode}")
 
     def current_folders(self) -> list[str]:
         """The folders that count now: whole commits, or their partitions once some have been replaced."""
-        commits = self._since_last_replacement()
+        return self._folders_of(self._markers.names())
+
+    def _folders_of(self, markers: list[str]) -> list[str]:
+        commits = self._since_last_replacement(markers)
         if all(mode != Mode.REPLACE_PARTITIONS for _, mode in commits):
             return [folder for folder, _ in commits]
         by_partition: dict[str, list[str]] = {}
@@ -76,11 +104,14 @@ class Commits:
                 by_partition[partition] = [*kept, f"{folder}/{partition}"]
         return [folder for folders in by_partition.values() for folder in folders]
 
-    def _since_last_replacement(self) -> list[tuple[str, Mode]]:
+    def _since_last_replacement(self, markers: list[str]) -> list[tuple[str, Mode]]:
         commits = []
-        for marker in self._markers.names():
+        for n_before, marker in enumerate(markers):
             name, _, mode = marker.partition(".")
-            if mode == Mode.REPLACE:
+            # A fold that lacks the commit of a slower writer does not count, so that commit is never lost.
+            if mode == Mode.FOLD and f"-of{n_before:09d}-" not in name:
+                continue
+            if mode in (Mode.REPLACE, Mode.FOLD):
                 commits.clear()
             commits.append((f"{self.path}/commit={name}", Mode(mode)))
         return commits
@@ -105,6 +136,7 @@ class Dataset:
     Attributes:
         partition_by: A column whose every value gets a folder, so that it can be read alone.
         sort_by: Columns that order the rows inside each file.
+        gather: Whether rows are shuffled so that a partition gets few files. Large rows are better left in place.
     """
 
     spark: SparkSession
@@ -113,6 +145,7 @@ class Dataset:
     file_format: str = "parquet"
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    gather: bool = True
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows and leave the earlier ones untouched. Without rows, nothing is committed."""
@@ -121,22 +154,48 @@ class Dataset:
             self._commits.commit(written.folder, Mode.APPEND)
         return written
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add a batch of the one stream that feeds the dataset. Return false if it is there already."""
+        folder = self._commits.batch_folder(batch_id)
+        if folder and self._write(rows, folder).n_rows:
+            self._commits.commit(folder, Mode.APPEND)
+        return bool(folder)
+
+    def fold(self, reduced: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Gather all commits into one that means the same to readers. Others may append meanwhile."""
+        if self.version():
+            current, folder = self._commits.plan_fold()
+            self._write(reduced(self._read(current)), folder)
+            self._commits.commit(folder, Mode.FOLD)
+
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole dataset. They may be computed from the dataset itself."""
         written = self._write(rows)
         self._commits.commit(written.folder, Mode.REPLACE)
         return written
 
-    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[object] = ()) -> Written:
-        """Replace the partitions that occur in ``rows`` or in ``even_if_empty``, and keep all others."""
+    def replace_partitions(
+        self, rows: DataFrame, even_if_empty: Sequence[object] = (), based_on: int | None = None
+    ) -> Written:
+        """Replace the partitions that occur in ``rows`` or in ``even_if_empty``, and keep all others.
+
+        Raises:
+            ConcurrentWrite: If the rows are ``based_on`` a :meth:`version` that is no longer the current one.
+        """
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partitions")
         written = self._write(rows)
         for value in even_if_empty:
             Folder(self.spark, f"{written.folder}/{self.partition_by}={value}").mark("_replaced")
+        if based_on is not None and based_on != self.version():
+            raise ConcurrentWrite(f"{self.path} changed while it was being written")
         self._commits.commit(written.folder, Mode.REPLACE_PARTITIONS)
         return written
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commits.version()
+
     def folders(self) -> list[str]:
         """The folders whose files make up the dataset now."""
         return self._commits.current_folders()
@@ -163,10 +222,11 @@ class Dataset:
         reader = self.spark.read.options(basePath=self.path, **READ_OPTIONS[self.file_format])
         return self.conform(reader.load(folders, self.file_format, self.schema))
 
-    def _write(self, rows: DataFrame) -> Written:
-        counted, folder = Observation(), self._commits.new_folder()
+    def _write(self, rows: DataFrame, folder: str | None = None) -> Written:
+        counted, folder = Observation(), folder or self._commits.new_folder()
+        options = {"maxRecordsPerFile": _ROWS_PER_FILE[self.file_format], **WRITE_OPTIONS[self.file_format]}
         self._laid_out(rows).observe(counted, F.count("*").alias("n")).write.save(
-            folder, self.file_format, partitionBy=self.partition_by, **WRITE_OPTIONS[self.file_format]
+            folder, self.file_format, partitionBy=self.partition_by, **options
         )
         return Written(counted.get["n"], folder)
 
@@ -175,7 +235,7 @@ class Dataset:
         order = list(self.sort_by)
         if self.partition_by:
             # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by) if self.gather else rows
             order.insert(0, self.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 
@@ -185,7 +245,7 @@ class KeyedTable:
     """A dataset in which a load inserts new keys and updates the ones that exist.
 
     A load stores only its own rows, so its cost does not grow with the table; readers see the winning rows
-    of each key. Once ``max_loads`` have piled up, the next load folds them into one.
+    of each key. Once more than ``max_loads`` have piled up, they are folded into one.
 
     Attributes:
         winners: Keeps the winning rows of each key. The choice must depend on the rows alone, which makes
@@ -197,11 +257,9 @@ class KeyedTable:
     max_loads: int = 16
 
     def upsert(self, rows: DataFrame) -> None:
-        load = self.dataset.conform(rows)
-        if len(self.dataset.folders()) < self.max_loads:
-            self.dataset.append(self.winners(load))
-        else:
-            self.dataset.replace(self.winners(self.dataset.read().unionByName(load)))
+        self.dataset.append(self.winners(self.dataset.conform(rows)))
+        if len(self.dataset.folders()) > self.max_loads:
+            self.dataset.fold(self.winners)
 
     def read(self) -> DataFrame:
         return self.dataset.conform(self.winners(self.dataset.read()))
