@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import sys
+import time
+import timeit
 from collections.abc import Callable
 from itertools import product
 
@@ -117,9 +119,21 @@ def test_stop_list(spark):
         f"<table>{heading}<tr><td>&nbsp;<td><td>A<br>&amp;\n&lt;td&gt;</table>": [("", "", "A & <td>")],
         f"<table>{heading}<tr><td><table><tr><td>note</td></tr></table></td></tr>{stop}</table>": one_stop,
     }
+    for depth in (1, 40):
+        inner = "<table><tr><td>" * depth + "x<td>y<tr><th>z" + "</td></tr></TABLE>" * depth
+        for place, letter in enumerate("ads"):
+            nested = stop.replace(f">{letter}<", f">{letter}{inner}!<")
+            cells = tuple(f"{own} x y z !" if index == place else own for index, own in enumerate("ads"))
+            cases[f"</table><table>{heading}{nested}{stop}</table>{stop}"] = [cells, *one_stop]
+    cases[f"<table>{stop}<tr><td><table>{heading}"] = one_stop
     check(spark, stop_list, cases)
 
 
+def test_old_entities_need_no_semicolon_except_in_an_address(spark):
+    cases = {"No:&nbsp1234": "No: 1234", "&notin; &notit": "∉ ¬it", "?a&copy=1&region=2": "?a&copy=1&region=2"}
+    check(spark, visible_text, cases)
+
+
 @pytest.mark.parametrize(
     ("page", "cards"),
     [
@@ -139,3 +153,11 @@ def test_stop_list(spark):
 )
 def test_read_cards(page, cards):
     assert read_cards(page) == cards
+
+
+@pytest.mark.parametrize("unclosed", ["<b></i>", "<b><hr>", "<div>Train No <a>link", "<div>Train No: 1 <a>link"])
+def test_unclosed_tags_cost_linear_time(unclosed):
+    def seconds(n_tags: int) -> float:
+        return min(timeit.repeat(lambda: read_cards(unclosed * n_tags), timer=time.process_time, number=1, repeat=3))
+
+    assert seconds(8000) < 24 * seconds(1000)

@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from io import StringIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 
 # The wording of cards: the words that make an element a card, its number, and words of its detail link.
 CARD_WORDS = "Train No"
-CARD_NUMBER = re.compile(r"Train No:\s*([0-9]+)", re.IGNORECASE)
-DETAIL_LINK_WORDS = ("Detail", "Schedule", "Train")
+CARD_NUMBER = re.compile(r"Train\s+No:\s*([0-9]+)", re.IGNORECASE)
+DETAIL_LINK_WORDS = re.compile("Detail|Schedule|Train")
 
 _CONTAINERS = {"div", "section"}
 _HIDDEN = {"script", "style"}
@@ -47,7 +51,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(eq=False)
 class _Element:
-    """An element, with the part of the page's text pieces and links that lies inside it."""
+    """An element, with the part of the page's text and links that lies inside it."""
 
     tag: str
     container: _Element | None
@@ -64,9 +68,10 @@ class _Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__()
         self.elements: list[_Element] = []
+        self.links: list[_Element] = []
         self._open: list[_Element] = []
-        self._links: list[_Element] = []
-        self._texts: list[str] = []
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
+        self._text = StringIO()
         self._unfinished_text: list[str] = []
         self.feed(html)
         self.close()
@@ -80,17 +85,18 @@ class _Page(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         if tag in _BREAKS:
-            self._texts.append("\n")
+            self._text.write("\n")
         if tag in _VOID:
             return
         parent = self._open[-1] if self._open else None
         container = parent and (parent if parent.tag in _CONTAINERS else parent.container)
         href = next((value or "" for name, value in attrs if name == "href"), None)
-        element = _Element(tag, container, href, len(self._texts), len(self._links) + (tag == "a"))
+        element = _Element(tag, container, href, self._text.tell(), len(self.links) + (tag == "a"))
         self.elements.append(element)
+        self._open_depths[tag].append(len(self._open))
         self._open.append(element)
         if tag == "a":
-            self._links.append(element)
+            self.links.append(element)
 
     # Browsers ignore the slash of <div/>.
     handle_startendtag = handle_starttag
@@ -99,7 +105,7 @@ class _Page(HTMLParser):
         self._end_text()
         self._close_nearest({tag}, set())
         if tag in _BREAKS:
-            self._texts.append("\n")
+            self._text.write("\n")
 
     def handle_data(self, data: str) -> None:
         self._unfinished_text.append(data)
@@ -107,34 +113,33 @@ class _Page(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._end_text()
 
-    def text_of(self, element: _Element) -> str:
-        return "".join(self._texts[element.text_from : element.text_to])
-
-    def first_link(self, element: _Element, words: tuple[str, ...] = ("",)) -> _Element | None:
-        """The first link inside an element whose text holds one of ``words``."""
-        links = (self._links[index] for index in range(element.links_from, element.links_to))
-        return next((link for link in links if any(word in self.text_of(link) for word in words)), None)
+    def searcher(self, pattern: re.Pattern) -> Callable[[_Element], re.Match | None]:
+        """What finds the pattern's first match in an element's text. The page is searched once for all elements."""
+        text = self._text.getvalue()
+        starts = [*(match.start() for match in pattern.finditer(text)), len(text)]
+        return lambda element: pattern.match(text, starts[bisect_left(starts, element.text_from)], element.text_to)
 
     def _end_text(self) -> None:
         text = "".join(self._unfinished_text)
         self._unfinished_text.clear()
         if text and self._open and self._open[-1].tag not in _HIDDEN:
-            self._texts.append(text)
+            self._text.write(text)
             owner = self._open[-1]
             if not owner.has_text:
                 owner.has_text, owner.is_card = True, CARD_WORDS in _collapsed(text)
 
     def _close_nearest(self, tags: set[str], shields: set[str]) -> None:
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag in tags:
-                self._close_from(depth)
-                return
-            if self._open[depth].tag in shields:
-                return
+        nearest = self._deepest_open(tags)
+        if nearest >= 0 and nearest > self._deepest_open(shields - tags):
+            self._close_from(nearest)
+
+    def _deepest_open(self, tags: set[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._open_depths[tag])), default=-1)
 
     def _close_from(self, depth: int) -> None:
         for element in self._open[depth:]:
-            element.text_to, element.links_to = len(self._texts), len(self._links)
+            element.text_to, element.links_to = self._text.tell(), len(self.links)
+            self._open_depths[element.tag].pop()
         del self._open[depth:]
 
 
@@ -149,17 +154,18 @@ def read_cards(html: str | None) -> list[tuple[str, str | None]]:
     for inside it first, then in its container: the nearest div or section around it.
     """
     page = _Page(html or "")
-    numbers: dict[_Element | None, re.Match | None] = {None: None}
+    number_in, detail_word_in = page.searcher(CARD_NUMBER), page.searcher(DETAIL_LINK_WORDS)
+    all_links = range(len(page.links))
+    detail_links = [index for index in all_links if detail_word_in(page.links[index])]
 
-    def number_in(element: _Element | None) -> re.Match | None:
-        if element not in numbers:
-            numbers[element] = CARD_NUMBER.search(_collapsed(page.text_of(element)))
-        return numbers[element]
+    def first_link(element: _Element | None, among: list[int] | range) -> _Element | None:
+        place = bisect_left(among, element.links_from) if element else len(among)
+        return page.links[among[place]] if place < len(among) and among[place] < element.links_to else None
 
     cards = []
     for card in page.elements:
-        if card.is_card and (number := number_in(card) or number_in(card.container)):
-            link = page.first_link(card, DETAIL_LINK_WORDS) or (card.container and page.first_link(card.container))
+        if card.is_card and (number := number_in(card) or (card.container and number_in(card.container))):
+            link = first_link(card, detail_links) or first_link(card.container, all_links)
             cards.append((number[1], link and link.href))
     return cards
 

@@ -30,8 +30,9 @@ _HIDDEN = "|".join(
 # One piece of markup: hidden content, or else any start or end tag.
 _MARKUP = rf"<(?:(?=[!?sS])(?:{_HIDDEN})|/?+[a-zA-Z]{_ATTRIBUTES}>?+)"
 
-# A name without its semicolon is left alone before "=", where it is a parameter of an address.
-_ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
+# A few old names need no semicolon. They are left alone in a word before "=", which is a parameter of an address.
+_OLD_NAMES = "|".join(sorted((name for name in html.entities.html5 if name.isalnum()), key=len, reverse=True))
+_ENTITY = rf"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+;|(?:{_OLD_NAMES})(?!\w*+=))"
 
 # Spark searches a map from the front, so the entities of the commonest characters come first.
 _NAMED_ENTITIES = json.dumps(
@@ -43,9 +44,6 @@ _CONTROL_CODES = range(0x80, 0xA0)
 _CONTROLS = "".join(map(chr, _CONTROL_CODES))
 _CONTROLS_AS_SHOWN = "".join(html.unescape(f"&#{code};") for code in _CONTROL_CODES)
 
-# Patterns cannot count, so the one for a table is nested in itself this often.
-_MAX_TABLE_NESTING = 16
-
 
 def decode_entities(text: Column | str) -> Column:
     """Decode named, decimal and hexadecimal entities exactly once; unknown names stay as written."""
@@ -108,13 +106,35 @@ def dropdown_options(page: Column | str, select_id: str) -> Column:
 
 
 def tables(page: Column | str) -> Column:
-    """The outermost tables of a page in order, reduced to text and bare table, tr, td and th tags."""
+    """The outermost tables of a page in order, reduced to text and their own bare table, tr, td and th tags.
+
+    A table inside another, however deep, is just text of the cell that holds it.
+    """
     table_tag = rf"(</?t(?:able|r|d|h)){_NAME_END}{_ATTRIBUTES}(>)"
     skeleton = F.regexp_replace(page, rf"(?i)(?=<)(?:{table_tag}|{_MARKUP})", "$1$2 ")
-    table = "<table>"
-    for _ in range(_MAX_TABLE_NESTING):
-        table = rf"<table>(?:[^<]++|<(?!/?table>)|{table})*+(?:</table>)?"
-    return _find_all(skeleton, table)
+    up_to_table_tag = r"(?:[^<]++|<(?!/?table>))*+"
+    flattened = F.transform(F.array(_find_all(skeleton, f"</?table>{up_to_table_tag}")), _without_inner_tags)[0]
+    return _find_all(flattened, f"<table>{up_to_table_tag}")
+
+
+def _without_inner_tags(parts: Column) -> Column:
+    """Join the parts of a skeleton that each start with a table tag, with spaces for the tags of inner tables."""
+
+    def with_next_depth(depths: Column, part: Column) -> Column:
+        depth = F.substring_index(depths, " ", -1).cast("int") + F.when(part.startswith("</"), -1).otherwise(1)
+        return F.concat_ws(" ", depths, F.greatest(depth, F.lit(0)))
+
+    def flattened(part: Column, depth_before: Column) -> Column:
+        depth_of_tag = depth_before.cast("int") + (~part.startswith("</")).cast("int")
+        return (
+            F.when(depth_of_tag <= 1, part)
+            .when((depth_of_tag == 2) & part.startswith("</"), F.substr(part, F.lit(len("</table>") + 1)))
+            .otherwise(F.regexp_replace(part, "(?i)</?t(?:able|r|d|h)>", " "))
+        )
+
+    # The depths are gathered in a string, because appending to an array copies it element by element.
+    depths = F.split(F.aggregate(parts, F.lit("0"), with_next_depth), " ")
+    return F.array_join(F.zip_with(parts, depths, flattened), "")
 
 
 def cell_texts(table: Column) -> Column:
@@ -124,7 +144,7 @@ def cell_texts(table: Column) -> Column:
         cells = _find_all(row, r"<td> *+((?:[^<]++|<(?!/?t[dh]>))*+)", group=1)
         return F.transform(cells, _as_shown)
 
-    return F.transform(_find_all(table, r"<tr>(?:[^<]++|<(?!/?t(?:r|able)>))*+"), read_row)
+    return F.transform(_find_all(table, r"<tr>(?:[^<]++|<(?!/?tr>))*+"), read_row)
 
 
 def _find_all(markup: Column, pattern: str, group: int = 0) -> Column:
