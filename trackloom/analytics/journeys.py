@@ -2,69 +2,74 @@
 
 A journey is worth offering unless another one of the same pair and day leaves no earlier, arrives no later,
 needs no more changes and costs no more. The search adds one train at a time, as in multi-criteria RAPTOR
-(Delling, Pajor and Werneck, 2012), for all origins at once, and ends when a further train improves nothing.
+(Delling, Pajor and Werneck, 2012), for all origins at once. The timetable repeats every week and a traveller may
+wait for any length of time, so the search ends only when a further train improves nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import defaultdict
+from bisect import bisect_right
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.analytics.connections import MIN_CHANGE_S
 from trackloom.analytics.fares import third_class_tickets
-from trackloom.analytics.timetable import WEEKDAYS, legs_of
-from trackloom.functions.times import DAY_S, DAYS_OF_PHRASE, HOUR_S, running_days
-from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
+from trackloom.analytics.timetable import legs_of
+from trackloom.functions.times import DAY_S, running_days
+from trackloom.operators.keyed import broadcast_if_few, first_per_key, pruned_by, skew_join
 from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks
+from trackloom.operators.validation import breaks_fare_order
 from trackloom.schemas import SERVICE_PAIR
-from trackloom.session import materialize, materialize_and_count
-
-# Within one network and kind of day: where a journey began, where it has got to, and both.
-_ORIGIN = ["network_id", "day", "start_id"]
-_PLATFORM = ["network_id", "day", "station_id"]
-_SEARCH = [*_ORIGIN, "station_id"]
-_AT_LEAST_AS_GOOD = {"departure_s": ">=", "arrival_s": "<=", "cents": "<="}
-
-
-def journey_options(
-    service_rows: DataFrame,
-    stations: DataFrame,
-    min_change_s: int = MIN_CHANGE_S,
-    night_end_s: int = 4 * HOUR_S,
-    min_fare: float = 10.0,
-) -> DataFrame:
+from trackloom.session import materialize_and_count, shuffle_partitions
+
+logger = logging.getLogger(__name__)
+
+_WEEK_S = 7 * DAY_S
+_RIDES_PER_SLOT = 4
+
+# Two stations with a direct train, and the journeys that compete with each other.
+_LINK = ["station_id", "next_id"]
+_SEARCH = ["network_id", "day_of_week", "start_id", "station_id"]
+
+
+def journey_options(service_rows: DataFrame, stations: DataFrame, min_change_s: int = MIN_CHANGE_S) -> DataFrame:
     """One row per network, pair, ``day_of_week`` and unbeaten journey, with its ``trains`` and ``via_ids``.
 
-    A journey starts on its day, keeps to the stations of its network, and uses trains with known running
-    days, any number of them. ``departure_s`` and ``arrival_s`` count from that day's midnight. ``fare`` is
-    the sum of its third-class tickets; it is null, and counts as the dearest, if one of them is not known.
-    Of journeys that are equal in all four respects, one is kept.
+    A journey starts on its day, keeps to the stations of its network, and uses any number of trains. A ride whose
+    running days are not known cannot be placed in the week; those are counted in the log. ``departure_s`` and
+    ``arrival_s`` count from the first day's midnight. ``fare`` is the sum of the third-class tickets, each from a
+    row whose prices are in order; it is null, and counts as the dearest, if one of them is not known. Of journeys
+    that are equal in all four respects, one is kept.
 
     Args:
         min_change_s: The least time between arriving and leaving on the next train.
-        night_end_s: Where the traffic day ends: connections may be boarded until this time next morning.
-        min_fare: Prices below this are taken for misread ones, such as 1 for 1,200.
     """
-    rides = materialize(_with_waiting_spans(_daily_rides(service_rows, stations, night_end_s, min_fare)))
-    newest, n_new = materialize_and_count(_unbeaten(_direct_journeys(rides)))
+    links, n_links = materialize_and_count(_priced_links(service_rows, stations))
+    links = broadcast_if_few(links, n_links)
+    rides = _weekly_rides(service_rows)
+    spans = broadcast_if_few(*materialize_and_count(_waiting_spans(rides)))
+    slotted = skew_join(links, spans.select(*_LINK, "slot_s").distinct(), _LINK)
+    onward_links = broadcast_if_few(*materialize_and_count(slotted))
+
+    newest, n_new = materialize_and_count(_unbeaten(_direct_journeys(rides, links).withColumn("is_new", F.lit(True))))
     found = newest
     while n_new:
-        onward = pruned_by(rides, newest, n_new, _PLATFORM)
-        rivals = pruned_by(found, newest, n_new, _ORIGIN)
-        longer = _without_matched(_one_train_further(newest, onward, min_change_s), rivals)
-        newest, n_new = materialize_and_count(_unbeaten(longer))
+        longer = _one_train_further(newest, onward_links, spans, min_change_s).withColumn("is_new", F.lit(True))
+        rivals = pruned_by(found, newest, n_new, _SEARCH[:-1]).withColumn("is_new", F.lit(False))
+        newest, n_new = materialize_and_count(_unbeaten(longer.unionByName(rivals)))
         found = found.unionByName(newest)
 
-    days_alike = F.create_map(*(F.lit(part) for entry in _days_alike().items() for part in entry))
     return found.select(
         "network_id",
         "start_id",
         F.col("station_id").alias("end_id"),
-        F.explode(days_alike[F.col("day")].cast("array<long>")).alias("day_of_week"),
+        "day_of_week",
         "departure_s",
         "arrival_s",
         F.size("via_ids").cast("long").alias("n_changes"),
@@ -74,96 +79,109 @@ def journey_options(
     )
 
 
-def _days_alike() -> dict[int, list[int]]:
-    """Weekdays that have the same trains, that day and the next morning, under the first of them."""
-    groups = defaultdict(list)
-    for day in WEEKDAYS:
-        groups[tuple((day in days, day % 7 + 1 in days) for days in DAYS_OF_PHRASE.values())].append(day)
-    return {days[0]: days for days in groups.values()}
-
-
-def _daily_rides(service_rows: DataFrame, stations: DataFrame, night_end_s: int, min_fare: float) -> DataFrame:
-    """The rides of each network on each kind of traffic ``day``, with the ``ticket`` price in cents."""
-    tickets = third_class_tickets(service_rows.where(F.col("price_3rd_rs") >= min_fare))
+def _priced_links(service_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each link in every network that lists both its ends, with the ``ticket`` price in cents."""
+    tickets = third_class_tickets(service_rows.where(~breaks_fare_order()))
     links = in_shared_networks(service_rows.select(*SERVICE_PAIR).distinct(), stations, SERVICE_PAIR)
+    # Whole cents add up exactly, so equal fares compare as equal.
+    cents = F.coalesce(F.rint(F.col("ticket") * 100), F.lit(math.inf))
     priced = skew_join(links, tickets, SERVICE_PAIR, "left")
-    return (
-        skew_join(legs_of(unique_services(service_rows)), priced, SERVICE_PAIR)
-        .withColumn("days", running_days("frequency"))
-        .withColumn("day", F.explode(F.lit(list(_days_alike()))))
-        .withColumn("days_on", F.explode(F.lit([0, 1])))
-        .where("array_contains(days, (day + days_on - 1) % 7 + 1)")
-        .withColumn("leaves", F.col("departure_s") + F.col("days_on") * DAY_S)
-        .where(F.col("leaves") < DAY_S + night_end_s)
-        .select(
-            "network_id",
-            "day",
-            F.col("start_station_id").alias("station_id"),
-            F.col("end_station_id").alias("next_id"),
-            "train_no",
-            "leaves",
-            (F.col("leaves") + F.col("ride_s")).alias("arrives"),
-            # Whole cents add up exactly, so equal fares compare as equal.
-            F.coalesce(F.rint(F.col("ticket") * 100), F.lit(math.inf)).alias("ticket"),
-        )
+    return priced.select("network_id", *SERVICE_PAIR, cents).toDF("network_id", *_LINK, "ticket")
+
+
+def _weekly_rides(service_rows: DataFrame) -> DataFrame:
+    """Each link's fastest ride for every second of the week at which one ``leaves``, counted from Monday."""
+    legs = legs_of(unique_services(service_rows)).withColumnsRenamed(dict(zip(SERVICE_PAIR, _LINK)))
+    dated, n_undated = materialize_and_count(
+        legs.select(*_LINK, "train_no", "departure_s", "ride_s", running_days("frequency").alias("days")),
+        "days IS NULL",
+    )
+    logger.info("%d rides have no known running days and are part of no journey", n_undated)
+    rides = dated.withColumn("day", F.explode("days")).selectExpr(
+        *_LINK, "train_no", f"(day - 1) * {DAY_S} + departure_s AS leaves", "ride_s"
     )
+    return first_per_key(rides, [*_LINK, "leaves"], "ride_s", "train_no")
 
 
-def _with_waiting_spans(rides: DataFrame) -> DataFrame:
-    """Mark rides that a later one overtakes. Each other is the best from ``previous_leaves`` until it leaves."""
-    link = [*_PLATFORM, "next_id"]
-    # With one ride per second at most, the windows are bounded by the length of the traffic day.
-    rides = first_per_key(rides, [*link, "leaves"], "arrives", "train_no")
-    later = Window.partitionBy(*link).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
-    is_overtaken = F.coalesce(F.min("arrives").over(later) <= F.col("arrives"), F.lit(False))
-    previous_leaves = F.lag("leaves", default=-1).over(Window.partitionBy(*link, "is_overtaken").orderBy("leaves"))
-    return rides.withColumn("is_overtaken", is_overtaken).withColumn("previous_leaves", previous_leaves)
+def _waiting_spans(rides: DataFrame) -> DataFrame:
+    """Per link, the ride that arrives first for someone who is ready after ``ready_after`` and until it ``leaves``.
+
+    The spans cover the week without overlap, and each is listed under every ``slot`` that it touches. Slots are as
+    short as the link is busy, so a lookup meets a few rides and not all. A week's seconds bound the windows.
+    """
+    two_weeks = rides.withColumn("leaves", F.explode(F.array("leaves", F.col("leaves") + _WEEK_S)))
+    latest_first = Window.partitionBy(*_LINK).orderBy(F.desc("leaves"))
+    later_arrival = F.expr("min(leaves + ride_s)").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    not_overtaken = two_weeks.withColumn("later", later_arrival).where("later IS NULL OR later > leaves + ride_s")
+    spans = not_overtaken.drop("later").withColumns(
+        {
+            "ready_after": F.lead("leaves", default=-1).over(latest_first),
+            "slot_s": F.ceil(2 * _WEEK_S * _RIDES_PER_SLOT / F.count("*").over(Window.partitionBy(*_LINK))),
+        }
+    )
+    slots = F.expr(f"sequence((ready_after + 1) DIV slot_s, least(leaves, {_WEEK_S}) DIV slot_s)")
+    return spans.where(F.col("ready_after") < _WEEK_S).withColumn("slot", F.explode(slots))
 
 
-def _direct_journeys(rides: DataFrame) -> DataFrame:
-    return rides.where(F.col("leaves") < DAY_S).selectExpr(
+def _direct_journeys(rides: DataFrame, links: DataFrame) -> DataFrame:
+    return skew_join(rides, links, _LINK).selectExpr(
         "network_id",
-        "day",
+        f"leaves DIV {DAY_S} + 1 AS day_of_week",
         "station_id AS start_id",
         "next_id AS station_id",
-        "leaves AS departure_s",
-        "arrives AS arrival_s",
+        f"leaves % {DAY_S} AS departure_s",
+        f"leaves % {DAY_S} + ride_s AS arrival_s",
         "ticket AS cents",
         "array(train_no) AS trains",
         "CAST(array() AS ARRAY<BIGINT>) AS via_ids",
     )
 
 
-def _one_train_further(journeys: DataFrame, rides: DataFrame, min_change_s: int) -> DataFrame:
+def _one_train_further(journeys: DataFrame, links: DataFrame, spans: DataFrame, min_change_s: int) -> DataFrame:
     """Extend each journey to every neighbour by the one ride that gets there first; all cost the same."""
-    ready = F.col("arrival_s") + min_change_s
-    onward = skew_join(journeys, rides.where("NOT is_overtaken"), _PLATFORM).where(
-        (ready > F.col("previous_leaves")) & (ready <= F.col("leaves")) & (F.col("next_id") != F.col("start_id"))
-    )
-    return onward.selectExpr(
-        "network_id",
-        "day",
-        "start_id",
-        "next_id AS station_id",
-        "departure_s",
-        "arrives AS arrival_s",
-        "cents + ticket AS cents",
-        "concat(trains, array(train_no)) AS trains",
-        "concat(via_ids, array(station_id)) AS via_ids",
+    return (
+        journeys.withColumn("ready", F.expr(f"((day_of_week - 1) * {DAY_S} + arrival_s + {min_change_s}) % {_WEEK_S}"))
+        .transform(skew_join, links, ["network_id", "station_id"])
+        .where("next_id != start_id")
+        .withColumn("slot", F.expr("ready DIV slot_s"))
+        .transform(skew_join, spans.drop("slot_s"), [*_LINK, "slot"])
+        .where("ready > ready_after AND ready <= leaves")
+        .selectExpr(
+            *_SEARCH[:-1],
+            "next_id AS station_id",
+            "departure_s",
+            f"arrival_s + {min_change_s} + leaves - ready + ride_s AS arrival_s",
+            "cents + ticket AS cents",
+            "concat(trains, array(train_no)) AS trains",
+            "concat(via_ids, array(station_id)) AS via_ids",
+        )
     )
 
 
 def _unbeaten(journeys: DataFrame) -> DataFrame:
-    """Of journeys with equally many changes, those that no other one beats."""
-    same_offer = [*_SEARCH, "departure_s", "cents"]
-    quickest = materialize(first_per_key(journeys, same_offer, "arrival_s", "trains", "via_ids"))
-    return _without_matched(quickest, quickest, "(rival_departure_s != departure_s OR rival_cents != cents)")
-
-
-def _without_matched(journeys: DataFrame, rivals: DataFrame, *conditions: str) -> DataFrame:
-    """Drop the journeys for which a rival of the same pair and day is at least as good in every respect."""
-    compared = rivals.selectExpr(*(f"{name} AS rival_{name}" for name in [*_SEARCH, *_AT_LEAST_AS_GOOD]))
-    same_search = [f"rival_{name} = {name}" for name in _SEARCH]
-    as_good = [f"rival_{name} {comparison} {name}" for name, comparison in _AT_LEAST_AS_GOOD.items()]
-    is_matched = F.expr(" AND ".join([*same_search, *as_good, *conditions]))
-    return journeys.join(compared.hint("merge"), is_matched, "left_anti")
+    """The journeys marked ``is_new`` that no other one beats or equals. The others have fewer changes.
+
+    Each search is swept from its latest departure to its earliest, so whatever can beat a journey comes before it.
+    All that the sweep remembers is a staircase: the earliest arrival so far at or below each fare.
+    """
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, fares, arrivals = None, [], []
+        for batch in batches:
+            *keys, cents, arrival_s = (batch[name].to_numpy().tolist() for name in [*_SEARCH, "cents", "arrival_s"])
+            unbeaten = []
+            for row, (search, fare, arrival) in enumerate(zip(zip(*keys), cents, arrival_s)):
+                if search != current:
+                    current, fares, arrivals = search, [], []
+                step = end = bisect_right(fares, fare)
+                if not step or arrival < arrivals[step - 1]:
+                    while end < len(fares) and arrivals[end] >= arrival:
+                        end += 1
+                    fares[step:end], arrivals[step:end] = [fare], [arrival]
+                    unbeaten.append(row)
+            yield batch.take(pa.array(unbeaten, pa.int32()))
+
+    # The hash leads the order because Spark sorts fastest when the first column tells most rows apart.
+    order = [F.xxhash64(*_SEARCH), *_SEARCH, F.desc("departure_s"), "arrival_s", "cents", "is_new", "trains", "via_ids"]
+    in_order = journeys.repartition(shuffle_partitions(journeys.sparkSession), *_SEARCH).sortWithinPartitions(*order)
+    return in_order.mapInArrow(sweep, journeys.schema.toNullable()).where("is_new").drop("is_new")

@@ -29,20 +29,25 @@ def with_broken_rules(rows: DataFrame, stations: DataFrame) -> DataFrame:
         station_id = f"{end}_station_id"
         rows = skew_join(rows, known.toDF(station_id, f"{end}_is_known"), [station_id], "left")
 
-    price_pairs = combinations(map(F.col, PRICE_COLUMNS.values()), 2)
     rules = {
         "unknown_station": F.isnull("start_is_known") | F.isnull("end_is_known"),
         "no_schedule": F.isnull("start_departure_time") | F.isnull("dest_time"),
         "bad_time": _any(~is_service_time(name) for name in _TIME_COLUMNS),
         "swallowed_text": F.col("train_name").rlike(f"(?i){ANCHOR_LABEL}"),
         "terminus_mismatch": F.col("end_arrival_time") != F.col("train_ends_time"),
-        "fare_order": _any((better < worse) & ~F.isnan(worse) for better, worse in price_pairs),
+        "fare_order": breaks_fare_order(),
         "bad_distance": F.col("total_distance_km") <= 0,
     }
     broken = F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in rules.items())), "")
     return rows.withColumn("rules", broken).drop("start_is_known", "end_is_known")
 
 
+def breaks_fare_order() -> Column:
+    """Whether a better class costs less than a worse one, as when 1,200 was read as 1; false without prices."""
+    price_pairs = combinations(map(F.col, PRICE_COLUMNS.values()), 2)
+    return F.coalesce(_any((better < worse) & ~F.isnan(worse) for better, worse in price_pairs), F.lit(False))
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
