@@ -192,3 +192,10 @@ def test_clusters_explain_much_of_the_spread_and_their_means_are_stored(spark, s
 def test_equal_profiles_share_a_cluster_even_if_there_are_too_few(table, folder, n_stations):
     rows = [ride(station, 0, leaves=f"0{hour}:00:00") for station in range(n_stations) for hour in range(5)]
     assert rows_of(cluster_stations(table("service_rows", *rows), folder), "cluster") == [0] * n_stations
+
+
+def test_every_train_type_is_learned_however_many_there_are(spark, table, folder):
+    rows = [ride(1, 2, str(n), train_type=f"type {n // 8}", total_distance_km=n // 8 + 1.0) for n in range(130 * 8)]
+    store = ModelStore(spark, folder)
+    learn_train_types(table("service_rows", *rows), store)
+    assert len(store.load(PipelineModel).stages[-1].getLabels()) == 130

@@ -19,8 +19,6 @@ from trackloom.operators.services import with_plain_train_no
 from trackloom.schemas import PRICE_COLUMNS
 from trackloom.session import materialize
 
-# Spark's classifiers take at most this many classes; the commonest types are the ones learnt.
-_MAX_TYPES = 100
 # No feature is negative, so a tree can tell this value from every real one.
 _UNKNOWN = -1.0
 
@@ -67,14 +65,16 @@ def learn_train_types(service_rows: DataFrame, store: ModelStore) -> DataFrame:
     trains = materialize(in_fixed_layout(described.withColumn("is_test", is_test_train()), "train_no"))
     columns = ["train_no", "known_type", "is_test", "predicted_type"]
     training = trains.where("NOT is_test AND known_type IS NOT NULL")
-    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(_MAX_TYPES)
+    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").collect()
     types = [row.known_type for row in commonest]
     if not types:
         return trains.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
 
     label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, seed=1)
-    fitted = tree.fit(training.withColumn("label", label).where("label >= 0"))
+    # Unless the label states its number of classes, Spark refuses more than a hundred.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(types), 2)}}
+    tree = DecisionTreeClassifier(maxDepth=3 + len(types).bit_length(), minInstancesPerNode=3, seed=1)
+    fitted = tree.fit(training.select("features", label.cast("double").alias("label", metadata=classes)))
     model = PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)])
     scored = model.transform(trains).select(*columns)
     quality = scored.where("is_test").agg(
