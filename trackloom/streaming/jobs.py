@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from trackloom.sources.datasets import Dataset
 from trackloom.sources.tables import split_into_loads
 
 
@@ -53,6 +54,20 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, _: apply(batch))
 
 
+def append_each_batch(
+    stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], dataset: Dataset, mode: str = "append"
+) -> DataStreamWriter:
+    """Append ``rows_of`` every batch to a dataset exactly once, without reading or listing the earlier ones."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not dataset.append_batch(rows_of(batch), batch_id):
+            # The stream's state moves on only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{dataset.path}/_checkpoint")
+    return writer.foreachBatch(append)
+
+
 def backfill(
     history: DataFrame, arrival_id: str, folder: str, build: Callable[[DataFrame, str], StreamJob], n_batches: int = 3
 ) -> DataFrame:

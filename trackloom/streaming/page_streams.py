@@ -1,25 +1,29 @@
 """Tables that follow result pages and detail pages as they arrive.
 
-Each batch is compared with what is already stored and lands in a single commit, so a batch that is replayed
-after a crash adds nothing. No page is ever dropped for being late.
+What a job must remember about earlier pages is in Spark's state store or in a table that is folded regularly, so
+a batch costs the same however many came before it. A batch that is replayed after a crash adds nothing. The time
+at which a page was fetched never matters; each job says what happens to a page that arrives out of order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
-from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
 from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
 from trackloom.plans.service_tables import PAGE_ORDER, PAGE_SERVICE
-from trackloom.schemas import DOUBLE, LONG, SERVICE_KEY, SERVICE_PAIR, STOP, STOP_LIST, TEXT, record
-from trackloom.session import materialize_and_count
+from trackloom.schemas import DOUBLE, FLAG, LONG, SERVICE_KEY, SERVICE_PAIR, STOP, STOP_LIST, TEXT, record
+from trackloom.session import materialize
 from trackloom.sources.datasets import Dataset, KeyedTable
-from trackloom.streaming.jobs import StreamJob, for_each_batch
+from trackloom.streaming.jobs import StreamJob, append_each_batch, for_each_batch
 
 _TRAIN_STOPS = record(train_no=TEXT, page_id=LONG, stops=STOP_LIST)
 _FARE_KEY = [*SERVICE_PAIR, "fare_class"]
@@ -29,20 +33,27 @@ _FARE_EVENT = record(
 
 
 def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: PageRules = DEFAULT_RULES) -> StreamJob:
-    """Append each train and pair when it first appears. Pages are expected in ``page_id`` order."""
+    """Append each train and pair from the first batch that shows it, there from the lowest ``page_id``.
+
+    A page that arrives out of order is treated like any other: it adds the trains that are still unseen.
+    """
     services = Dataset(pages.sparkSession, f"{folder}/services", PAGE_SERVICE)
+    # In a stream, the current timestamp is that of the batch, and a replayed batch gets the same one.
+    batch = F.current_timestamp()
+    sightings = extract_services(with_text(pages), rules).select(F.struct("*").alias("row"), batch.alias("batch"))
+    firsts = sightings.groupBy(*(f"row.{name}" for name in SERVICE_KEY)).agg(
+        F.min_by("row", F.struct(*(f"row.{name}" for name in PAGE_ORDER))).alias("row"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+    )
 
-    def append_unseen(batch: DataFrame) -> None:
-        trains, n_trains = materialize_and_count(first_per_key(batch, SERVICE_KEY, *PAGE_ORDER))
-        seen = pruned_by(services.read(), trains, n_trains, SERVICE_KEY)
-        services.append(with_station_names(trains.join(seen, SERVICE_KEY, "left_anti"), stations))
+    def unseen(updated: DataFrame) -> DataFrame:
+        return with_station_names(updated.where("is_new").select("row.*"), stations)
 
-    extracted = extract_services(with_text(pages), rules)
-    return StreamJob([for_each_batch(extracted, append_unseen, f"{services.path}/_checkpoint")], services.read)
+    return StreamJob([append_each_batch(firsts, unseen, services, "update")], services.read)
 
 
 def stop_tables(pages: DataFrame, folder: str) -> StreamJob:
-    """Keep, for each train, the stops of its newest detail page that has any."""
+    """Keep, for each train, the stops of its newest detail page that has any, in whatever order pages arrive."""
     lists = Dataset(pages.sparkSession, f"{folder}/stop_lists", _TRAIN_STOPS)
     table = KeyedTable(lists, lambda rows: last_stop_lists(rows, "page_id"))
 
@@ -56,22 +67,41 @@ def stop_tables(pages: DataFrame, folder: str) -> StreamJob:
 def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES) -> StreamJob:
     """Append an event whenever a page shows another price than the last known one of its pair and class.
 
-    Pages are expected in ``page_id`` order. First prices are stored too, with a null ``old_fare``, which
-    makes the table its own memory of the last known prices; the result leaves them out.
+    Events that are out cannot be taken back, so a price from a page older than one of an earlier batch gives
+    none. It is set aside for :func:`late_prices` instead.
     """
-    events = Dataset(pages.sparkSession, f"{folder}/fare_events", _FARE_EVENT)
-
-    def append_changes(batch: DataFrame) -> None:
-        prices, n_prices = materialize_and_count(batch.distinct())
-        latest = [F.max("page_id").alias("known_page"), F.max_by("new_fare", "page_id").alias("known_fare")]
-        known = pruned_by(events.read(), prices, n_prices, _FARE_KEY).groupBy(*_FARE_KEY).agg(*latest)
-        unseen = skew_join(prices, known, _FARE_KEY, "left").where("known_page IS NULL OR page_id > known_page")
-        in_arrival = GroupOrder.measured(prices, _FARE_KEY, ["page_id"])
-        compared = in_arrival.with_previous(unseen, "fare").withColumns(
-            {"old_fare": F.coalesce("previous.fare", "known_fare"), "new_fare": F.col("fare")}
-        )
-        events.append(compared.where("NOT old_fare <=> new_fare"))
-
-    fares = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
-    writer = for_each_batch(fares, append_changes, f"{events.path}/_checkpoint")
-    return StreamJob([writer], lambda: events.read().where(F.isnotnull("old_fare")))
+    log = _price_log(pages.sparkSession, folder)
+    prices = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
+    known = record(known_page=LONG, known_fare=DOUBLE)
+
+    def with_known_price(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = latest = state.getOption
+        for part in parts:
+            newest = max(zip(part["page_id"].tolist(), part["fare"].tolist()))
+            latest = max(newest, latest or newest)
+            part["known_page"], part["known_fare"] = before or (None, None)
+            yield part
+        state.update(latest)
+
+    def events(batch: DataFrame) -> DataFrame:
+        stored = materialize(batch.distinct().withColumnRenamed("fare", "new_fare"))
+        in_order = stored.where("known_page IS NULL OR page_id > known_page")
+        compared = GroupOrder.measured(stored, _FARE_KEY, ["page_id"]).with_previous(in_order, "new_fare")
+        changes = compared.withColumn("old_fare", F.coalesce("previous.new_fare", "known_fare"))
+        late = stored.where("page_id < known_page").withColumn("is_late", F.lit(True))
+        return changes.where("old_fare != new_fare").unionByName(late, allowMissingColumns=True)
+
+    tracked = prices.groupBy(*_FARE_KEY).applyInPandasWithState(
+        with_known_price, record(prices.schema, known).toNullable(), known, "append", "NoTimeout"
+    )
+    writer = append_each_batch(tracked, events, log)
+    return StreamJob([writer], lambda: log.read().where("is_late IS NULL").drop("is_late"))
+
+
+def late_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices that :func:`fare_changes` set aside, from pages that came out of order or came again."""
+    return _price_log(spark, folder).read().where("is_late").selectExpr("page_id", *_FARE_KEY, "new_fare AS fare")
+
+
+def _price_log(spark: SparkSession, folder: str) -> Dataset:
+    return Dataset(spark, f"{folder}/fare_events", record(_FARE_EVENT, is_late=FLAG))
