@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tests.builders import (
     NOW,
     ago,
     card_page,
+    form,
     listed,
     response,
     result_page,
@@ -20,21 +22,18 @@ from tests.builders import (
     train_html,
     write_tables,
 )
+from trackloom.operators.stops import current_stops
 from trackloom.plans.catalog import CatalogJob, CatalogReport
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.service_tables import Recrawl, Validation, current_services
 from trackloom.plans.shards import ShardFinalizer, merge_shard_files, merged_dataset
-from trackloom.plans.transit_feed import FeedSettings, build_feed, feed_manifest, publish_feed
-from trackloom.schemas import SERVICE_COLUMNS
+from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
+from trackloom.schemas import SERVICE_COLUMNS, STOP
 from trackloom.settings import CrawlSettings
 from trackloom.sources.csv_lines import NoFilesFound
 from trackloom.sources.tables import read_table
 
 
-def form(*options: tuple[str, str]) -> str:
-    return '<select id="startStation">' + "".join(f'<option value="{value}">{label}' for value, label in options)
-
-
 def csv_lines(folder: str) -> list[str]:
     return [line for file in sorted(Path(folder).rglob("*.csv")) for line in file.read_text().splitlines()]
 
@@ -168,16 +167,28 @@ class TestRefresh:
 class TestFeed:
     SETTINGS = FeedSettings(NOW.date())
 
-    def test_trips_come_from_stop_tables_or_else_from_service_rows(self, table):
-        calls = [("", "23:50", "station  1"), ("--", None, "STATION 22"), ("23:59", "00:02", "STATON 333")]
-        stop_rows = [dict(zip(("arrival", "departure", "station"), call), visit_id=1, train_no="07") for call in calls]
+    def test_trips_fares_and_what_is_left_out(self, spark, tmp_path):
+        calls = [("", "23:50", "station  1"), ("--", None, "STATION 22"), ("23:59", "00:02", "STATON 333"), ("", "", "")]
+        night_run = {"leaves": "23:00:00", "arrives": "00:30:00", "end_arrival_time": "01:00:00"}
         rows = [
-            ride(1, 333, "7", frequency="Weekends", price_3rd_rs=40.0),
-            ride(22, 1, "8", "23:00:00", "00:30:00", end_arrival_time="01:00:00", price_1st_rs=1.0, price_3rd_rs=50.0),
-            ride(22, 99, "9", "06:00:00", "07:00:00", end_arrival_time="07:00:00", price_3rd_rs=60.0),
+            ride(1, 333, "7", frequency="Weekends", price_3rd_rs=40.0, written_at=ago(days=2)),
+            ride(1, 333, "7", frequency="Weekends", price_3rd_rs=45.0),
+            ride(1, 333, "7", frequency="Daily", price_3rd_rs=41.0, written_at=ago(days=1)),
+            ride(22, 1, "8", **night_run, frequency="Public Holidays", price_1st_rs=1.0, price_3rd_rs=50.0),
+            ride(22, 99, "9", **night_run, frequency="Daily", price_3rd_rs=60.0),
+            ride(22, 1, "10", **night_run),
+            ride(1, 4444, "11", **night_run, frequency="PUBLIC HOLIDAYS"),
         ]
-        inputs = table("stations", *listed(1, 22, 333)), table("service_rows", *rows), table("stop_rows", *stop_rows)
-        feed = build_feed(*inputs, self.SETTINGS)
+        data_dir = write_tables(
+            tmp_path,
+            stations=listed(1, 22, 333) + listed(1, 4444, network_id=2),
+            service_rows=rows,
+            stop_rows=[dict(zip(STOP.names, call), visit_id=1, train_no="07") for call in calls],
+            networks=[{"operator_name": "Coast Lines", "currency": "QQQ"}],
+            station_locations=[{"station_id": 1, "lat": 7.5, "lon": -80.0}, {"station_id": 22, "lat": 7.5}],
+            public_holidays=[{"holiday_date": day} for day in (NOW.date(), NOW.date(), ago(days=1).date(), None)],
+        )
+        feed = build_feed(FeedInputs.read(spark, data_dir), self.SETTINGS)
         assert rows_of(feed["stop_times"]) == [
             ("7", "23:50:00", "23:50:00", 1, 1),
             ("7", "23:59:00", "24:02:00", 333, 2),
@@ -186,20 +197,42 @@ class TestFeed:
         ]
         assert rows_of(feed["trips"]) == [
             ("1-333", "0000011", "7", "STATION 333"),
-            ("22-1", "0000000", "8", "STATION 1"),
+            ("22-1", "holidays-1", "8", "STATION 1"),
+        ]
+        assert rows_of(feed["calendar"]) == [("0000011", 0, 0, 0, 0, 0, 1, 1, "20240131", "20240430")]
+        assert rows_of(feed["calendar_dates"]) == [("holidays-1", "20240131", 1)]
+        assert rows_of(feed["agency"], "agency_id", "agency_name") == [(1, "Coast Lines"), (2, "Railway")]
+        assert rows_of(feed["stops"], "stop_id", "stop_lat", "stop_lon")[:2] == [(1, 7.5, -80.0), (22, None, None)]
+        assert rows_of(feed["fare_attributes"], "fare_id", "price", "currency_type") == [("1-333-3rd", 45.0, "QQQ")]
+        assert rows_of(feed["left_out_trips"]) == [
+            ("10", "unknown_days"),
+            ("11", "no_holiday_dates"),
+            ("9", "too_few_calls"),
+        ]
+        assert rows_of(feed["left_out_calls"].where("length(train_no) = 1"), "train_no", "station", "reason") == [
+            ("7", "", "unknown_station"),
+            ("7", "STATION 22", "no_time"),
+            ("9", "22", "too_few_calls"),
+            ("9", "99", "unknown_station"),
         ]
-        assert rows_of(feed["calendar"])[1] == ("0000011", 0, 0, 0, 0, 0, 1, 1, "20240131", "20240430")
-        assert rows_of(feed["fare_attributes"], "fare_id", "price") == [("1-333-3rd", 40.0)]
 
         damaged = feed_manifest(feed | {"stops": feed["stops"].where("stop_id != 1")})
         assert rows_of(damaged.where("n_broken_links > 0")) == [("fare_rules", 1, 1), ("stop_times", 4, 2)]
 
     def test_a_published_feed_reads_back_whole_and_linked(self, spark, tiny_dir, folder):
-        inputs = (read_table(spark, tiny_dir, name) for name in ("stations", "service_rows", "stop_rows"))
-        feed = build_feed(*inputs, self.SETTINGS)
+        inputs = FeedInputs.read(spark, tiny_dir)
+        feed = build_feed(inputs, self.SETTINGS)
         published = publish_feed(feed, folder)
         assert all(rows_of(published[name]) == rows_of(feed[name]) for name in feed)
-        assert all(row.n_rows > 0 and row.n_broken_links == 0 for row in feed_manifest(published).collect())
+        for name, n_rows, n_broken_links in feed_manifest(published).collect():
+            assert (n_rows > 0 or name == "calendar_dates") and n_broken_links == 0
+
+        trains = {str(int(no)) for rows in (inputs.service_rows, inputs.stop_rows) for no in rows_of(rows, "train_no")}
+        trips, left_out = rows_of(published["trips"], "trip_id"), published["left_out_calls"]
+        assert sorted(trips + rows_of(published["left_out_trips"], "train_no")) == sorted(trains)
+        unused = Counter(rows_of(left_out.where("is_tabled"), "train_no"))
+        used = Counter(rows_of(current_stops(inputs.stop_rows), "train_no")) - unused
+        assert used and used.items() <= Counter(rows_of(published["stop_times"], "trip_id")).items()
         for _, trip in published["stop_times"].toPandas().sort_values("stop_sequence").groupby("trip_id"):
             times = list(trip[["arrival_time", "departure_time"]].to_numpy().ravel())
             assert len(trip) >= 2 and times == sorted(times)

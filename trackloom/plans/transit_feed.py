@@ -1,6 +1,6 @@
 """Publishing the timetable as a linked feed in the layout of GTFS, for journey-planning software.
 
-The sites give no coordinates, so ``stops`` has none; a planner that needs them has to add its own.
+Calls and trains that a planner could not use are published too, with the reason, in two tables beside the feed.
 """
 
 from __future__ import annotations
@@ -15,38 +15,38 @@ from pyspark.sql import functions as F
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.analytics.timetable import train_itineraries
 from trackloom.functions.numbers import is_positive
+from trackloom.functions.text import plain_train_no
 from trackloom.functions.times import DAY_S, clock_text, running_days, seconds_until, service_seconds, stop_seconds
 from trackloom.operators.keyed import first_per_key, skew_join
-from trackloom.operators.services import unique_services
-from trackloom.operators.stations import station_names
+from trackloom.operators.services import latest_services
+from trackloom.operators.stations import network_members, station_names
 from trackloom.operators.stops import calling_order, current_stops, match_station_names
-from trackloom.operators.validation import with_broken_rules
+from trackloom.operators.validation import breaks_fare_order, with_broken_rules
 from trackloom.schemas import SERVICE_PAIR
 from trackloom.session import materialize, side_by_side
 from trackloom.sources.datasets import READ_OPTIONS, WRITE_OPTIONS, Commits, Mode, row_counts
-
-# Each link of the feed: a table and column, and the table and column in which its values must be found.
-LINKS = [
-    (("routes", "agency_id"), ("agency", "agency_id")),
-    (("trips", "route_id"), ("routes", "route_id")),
-    (("trips", "service_id"), ("calendar", "service_id")),
-    (("stop_times", "trip_id"), ("trips", "trip_id")),
-    (("stop_times", "stop_id"), ("stops", "stop_id")),
-    (("fare_rules", "fare_id"), ("fare_attributes", "fare_id")),
-    (("fare_rules", "origin_id"), ("stops", "zone_id")),
-    (("fare_rules", "destination_id"), ("stops", "zone_id")),
-]
+from trackloom.sources.tables import read_optional_table, read_table
+
+# Each kind of id, the tables that define it, and the tables and columns that refer to it.
+LINKS = {
+    "agency_id": (["agency"], [("routes", "agency_id"), ("fare_attributes", "agency_id")]),
+    "route_id": (["routes"], [("trips", "route_id")]),
+    "service_id": (["calendar", "calendar_dates"], [("trips", "service_id")]),
+    "trip_id": (["trips"], [("stop_times", "trip_id")]),
+    "stop_id": (["stops"], [("stop_times", "stop_id")]),
+    "fare_id": (["fare_attributes"], [("fare_rules", "fare_id")]),
+    "zone_id": (["stops"], [("fare_rules", "origin_id"), ("fare_rules", "destination_id")]),
+}
 
 _DAY_NAMES = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
-_NO_DAYS = "0" * len(_DAY_NAMES)
-_AGENCY_ID = 1
+_HOLIDAY_PHRASE, _HOLIDAYS = "public holidays", "holidays"
 _RAIL = 2
-_PAID_BEFORE_BOARDING = 1
+_PAID_BEFORE_BOARDING = _SERVICE_ADDED = 1
 
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """What a feed must state although no timetable page does."""
+    """The period of a feed, and what it states for a network whose operator is not known."""
 
     valid_from: date
     valid_for: timedelta = timedelta(days=90)
@@ -55,75 +55,147 @@ class FeedSettings:
     time_zone: str = "Etc/UTC"
     currency: str = "XXX"
 
+    @property
+    def valid_until(self) -> date:
+        return self.valid_from + self.valid_for
 
-def build_feed(
-    stations: DataFrame, service_rows: DataFrame, stop_rows: DataFrame, settings: FeedSettings
-) -> dict[str, DataFrame]:
-    """The feed's tables by name.
 
-    Every train with at least two timed calls at listed stations is a trip. A ``service_id`` spells its days
-    from Monday on, so 1111100 is weekdays, and 0000000 holds the trains whose days are not known. Rows that
-    show another train's times give no calls or days, and rows with misread prices give no fares.
+@dataclass(frozen=True)
+class FeedInputs:
+    """The input tables of a feed."""
+
+    stations: DataFrame
+    service_rows: DataFrame
+    stop_rows: DataFrame
+    networks: DataFrame
+    station_locations: DataFrame
+    public_holidays: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> FeedInputs:
+        """Read them from a folder, which may lack the last three."""
+        crawled = (read_table(spark, folder, name) for name in ("stations", "service_rows", "stop_rows"))
+        optional = ("networks", "station_locations", "public_holidays")
+        return cls(*crawled, *(read_optional_table(spark, folder, name) for name in optional))
+
+
+def build_feed(inputs: FeedInputs, settings: FeedSettings) -> dict[str, DataFrame]:
+    """The feed's tables by name, and ``left_out_calls`` and ``left_out_trips``.
+
+    Every train with known days and at least two timed calls at listed stations is a trip. A ``service_id`` spells
+    its days from Monday on, so 1111100 is weekdays, or names a network's public holidays. Each network is an
+    agency. Times and prices come from the latest visits. Rows that show another train's times give no calls or
+    days, and rows with misread prices give no fares. A stop whose place is not known has no coordinates.
     """
-    checked = materialize(with_broken_rules(unique_services(service_rows), stations))
-    own_times = checked.where(~F.arrays_overlap("rules", F.lit(["swallowed_text", "terminus_mismatch"])))
-    sound_prices = checked.where(~F.arrays_overlap("rules", F.lit(["fare_order", "unknown_station"])))
-
-    stops = station_names(stations).selectExpr(
-        "station_id AS stop_id",
-        "coalesce(station_name, concat('Station ', station_id)) AS stop_name",
-        "station_id AS zone_id",
+    stations = inputs.stations
+    checked = with_broken_rules(latest_services(inputs.service_rows), stations)
+    own_times = materialize(checked.where(~F.arrays_overlap("rules", F.lit(["swallowed_text", "terminus_mismatch"]))))
+    stops, agencies = materialize(_stops(stations, inputs.station_locations)), _agencies(inputs, settings)
+    holidays = _holidays(inputs.public_holidays, settings)
+
+    calls, fares = side_by_side(
+        stations.sparkSession,
+        lambda: materialize(_calls(own_times, inputs.stop_rows, stations)),
+        lambda: materialize(_fares(inputs.service_rows, stops, agencies)),
     )
-    stop_times = materialize(_stop_times(_calls(own_times, stop_rows, stations)))
-    trips = materialize(_trips(stop_times, own_times, stops))
-    routes = trips.selectExpr("route_id", f"{_AGENCY_ID} AS agency_id", "route_long_name", f"{_RAIL} AS route_type")
-    fares = materialize(_fares(sound_prices, settings))
+    trains = inputs.service_rows.select(plain_train_no()).union(inputs.stop_rows.select(plain_train_no()))
+    runs = materialize(_runs(trains.distinct().toDF("train_no"), calls, own_times, stops, holidays))
+    trips = runs.where("reason IS NULL").withColumnRenamed("train_no", "trip_id")
+    calls = skew_join(calls, runs.selectExpr("train_no", "reason AS trip_reason"), ["train_no"])
+    calls = materialize(calls.withColumn("reason", F.coalesce("reason", "trip_reason")))
     return {
-        "agency": _agency(stations.sparkSession, settings),
-        "stops": stops,
-        "routes": routes.distinct(),
+        "agency": agencies.drop("currency_type"),
+        "stops": stops.drop("listing"),
+        "routes": trips.selectExpr("route_id", "agency_id", "route_long_name", f"{_RAIL} AS route_type").distinct(),
         "trips": trips.select("route_id", "service_id", "trip_id", "trip_headsign"),
-        "stop_times": stop_times,
-        "calendar": _calendar(trips, settings),
-        "fare_attributes": fares.select("fare_id", "price", "currency_type", "payment_method", "transfers"),
+        "stop_times": _stop_times(calls.where("reason IS NULL")),
+        "calendar": _calendar(trips.where(~F.col("service_id").startswith(_HOLIDAYS)), settings),
+        "calendar_dates": skew_join(holidays, trips.select("service_id").distinct(), ["service_id"], "left_semi"),
+        "fare_attributes": fares.drop("origin_id", "destination_id"),
         "fare_rules": fares.select("fare_id", "origin_id", "destination_id"),
+        "left_out_calls": calls.where("reason IS NOT NULL").drop("station_id", "arrives", "leaves", "trip_reason"),
+        "left_out_trips": runs.where("reason IS NOT NULL").select("train_no", "reason"),
     }
 
 
-def _agency(spark: SparkSession, settings: FeedSettings) -> DataFrame:
-    return spark.sql(
-        "SELECT ? AS agency_id, ? AS agency_name, ? AS agency_url, ? AS agency_timezone",
-        [_AGENCY_ID, settings.agency_name, settings.agency_url, settings.time_zone],
+def _agencies(inputs: FeedInputs, settings: FeedSettings) -> DataFrame:
+    return (
+        inputs.stations.select("network_id")
+        .distinct()
+        .join(inputs.networks, "network_id", "left")
+        .select(
+            F.col("network_id").alias("agency_id"),
+            F.coalesce("operator_name", F.lit(settings.agency_name)).alias("agency_name"),
+            F.coalesce("operator_url", F.lit(settings.agency_url)).alias("agency_url"),
+            F.coalesce("time_zone", F.lit(settings.time_zone)).alias("agency_timezone"),
+            F.coalesce("currency", F.lit(settings.currency)).alias("currency_type"),
+        )
+    )
+
+
+def _stops(stations: DataFrame, locations: DataFrame) -> DataFrame:
+    """The stops, each with its ``listing``: how many networks list it, and the lowest of them."""
+    listing = F.struct(F.count("*").alias("n_networks"), F.min("network_id").alias("network_id")).alias("listing")
+    listed = station_names(stations).join(network_members(stations).groupBy("station_id").agg(listing), "station_id")
+    return listed.join(locations.where("abs(lat) <= 90 AND abs(lon) <= 180"), "station_id", "left").selectExpr(
+        "station_id AS stop_id",
+        "coalesce(station_name, concat('Station ', station_id)) AS stop_name",
+        "lat AS stop_lat",
+        "lon AS stop_lon",
+        "station_id AS zone_id",
+        "listing",
     )
 
 
+def _between_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """Keep rows whose ``origin_id`` and ``destination_id`` are stops, and add their names and the ``agency_id``.
+
+    The agency is a network of the end that fewer networks list, since a hub says nothing about who runs a train.
+    """
+    for end in ("origin", "destination"):
+        at_end = stops.select("stop_id", "stop_name", "listing").toDF(f"{end}_id", f"{end}_name", f"{end}_listing")
+        rows = skew_join(rows, at_end, [f"{end}_id"])
+    return rows.withColumn("agency_id", F.least("origin_listing", "destination_listing")["network_id"])
+
+
 def _calls(services: DataFrame, stop_rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each train's timed calls: from its stop table, or from its service rows where those show more."""
-    matches = match_station_names(stop_rows, stations).where("n_best = 1")
+    """Each train's calls by its stop table and by its service rows, with the ``reason`` if one is not to be used.
+
+    Of the two sources, the one with more usable calls is taken.
+    """
     tabled = (
-        skew_join(current_stops(stop_rows), matches, ["network_id", "station"])
+        skew_join(current_stops(stop_rows), match_station_names(stop_rows, stations), ["network_id", "station"], "left")
         .withColumns({"arrives": stop_seconds("arrival"), "leaves": stop_seconds("departure")})
-        .where("arrives IS NOT NULL OR leaves IS NOT NULL")
         .selectExpr(
             "train_no",
+            "true AS is_tabled",
             "stop_seq",
+            "station",
             "station_id",
             "coalesce(arrives, leaves) AS arrives",
             "coalesce(leaves, arrives) AS leaves",
-            "true AS is_tabled",
+            """CASE WHEN station_id IS NULL THEN 'unknown_station' WHEN n_best > 1 THEN 'ambiguous_station'
+                    WHEN arrives IS NULL AND leaves IS NULL THEN 'no_time' END AS reason""",
         )
     )
     termini = services.groupBy("train_no").agg(F.mode(service_seconds("end_arrival_time"), True).alias("ends"))
-    sighted = (
-        skew_join(train_itineraries(services), termini, ["train_no"])
-        .transform(skew_join, stations.select("station_id").distinct(), ["station_id"], "left_semi")
-        .withColumn("seen", seconds_until(F.col("lead_s"), F.col("ends")))
-        .selectExpr("train_no", "stop_seq", "station_id", "seen AS arrives", "seen AS leaves", "false AS is_tabled")
+    seen = seconds_until(F.col("lead_s"), F.col("ends"))
+    listed = stations.selectExpr("station_id", "true AS is_listed").distinct()
+    sighted = skew_join(skew_join(train_itineraries(services), termini, ["train_no"]), listed, ["station_id"], "left")
+    sighted = sighted.withColumns(
+        {
+            "is_tabled": F.lit(False),
+            "station": F.col("station_id").cast("string"),
+            "arrives": seen,
+            "leaves": seen,
+            "reason": F.when(F.isnull("is_listed"), "unknown_station"),
+        }
     )
-    calls = materialize(tabled.unionByName(sighted))
-    usable = calls.groupBy("train_no", "is_tabled").count().where("count >= 2")
-    fuller = first_per_key(usable, ["train_no"], F.desc("count"), F.desc("is_tabled"))
-    return materialize(skew_join(calls, fuller, ["train_no", "is_tabled"], "left_semi"))
+    calls = materialize(tabled.unionByName(sighted.select(*tabled.columns)))
+    usable = calls.where("reason IS NULL").groupBy("train_no", F.col("is_tabled").alias("table_is_fuller")).count()
+    fuller = first_per_key(usable, ["train_no"], F.desc("count"), F.desc("table_is_fuller"))
+    reason = F.expr("coalesce(reason, if(is_tabled != table_is_fuller, 'other_source_used', NULL))")
+    return skew_join(calls, fuller, ["train_no"], "left").withColumn("reason", reason).select(*tabled.columns)
 
 
 def _stop_times(calls: DataFrame) -> DataFrame:
@@ -146,45 +218,72 @@ def _stop_times(calls: DataFrame) -> DataFrame:
     )
 
 
-def _trips(stop_times: DataFrame, services: DataFrame, stops: DataFrame) -> DataFrame:
-    """One trip per train, on the route between its first and last call, on its most often stated days."""
-    ends = stop_times.groupBy("trip_id").agg(
-        F.min_by("stop_id", "stop_sequence").alias("first_id"), F.max_by("stop_id", "stop_sequence").alias("last_id")
+def _runs(trains: DataFrame, calls: DataFrame, services: DataFrame, stops: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each train on the route between its first and last call and on its most often stated days, or a ``reason``."""
+    ends = (
+        calls.where("reason IS NULL")
+        .groupBy("train_no")
+        .agg(F.min_by("station_id", "stop_seq"), F.max_by("station_id", "stop_seq"), F.count("*"))
+        .toDF("train_no", "origin_id", "destination_id", "n_calls")
     )
-    for end in ("first", "last"):
-        ends = skew_join(ends, stops.drop("zone_id").toDF(f"{end}_id", f"{end}_name"), [f"{end}_id"])
-
     flags = (F.array_contains("days", day).cast("int").cast("string") for day, _ in enumerate(_DAY_NAMES, 1))
-    stated = services.select(F.col("train_no").alias("trip_id"), running_days("frequency").alias("days"))
-    days = stated.groupBy("trip_id").agg(F.mode(F.concat(*flags), True).alias("service_id"))
-    return ends.join(days, "trip_id", "left").selectExpr(
-        "trip_id",
-        f"coalesce(service_id, '{_NO_DAYS}') AS service_id",
-        "concat_ws('-', first_id, last_id) AS route_id",
-        "concat_ws(' - ', first_name, last_name) AS route_long_name",
-        "last_name AS trip_headsign",
+    stated = F.when(F.lower("frequency") == _HOLIDAY_PHRASE, _HOLIDAYS).otherwise(F.concat(*flags))
+    days = services.withColumn("days", running_days("frequency")).groupBy("train_no").agg(F.mode(stated, True))
+    dated = holidays.selectExpr("service_id", "true AS has_dates").distinct()
+    return (
+        trains.join(_between_stops(ends.where("n_calls >= 2"), stops), "train_no", "left")
+        .join(days.toDF("train_no", "days"), "train_no", "left")
+        .withColumn("service_id", F.expr(f"if(days = '{_HOLIDAYS}', concat_ws('-', days, agency_id), days)"))
+        .transform(skew_join, dated, ["service_id"], "left")
+        .selectExpr(
+            "train_no",
+            "service_id",
+            "agency_id",
+            "concat_ws('-', origin_id, destination_id) AS route_id",
+            "concat_ws(' - ', origin_name, destination_name) AS route_long_name",
+            "destination_name AS trip_headsign",
+            f"""CASE WHEN n_calls IS NULL THEN 'too_few_calls' WHEN days IS NULL THEN 'unknown_days'
+                     WHEN days = '{_HOLIDAYS}' AND has_dates IS NULL THEN 'no_holiday_dates' END AS reason""",
+        )
     )
 
 
 def _calendar(trips: DataFrame, settings: FeedSettings) -> DataFrame:
     days = {name: F.substring("service_id", day, 1).cast("int") for day, name in enumerate(_DAY_NAMES, 1)}
-    period = {"start_date": settings.valid_from, "end_date": settings.valid_from + settings.valid_for}
+    period = {"start_date": settings.valid_from, "end_date": settings.valid_until}
     dates = {name: F.lit(f"{day:%Y%m%d}") for name, day in period.items()}
     return trips.select("service_id").distinct().withColumns(days | dates)
 
 
-def _fares(services: DataFrame, settings: FeedSettings) -> DataFrame:
-    """The most recently recorded price of each pair and class, for a single ride."""
-    priced = one_row_per_fare(services, *SERVICE_PAIR, "row_id").where(is_positive("fare"))
-    latest = priced.groupBy(*SERVICE_PAIR, "fare_class").agg(F.max_by("fare", "row_id").alias("price"))
-    return latest.select(
-        F.concat_ws("-", *SERVICE_PAIR, "fare_class").alias("fare_id"),
-        F.col("start_station_id").alias("origin_id"),
-        F.col("end_station_id").alias("destination_id"),
+def _holidays(public_holidays: DataFrame, settings: FeedSettings) -> DataFrame:
+    """Each network's holidays within the feed's period, as the dates of a service."""
+    in_period = public_holidays.where(F.col("holiday_date").between(settings.valid_from, settings.valid_until))
+    return in_period.selectExpr(
+        f"concat_ws('-', '{_HOLIDAYS}', network_id) AS service_id",
+        "replace(string(holiday_date), '-') AS date",
+        f"{_SERVICE_ADDED} AS exception_type",
+    ).distinct()
+
+
+def _fares(service_rows: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The most recently recorded price of each pair of stops and class, for a single ride."""
+    recency = ["written_at", "row_id"]
+    priced = one_row_per_fare(service_rows.where(~breaks_fare_order()), *SERVICE_PAIR, *recency)
+    latest = (
+        priced.where(is_positive("fare"))
+        .groupBy(*SERVICE_PAIR, "fare_class")
+        .agg(F.max_by("fare", F.struct(*recency)))
+        .toDF("origin_id", "destination_id", "fare_class", "price")
+    )
+    return skew_join(_between_stops(latest, stops), agencies, ["agency_id"]).select(
+        F.concat_ws("-", "origin_id", "destination_id", "fare_class").alias("fare_id"),
+        "origin_id",
+        "destination_id",
         "price",
-        F.lit(settings.currency).alias("currency_type"),
+        "currency_type",
         F.lit(_PAID_BEFORE_BOARDING).alias("payment_method"),
         F.lit(0).alias("transfers"),
+        "agency_id",
     )
 
 
@@ -203,12 +302,11 @@ def publish_feed(feed: dict[str, DataFrame], folder: str) -> dict[str, DataFrame
 def feed_manifest(feed: dict[str, DataFrame]) -> DataFrame:
     """Each ``feed_table`` with its ``n_rows`` and ``n_broken_links``, the ids it uses that lead nowhere."""
 
-    def ids(place: tuple[str, str], target: tuple[str, str]) -> DataFrame:
-        table, column = place
-        return feed[table].selectExpr(f"'{table}' AS feed_table", f"'{target[1]}' AS kind", f"string({column}) AS id")
+    def ids(kind: str, table: str, column: str) -> DataFrame:
+        return feed[table].selectExpr(f"'{table}' AS feed_table", f"'{kind}' AS kind", f"string({column}) AS id")
 
-    used = reduce(DataFrame.union, (ids(place, target) for place, target in LINKS))
-    defined = reduce(DataFrame.union, (ids(target, target) for target in dict.fromkeys(dict(LINKS).values())))
+    used = reduce(DataFrame.union, (ids(kind, *use) for kind, (_, uses) in LINKS.items() for use in uses))
+    defined = reduce(DataFrame.union, (ids(kind, home, kind) for kind, (homes, _) in LINKS.items() for home in homes))
     broken = skew_join(used, defined, ["kind", "id"], "left_anti")
     n_broken = broken.groupBy("feed_table").agg(F.count("*").alias("n_broken_links"))
     return row_counts(feed, "feed_table").join(n_broken, "feed_table", "left").fillna(0)

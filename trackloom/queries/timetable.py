@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.analytics import fares, timetable
 from trackloom.operators.services import unique_services
-from trackloom.plans.transit_feed import FeedSettings, build_feed, feed_manifest, publish_feed
+from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.queries.defaults import SETTINGS
 from trackloom.session import scratch_folder
 from trackloom.sources.tables import read_table
@@ -54,8 +54,7 @@ def direction_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transit_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the timetable as a GTFS-style feed, and list its tables with their rows and broken links."""
-    stations, stop_rows = (read_table(spark, data_dir, name) for name in ("stations", "stop_rows"))
-    feed = build_feed(stations, _rows(spark, data_dir), stop_rows, FeedSettings(valid_from=SETTINGS.now.date()))
+    feed = build_feed(FeedInputs.read(spark, data_dir), FeedSettings(valid_from=SETTINGS.now.date()))
     return feed_manifest(publish_feed(feed, scratch_folder(spark, "feed")))
 
 

@@ -89,4 +89,7 @@ TABLES = {
     "card_pages": record(page_id=LONG, start_id=LONG, end_id=LONG, fetched_at=LOCAL_TIME, html=TEXT),
     "stop_pages": record(page_id=LONG, train_no=TEXT, href=TEXT, fetched_at=LOCAL_TIME, html=TEXT),
     "stop_rows": record(record(visit_id=LONG, stop_seq=LONG, network_id=LONG, train_no=TEXT), STOP),
+    "networks": record(network_id=LONG, operator_name=TEXT, operator_url=TEXT, time_zone=TEXT, currency=TEXT),
+    "station_locations": record(station_id=LONG, lat=DOUBLE, lon=DOUBLE),
+    "public_holidays": record(network_id=LONG, holiday_date=DATE, holiday_name=TEXT),
 }
