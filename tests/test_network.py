@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 
@@ -17,6 +17,7 @@ from trackloom.analytics.journeys import journey_options
 from trackloom.analytics.network_shape import station_components, station_rank
 from trackloom.analytics.paths import busiest_origin, cheapest_fares, earliest_arrivals, fewest_rides
 from trackloom.operators import keyed
+from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
 from trackloom.sources.tables import read_table
 
 DAYS = {"Daily": range(1, 8), "Weekdays": range(1, 6), "Saturday": [6], "Sunday": [7], "Public Holidays": []}
@@ -120,37 +121,38 @@ def test_one_change_equals_trying_every_two_legs(spark, tmp_path, monkeypatch, l
     links = [(start, end) for start, end in product(range(12), repeat=2) if draw.random() < 0.25]
     services = [(*link, str(train)) for link in links for train in range(draw.choice([1, 2, 25]))]
     rows = [ride(*service, *draw.choices(times, k=2)) for service in services]
-    data_dir = write_tables(tmp_path, service_rows=rows, stations=listed(*range(10)))
+    stations = listed(*range(8)) + [line for id in range(2, 9) for line in listed(0, 1, 2, id + 2, network_id=id)]
+    data_dir = write_tables(tmp_path, service_rows=rows, stations=stations)
     result = one_change_connections(*(read_table(spark, data_dir, name) for name in ("service_rows", "stations")))
     assert_matches_statement(result, "one_change_connections", data_dir)
 
 
 def every_journey(legs: list[dict], fares: dict, day: int) -> dict[tuple, set]:
-    """All journeys of one traffic day by pair, as (-departure, arrival, changes, fare)."""
-    runs = [
-        (leg["start"], leg["end"], leg["leaves"] + shift, leg["leaves"] + shift + leg["ride"])
-        for leg in legs
-        for shift, weekday in [(0, day), (86400, day % 7 + 1)]
-        if weekday in DAYS[leg["days"]] and leg["leaves"] + shift < 28 * 3600
-    ]
+    """By pair, every sequence of legs that starts on a day, as (-departure, arrival, changes, fare).
+
+    Each further leg is taken the next time that it runs, however many days later that is.
+    """
     found = defaultdict(set)
 
     def extend(visited: list[int], departure: int, arrival: int, fare: float) -> None:
         found[visited[0], visited[-1]].add((-departure, arrival, len(visited) - 2, fare))
-        for start, end, leaves, arrives in runs:
-            if start == visited[-1] and end not in visited and leaves >= arrival + 300:
-                extend([*visited, end], departure, arrives, fare + fares[start, end])
-
-    for start, end, leaves, arrives in runs:
-        if leaves < 86400:
-            extend([start, end], leaves, arrives, fares[start, end])
+        for leg in legs:
+            if leg["start"] == visited[-1] and leg["end"] not in visited and DAYS[leg["days"]]:
+                runs = (leg["leaves"] + n * 86400 for n in count() if (day + n - 1) % 7 + 1 in DAYS[leg["days"]])
+                arrives = next(leaves for leaves in runs if leaves >= arrival + 300) + leg["ride"]
+                extend([*visited, leg["end"]], departure, arrives, fare + fares[leg["start"], leg["end"]])
+
+    for leg in legs:
+        if day in DAYS[leg["days"]]:
+            link = leg["start"], leg["end"]
+            extend(list(link), leg["leaves"], leg["leaves"] + leg["ride"], fares[link])
     return found
 
 
 def test_journey_options_are_exactly_the_unbeaten_journeys(table):
     draw = random.Random(4)
     ids = range(1, 10)
-    fares = {pair: draw.choice([10.0, 20.0, 35.0, 90.0, math.inf]) for pair in product(ids, ids)}
+    fares = {pair: draw.choice([2.5, 20.0, 35.0, 90.0, math.inf]) for pair in product(ids, ids)}
     legs = [
         dict(
             zip(("start", "end"), draw.sample(ids[:6], 2)),
@@ -181,3 +183,49 @@ def test_journey_options_are_exactly_the_unbeaten_journeys(table):
     for option in options.collect():
         ridden = [(legs[int(train)]["start"], legs[int(train)]["end"]) for train in option.trains]
         assert ridden == list(pairwise([option.start_id, *option.via_ids, option.end_id]))
+
+
+def test_a_friday_journey_can_go_on_on_monday(table):
+    rows = table(
+        "service_rows",
+        ride(1, 2, "1", "22:00:00", "23:00:00", frequency="Weekdays", price_3rd_rs=2.5),
+        ride(2, 3, "2", "08:00:00", "09:00:00", frequency="Weekdays", price_1st_rs=1.0, price_3rd_rs=900.0),
+        ride(2, 3, "3", price_3rd_rs=4.0),
+    )
+    options = journey_options(rows, table("stations", *listed(1, 2, 3))).where("n_changes = 1")
+    hours = [(day, arrival // 3600, fare) for day, arrival, fare in rows_of(options, "day_of_week", "arrival_s", "fare")]
+    assert hours == [(1, 33, 6.5), (2, 33, 6.5), (3, 33, 6.5), (4, 33, 6.5), (5, 81, 6.5)]
+
+
+def test_journeys_over_links_with_a_train_every_other_second(table):
+    times = [(str(n), clock(2 * n), clock(2 * n + 600)) for n in range(43_200)]
+    rows = [ride(start, start + 1, *own, frequency="Sunday") for start in (1, 2) for own in times]
+    options = journey_options(table("service_rows", *rows), table("stations", *listed(1, 2, 3)))
+    # Whoever leaves in the last quarter of an hour waits for next Sunday, and of those only the last is unbeaten.
+    n_with_a_change = 43_200 - 450 + 1
+    assert rows_of(options.groupBy("n_changes").count()) == [(0, 2 * 43_200), (1, n_with_a_change)]
+
+
+@pytest.mark.parametrize("n_listings", [1, 9, 40])
+def test_stations_round_a_hub_that_share_no_network_make_no_paths(spark, n_listings):
+    spokes = spark.range(1, 401)
+    links = spokes.selectExpr("stack(2, 0L, id, id, 0L) AS (start_id, end_id)", "1L AS slot_s")
+    listings = spokes.selectExpr("id", f"explode(sequence(100 * id, 100 * id + {n_listings - 1})) AS network_id")
+    stations = listings.selectExpr("network_id", "explode(array(0L, id)) AS station_id")
+    assert connections._two_link_paths(links, stations).count() == 0
+
+
+def test_the_route_cover_equals_choosing_one_route_at_a_time(spark, table, folder):
+    draw = random.Random(6)
+    shown = [(draw.randrange(7), draw.randrange(7), str(draw.randrange(80))) for _ in range(260)]
+    wanted, expected = {train for *_, train in shown} - {"0", "7"}, []
+    while wanted:
+        lists = {row[:2]: sorted({t for *route, t in shown if tuple(route) == row[:2]} & wanted) for row in shown}
+        route = min(lists, key=lambda route: (-len(lists[route]), route))
+        expected.append((*route, len(lists[route]), lists[route]))
+        wanted -= set(lists[route])
+
+    rows = table("service_rows", *(ride(a, b, draw.choice(["", "00"]) + train) for a, b, train in shown))
+    tabled = table("stop_rows", {"visit_id": 1, "train_no": "000"}, {"visit_id": 2, "train_no": "07"})
+    assert rows_of(publish_route_cover(rows, tabled, folder)) == sorted(expected)
+    assert rows_of(chosen_routes(spark, folder).read()) == sorted(route[:2] for route in expected)

@@ -10,14 +10,16 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import card_page, rows_of, stop_page
+from tests.builders import card_page, rows_of, stop_page, write_tables
 from tests.comparing import as_tuples, run_sql
 from trackloom.operators.stop_pages import links_to_fetch, train_cards, with_linked_stops
 from trackloom.operators.stops import match_station_names
 from trackloom.plans.stop_export import StopExport, latest_stop_tables
 from trackloom.queries import stops as queries
 from trackloom.queries.sql import statement
+from trackloom.sources.tables import read_table
 
 
 def test_a_card_gets_the_stops_of_the_newest_page_at_its_link(table):
@@ -29,6 +31,14 @@ def test_a_card_gets_the_stops_of_the_newest_page_at_its_link(table):
     assert rows_of(linked, "card_seq", "stops.station") == [(1, ["B", "A"]), (2, ["B", "A"]), (3, []), (4, []), (5, [])]
 
 
+def test_only_the_pages_that_cards_link_to_are_parsed(spark, table, tmp_path):
+    pages = [{"href": f"/{n % 5}", "html": stop_page("A")} for n in range(1, 11)]
+    stored = read_table(spark, write_tables(tmp_path, stop_pages=pages), "stop_pages")
+    only_one_readable = stored.withColumn("html", F.expr("if(page_id = 6, html, raise_error('parsed'))"))
+    cards = train_cards(table("card_pages", {"html": card_page(("1", "/1"))}))
+    assert rows_of(with_linked_stops(cards, only_one_readable), "stops.station") == [["A"]]
+
+
 def test_links_are_fetched_until_their_newest_page_has_stops(table):
     page = card_page(("1", "/a"), ("2", "/b"), ("3", "/c"), ("3", "/c")) + "<p>Train No: 4"
     cards = train_cards(table("card_pages", {"html": page}))
@@ -60,11 +70,13 @@ class TestStopExport:
     def test_a_later_run_replaces_only_its_trains(self, spark, folder, run, shared_digits, series):
         export = StopExport(spark, folder, shared_digits)
         run(export, ("01001", "/3"), ("2001", "/3"), ("2002", "/2"))
+        before = export.per_train.folders()
         run(export, ("2001", "/1"), ("2002", "/0"))
         stops = {train: [stop.station for stop in export.read(train).collect()] for train in ("01001", "2001", "2002")}
         assert stops == {"01001": ["C", "B", "A"], "2001": ["C"], "2002": ["C", "B"]}
-        (current,) = export.per_train.folders()
-        assert sorted(path.name for path in Path(current).glob("series=*")) == [f"series={name}" for name in series]
+        assert [Path(path).name for path in before] == [f"series={name}" for name in series]
+        assert set(before) - set(export.per_train.folders()) == {before[1]}
+        assert len(list(Path(export.per_train.path).rglob("*.csv"))) == len(series) + 1
 
     def test_a_file_holds_whole_trains_in_stop_order(self, spark, folder, run):
         run(StopExport(spark, folder), *((str(number), "/3") for number in (9, 3, 7, 1, 5)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.cards import page_cards
 from trackloom.functions.markup import cell_texts, tables, visible_text
-from trackloom.operators.keyed import first_per_key, skew_join
+from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
 from trackloom.schemas import PAIR, STOP, STOP_LIST
+from trackloom.session import materialize, materialize_and_count
 
 # The wording of stop tables: the heading that marks one, and the cells that mark a header row.
 STOP_TABLE_HEADING = "(?i)Arrival Time"
@@ -16,15 +17,19 @@ HEADER_ARRIVAL = r"(?i)\Aarrival"
 HEADER_STATION = r"(?i)\Astation\z"
 
 
-def on_routes(card_pages: DataFrame, routes: DataFrame) -> DataFrame:
-    """The pages of the chosen (start_id, end_id) routes; a route listed twice counts once."""
-    return skew_join(card_pages, routes.select(*PAIR).distinct(), PAIR, "left_semi")
+def train_cards(card_pages: DataFrame, *kept: str) -> DataFrame:
+    """One row per card: (page_id, card_seq, train_no, href), and the ``kept`` columns of its page."""
+    cards = card_pages.select("page_id", *kept, F.posexplode(page_cards("html")).alias("index", "card"))
+    return cards.select("page_id", _from_one("index").alias("card_seq"), "card.*", *kept)
 
 
-def train_cards(card_pages: DataFrame) -> DataFrame:
-    """One row per card: (page_id, card_seq, train_no, href)."""
-    cards = card_pages.select("page_id", F.posexplode(page_cards("html")).alias("index", "card"))
-    return cards.select("page_id", _from_one("index").alias("card_seq"), "card.*")
+def route_cards(card_pages: DataFrame, routes: DataFrame) -> DataFrame:
+    """The cards on the pages of the chosen (start_id, end_id) routes; a route listed twice counts once.
+
+    Pages are filtered and parsed where they are read, and only their cards are shuffled.
+    """
+    chosen, n_chosen = materialize_and_count(routes.select(*PAIR).distinct())
+    return skew_join(train_cards(pruned_by(card_pages, chosen, n_chosen, PAIR), *PAIR), chosen, PAIR).drop(*PAIR)
 
 
 def stop_table_cells(html: Column | str) -> Column:
@@ -67,9 +72,15 @@ def table_cells(stop_pages: DataFrame) -> DataFrame:
 
 
 def with_linked_stops(cards: DataFrame, stop_pages: DataFrame) -> DataFrame:
-    """Add ``stops`` from the newest detail page at each card's ``href``; an empty list if there is none."""
-    newest = stop_pages.groupBy("href").agg(F.max("page_id").alias("page_id")).select("page_id")
-    lists = page_stop_lists(skew_join(stop_pages, newest, ["page_id"], "left_semi"))
+    """Add ``stops`` from the newest detail page at each card's ``href``; an empty list if there is none.
+
+    The pages are chosen without reading their markup. Only they are parsed, and only their stops are shuffled.
+    """
+    cards = materialize(cards)
+    newest = stop_pages.groupBy("href").agg(F.max("page_id").alias("page_id"))
+    wanted, n_wanted = materialize_and_count(newest.join(cards.select("href").distinct(), "href").select("page_id"))
+    # Spark would move a semi join below the parsing, and so shuffle the markup.
+    lists = page_stop_lists(pruned_by(stop_pages, wanted, n_wanted, ["page_id"])).join(wanted, "page_id")
     linked = skew_join(cards, lists.select("href", "stops"), ["href"], "left")
     return linked.withColumn("stops", F.coalesce("stops", F.array().cast(STOP_LIST)))
 

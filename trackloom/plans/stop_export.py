@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import skew_join
-from trackloom.operators.stop_pages import last_stop_lists, on_routes, one_row_per_stop, train_cards, with_linked_stops
+from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, route_cards, with_linked_stops
 from trackloom.operators.stops import latest_visits
 from trackloom.schemas import LONG, STOP, TEXT, record
 from trackloom.session import materialize, materialize_and_count
@@ -24,7 +24,7 @@ CARD_STOP = record(record(page_id=LONG, card_seq=LONG, stop_seq=LONG, train_no=T
 
 def route_stop_lists(routes: DataFrame, card_pages: DataFrame, stop_pages: DataFrame) -> DataFrame:
     """Every train card of the chosen routes with the ``stops`` behind its link."""
-    return with_linked_stops(train_cards(on_routes(card_pages, routes)), stop_pages)
+    return with_linked_stops(route_cards(card_pages, routes), stop_pages)
 
 
 class StopExport:
@@ -53,12 +53,23 @@ class StopExport:
         self.publish_combined(stop_lists)
 
     def publish_per_train(self, stop_lists: DataFrame) -> None:
-        """Replace the stops of the trains that have any on these cards; all other trains keep theirs."""
-        found, n_trains = materialize_and_count(last_stop_lists(stop_lists, "page_id", "card_seq"))
+        """Replace the stops of the trains that have any on these cards; all other trains keep theirs.
+
+        Only the series of those trains are read and written again.
+
+        Raises:
+            ConcurrentWrite: If another run published meanwhile. Nothing is lost, and this one can be repeated.
+        """
+        last_lists = last_stop_lists(stop_lists, "page_id", "card_seq")
+        found, n_trains = materialize_and_count(last_lists.withColumn("series", self._series(F.col("train_no"))))
         if n_trains:
-            untouched = skew_join(self.read(), found.select("train_no"), ["train_no"], "left_anti")
-            stops = one_row_per_stop(found).select(*TRAIN_STOP.names).unionByName(untouched)
-            self.per_train.replace(stops.withColumn("series", self._series(F.col("train_no"))))
+            stops, version = self.per_train.conform(one_row_per_stop(found)), self.per_train.version()
+            if version:
+                # One name per folder that is about to be written.
+                touched = [row.series for row in found.select("series").distinct().collect()]
+                neighbours = self.per_train.read().where(F.col("series").isin(touched))
+                stops = stops.union(skew_join(neighbours, found.select("train_no"), ["train_no"], "left_anti"))
+            self.per_train.replace_partitions(stops, based_on=version)
         logger.info("Stored the stops of %d trains", n_trains)
 
     def publish_combined(self, stop_lists: DataFrame) -> None:

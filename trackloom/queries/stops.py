@@ -9,6 +9,7 @@ from trackloom.operators import stop_pages
 from trackloom.operators.services import unique_services
 from trackloom.operators.stops import match_station_names
 from trackloom.plans.stop_export import StopExport, latest_stop_tables, route_stop_lists
+from trackloom.plans.stop_routes import publish_route_cover
 from trackloom.queries.defaults import N_LOADS
 from trackloom.schemas import STOP
 from trackloom.session import scratch_folder
@@ -23,8 +24,13 @@ def train_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail links on the chosen routes that a fetcher still has to get, or to get again."""
     routes, pages = read_table(spark, data_dir, "stop_routes"), read_pages(spark, data_dir, "card_pages")
-    cards = stop_pages.train_cards(stop_pages.on_routes(pages, routes))
-    return stop_pages.links_to_fetch(cards, _detail_pages(spark, data_dir))
+    return stop_pages.links_to_fetch(stop_pages.route_cards(pages, routes), _detail_pages(spark, data_dir))
+
+
+def stop_route_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish few routes that together show every train without a stop table, and list each one's trains."""
+    service_rows, folder = read_table(spark, data_dir, "service_rows"), scratch_folder(spark, "stop-routes")
+    return publish_route_cover(service_rows, _stop_rows(spark, data_dir), folder)
 
 
 def table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
