@@ -13,8 +13,8 @@ from trackloom.operators.keyed import first_per_key
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.sources.archive import restore_files
 from trackloom.sources.crawl_files import SHARD_FILE, STATION_FILE, read_files, read_log_files
-from trackloom.sources.csv_lines import NoFilesFound, archive_lines, folder_lines
-from trackloom.sources.datasets import Dataset, KeyedTable
+from trackloom.sources.csv_lines import Files, NoFilesFound, archive_lines, folder_lines
+from trackloom.sources.datasets import Commits, ConcurrentWrite, Dataset, KeyedTable, Mode
 from trackloom.sources.page_stores import read_earlier_stores, shard_stores, with_decoded_body
 from trackloom.sources.tables import read_optional_table, split_into_loads
 
@@ -82,6 +82,29 @@ def test_keyed_table_folds_its_loads_without_changing(spark, folder, notes):
     assert rows_of(highest.read()) == [(3, "b"), (4, "c"), (5, "a")]
 
 
+def test_a_load_that_commits_during_or_after_a_fold_is_kept(spark, folder, notes):
+    dataset, commits = Dataset(spark, folder, NOTE), Commits(spark, folder)
+    slow = commits.new_folder()
+    notes((1, "slow")).write.parquet(slow)
+    dataset.append(notes((2, "a")))
+    dataset.append(notes((3, "b")))
+    dataset.fold(lambda rows: dataset.append(notes((4, "meanwhile"))) and rows)
+    assert (rows_of(dataset.read(), "id"), len(dataset.folders())) == ([2, 3, 4], 2)
+    commits.commit(slow, Mode.APPEND)
+    assert rows_of(dataset.read(), "id") == [1, 2, 3, 4]
+    dataset.fold()
+    assert (rows_of(dataset.read(), "id"), len(dataset.folders())) == ([1, 2, 3, 4], 1)
+
+
+def test_a_replacement_computed_from_an_outdated_version_is_refused(spark, folder, notes):
+    dataset = Dataset(spark, folder, NOTE, partition_by="text")
+    version = dataset.version()
+    dataset.append(notes((1, "a")))
+    with pytest.raises(ConcurrentWrite):
+        dataset.replace_partitions(notes((2, "a")), based_on=version)
+    assert rows_of(dataset.read()) == [(1, "a")]
+
+
 @pytest.mark.parametrize("ids", [[], [5, 5, 5], [-(2**62), 0, 1, 1, 2, 3, 2**62]])
 def test_loads_hold_every_row_once_in_arrival_order(notes, ids):
     loads = split_into_loads(notes(*((id, "") for id in ids)), "id", 3)
@@ -128,6 +151,8 @@ def test_patterns_count_empty_files_and_give_relative_paths(spark, table, folder
     assert (rows_of(lines, "file_path"), n_files) == (["a b/x.csv", "c+%20/z.csv"], 3)
     lines, n_files = folder_lines(spark, f"{folder}/a b/**/*.csv")
     assert (rows_of(lines, "file_path"), n_files) == (["deep/y.csv", "x.csv"], 2)
+    with pytest.raises(OSError, match="5 files instead of 6"):
+        folder_lines(spark, Files(f"{folder}/**/*", n_expected=6))
     for pattern in ("*/*.json", "**/*.json", "absent/**/*.csv"):
         with pytest.raises(NoFilesFound, match="no file matches"):
             folder_lines(spark, f"{folder}/{pattern}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from trackloom.plans.route_crawl import RouteCrawl
 from trackloom.plans.shards import merge_shard_lines, merged_dataset
 from trackloom.plans.stop_export import StopExport, route_stop_lists
 from trackloom.schemas import SERVICE, SERVICE_KEY
-from trackloom.session import side_by_side
+from trackloom.session import materialize, side_by_side
 from trackloom.settings import CrawlSettings
 from trackloom.sources.crawl_files import SHARD_FILE, read_archived_lines
 from trackloom.sources.datasets import Dataset, row_counts
@@ -64,7 +65,8 @@ class TimetableRefresh:
         self.crawl.run(self.catalog.station_table(), self._pages("page_store"), log)
 
     def merge_shards(self) -> None:
-        merge_shard_lines(read_archived_lines(self.spark, self.data_dir, SHARD_FILE), self._merge_folder)
+        parsed = SHARD_FILE.parse(read_archived_lines(self.spark, self.data_dir, SHARD_FILE))
+        merge_shard_lines(replace(parsed, lines=materialize(parsed.lines)), self._merge_folder)
 
     def publish_services(self) -> None:
         """Combine merged and crawled services; where both have a key, the merged row wins."""

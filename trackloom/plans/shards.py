@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.services import unique_services
-from trackloom.schemas import LONG, SERVICE, TEXT, record
+from trackloom.schemas import LOCAL_TIME, LONG, SERVICE, TEXT, record
 from trackloom.session import materialize, side_by_side
-from trackloom.sources.crawl_files import SHARD_FILE
-from trackloom.sources.csv_lines import NoFilesFound, folder_lines
+from trackloom.sources.crawl_files import SHARD_FILE, ParsedLines
+from trackloom.sources.csv_lines import Files, NoFilesFound
 from trackloom.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -21,25 +21,36 @@ logger = logging.getLogger(__name__)
 # Paths compare as text, so shard_10_of_16 comes before shard_1_of_16.
 _MERGE_ORDER = ["file_path", "line_no"]
 
+APPEND_ORDER = ["written_at", "fetch_id", "anchor_seq"]
+
+
+def partial_dataset(spark: SparkSession, crawl_folder: str) -> Dataset:
+    """Every service row that a crawl has appended so far, in one folder per shard."""
+    row = record(SERVICE, shard_tag=TEXT, written_at=LOCAL_TIME, fetch_id=LONG, anchor_seq=LONG)
+    return Dataset(spark, f"{crawl_folder}/partial", row, partition_by="shard_tag")
+
 
 class ShardFinalizer:
     """Turns appended service rows into each shard's final table.
 
     Attributes:
         final: The 21 service columns as headed CSV, in one folder per shard.
-        unique_rows: The number of rows in each shard that the latest run finalized.
+        unique_rows: The number of rows in each shard's final table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.final = Dataset(spark, f"{folder}/final", record(SERVICE, shard_tag=TEXT), "csv", "shard_tag")
-        self.unique_rows = Dataset(spark, f"{folder}/unique_rows", record(shard_tag=TEXT, n_rows=LONG), "csv")
+        count = record(shard_tag=TEXT, n_rows=LONG)
+        self.unique_rows = Dataset(spark, f"{folder}/unique_rows", count, "csv", "shard_tag", gather=False)
 
     def run(self, rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
         """Replace the final tables of the shards in ``rows``; return each shard's first row per key."""
         unique = materialize(unique_services(rows, order, within=["shard_tag"]))
         counts = unique.groupBy("shard_tag").agg(F.count("*").alias("n_rows"))
         written, _ = side_by_side(
-            rows.sparkSession, lambda: self.final.replace_partitions(unique), lambda: self.unique_rows.replace(counts)
+            rows.sparkSession,
+            lambda: self.final.replace_partitions(unique),
+            lambda: self.unique_rows.replace_partitions(counts),
         )
         logger.info("Finalized %d unique rows in %s", written.n_rows, written.folder)
         return unique
@@ -59,45 +70,49 @@ def merged_dataset(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(spark, f"{folder}/merged", SERVICE, "csv")
 
 
-def merge_shard_lines(lines: DataFrame, folder: str, keep_last: bool = False) -> MergeResult:
+def merge_shard_lines(parsed: ParsedLines, folder: str, keep_last: bool = False) -> MergeResult:
     """Replace the merged headed CSV with one row per train and pair, and store rejected lines beside it.
 
     The first line of a key wins, by path and position, or the last with ``keep_last``.
     """
-    parsed = SHARD_FILE.parse(lines)
-    services, n_rejected = side_by_side(
-        lines.sparkSession,
-        lambda: materialize(unique_services(parsed.accepted(), _MERGE_ORDER, keep_last=keep_last)),
+    spark = parsed.lines.sparkSession
+    services = unique_services(parsed.accepted(), _MERGE_ORDER, keep_last=keep_last)
+    written, n_rejected = side_by_side(
+        spark,
+        lambda: merged_dataset(spark, folder).replace(services),
         lambda: parsed.quarantine(f"{folder}/rejected_lines"),
     )
-    n_kept = merged_dataset(lines.sparkSession, folder).replace(services).n_rows
-    return MergeResult(services.select(*SERVICE.names, "file_path"), n_kept, n_rejected)
+    return MergeResult(services.select(*SERVICE.names, "file_path"), written.n_rows, n_rejected)
 
 
-def merge_shard_files(spark: SparkSession, pattern: str, folder: str, keep_last: bool = False) -> MergeResult:
-    """Merge the shard CSV files that match ``pattern``, whatever the column layout of each.
+def merge_shard_files(spark: SparkSession, files: Files | str, folder: str, keep_last: bool = False) -> MergeResult:
+    """Merge shard CSV files, whatever the column layout of each.
 
     Raises:
         NoFilesFound: If nothing matches; an earlier merge then stays in place.
     """
-    lines, n_files = folder_lines(spark, pattern)
-    result = replace(merge_shard_lines(lines, folder, keep_last), n_files=n_files)
+    parsed, n_files = SHARD_FILE.read(spark, files)
+    result = replace(merge_shard_lines(parsed, folder, keep_last), n_files=n_files)
     logger.info("Merged %d files: %d rows kept, %d lines rejected", n_files, result.n_kept, result.n_rejected)
     return result
 
 
-def merge_final_shards(spark: SparkSession, crawl_folder: str, folder: str, keep_last: bool = False) -> int:
-    """Merge the shards that a :class:`ShardFinalizer` published, in the order of their tags; return the rows kept.
+def merge_crawl(spark: SparkSession, crawl_folder: str, folder: str, keep_last: bool = False) -> int:
+    """Merge the rows that a crawl appended, finalized or not, by shard tag and then as appended; return the rows kept.
+
+    Of a folder that holds only the final tables of a :class:`ShardFinalizer`, those are merged.
 
     Raises:
-        NoFilesFound: If no shard has been finalized there.
+        NoFilesFound: If the folder holds neither.
     """
-    final = ShardFinalizer(spark, crawl_folder).final
-    if not final.folders():
-        raise NoFilesFound(f"no shard has been finalized in {crawl_folder}")
-    written = merged_dataset(spark, folder).replace(unique_services(final.read(), ["shard_tag"], keep_last=keep_last))
-    logger.info("Merged the final shards into %d rows in %s", written.n_rows, written.folder)
-    return written.n_rows
+    sources = [(partial_dataset(spark, crawl_folder), APPEND_ORDER), (ShardFinalizer(spark, crawl_folder).final, [])]
+    for shards, order in sources:
+        if shards.folders():
+            services = unique_services(shards.read(), ["shard_tag", *order], keep_last=keep_last)
+            written = merged_dataset(spark, folder).replace(services)
+            logger.info("Merged %s into %d rows in %s", shards.path, written.n_rows, written.folder)
+            return written.n_rows
+    raise NoFilesFound(f"no shard has any rows in {crawl_folder}")
 
 
 def account_for_files(files: DataFrame, lines: DataFrame) -> DataFrame:

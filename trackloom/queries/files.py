@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.plans.shards import account_for_files, merge_shard_files
 from trackloom.session import scratch_folder
-from trackloom.sources.archive import restore_files
+from trackloom.sources.archive import restore_for_reading
 from trackloom.sources.crawl_files import (
     LOG_FILE,
     SHARD_FILE,
@@ -16,25 +16,26 @@ from trackloom.sources.crawl_files import (
     read_files,
     read_log_files,
 )
+from trackloom.sources.csv_lines import Files
 from trackloom.sources.tables import read_pages, read_table
 
 
 def station_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all station files with their position, which fixes the order of a crawl's pairs."""
-    pattern, folder = _restore(spark, data_dir, STATION_FILE)
-    return read_files(spark, STATION_FILE, pattern, f"{folder}/rejected_lines", missing_ok=True)
+    """The lines of the station file in each network's folder with their position, which fixes the pairs' order."""
+    files, folder = _restore(spark, data_dir, STATION_FILE, "contains(file_path, '/')")
+    return read_files(spark, STATION_FILE, files, f"{folder}/rejected_lines", missing_ok=True)
 
 
 def log_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all resume logs. A torn line is set aside and costs no other."""
-    pattern, folder = _restore(spark, data_dir, LOG_FILE)
-    return read_log_files(spark, pattern, f"{folder}/rejected_lines")
+    files, folder = _restore(spark, data_dir, LOG_FILE)
+    return read_log_files(spark, files, f"{folder}/rejected_lines")
 
 
 def shard_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service rows of all partial shard files in one layout, repeats included, with file and position."""
-    pattern, folder = _restore(spark, data_dir, SHARD_FILE)
-    return read_files(spark, SHARD_FILE, pattern, f"{folder}/rejected_lines", missing_ok=True)
+    files, folder = _restore(spark, data_dir, SHARD_FILE)
+    return read_files(spark, SHARD_FILE, files, f"{folder}/rejected_lines", missing_ok=True)
 
 
 def merge_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_files(files, read_archived_lines(spark, data_dir, SHARD_FILE))
 
 
-def _restore(spark: SparkSession, data_dir: str, kind: FileKind) -> tuple[str, str]:
-    """Put the archived files of one kind back into folders; return their pattern and a folder for output."""
+def _restore(spark: SparkSession, data_dir: str, kind: FileKind, condition: str = "true") -> tuple[Files, str]:
+    """Put the archived files of one kind back into folders; return them and a folder for output."""
     folder = scratch_folder(spark, "crawl-files")
-    restore_files(read_pages(spark, data_dir, "crawl_files").where(kind.matches()), f"{folder}/restored")
-    return kind.below(f"{folder}/restored"), folder
+    archive = read_pages(spark, data_dir, "crawl_files").where(kind.matches()).where(condition)
+    return restore_for_reading(archive, f"{folder}/restored"), folder

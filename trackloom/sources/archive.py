@@ -9,13 +9,36 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.sources.csv_lines import Files
 from trackloom.sources.folders import Folder
 
 _LEAVES_FOLDER = r"\A/|(?:\A|/)\.\.(?:/|\z)"
 
+# Characters that Hadoop's paths cannot hold, after the one that escapes them.
+_ESCAPES = {"%": "%25", ":": "%3A", "\0": "%00"}
+
+
+def restore_for_reading(archive: DataFrame, folder: str) -> Files:
+    """Restore the files below an unused folder so that Spark reads every one of them, under its archived path.
+
+    Spark passes over names that start with a dot or an underscore. So each folder's name gets a "d" in front, each
+    file's an "f", and a few characters are escaped.
+    """
+    path = F.regexp_replace("file_path", r"(?<![^/])(?=[^/]*+/)", "d")
+    path = F.regexp_replace(path, r"(?<![^/])(?=[^/]*+\z)", "f")
+    for character, escaped in _ESCAPES.items():
+        path = F.replace(path, F.lit(character), F.lit(escaped))
+    return Files(f"{folder}/**/*", restore_files(archive.withColumn("file_path", path), folder), _archived_path)
+
+
+def _archived_path(path: Column) -> Column:
+    for character, escaped in reversed(_ESCAPES.items()):
+        path = F.replace(path, F.lit(escaped), F.lit(character))
+    return F.regexp_replace(path, r"(?<![^/])[df]", "")
+
 
 def restore_files(archive: DataFrame, folder: str) -> int:
     """Write each archived file to its relative path below ``folder``, from the executors; return their number.

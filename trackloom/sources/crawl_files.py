@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from trackloom.functions.text import to_integer, to_number
 from trackloom.functions.times import to_local_time
 from trackloom.schemas import DOUBLE, LOCAL_TIME, LONG, SERVICE, TABLES, TEXT, record
 from trackloom.session import no_rows
-from trackloom.sources.csv_lines import LINE, NoFilesFound, archive_lines, bind_columns, folder_lines
+from trackloom.sources.csv_lines import LINE, Files, NoFilesFound, archive_lines, bind_columns, folder_lines
 from trackloom.sources.datasets import Dataset
 from trackloom.sources.tables import read_table, spread_if_small
 
@@ -57,10 +57,6 @@ class FileKind:
     requirements: Mapping[str, str]
     skip_unreadable: bool = False
 
-    def below(self, folder: str) -> str:
-        """The pattern for all files of this kind at any depth below a folder."""
-        return f"{folder}/**/{{{','.join(self.name_globs)}}}"
-
     def matches(self, path: str = "file_path") -> Column:
         """Whether a column holds the path of a file of this kind."""
         names = "|".join(re.escape(glob).replace(r"\*", "[^/]*") for glob in self.name_globs)
@@ -75,12 +71,23 @@ class FileKind:
             reason = reason.when(F.expr(f"({requirement}) IS NOT TRUE"), name)
         return ParsedLines(typed.withColumn("reason", reason), self.schema)
 
+    def read(self, spark: SparkSession, files: Files | str) -> tuple[ParsedLines, int]:
+        """Parse files once, keeping the text of rejected lines only; return the lines and the number of files."""
+
+        def parsed(lines: DataFrame) -> DataFrame:
+            return self.parse(lines).lines.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+        lines, n_files = folder_lines(spark, files, parsed, self.skip_unreadable)
+        return ParsedLines(lines, self.schema), n_files
+
 
 STATION_FILE = FileKind(
     ["stations.csv"],
     record(station_id=LONG, station_name=TEXT),
     {"bad_station_id": "station_id IS NOT NULL"},
 )
+# A station file that may also say which network each line belongs to and where, as a published catalog does.
+_CATALOG_FILE = replace(STATION_FILE, schema=record(STATION_FILE.schema, network_id=LONG, pos=LONG))
 LOG_FILE = FileKind(
     ["completed_pairs.csv", "completed_pairs.*.csv"],
     record(timestamp=LOCAL_TIME, start_id=LONG, end_id=LONG, rows_written=LONG, source=TEXT),
@@ -98,7 +105,7 @@ SHARD_FILE = FileKind(
 
 
 def read_files(
-    spark: SparkSession, kind: FileKind, pattern: str, quarantine: str, missing_ok: bool = False
+    spark: SparkSession, kind: FileKind, files: Files | str, quarantine: str, missing_ok: bool = False
 ) -> DataFrame:
     """The accepted lines of the matching files, with file and position; the others go to ``quarantine``.
 
@@ -106,22 +113,21 @@ def read_files(
         NoFilesFound: If nothing matches, unless ``missing_ok``.
     """
     try:
-        lines, _ = folder_lines(spark, pattern, kind.skip_unreadable)
+        parsed, _ = kind.read(spark, files)
     except NoFilesFound:
         if not missing_ok:
             raise
-        lines = no_rows(spark, LINE)
-    parsed = kind.parse(lines)
+        parsed = kind.parse(no_rows(spark, LINE))
     parsed.quarantine(quarantine)
     return parsed.accepted()
 
 
-def read_log_files(spark: SparkSession, pattern: str, quarantine: str) -> DataFrame:
+def read_log_files(spark: SparkSession, files: Files | str, quarantine: str) -> DataFrame:
     """Like :func:`read_files` for resume logs, with the time as ``logged_at``.
 
     A missing or unreadable log is an empty history: at worst its pairs are visited again.
     """
-    return read_files(spark, LOG_FILE, pattern, quarantine, missing_ok=True).withColumnRenamed("timestamp", "logged_at")
+    return read_files(spark, LOG_FILE, files, quarantine, missing_ok=True).withColumnRenamed("timestamp", "logged_at")
 
 
 def read_archived_lines(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
@@ -130,7 +136,7 @@ def read_archived_lines(spark: SparkSession, folder: str, kind: FileKind) -> Dat
     return spread_if_small(archive_lines(files), folder, "crawl_files")
 
 
-def as_station_table(station_lines: DataFrame) -> DataFrame:
-    """The lines of station files in the shape of the stations table, each file being one network."""
-    position = {"row_id": F.col("line_no"), "network_id": F.xxhash64("file_path")}
-    return station_lines.withColumns(position).to(TABLES["stations"])
+def read_station_table(spark: SparkSession, pattern: str, quarantine: str) -> DataFrame:
+    """Station files in the shape of the stations table. Without a ``network_id`` column, a file is one network."""
+    place = {"row_id": F.coalesce("pos", "line_no"), "network_id": F.coalesce("network_id", F.xxhash64("file_path"))}
+    return read_files(spark, _CATALOG_FILE, pattern, quarantine).withColumns(place).to(TABLES["stations"])

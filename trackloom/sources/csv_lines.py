@@ -8,7 +8,8 @@ line is bound by name to the header of its own file.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trackloom.functions.text import null_if_empty
+from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.schemas import LONG, TEXT, record
-from trackloom.session import materialize, shuffle_partitions
+from trackloom.session import materialize_and_count, materialize_as_table
 from trackloom.sources.folders import Folder, count_input_files
 
 # A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
 LINE = record(file_path=TEXT, line_no=LONG, header=ArrayType(TEXT), line=TEXT)
 
 _ANY_DEPTH = "/**/"
+# A path with its column names takes the memory of about this many rows of numbers.
+_HEADER_WEIGHT = 10
 # A quoted field, which a torn line may leave unclosed, or else a plain one.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
@@ -33,43 +37,63 @@ class NoFilesFound(FileNotFoundError):
     """A file pattern matched nothing."""
 
 
-def folder_lines(spark: SparkSession, pattern: str, skip_unreadable: bool = False) -> tuple[DataFrame, int]:
-    """The lines of the files that match ``pattern``, and the number of those files, empty ones included.
+@dataclass(frozen=True)
+class Files:
+    """The files that match a glob, or ``folder/**/name-glob`` for any depth.
 
-    The pattern is a glob, or ``folder/**/name-glob`` for files at any depth. Paths are given relative to its
-    fixed leading folders. A large file is read by many tasks: each numbers the lines of its own block.
+    As everywhere in Spark, a file or folder whose name starts with a dot or an underscore is passed over.
+
+    Attributes:
+        n_expected: How many files there must be, if that is known.
+        known_as: The path to report for a file, from its path below the pattern's fixed leading folders.
+    """
+
+    pattern: str
+    n_expected: int | None = None
+    known_as: Callable[[Column], Column] = lambda path: path
+
+
+def folder_lines(
+    spark: SparkSession,
+    files: Files | str,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    skip_unreadable: bool = False,
+) -> tuple[DataFrame, int]:
+    """The lines of some files, and the number of those files, empty ones included.
+
+    Lines go through ``parse`` where they are read, and are stored once. It keeps every row, and may set the
+    ``line`` to null unless it is empty. A large file is read by many tasks: each numbers the lines of its own block.
     """
-    text = _open_text(spark, pattern, skip_unreadable)
+    files = Files(files) if isinstance(files, str) else files
+    text = _open_text(spark, files.pattern, skip_unreadable)
     n_files = count_input_files(text)
+    if files.n_expected not in (None, n_files):
+        raise OSError(f"{files.pattern} matches {n_files} files instead of {files.n_expected}")
     if not n_files:
-        raise NoFilesFound(f"no file matches {pattern}")
-
-    # Stored once, because the numbering below needs the same blocks and row ids on both sides of its join.
-    scanned = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    in_file = Window.partitionBy("uri").orderBy("block")
-    blocks = (
-        scanned.groupBy("uri", "block")
-        .agg(F.count("*").alias("n"), F.max("row").alias("last_row"), F.min_by("line", "row").alias("top"))
-        .select(
-            "uri",
-            "block",
-            _relative_path(F.col("uri"), _fixed_folder(spark, pattern)).alias("file_path"),
-            (F.sum("n").over(in_file) - F.col("last_row")).alias("shift"),
-            F.first("top").over(in_file).alias("header"),
-        )
-        .withColumn("header", _column_names("header"))
+        raise NoFilesFound(f"no file matches {files.pattern}")
+
+    scanned = text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    # Lines compress so well that adaptive execution, going by shuffle size, would parse them in too few tasks.
-    by_block = scanned.repartition(shuffle_partitions(spark), "uri", "block")
-    numbered = by_block.join(blocks, ["uri", "block"], "left").withColumn("line_no", F.col("row") + F.col("shift"))
-    return _below_header(numbered), n_files
+    path = files.known_as(_relative_path(F.col("uri"), _fixed_folder(spark, files.pattern)))
+    tops = scanned.where("block = 0").groupBy("uri").agg(F.min_by("line", "row").alias("top"))
+    headers = tops.select("uri", path.alias("file_path"), _column_names("top").alias("header"))
+    headed = skew_join(scanned, broadcast_if_few(headers, n_files * _HEADER_WEIGHT), ["uri"], "left")
+    stored, _ = materialize_as_table(parse(headed.drop("uri")))
+    return _below_header(_with_line_numbers(stored)), n_files
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``row``, which counts on from any start within a block, by ``line_no``."""
+    block = ["file_path", "block"]
+    lines_so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("block"))
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
+    shifts, n_blocks = materialize_and_count(sizes.select(*block, (lines_so_far - F.col("last_row")).alias("shift")))
+    shifted = skew_join(lines, broadcast_if_few(shifts, n_blocks), block, "left")
+    return shifted.withColumn("line_no", F.col("row") + F.col("shift")).drop("block", "row", "shift")
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -77,7 +101,7 @@ def archive_lines(archive: DataFrame) -> DataFrame:
     files = archive.select("file_path", F.regexp_replace("content", r"\A\ufeff|\r(?=\n|\z)", "").alias("text"))
     headed = files.select("file_path", "text", _column_names(F.substring_index("text", "\n", 1)).alias("header"))
     lines = headed.select("file_path", "header", F.posexplode(F.split("text", "\n")).alias("index", "line"))
-    return _below_header(lines.withColumn("line_no", F.col("index").cast("long") + 1))
+    return _below_header(lines.withColumn("line_no", F.col("index").cast("long") + 1)).select(*LINE.names)
 
 
 def bind_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -114,7 +138,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _below_header(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(*LINE.names)
+    return lines.where("line_no > 1 AND NOT line <=> ''")
 
 
 def _open_text(spark: SparkSession, pattern: str, skip_unreadable: bool) -> DataFrame:

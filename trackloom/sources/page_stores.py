@@ -12,7 +12,7 @@ from trackloom.sources.datasets import Dataset
 
 def shard_stores(spark: SparkSession, root: str) -> Dataset:
     """The stores below ``root``. Sorting by pair lets a lookup pass over most of a store's row groups."""
-    return Dataset(spark, root, TABLES["page_store"], partition_by="store_index", sort_by=PAIR)
+    return Dataset(spark, root, TABLES["page_store"], partition_by="store_index", sort_by=PAIR, gather=False)
 
 
 def read_earlier_stores(spark: SparkSession, root: str, shards: int) -> DataFrame:
