@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import response, rows_of, write_tables
+from tests.builders import form, response, rows_of, write_tables
 from trackloom.cli import main
+from trackloom.plans.shards import merged_dataset
+from trackloom.sources.datasets import Commits
 
 RUN = "--now 2024-01-31 --shards 4 --earlier-shards 4"
 
@@ -26,6 +28,7 @@ def published(folder: str) -> set[str]:
         ("recrawl", "recrawled"),
         ("finalize", "final"),
         ("validate", "clean"),
+        ("cover", "stop_routes"),
         ("upsert stop_rows", "latest_stops"),
         ("learn fare", "model"),
         ("stops --shared-digits 0", "train_stops"),
@@ -57,6 +60,27 @@ def test_a_crawl_from_csv_files_reuses_a_resharded_cache_and_can_be_merged(spark
     assert rows_of(merged, "train_no", "end_station_name") == [("7", "MILL ROAD")]
 
 
+def test_catalog_plan_crawl_merge_and_plan_again_in_one_folder(spark, tmp_path, folder, monkeypatch):
+    forms = [{"html": form(("1", "HUB"), ("2", "MILL"))}, {"network_id": 2, "html": form(("1", "HUB"), ("3", "BAY"))}]
+    data_dir = write_tables(tmp_path, form_pages=forms, page_store=[response(1, 2, "7"), response(2, 3, "8")])
+
+    def run(command: str) -> None:
+        assert main([*command.split(), "--input", data_dir, "--output", folder]) == 0
+
+    def planned(options: str = "") -> list[tuple]:
+        run(f"plan {RUN} {options}")
+        requests = spark.read.parquet(*Commits(spark, f"{folder}/requests").current_folders())
+        return rows_of(requests, "network_id", "start_id", "end_id")
+
+    run("catalog")
+    assert planned() == [(1, 1, 2), (1, 2, 1), (2, 1, 3), (2, 3, 1)]
+    monkeypatch.setattr("trackloom.plans.route_crawl.RouteCrawl.finalize", lambda crawl: None)
+    run(f"crawl {RUN}")
+    assert "final" not in published(folder) and main(["merge", "--crawl", folder, "--output", folder]) == 0
+    assert rows_of(merged_dataset(spark, folder).read(), "train_no", "end_station_name") == [("7", "MILL")]
+    assert planned() == planned(f"--station-files {folder}/stations/*/*.csv") == [(1, 2, 1), (2, 1, 3), (2, 3, 1)]
+
+
 def test_a_stream_catches_up_and_stops(table, tmp_path, folder):
     table("crawl_log", {}).write.parquet(f"{tmp_path}/inbox")
     assert main(["stream", "counters", "--inbox", f"{tmp_path}/inbox", "--output", folder]) == 0

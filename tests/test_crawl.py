@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import UTC
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.builders import NOW, ago, filled_rows, listed, response, rows_of
+from tests.builders import NOW, ago, filled_rows, form, listed, response, rows_of, write_tables
 from trackloom.operators.crawl_log import SUCCESS_SOURCES, pending_pairs
 from trackloom.operators.pairs import (
     assign_shards,
@@ -23,6 +24,8 @@ from trackloom.operators.pairs import (
 from trackloom.operators.responses import choose_responses
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
+from trackloom.plans.shards import ShardFinalizer
+from trackloom.queries import crawl as queries
 from trackloom.schemas import PAIR, SERVICE_KEY, TABLES
 from trackloom.settings import CrawlSettings
 from trackloom.sources.datasets import Commits
@@ -64,7 +67,7 @@ def test_numbers_and_counts_agree_with_the_written_out_lists(spark, lines):
     assert rows_of(locate_pairs(asked, stations)) == sorted(located)
     assert count_planned_pairs(stations) == len(first_numbers)
     planned = Counter(dict(rows_of(planned_per_shard(stations, five_shards))))
-    assert planned == Counter(f"shard_{entry[1] % 5}_of_5" for entry in expected)
+    assert planned == Counter(f"shard_{number % 5}_of_5" for number in first_numbers.values())
 
 
 def test_which_log_rows_make_a_pair_count_as_done(table):
@@ -189,6 +192,14 @@ class TestRouteCrawl:
             crawl = RouteCrawl(spark, folder, replace(TWO_SHARDS, shard_index=shard_index))
             crawl.run(*inputs)
             assert rows_of(crawl.final.read(), *SERVICE_KEY, "shard_tag") == expected
+        assert rows_of(crawl.report.read(), "shard_tag", "done") == [("shard_0_of_2", 3), ("shard_1_of_2", 2)]
+        assert rows_of(ShardFinalizer(spark, folder).unique_rows.read()) == [("shard_0_of_2", 2), ("shard_1_of_2", 1)]
+
+    def test_a_full_crawl_does_what_was_planned_although_stations_repeat(self, spark, table, folder):
+        stations = table("stations", *listed(1, 2, 1, 3), *listed(3, 2, network_id=2))
+        crawl = RouteCrawl(spark, folder, TWO_SHARDS)
+        crawl.run(stations, table("page_store", *(response(*pair) for pair in permutations((1, 2, 3), 2))))
+        assert rows_of(crawl.report.read(), "planned", "done") == [(2, 2), (4, 4)]
 
     def test_offline_uses_caches_only_and_counts_the_rest(self, folder, inputs):
         result = rebuild_offline(*inputs[:2], TWO_SHARDS, folder)
@@ -211,3 +222,17 @@ def test_resharding_keeps_the_latest_usable_body_byte_for_byte(spark, table, fol
     assert rows_of(kept) == [(1, 2, 0, 2, 256, True), (2, 1, 1, 5, 4, False)]
     stored = rows_of(shard_stores(spark, f"{folder}/cache").read(), "store_index", "tier", "body")
     assert stored == [(0, "current", bytes(range(256))), (1, "current", b"back")]
+
+
+def test_the_cycle_follows_each_pair_from_plan_to_plan(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        form_pages=[{"html": form(*zip("123", "ABC"))}, {"network_id": 2, "html": form(*zip("21", "AB"))}],
+        crawl_log=[{"start_id": 2, "end_id": 1}, {"start_id": 3, "end_id": 2, "logged_at": ago(days=7)}],
+        page_store=[response(1, 2, "07", "7", "8"), response(2, 1, "9"), response(1, 3), response(2, 3, code=503)],
+    )
+    in_both = [(1, 2, True, "net", 2, False), (2, 1, False, "skip-recent", 0, False)]
+    others = [(1, 3, True, "net", 0, False), (2, 3, True, "http", 0, False)]
+    pending = [(3, end, True, None, 0, True) for end in (1, 2)]
+    expected = [(1, *row) for row in in_both + others + pending] + [(2, *row) for row in in_both]
+    assert rows_of(queries.crawl_cycle(spark, data_dir)) == sorted(expected)

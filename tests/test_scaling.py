@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOW, rows_of
 from trackloom.analytics.network_shape import station_components
+from trackloom.operators import keyed
 from trackloom.operators.crawl_log import recent_pairs
 from trackloom.operators.keyed import (
     BROADCAST_ROW_LIMIT,
@@ -59,6 +60,26 @@ def test_large_page_tables_are_parsed_once_in_the_jvm_and_before_any_shuffle(spa
     assert not re.search(r"Exchange\nInput.*html#", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "n_allowed"),
+    [
+        *((name, 0) for name in ("route_crawl", "route_crawl_offline", "page_store_scan")),
+        *((name, 0) for name in ("train_stops_export", "train_stop_lists", "stop_fetch_plan")),
+        ("cache_reshard", 1),
+    ],
+)
+def test_no_step_of_a_job_shuffles_raw_pages(spark, configure, tiny_dir, monkeypatch, name, n_allowed):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(tables, "_BYTES_PER_BUSY_CORE", 0)
+    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", -1)
+    frame, steps = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(plan_of(rows, "formatted")) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: steps.append(plan_of(rows, "formatted")) or write(rows)))
+    steps.append(plan_of(all_queries()[name](spark, tiny_dir), "formatted"))
+    assert len(steps) > 1 and len(re.findall(r"Exchange\nInput.*(?:body|html)#", "".join(steps))) == n_allowed
+
+
 def test_responses_are_chosen_without_reading_bodies(spark, tiny_dir):
     assert "body" not in plan_of(all_queries()["page_resolve"](spark, tiny_dir), "formatted")
 

@@ -24,14 +24,15 @@ from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
 from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_page_services
-from trackloom.plans.shards import ShardFinalizer, merge_final_shards, merge_shard_files
+from trackloom.plans.shards import ShardFinalizer, merge_crawl, merge_shard_files
 from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
-from trackloom.plans.transit_feed import FeedSettings, build_feed, feed_manifest, publish_feed
+from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
+from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.queries import all_queries
 from trackloom.schemas import TABLES
 from trackloom.session import build_session
 from trackloom.settings import CrawlSettings
-from trackloom.sources.crawl_files import STATION_FILE, as_station_table, read_files, read_log_files
+from trackloom.sources.crawl_files import read_log_files, read_station_table
 from trackloom.sources.csv_lines import NoFilesFound
 from trackloom.sources.datasets import Commits, Dataset
 from trackloom.sources.page_stores import read_earlier_stores
@@ -74,7 +75,8 @@ class Commands:
 
     def plan(self) -> None:
         """Write the requests for all pairs that are due, one folder per shard."""
-        publish_requests(self._stations(), self._history(), self.args.settings, self.args.output)
+        crawl = RouteCrawl(self.spark, self.args.crawl or self.args.output, self.args.settings)
+        publish_requests(self._stations(), crawl.history(self._history()), self.args.settings, self.args.output)
 
     def crawl(self) -> None:
         """Run the resumable route crawl over stored responses."""
@@ -108,7 +110,7 @@ class Commands:
 
     def merge(self) -> None:
         """Merge shard CSV files into one deduplicated service table."""
-        merge = merge_final_shards if self.args.crawl else merge_shard_files
+        merge = merge_crawl if self.args.crawl else merge_shard_files
         merge(self.spark, self.args.crawl or self.args.pattern, self.args.output, self.args.keep_last)
 
     def validate(self) -> None:
@@ -119,12 +121,14 @@ class Commands:
         """Apply a load of service rows or stop rows to the stored table of the newest ones."""
         UPSERTS[self.args.table](self.spark, self.args.output).upsert(self._table(self.args.table))
 
+    def cover(self) -> None:
+        """Choose few routes that show every train without a stop table, for the stops command in the same folder."""
+        publish_route_cover(self._table("service_rows"), self._table("stop_rows"), self.args.output)
+
     def stops(self) -> None:
         """Export the stop tables of the trains on the chosen routes."""
-        chosen = self.args.route
-        routes = self.spark.createDataFrame(chosen, TABLES["stop_routes"]) if chosen else self._table("stop_routes")
         export = StopExport(self.spark, self.args.output, self.args.shared_digits)
-        export.run(routes, self._pages("card_pages"), self._pages("stop_pages"))
+        export.run(self._routes(), self._pages("card_pages"), self._pages("stop_pages"))
 
     def refresh(self) -> None:
         """Run catalog, crawl, merge and stop export; repeat it with the same --now to resume."""
@@ -134,7 +138,7 @@ class Commands:
         """Publish the timetable as a GTFS-style feed."""
         args = self.args
         settings = FeedSettings(args.valid_from, agency_name=args.agency, time_zone=args.zone, currency=args.currency)
-        feed = build_feed(*map(self._table, ("stations", "service_rows", "stop_rows")), settings)
+        feed = build_feed(FeedInputs.read(self.spark, args.input), settings)
         feed_manifest(publish_feed(feed, args.output)).show()
 
     def stream(self) -> None:
@@ -174,10 +178,20 @@ class Commands:
         return read_pages(self.spark, self.args.input, name)
 
     def _stations(self) -> DataFrame:
-        if not self.args.station_files:
-            return self._table("stations")
-        quarantine = f"{self.args.output}/rejected_station_lines"
-        return as_station_table(read_files(self.spark, STATION_FILE, self.args.station_files, quarantine))
+        if self.args.station_files:
+            return read_station_table(self.spark, self.args.station_files, f"{self.args.output}/rejected_station_lines")
+        catalog = CatalogJob(self.spark, self.args.catalog or self.args.output)
+        if catalog.stations.version():
+            return catalog.station_table()
+        if self.args.catalog:
+            raise NoFilesFound(f"no catalog has been published in {self.args.catalog}")
+        return self._table("stations")
+
+    def _routes(self) -> DataFrame:
+        if self.args.route:
+            return self.spark.createDataFrame(self.args.route, TABLES["stop_routes"])
+        cover = chosen_routes(self.spark, self.args.output)
+        return cover.read() if cover.version() else self._table("stop_routes")
 
     def _history(self) -> DataFrame:
         if not self.args.log_files:
@@ -219,8 +233,11 @@ def _one_shard(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--shard-index", type=int, help="work on this shard only")
 
 
-def _station_files(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--station-files", help="pattern of station CSV files to use instead of the stations table")
+def _station_source(parser: argparse.ArgumentParser) -> None:
+    described = "By default the catalog in the output folder, or without one the stations table."
+    source = parser.add_argument_group("stations", described).add_mutually_exclusive_group()
+    source.add_argument("--catalog", help="the output folder of the catalog command")
+    source.add_argument("--station-files", help="pattern of station CSV files")
 
 
 def _earlier_cache(parser: argparse.ArgumentParser) -> None:
@@ -250,8 +267,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add(Commands.catalog, _input, _output)
-    add(Commands.plan, _input, _output, _run_settings, _one_shard, _station_files, _log_files)
-    crawl_sources = (_station_files, _earlier_cache)
+    plan = add(Commands.plan, _input, _output, _run_settings, _one_shard, _station_source, _log_files)
+    plan.add_argument("--crawl", help="the folder of a crawl whose log also counts (default: the output folder)")
+    crawl_sources = (_station_source, _earlier_cache)
     add(Commands.crawl, _input, _output, _run_settings, _one_shard, *crawl_sources, _log_files, _page_rules)
     add(Commands.offline, _input, _output, _run_settings, *crawl_sources, _page_rules)
     add(Commands.reshard, _input, _output, _run_settings, _one_shard, *crawl_sources)
@@ -259,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.recrawl, _input, _output, _page_rules)
     add(Commands.finalize, _input, _output)
     add(Commands.validate, _input, _output)
+    add(Commands.cover, _input, _output)
     add(Commands.refresh, _input, _output, _run_settings)
     add(Commands.upsert, _input, _output).add_argument("table", choices=UPSERTS)
     add(Commands.learn, _input, _output).add_argument("model", choices=MODELS)
@@ -270,7 +289,8 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--keep-last", action="store_true", help="let the last row of a key win, not the first")
 
     stops = add(Commands.stops, _input, _output)
-    stops.add_argument("--route", type=_route, action="append", metavar="START:END", help="default: table stop_routes")
+    by_default = "default: the routes that cover chose in the output folder, or else the table stop_routes"
+    stops.add_argument("--route", type=_route, action="append", metavar="START:END", help=by_default)
     stops.add_argument("--shared-digits", type=int, default=SHARED_DIGITS, help="0 gives every train its own folder")
 
     feed = add(Commands.feed, _input, _output)

@@ -14,11 +14,11 @@ from urllib.parse import urlencode
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.operators.keyed import fan_out_join, first_per_key, skew_join
+from trackloom.operators.keyed import broadcast_if_few, fan_out_join, first_per_key, skew_join
 from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import in_shared_networks, network_counts, network_members
 from trackloom.schemas import PAIR
-from trackloom.session import materialize
+from trackloom.session import materialize, materialize_and_count
 from trackloom.settings import SHARD_TAG_FORMAT, CrawlSettings
 
 # The search request: its fixed parameters, and the two that name the pair.
@@ -31,7 +31,7 @@ _MEMBER = ["network_id", "station_id"]
 
 def numbered_pairs(stations: DataFrame) -> DataFrame:
     """Every network's list as (network_id, pair_idx, start_id, end_id). A repeated id repeats its pairs."""
-    lines = _numbered_lines(stations)
+    lines, _ = _numbered_lines(stations)
     starts = lines.toDF("network_id", "start_id", "start_line", "first_pair_idx")
     ends = lines.drop("first_pair_idx").toDF("network_id", "end_id", "end_line")
     pairs = fan_out_join(starts, ends, ["network_id"], "start_line").where("start_id != end_id")
@@ -53,11 +53,12 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     The first listing is the lowest number in the lowest network. It is the number of the start's first pair,
     plus the lines before the end's first line, less those among them that carry the start's own id.
     """
-    lines = _numbered_lines(stations)
-    starts = lines.toDF("network_id", "start_id", "start_line", "first_pair_idx")
+    lines, n_lines = _numbered_lines(stations)
+    starts = broadcast_if_few(lines.toDF("network_id", "start_id", "start_line", "first_pair_idx"), n_lines)
     ends = lines.groupBy(*_MEMBER).agg(F.min("line")).toDF("network_id", "end_id", "end_line")
 
-    listed = skew_join(in_shared_networks(pairs, stations), ends, ["network_id", "end_id"])
+    planned = in_shared_networks(pairs, stations, n_stations=n_lines)
+    listed = skew_join(planned, broadcast_if_few(ends, n_lines), ["network_id", "end_id"])
     own_lines_passed = F.count_if(F.col("start_line") < F.col("end_line"))
     numbered = (
         skew_join(listed, starts, ["network_id", "start_id"])
@@ -67,15 +68,15 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     return first_per_key(numbered, PAIR, "network_id").drop("network_id")
 
 
-def _numbered_lines(stations: DataFrame) -> DataFrame:
-    """Each line as (network_id, station_id, line, first_pair_idx), both numbers counting from 0."""
+def _numbered_lines(stations: DataFrame) -> tuple[DataFrame, int]:
+    """Each line as (network_id, station_id, line, first_pair_idx), both counting from 0, and the number of lines."""
     order = GroupOrder.measured(stations, ["network_id"], ["row_id"])
     lines = order.with_total(stations.select("row_id", *_MEMBER), "n_lines", F.lit(1))
     lines = order.with_total(lines, "n_own_lines", F.lit(1), also_by=["station_id"])
     n_ends = F.col("n_lines") - F.col("n_own_lines")
     counted = order.with_running_totals(lines, lines_so_far=F.lit(1), pairs_so_far=n_ends)
     first_pair_idx = (F.col("pairs_so_far") - n_ends).alias("first_pair_idx")
-    return materialize(counted.select(*_MEMBER, (F.col("lines_so_far") - 1).alias("line"), first_pair_idx))
+    return materialize_and_count(counted.select(*_MEMBER, (F.col("lines_so_far") - 1).alias("line"), first_pair_idx))
 
 
 def shard_tag(shard: Column | str, settings: CrawlSettings) -> Column:
@@ -91,26 +92,61 @@ def assign_shards(pairs: DataFrame, settings: CrawlSettings) -> DataFrame:
 
 
 def planned_per_shard(stations: DataFrame, settings: CrawlSettings) -> DataFrame:
-    """For each ``shard_tag`` of the run, ``planned``: the number of list entries dealt to it."""
+    """For each ``shard_tag`` of the run, ``planned``: the number of distinct pairs whose first listing it is dealt.
+
+    That is its share of all list entries, which follows from counting lines, less the entries that repeat a pair.
+    """
     # All combinations of two lines, less those of two lines with the same id.
     length = F.expr("sum(count) * sum(count) - sum(count * count) AS length")
     lists = stations.groupBy(*_MEMBER).count().groupBy("network_id").agg(length)
     own = settings.own_shards
     shares = lists.withColumn("shard", F.explode(F.sequence(F.lit(own[0]), F.lit(own[-1]))))
-    dealt = F.expr(f"(length - shard + {settings.shards - 1}) DIV {settings.shards}")
-    return shares.groupBy(shard_tag("shard", settings).alias("shard_tag")).agg(F.sum(dealt).alias("planned"))
+    dealt = shares.selectExpr("shard", f"(length - shard + {settings.shards - 1}) DIV {settings.shards} AS n")
+    repeats = assign_shards(_repeated_entries(stations), settings).selectExpr("shard", "-1 AS n")
+    by_shard = dealt.union(repeats).groupBy(shard_tag("shard", settings).alias("shard_tag"))
+    return by_shard.agg(F.sum("n").alias("planned"))
+
+
+def _repeated_entries(stations: DataFrame) -> DataFrame:
+    """The ``pair_idx`` of every listing of a pair but its first.
+
+    A pair can only be listed again if one of its ids has several lines, or if both are in several networks.
+    """
+    lines, n_lines = _numbered_lines(stations)
+    members = lines.groupBy(*_MEMBER).agg(F.collect_list("line"), F.collect_list("first_pair_idx"))
+    described = skew_join(members, broadcast_if_few(network_counts(stations), n_lines), ["station_id"])
+    described = materialize(described.toDF(*_MEMBER, "lines", "firsts", "n_networks"))
+
+    def side(name: str, as_repeated: str, as_partner: str) -> DataFrame:
+        reasons = f"array('{as_partner}', if(size(lines) > 1, '{as_repeated}', NULL), if(n_networks > 1, 'both', NULL))"
+        return described.selectExpr("network_id", f"struct(*) AS {name}", f"explode({reasons}) AS reason").dropna()
+
+    pairs = fan_out_join(side("start", "start", "end"), side("end", "end", "start"), ["network_id", "reason"], "start")
+    numbers = "transform(end.lines, line -> first + line - size(filter(start.lines, own -> own < line)))"
+    entries = pairs.where("start.station_id != end.station_id").selectExpr(
+        "start.station_id AS start_id",
+        "end.station_id AS end_id",
+        "network_id",
+        f"explode(flatten(transform(start.firsts, first -> {numbers}))) AS pair_idx",
+    )
+    turn = F.dense_rank().over(Window.partitionBy(*PAIR).orderBy("network_id", "pair_idx"))
+    return entries.withColumn("turn", turn).where("turn > 1").distinct().select("pair_idx")
 
 
 def count_planned_pairs(stations: DataFrame) -> int:
     """The number of distinct pairs over all networks.
 
-    Only two stations that are both in several networks can be planned twice, so only theirs are listed.
+    Stations that the same networks list have the same partners, so each such class is paired through one of them.
     """
     members = network_members(stations)
-    per_network = members.groupBy("network_id").count().select(F.expr("count * (count - 1) AS n"))
-    shared = skew_join(members, network_counts(stations).where("n_networks > 1"), ["station_id"], "left_semi")
-    planned_again = member_pairs(shared).groupBy(*PAIR).count().select(F.expr("1 - count AS n"))
-    return per_network.unionByName(planned_again).agg(F.sum("n")).first()[0] or 0
+    networks = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "network_id")) for half in range(2))).alias("networks")
+    classes = members.groupBy("station_id").agg(networks).groupBy("networks").agg(F.min("station_id"), F.count("*"))
+    sizes = materialize(classes.drop("networks").toDF("station_id", "size"))
+    pairs = member_pairs(skew_join(members, sizes, ["station_id"], "left_semi")).select(*PAIR).distinct()
+    for end in ("start", "end"):
+        pairs = skew_join(pairs, sizes.toDF(f"{end}_id", f"{end}_size"), [f"{end}_id"])
+    counts = sizes.selectExpr("size * (size - 1) AS n").union(pairs.selectExpr("start_size * end_size"))
+    return counts.agg(F.sum("n")).first()[0] or 0
 
 
 def with_request_url(pairs: DataFrame, settings: CrawlSettings) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from trackloom.functions.text import decode_body
 from trackloom.functions.times import local_time
 from trackloom.operators.crawl_log import Source
+from trackloom.operators.extraction import with_text
+from trackloom.operators.keyed import broadcast_if_few, pruned_by
 from trackloom.schemas import PAIR
 from trackloom.settings import CrawlSettings
 
@@ -93,12 +95,16 @@ def latest_usable_responses(store: DataFrame) -> DataFrame:
     return usable.groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
 
 
-def chosen_pages(store: DataFrame, choices: DataFrame) -> DataFrame:
-    """The responses that ``choices`` names, as result pages: fetch_id, the two station ids and ``html``."""
-    # A semi join can only ever broadcast the ids. Bodies are far larger than their size on disk suggests.
-    return store.join(choices.select("fetch_id"), "fetch_id", "left_semi").select(
+def chosen_texts(store: DataFrame, choices: DataFrame, n_choices: int) -> DataFrame:
+    """Add to each of at most ``n_choices`` distinct ``fetch_id`` its page's two station ids and visible ``text``.
+
+    Other responses are filtered out where the store is read, and bodies become text before any shuffle.
+    """
+    pages = pruned_by(store, choices, n_choices, ["fetch_id"]).select(
         "fetch_id",
         F.col("start_id").alias("start_station_id"),
         F.col("end_id").alias("end_station_id"),
         decode_body(F.col("body")).alias("html"),
     )
+    # The hint keeps Spark from broadcasting the texts, which are far larger than their size on disk suggests.
+    return with_text(pages).hint("merge").join(broadcast_if_few(choices, n_choices), "fetch_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.markup import dropdown_options
 from trackloom.functions.text import to_integer
-from trackloom.operators.keyed import first_per_key, skew_join
+from trackloom.operators.keyed import broadcast_if_few, first_per_key, skew_join
 from trackloom.operators.responses import has_good_code
 from trackloom.schemas import PAIR
 
@@ -121,14 +121,19 @@ def network_counts(stations: DataFrame) -> DataFrame:
     return network_members(stations).groupBy("station_id").agg(F.count("*").alias("n_networks"))
 
 
-def in_shared_networks(pairs: DataFrame, stations: DataFrame, ends: Sequence[str] = PAIR) -> DataFrame:
+def in_shared_networks(
+    pairs: DataFrame, stations: DataFrame, ends: Sequence[str] = PAIR, n_stations: int | None = None
+) -> DataFrame:
     """Each row of two different stations once for every network that lists both, with its ``network_id``.
 
     A hub is listed in every network, so trying all networks of a pair's start would take time quadratic in
-    the data. Only the networks of the end with fewer listings are tried.
+    the data. Only the networks of the end with fewer listings are tried. If ``n_stations`` bounds the rows of
+    ``stations`` and is small, the pairs are not shuffled.
     """
     start, end = ends
     members, counts = network_members(stations), network_counts(stations)
+    if n_stations is not None:
+        members, counts = broadcast_if_few(members, n_stations), broadcast_if_few(counts, n_stations)
     pairs = pairs.where(F.col(start) != F.col(end))
     pairs = skew_join(pairs, counts.toDF(start, "_at_start"), [start])
     pairs = skew_join(pairs, counts.toDF(end, "_at_end"), [end])

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.times import local_time
 from trackloom.operators.crawl_log import pending_pairs
+from trackloom.operators.keyed import pruned_by
 from trackloom.operators.pairs import assign_shards, locate_pairs, numbered_pairs, with_request_url
 from trackloom.operators.responses import CURRENT_TIER, latest_usable_responses
 from trackloom.schemas import LONG, PAIR, TEXT, record
-from trackloom.session import materialize
+from trackloom.session import materialize_and_count
 from trackloom.settings import CrawlSettings
 from trackloom.sources.datasets import Dataset, Written
 from trackloom.sources.page_stores import shard_stores
@@ -38,10 +39,12 @@ def reshard_cache(stations: DataFrame, store: DataFrame, settings: CrawlSettings
 
     The copies form the cache of a run with these settings. Bodies and the source stores stay as they are.
     """
-    kept = materialize(assign_shards(locate_pairs(latest_usable_responses(store), stations), settings))
+    located = locate_pairs(latest_usable_responses(store), stations)
+    kept, n_kept = materialize_and_count(assign_shards(located, settings))
     homes = kept.select("fetch_id", F.lit(CURRENT_TIER).alias("tier"), F.col("shard").alias("store_index"))
+    candidates = pruned_by(store.drop("tier", "store_index"), homes, n_kept, ["fetch_id"])
     # The hint keeps Spark from broadcasting the bodies, which are far larger than their size on disk.
-    moved = store.drop("tier", "store_index").join(homes.hint("merge"), "fetch_id")
+    moved = candidates.join(homes.hint("merge"), "fetch_id")
     stores = shard_stores(store.sparkSession, f"{folder}/cache")
     written = _replace_own_shards(stores, moved, settings, settings.own_shards)
     logger.info("Kept %d responses in %s", written.n_rows, written.folder)

@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.times import local_time
 from trackloom.operators.crawl_log import COUNTERS, Source, crawl_counters, is_success, recent_pairs
-from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_text
-from trackloom.operators.keyed import first_per_key, skew_join
+from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services
+from trackloom.operators.keyed import first_per_key
 from trackloom.operators.pairs import assign_shards, count_planned_pairs, locate_pairs, planned_per_shard
-from trackloom.operators.responses import choose_responses, chosen_pages
+from trackloom.operators.responses import choose_responses, chosen_texts
 from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks, with_station_names
-from trackloom.plans.shards import ShardFinalizer
-from trackloom.schemas import LOCAL_TIME, LOG_ENTRY, LONG, PAIR, SERVICE, SERVICE_KEY, TEXT, record
+from trackloom.plans.shards import APPEND_ORDER, ShardFinalizer, partial_dataset
+from trackloom.schemas import LOG_ENTRY, LONG, PAIR, SERVICE, SERVICE_KEY, TEXT, record
 from trackloom.session import materialize, materialize_and_count, side_by_side
 from trackloom.settings import CrawlSettings
 from trackloom.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
 
-_PARTIAL_ROW = record(SERVICE, shard_tag=TEXT, written_at=LOCAL_TIME, fetch_id=LONG, anchor_seq=LONG)
-_APPEND_ORDER = ["written_at", "fetch_id", "anchor_seq"]
 _SHARD_REPORT = record(shard_tag=TEXT, planned=LONG, **dict.fromkeys(COUNTERS, LONG))
 
 
@@ -40,7 +38,7 @@ class RouteCrawl:
         partial: Every service row appended so far, in one folder per shard.
         log: What each run did with each pair.
         final: Each shard's deduplicated rows as headed CSV.
-        report: The latest run's planned pairs and eight counters per shard.
+        report: Each shard's planned pairs, and the eight counters of its latest run.
     """
 
     def __init__(
@@ -49,16 +47,21 @@ class RouteCrawl:
         self.settings = settings
         self.rules = rules
         self._finalizer = ShardFinalizer(spark, folder)
-        self.partial = Dataset(spark, f"{folder}/partial", _PARTIAL_ROW, partition_by="shard_tag")
+        self.partial = partial_dataset(spark, folder)
         self.log = Dataset(spark, f"{folder}/log", record(LOG_ENTRY, shard_tag=TEXT))
         self.final = self._finalizer.final
-        self.report = Dataset(spark, f"{folder}/report", _SHARD_REPORT, "csv")
+        self.report = Dataset(spark, f"{folder}/report", _SHARD_REPORT, "csv", "shard_tag", gather=False)
 
     def run(self, stations: DataFrame, store: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
         """Visit, finalize and report; return the services of all shards with the ``fetch_id`` behind each."""
-        counters = crawl_counters(self.visit(stations, store, earlier_log), by=["shard_tag"])
-        report = planned_per_shard(stations, self.settings).join(counters, "shard_tag", "left").fillna(0)
-        side_by_side(stations.sparkSession, self.finalize, lambda: self.report.replace(report))
+        spark = stations.sparkSession
+        logged, planned = side_by_side(
+            spark,
+            lambda: self.visit(stations, store, earlier_log),
+            lambda: materialize(planned_per_shard(stations, self.settings)),
+        )
+        report = planned.join(crawl_counters(logged, by=["shard_tag"]), "shard_tag", "left").fillna(0)
+        side_by_side(spark, self.finalize, lambda: self.report.replace_partitions(report))
         return self.services()
 
     def visit(self, stations: DataFrame, store: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
@@ -66,44 +69,47 @@ class RouteCrawl:
 
         ``earlier_log`` is history from outside this folder. A pair without a response stays pending.
         """
-        visits = materialize(self._plan_visits(stations, store, earlier_log))
-        services, n_services = materialize_and_count(self._extract(visits.where(is_success()), stations, store))
+        visits, n_pages = materialize_and_count(self._plan_visits(stations, store, earlier_log), "has_page")
+        with_page = visits.where("has_page")
+        texts = chosen_texts(store, with_page.select("fetch_id", "shard_tag"), n_pages)
+        services, n_services = materialize_and_count(self._extract(texts, stations))
         if n_services:
             self.partial.append(services)
 
         counts = services.groupBy("fetch_id").agg(F.count("*").alias("rows_written"))
-        entries = skew_join(visits, counts, ["fetch_id"], "left").fillna({"rows_written": 0})
+        counted = with_page.join(counts, "fetch_id", "left")
+        entries = counted.unionByName(visits.where("NOT has_page"), allowMissingColumns=True).fillna(0, "rows_written")
         logged = self.log.append(entries.withColumn("logged_at", local_time(self.settings.now)))
         logger.info("Appended %d service rows and logged %d pairs", n_services, logged.n_rows)
         return self.log.read_written(logged)
 
+    def history(self, earlier_log: DataFrame | None = None) -> DataFrame:
+        """The log that runs in this folder wrote, together with any from outside it."""
+        own = self.log.read().select(*LOG_ENTRY.names)
+        return own if earlier_log is None else own.unionByName(earlier_log.select(*LOG_ENTRY.names))
+
     def finalize(self) -> None:
         """Replace the final CSV of this run's shards with their first row per train and pair."""
         own_rows = self.partial.read().where(F.col("shard_tag").isin(self.settings.own_shard_tags))
-        self._finalizer.run(own_rows, _APPEND_ORDER)
+        self._finalizer.run(own_rows, APPEND_ORDER)
 
     def services(self) -> DataFrame:
         """The first row per train and pair over all shards and runs."""
-        return unique_services(self.partial.read(), _APPEND_ORDER).select(*SERVICE.names, "fetch_id")
+        return unique_services(self.partial.read(), APPEND_ORDER).select(*SERVICE.names, "fetch_id")
 
     def _plan_visits(self, stations: DataFrame, store: DataFrame, earlier_log: DataFrame | None) -> DataFrame:
-        """This run's pairs that are skipped or have a response, with shard, ``source`` and ``fetch_id``."""
-        history = self.log.read().select(*LOG_ENTRY.names)
-        if earlier_log is not None:
-            history = history.unionByName(earlier_log.select(*LOG_ENTRY.names))
-        skipped = recent_pairs(history, self.settings).withColumn("skip", F.lit(Source.SKIPPED))
+        """This run's pairs that are skipped or have a response, with shard, ``source``, ``fetch_id``, ``has_page``."""
+        skipped = recent_pairs(self.history(earlier_log), self.settings).withColumn("skip", F.lit(Source.SKIPPED))
         outcomes = (
             choose_responses(store, self.settings)
             .join(skipped, PAIR, "full")
-            .selectExpr(*PAIR, "coalesce(skip, source) AS source", "if(skip IS NULL, fetch_id, NULL) AS fetch_id")
+            .selectExpr(*PAIR, "coalesce(skip, source) AS source", "fetch_id")
         )
-        return assign_shards(locate_pairs(outcomes, stations), self.settings)
+        return assign_shards(locate_pairs(outcomes, stations), self.settings).withColumn("has_page", is_success())
 
-    def _extract(self, visits: DataFrame, stations: DataFrame, store: DataFrame) -> DataFrame:
-        trains = extract_services(with_text(chosen_pages(store, visits)), self.rules)
-        unseen = first_per_key(trains, SERVICE_KEY, "anchor_seq")
-        tagged = skew_join(unseen, visits.select("fetch_id", "shard_tag"), ["fetch_id"], "left")
-        return with_station_names(tagged, stations).withColumn("written_at", local_time(self.settings.now))
+    def _extract(self, texts: DataFrame, stations: DataFrame) -> DataFrame:
+        unseen = first_per_key(extract_services(texts, self.rules), SERVICE_KEY, "anchor_seq")
+        return with_station_names(unseen, stations).withColumn("written_at", local_time(self.settings.now))
 
 
 @dataclass(frozen=True)
@@ -122,8 +128,8 @@ def rebuild_offline(
         raise ValueError("an offline rebuild replaces the whole service table, so it cannot run for one shard")
     planned = in_shared_networks(choose_responses(store, settings, offline=True), stations)
     choices, n_cached = materialize_and_count(planned.select("fetch_id", "source").distinct())
-    trains = unique_services(extract_services(with_text(chosen_pages(store, choices)), rules), ["anchor_seq"])
-    services = materialize(with_station_names(skew_join(trains, choices, ["fetch_id"], "left"), stations))
+    trains = unique_services(extract_services(chosen_texts(store, choices, n_cached), rules), ["anchor_seq"])
+    services = materialize(with_station_names(trains, stations))
 
     final = Dataset(stations.sparkSession, f"{folder}/services", SERVICE, "csv")
     written, n_planned = side_by_side(

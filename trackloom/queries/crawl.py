@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.analytics import crawl_health
 from trackloom.operators import crawl_log, pairs, responses
+from trackloom.plans.crawl_cycle import CrawlCycle
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
@@ -45,16 +46,23 @@ def route_crawl_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_offline(_stations(spark, data_dir), store, SETTINGS, scratch_folder(spark, "offline")).services
 
 
+def crawl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog, plan, crawl, merge and plan again in one folder, and follow each pair through it."""
+    cycle = CrawlCycle(spark, scratch_folder(spark, "cycle"), SETTINGS, _history(spark, data_dir))
+    return cycle.run(read_table(spark, data_dir, "form_pages"), read_pages(spark, data_dir, "page_store"))
+
+
 def timetable_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run catalog, route crawl, shard merge and stop export, and count the rows of what was published."""
     return TimetableRefresh(spark, data_dir, scratch_folder(spark, "refresh"), SETTINGS).run()
 
 
 def page_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File the caches of earlier runs as one store per shard, and read the last run's stores as text."""
+    """File the caches of the last run as one store per shard, and read those stores as text."""
     root = scratch_folder(spark, "earlier-stores")
     store = read_table(spark, data_dir, "page_store")
-    shard_stores(spark, root).replace(store.where(F.col("tier") == responses.OLD_TIER))
+    is_of_last_run = (F.col("tier") == responses.OLD_TIER) & (F.col("store_index") < SETTINGS.earlier_shards)
+    shard_stores(spark, root).replace(store.where(is_of_last_run))
     pages = with_decoded_body(read_earlier_stores(spark, root, SETTINGS.earlier_shards))
     return pages.select("fetch_id", *PAIR, "store_index", "n_bytes", "charset", "html")
 
