@@ -74,7 +74,8 @@ class DigestIndex:
         new.repartition(self.n_buckets, "digest").write.insertInto(self._table)
         firsts = first_per_key(_with_digests(docs, digest), ["digest"], F.asc_nulls_last("doc_id"))
         own = self.entries().where(F.col("load") == load)
-        return firsts.join(own.hint("merge"), "digest", "left_semi").select("row.*")
+        # Spark would move a semi join below the choice of first rows, and so send all copies of a text to one task.
+        return firsts.join(own.hint("merge"), "digest").select("row.*")
 
     def report(self, docs: DataFrame, digest: Column | None = None) -> DataFrame:
         """What became of each added document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.

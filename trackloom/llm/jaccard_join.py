@@ -83,7 +83,7 @@ class JaccardJoin:
         """The whole row with the smallest doc_id of each component. Null counts as largest; repeated rows as one."""
         firsts = self._with_firsts().where("identity = first").select("identity").distinct()
         rows = first_per_key(self._docs.select(F.struct("*").alias("row"), _identity()), ["identity"], "identity.hash")
-        return rows.join(firsts, "identity", "left_semi").select("row.*")
+        return rows.join(firsts.hint("merge"), "identity").select("row.*")
 
     def _describe(self, order_bits: int) -> DataFrame:
         """Every row's ``identity``, a unique ``node`` number, and the profile of its set."""
