@@ -37,9 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every credential, and count the characters anew. All documents stay."""
-    redacted = redact_secrets(docs, train_secret_scanner(bootstrap_findings(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in place of every credential, and move ``n_chars`` by as much as the text. All documents stay."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    scanner = train_secret_scanner(bootstrap_findings(docs))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), scanner)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
