@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, sample_rows
-from trackloom.llm import queries
+from trackloom.llm import language_id, queries
 from trackloom.llm.hashing import word_hashes
 from trackloom.llm.language_id import train_language_model, with_language
 from trackloom.llm.quality import gumbel_noise, kth_highest, resample_by_quality
@@ -46,7 +46,10 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert set(rows_of(queries.document_languages(spark, str(tmp_path)), "lang_pred")) == {"en"}
 
 
-def test_the_score_is_the_naive_bayes_posterior(spark):
+@pytest.mark.parametrize("stretch", [2, 1000])
+def test_the_score_is_the_naive_bayes_posterior(spark, monkeypatch, stretch):
+    monkeypatch.setattr(language_id, "CHUNK_BYTES", stretch)
+
     def ngrams(text: str) -> list[str]:
         plain = re.sub("[^a-zé]+", " ", f" {text.lower()} ")
         return [plain[i : i + n] for n in range(1, 5) for i in range(len(plain) - n + 1)]

@@ -47,17 +47,30 @@ def word_hashes(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[
 
 def _span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Read each span in blocks of eight bytes, and add up hashes of each block and its distance from the end."""
-    block_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     first_blocks = offsets_of((ends - starts + 7) >> 3)
     spans = owners_of(first_blocks)
     places = (starts - 8 * first_blocks[:-1])[spans] + 8 * np.arange(len(spans))
     bytes_left = ends[spans] - places
-    blocks = block_at[places] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
+    blocks = _blocks_of(data)[places] & _FIRST_BYTES[np.minimum(bytes_left, 8)]
     running = np.cumsum(mixed(mixed(blocks) + bytes_left.astype(np.uint64)))
     return np.diff(running[first_blocks[1:] - 1], prepend=np.uint64(0))
 
 
-def count_features(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], n_cells: int) -> np.ndarray:
+def edge_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A quick hash of each value's first and last eight bytes, for tables that compare the values themselves."""
+    blocks, starts, ends = _blocks_of(data.tobytes()), offsets[:-1], offsets[1:]
+    own_bytes = _FIRST_BYTES[np.minimum(ends - starts, 8)]
+    return (mixed(blocks[starts] & own_bytes) + (blocks[np.maximum(ends - 8, starts)] & own_bytes)) * CHAIN
+
+
+def _blocks_of(data: bytes) -> np.ndarray:
+    """For every position, the eight bytes from there on as one number."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
+def count_features(
+    rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], n_cells: int
+) -> np.ndarray:
     """How often ``cells_of`` names each of ``n_cells`` cells, over all rows of a frame with a ``text`` column.
 
     Each task counts into a vector of its own. The vectors are cut into stripes and added up stripe by stripe on
@@ -75,9 +88,9 @@ def count_features(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((_N_STRIPES, stripe_size), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                np.add.at(counts.ravel(), cells_of(batch[chunk]), 1)
+        for chunk in (batch[some] for batch in batches for some in chunks(batch["text"])):
+            for cells in cells_of(chunk):
+                np.add.at(counts.ravel(), cells, 1)
         yield packed({number: stripe for number, stripe in enumerate(counts) if stripe.any()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

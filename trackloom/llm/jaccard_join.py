@@ -12,6 +12,7 @@ not connected yet are compared. No filter loses a link; shingles are compared by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -89,8 +90,8 @@ class JaccardJoin:
         """Every row's ``identity``, a unique ``node`` number, and the profile of its set."""
         width = self._width
 
-        def buckets_of(batch: pa.RecordBatch) -> np.ndarray:
-            return top_bits(np.concatenate(shingle_sets(batch["text"], width)), order_bits)
+        def buckets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            yield top_bits(np.concatenate(shingle_sets(batch["text"], width)), order_bits)
 
         counts = count_features(self._docs.select(whole_text()), buckets_of, 2**order_bits).astype(np.float32)
         profiler = share(self._docs.sparkSession, Profiler(width, self._threshold, counts, float(np.median(counts))))
@@ -99,18 +100,21 @@ class JaccardJoin:
         return _stored(described.select("identity", F.monotonically_increasing_id().alias("node"), "profile.*"))
 
     def _shared_postings(self) -> DataFrame:
-        """One row per set and ``shingle`` of its prefix that another prefix has too.
-
-        Its ``reach`` bounds the overlap with any set that it meets there: what two sets share before that shingle
-        lies in both prefixes, so earlier shingles that no other prefix has are lost.
-        """
+        """One row per set and ``shingle`` of its prefix that another prefix has too, with its ``position`` there."""
         postings = self._sets.select("node", F.posexplode("prefix").alias("position", "shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
         shared = skew_join(postings, lists, ["shingle"])
+        return _stored(self._with_reach(shared.join(self._sets.select("node", "size", "suffix", "bitmap"), "node")))
+
+    def _with_reach(self, postings: DataFrame) -> DataFrame:
+        """Set each posting's ``reach``, the most overlap that a set met there can have, and drop hopeless ones.
+
+        What two sets share before the shingle on which they meet lies in both prefixes. So every earlier shingle
+        without a posting is lost.
+        """
         n_lost = F.col("position") + 1 - F.row_number().over(Window.partitionBy("node").orderBy("position"))
-        described = shared.join(self._sets.select("node", "size", "suffix", "bitmap"), "node")
-        reaching = described.withColumn("reach", F.col("size") - n_lost)
-        return _stored(reaching.where(self._suffices(F.col("reach"), F.col("size") + F.col("reach"))))
+        reaching = postings.withColumn("reach", F.col("size") - n_lost)
+        return reaching.where(self._suffices(F.col("reach"), F.col("size") + F.col("reach")))
 
     def _crowd_candidates(self) -> DataFrame:
         """Pairs of each set in a crowd with a few of its leaders: the sets in which a crowded shingle comes soonest."""
@@ -130,18 +134,10 @@ class JaccardJoin:
         """All pairs of sets with different ``root`` whose prefixes have as many matches as a link requires.
 
         The prefix that ends first in the global order shows all its shared shingles as matches, so the matches and
-        the longer suffix must make up the whole overlap. On each shingle the sets of the commonest root only wait
-        to be found, which spares a crowd from meeting itself.
+        the longer suffix must make up the whole overlap.
         """
-        per_root = postings.groupBy("shingle", "root").count()
-        commonest = F.max(F.struct("count", "root"))["root"].alias("commonest")
-        contested = per_root.groupBy("shingle").agg(commonest, F.count("*").alias("n_roots")).where("n_roots > 1")
-        in_turns = _stored(
-            skew_join(postings, contested, ["shingle"]).withColumn("turn", F.expr("if(root = commonest, -1, root)"))
-        )
-        waiting, probing = _side(in_turns, "left"), _side(in_turns.where("turn >= 0"), "right")
-        met = fan_out_join(waiting, probing, ["shingle"], "left_node", _POSTINGS_PER_LANE)
-        matches = met.where((F.col("left_turn") < F.col("right_turn")) & self._may_be_similar()).selectExpr(
+        met = self._meetings(postings).where(self._may_be_similar())
+        matches = met.selectExpr(
             "least(left_node, right_node) AS left_node",
             "greatest(left_node, right_node) AS right_node",
             "greatest(left_suffix, right_suffix) AS suffix",
@@ -151,6 +147,30 @@ class JaccardJoin:
         enough = self._suffices(F.col("count") + F.col("suffix"), F.col("both_sizes"))
         return counted.where(enough).select("left_node", "right_node")
 
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """Every two postings of one shingle with different ``root``, once, unless neither of them is an anchor.
+
+        An anchor has the reach for a set of its own size, as the smaller set of any link has. Documents that share
+        a long passage but too little else are no anchors, and a shingle's commonest root never meets itself. So
+        neither kind of crowd costs quadratic work.
+        """
+        per_root = postings.groupBy("shingle", "root").count()
+        commonest = F.max(F.struct("count", "root"))["root"].alias("commonest")
+        contested = per_root.groupBy("shingle").agg(commonest, F.count("*").alias("n_roots")).where("n_roots > 1")
+        roles = {
+            "turn": F.expr("if(root = commonest, -1, root)"),
+            "is_anchor": self._suffices(F.col("reach"), 2 * F.col("size")),
+        }
+        cast = _stored(self._with_reach(skew_join(postings, contested, ["shingle"])).withColumns(roles))
+
+        def met(left: str, right: str) -> DataFrame:
+            sides = _side(cast.where(left), "left"), _side(cast.where(right), "right")
+            return fan_out_join(*sides, ["shingle"], "left_node", _POSTINGS_PER_LANE)
+
+        once = "if(left_is_anchor, left_turn < right_turn, left_turn != right_turn)"
+        with_other_anchors = met("true", "is_anchor AND turn >= 0").where(once)
+        return with_other_anchors.unionByName(met("NOT is_anchor AND turn >= 0", "is_anchor AND turn < 0"))
+
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are links. Only their documents are shingled again, and each of them once."""
         pairs, n_pairs = materialize_as_table(candidates)

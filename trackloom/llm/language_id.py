@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trackloom.llm.batches import chunked_udf, run_starts, share, whole_text, with_fields
+from trackloom.llm.batches import CHUNK_BYTES, chunked_udf, run_starts, share, whole_text, with_fields
 from trackloom.llm.hashing import count_features, top_bits
 
 UNDETERMINED = "und"
@@ -44,12 +45,16 @@ class LanguageModel:
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The sparse matrix of each text's bucket counts, multiplied with the model's matrix."""
-        rows, buckets = _ngrams(texts, self.n_bits)
-        cells = np.sort(((rows << self.n_bits) | buckets).astype(np.min_scalar_type(len(texts) << self.n_bits)))
-        firsts = np.flatnonzero(run_starts(cells))
-        counts, cells = np.diff(firsts, append=len(cells)).astype(float), cells[firsts].astype(np.intp)
-        row_starts, buckets = np.flatnonzero(run_starts(cells >> self.n_bits)), cells & (2**self.n_bits - 1)
-        return np.column_stack([np.add.reduceat(counts * own[buckets], row_starts) for own in self.log_probabilities])
+        totals = np.zeros((len(self.languages), len(texts)))
+        for rows, buckets in _ngrams(texts, self.n_bits):
+            cells = np.sort(((rows << self.n_bits) | buckets).astype(np.min_scalar_type(len(texts) << self.n_bits)))
+            firsts = np.flatnonzero(run_starts(cells))
+            counts, cells = np.diff(firsts, append=len(cells)).astype(float), cells[firsts].astype(np.intp)
+            rows, buckets = cells >> self.n_bits, cells & (2**self.n_bits - 1)
+            row_starts = np.flatnonzero(run_starts(rows))
+            for total, log_probabilities in zip(totals, self.log_probabilities):
+                total[rows[row_starts]] += np.add.reduceat(counts * log_probabilities[buckets], row_starts)
+        return totals.T
 
 
 def train_language_model(docs: DataFrame, n_bits: int = 18, smoothing: float = 0.1) -> LanguageModel:
@@ -71,10 +76,9 @@ def train_language_model(docs: DataFrame, n_bits: int = 18, smoothing: float = 0
     languages = list(n_docs)
     n_bits = min(n_bits, (_MAX_CELLS // len(languages)).bit_length() - 1)
 
-    def cells_of(batch: pa.RecordBatch) -> np.ndarray:
-        rows, buckets = _ngrams(batch["text"], n_bits)
-        numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp)
-        return (numbers << n_bits)[rows] | buckets
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp) << n_bits
+        return (first_cells[rows] | buckets for rows, buckets in _ngrams(batch["text"], n_bits))
 
     counts = count_features(labelled, cells_of, len(languages) << n_bits).reshape(len(languages), -1) + smoothing
     log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -93,19 +97,26 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict(whole_text()), "lang_pred", "score")
 
 
-def _ngrams(texts: pa.Array, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and bucket of every n-gram, in lower case and with each run of ASCII non-letters as one space."""
+def _ngrams(texts: pa.Array, n_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and bucket of every n-gram, for a bounded stretch of characters at a time."""
+    all_rows, all_points = _plain_characters(texts)
+    for first in range(0, len(all_rows), CHUNK_BYTES):
+        stretch = slice(first, first + CHUNK_BYTES + _LONGEST_NGRAM - 1)
+        rows, points = all_rows[stretch], all_points[stretch]
+        hashes, found_rows, found_hashes = np.zeros(len(points), np.uint32), [], []
+        for last in (slice(place, place + CHUNK_BYTES) for place in range(_LONGEST_NGRAM)):
+            hashes = (hashes[: len(points[last])] + points[last]) * _MULTIPLIER
+            is_inside = rows[: len(hashes)] == rows[last]
+            found_rows.append(rows[last][is_inside])
+            found_hashes.append(hashes[is_inside])
+        yield np.concatenate(found_rows, dtype=np.intp), top_bits(np.concatenate(found_hashes), n_bits)
+
+
+def _plain_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and code point of every character, in lower case and with each run of ASCII non-letters as one space."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    rows = np.repeat(np.arange(len(padded)), list(map(len, padded)))
+    rows = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     is_gap = (points < 128) & ((points < ord("a")) | (points > ord("z")))
     is_kept = ~is_gap | run_starts(is_gap) | run_starts(rows)
-    points, rows = np.where(is_gap, np.uint32(ord(" ")), points)[is_kept], rows[is_kept]
-
-    hashes, all_rows, all_hashes = np.zeros(len(points) + 1, np.uint32), [], []
-    for last in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + points[last:]) * _MULTIPLIER
-        is_inside = rows[: len(hashes)] == rows[last:]
-        all_rows.append(rows[last:][is_inside])
-        all_hashes.append(hashes[is_inside])
-    return np.concatenate(all_rows), top_bits(np.concatenate(all_hashes), n_bits)
+    return rows[is_kept], np.where(is_gap, np.uint32(ord(" ")), points)[is_kept]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,9 +99,9 @@ def kth_highest(rows: DataFrame, column: str, k: int) -> float:
 def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarray:
     """For each bucket, the log of its probability in the target over that in the corpus, from one pass."""
 
-    def cells_of(batch: pa.RecordBatch) -> np.ndarray:
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         rows, buckets = _ngrams(batch["text"], n_bits)
-        return 2 * buckets + batch["is_target"].is_valid().to_numpy(zero_copy_only=False)[rows]
+        yield 2 * buckets + batch["is_target"].is_valid().to_numpy(zero_copy_only=False)[rows]
 
     texts = docs.select("doc_id", whole_text()).join(target, "doc_id", "left").drop("doc_id")
     outside, in_target = count_features(texts, cells_of, 2 << n_bits).reshape(-1, 2).T
