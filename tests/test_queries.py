@@ -13,7 +13,7 @@ from trackloom.queries.sql import stated_queries
 from trackloom.sources.csv_lines import NoFilesFound
 
 QUERIES = all_queries()
-FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 8}
+FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 11}
 
 
 @pytest.fixture(scope="module")
