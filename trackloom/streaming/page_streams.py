@@ -7,6 +7,7 @@ at which a page was fetched never matters; each job says what happens to a page
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -75,11 +76,12 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     known = record(known_page=LONG, known_fare=DOUBLE)
 
     def with_known_price(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = latest = state.getOption
+        latest = state.getOption
+        known_page, known_fare = latest or (None, math.nan)
         for part in parts:
             newest = max(zip(part["page_id"].tolist(), part["fare"].tolist()))
             latest = max(newest, latest or newest)
-            part["known_page"], part["known_fare"] = before or (None, None)
+            part["known_page"], part["known_fare"] = pd.array([known_page] * len(part), "Int64"), known_fare
             yield part
         state.update(latest)
 
