@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -17,14 +18,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trackloom.llm.batches import bytes_and_offsets, chunks, cut_at, offsets_of
+from trackloom.llm.batches import bytes_and_offsets, chunks, cut_at
+from trackloom.llm.hashing import edge_hashes, top_bits
 
 TOKEN_ID = np.dtype("<u4")
 
-# Texts are encoded this many bytes at a time, which spreads the cost of indexing the remembered words.
-ENCODE_BYTES = 2**23
+# Texts are encoded this many bytes at a time, which spreads the cost of extending the remembered words.
+ENCODE_BYTES = 2**22
 
 _REMEMBERED_BYTES = 2**26
+_SLOT_BITS = 23
 
 # What a byte can be at a word boundary. UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
 _LETTER, _ENDS_LETTERS, _NEVER_SPACE = 1, 2, 4
@@ -69,7 +72,7 @@ class TextEncoder:
 
     def __init__(
         self,
-        encode_each: Callable[[list[str]], list[Sequence[int]]],
+        encode_each: Callable[[list[str]], Iterable[list[int]]],
         n_ids: int,
         by_words: bool = True,
         end_id: int | None = None,
@@ -78,32 +81,50 @@ class TextEncoder:
         self.by_words = by_words
         self._encode_each = encode_each
         self._ending = b"" if end_id is None else np.array(end_id, TOKEN_ID).tobytes()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._memory: _WordMemory | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none of which may be null."""
-        ids = self._encode_by_words(texts) if self.by_words else pa.concat_arrays(self._encode_anew(texts))
+        ids = self._encode_by_words(texts) if self.by_words else self._encode_anew(texts)
         return pc.binary_join_element_wise(ids, self._ending, b"") if self._ending else ids
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        if self._memory is None or self._memory.n_bytes > _REMEMBERED_BYTES:
+            self._memory = _WordMemory()
         words, first_words = split_words(texts)
-        n_known = len(self._words)
-        # Codes are given in order of first appearance, so the remembered words keep theirs.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._encode_anew(self._words[n_known:])])
-        ids, word_offsets = bytes_and_offsets(self._ids.take(coded.indices[n_known:]))
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            # The words that were met first are, by and large, the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        ids, word_offsets = bytes_and_offsets(self._memory.ids_of(words, self._encode_anew))
         return cut_at(ids, word_offsets[first_words])
 
-    def _encode_anew(self, strings: pa.Array) -> list[pa.Array]:
-        encoded = (self._encode_each(strings[rows].to_pylist()) for rows in chunks(strings))
-        return [
-            cut_at(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))) for ids in encoded
-        ]
+    def _encode_anew(self, strings: pa.Array) -> pa.Array:
+        ids, offsets = array("I"), [0]
+        for rows in chunks(strings):
+            for own in self._encode_each(strings[rows].to_numpy(zero_copy_only=False).tolist()):
+                ids.fromlist(own)
+                offsets.append(len(ids))
+        return cut_at(np.array(ids, TOKEN_ID), np.array(offsets))
+
+
+class _WordMemory:
+    """Words with their ids, and a hash table that points to the latest word of each slot."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+
+    @property
+    def n_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word. One that differs from the word in its slot is encoded and takes the slot."""
+        slots = top_bits(edge_hashes(*bytes_and_offsets(words)), _SLOT_BITS)
+        places = self._slots[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        new = words.take(missed).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, encode(new.dictionary)])
+        places[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        return self._ids.take(places)
 
 
 def load_tokenizer(path: str, end_id: int | None = None) -> TextEncoder:
@@ -118,10 +139,10 @@ def load_tokenizer(path: str, end_id: int | None = None) -> TextEncoder:
     return TextEncoder(partial(_library_ids, tokenizer), n_ids, _splits_at_words(tokenizer), end_id)
 
 
-def _library_ids(tokenizer: Tokenizer, strings: list[str]) -> list[list[int]]:
+def _library_ids(tokenizer: Tokenizer, strings: list[str]) -> Iterator[list[int]]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    return (encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
