@@ -8,6 +8,7 @@ at its root, so a piece of n bytes takes O(n log n) steps, even if it is a megab
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -39,8 +40,8 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
         pieces_of = regex.compile(pattern)
 
-        def encode_each(texts: list[str]) -> list[list[int]]:
-            return [[id for piece in pieces_of.findall(text) for id in merge(piece.encode(), ranks)] for text in texts]
+        def encode_each(texts: list[str]) -> Iterator[list[int]]:
+            return ([id for piece in pieces_of.findall(text) for id in merge(piece.encode(), ranks)] for text in texts)
 
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
@@ -60,6 +61,16 @@ class ByteBpe:
         tokens = self._tokens
         return chunked_udf(lambda encoded: _decode(encoded, tokens.value), "binary")(F.col(ids))
 
+    def round_trip(self, text: str = "text") -> Column:
+        """A struct of each text's ``ids`` and the bytes ``decoded`` from them, by one Python worker instead of two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, _decode(ids, tokens.value)], ["ids", "decoded"])
+
+        return chunked_udf(there_and_back, "ids binary, decoded binary", ENCODE_BYTES)(whole_text(text))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file, whose lines hold a token in Base64 and its rank."""

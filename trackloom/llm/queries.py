@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.llm.batches import with_fields
 from trackloom.llm.byte_bpe import ByteBpe, read_ranks
 from trackloom.llm.exact_dedup import DigestIndex, text_digest
 from trackloom.llm.jaccard_join import JaccardJoin
@@ -74,12 +75,11 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a multilingual byte vocabulary and decode it again; checksums of both."""
     bpe = ByteBpe(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
+    return with_fields(_documents(spark, data_dir), bpe.round_trip("text"), "ids", "decoded").select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
