@@ -57,7 +57,8 @@ class DigestIndex:
     def unseen(self, docs: DataFrame, digest: Column | None = None) -> DataFrame:
         """Each ``digest`` of the documents that the index lacks, with their smallest doc_id as ``keep_id``."""
         firsts = _with_digests(docs, digest).groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        return firsts.join(self.entries().hint("merge"), "digest", "left_anti")
+        # While the index is small, Spark would join before grouping, and so send all copies of a text to one task.
+        return materialize_as_table(firsts)[0].join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame, load: str, digest: Column | None = None) -> DataFrame:
         """Record a load's new texts, and return one whole row of ``docs`` for each: the one with the smallest doc_id.
