@@ -68,8 +68,8 @@ def test_a_prefix_grows_only_while_that_saves_candidates():
 
 def copy_families(draw: random.Random) -> list[tuple[int, str]]:
     """Chains and crowds of lightly edited texts from a small vocabulary, many of them near any threshold."""
-    texts = []
-    for n_words, n_copies, is_chain in [(4, 9, True), (20, 40, True), (60, 120, False), (90, 60, True), (900, 12, True)]:
+    texts, families = [], [(4, 9, True), (20, 40, True), (60, 120, False), (90, 60, True), (900, 12, True)]
+    for n_words, n_copies, is_chain in families:
         words = prose(draw, n_words, vocabulary=40)
         for _ in range(n_copies):
             copy = list(words)

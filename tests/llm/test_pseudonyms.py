@@ -58,7 +58,8 @@ SAME_DAY = {
     "27 March 1985": "%d %B %Y",
 }
 LOOK_ALIKES = """4111111111111112 x4111111111111111 0.4111111111111111 2023-02-30 1899-12-31 13/13/2020 1.2.3.4.5
-    256.1.1.1 000-12-3456 666-12-3456 123-00-4567 GB00WEST12345698765432 a@b 12345 1,299.00 0000-00-00 99999999999999999999"""
+    256.1.1.1 000-12-3456 666-12-3456 123-00-4567 GB00WEST12345698765432 a@b 12345 1,299.00
+    0000-00-00 99999999999999999999"""
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def values() -> dict[str, list[str]]:
     draw = random.Random(1)
     return {
         "email": [f"Ann_{n}.lee@mail.example.com" for n in range(100)],
-        "iban": list(filter(passes_iban_check, (f"DE{n % 97 + 2:02d}{n:018d}" for n in draw.sample(range(10**9), 9999)))),
+        "iban": list(filter(passes_iban_check, (f"DE{n % 97 + 2:02d}{n * 7919:018d}" for n in range(9999)))),
         "card": list(filter(passes_luhn, (f"4{n:0{draw.choice([12, 15, 18])}d}" for n in range(1000)))),
         "ssn": [f"{area:03d}-{area % 99 + 1:02d}-0001" for area in range(1, 900) if area != 666],
         "phone": [f"+1 (017) 555-{n:04d}" for n in range(100)],
