@@ -193,7 +193,7 @@ def test_a_friday_journey_can_go_on_on_monday(table):
         ride(2, 3, "3", price_3rd_rs=4.0),
     )
     options = journey_options(rows, table("stations", *listed(1, 2, 3))).where("n_changes = 1")
-    hours = [(day, arrival // 3600, fare) for day, arrival, fare in rows_of(options, "day_of_week", "arrival_s", "fare")]
+    hours = rows_of(options.selectExpr("day_of_week", "arrival_s / 3600", "fare"))
     assert hours == [(1, 33, 6.5), (2, 33, 6.5), (3, 33, 6.5), (4, 33, 6.5), (5, 81, 6.5)]
 
 

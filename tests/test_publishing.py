@@ -168,7 +168,8 @@ class TestFeed:
     SETTINGS = FeedSettings(NOW.date())
 
     def test_trips_fares_and_what_is_left_out(self, spark, tmp_path):
-        calls = [("", "23:50", "station  1"), ("--", None, "STATION 22"), ("23:59", "00:02", "STATON 333"), ("", "", "")]
+        calls = [("", "23:50", "station  1"), ("--", None, "STATION 22"), ("23:59", "00:02", "STATON 333")]
+        calls.append(("", "", ""))
         night_run = {"leaves": "23:00:00", "arrives": "00:30:00", "end_arrival_time": "01:00:00"}
         rows = [
             ride(1, 333, "7", frequency="Weekends", price_3rd_rs=40.0, written_at=ago(days=2)),

@@ -98,7 +98,7 @@ def test_rows_per_page(ask):
 
 
 def test_table_cells(ask):
-    page = {"page_id": 1, "html": "<table><tr><th>Arrival Time<tr><td> a <td><table><tr><td>b<td>c</table>d<td></table>"}
+    page = {"page_id": 1, "html": "<table><tr><th>Arrival Time<tr><td> a <td><table><tr><td>b<td>c</table>d<td>"}
     assert ask("table_cells", stop_pages=[page, page, {"html": "<table><tr><td>no heading"}, {}]) == [
         (1, 1, []),
         (1, 2, ["a", "b c d", ""]),
@@ -145,7 +145,8 @@ def test_extraction_quality(ask):
 
 
 def test_service_profile(ask):
-    rows = [ride(1, 2, "07", train_name=""), ride(1, 3, "7", train_name="É\U0001f686"), ride(1, 3, "7", price_1st_rs=0.0)]
+    rows = [ride(1, 2, "07", train_name=""), ride(1, 3, "7", train_name="É\U0001f686")]
+    rows.append(ride(1, 3, "7", price_1st_rs=0.0))
     profile = {name: tuple(figures) for name, *figures in ask("service_profile", service_rows=rows)}
     assert len(profile) == 21
     assert [profile[name] for name in ("train_no", "train_name", "end_station_id", "price_1st_rs", "frequency")] == [
