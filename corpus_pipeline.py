@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop junk and copies, remove secrets, tokenize and pack.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of input tables. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever their names. Only ``doc_id`` and
+``text`` decide anything, texts are read whole however long they are, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,24 +21,36 @@ from trackloom.session import materialize_as_table, scratch_folder
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled as good."""
+    """Keep the documents that importance resampling draws towards those labelled as good.
+
+    A null or blank text goes. Repeated rows stay or go together, and a row without a doc_id is judged like any other.
+    """
     whole_rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     drawn = resample_by_quality(whole_rows, read_corpus_table(spark, sf_dir, "labels"), columns=["document"])
     return drawn.where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest doc_id."""
+    """Of texts that differ only in their runs of white space, keep one row with the smallest doc_id.
+
+    A null text equals the empty one, and a null doc_id counts as the largest.
+    """
     return DigestIndex(spark, scratch_folder(spark, "digests")).add(docs, "corpus")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that chains of 80% equal five-word shingles connect, keep the one with the smallest doc_id."""
+    """Of documents that chains of 80% equal five-word shingles connect, keep one row with the smallest doc_id.
+
+    A null or blank text is connected with nothing and stays. Repeated rows become one, and a null doc_id is largest.
+    """
     return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every credential, and move ``n_chars`` by as much as the text. All documents stay."""
+    """Put a marker in place of every credential, and move ``n_chars`` by as much as the text.
+
+    Every row stays, repeated ones too, and so does every null.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     scanner = train_secret_scanner(bootstrap_findings(docs))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), scanner)
@@ -45,7 +58,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the documents: one row per piece, with its ``ids``, their checksum and their place."""
+    """Tokenize and pack the documents: one row per piece, with its ``ids``, their checksum and their place.
+
+    Every row is packed, repeated or without a doc_id. A null or empty text is one piece that holds the end id.
+    """
     pieces = cut_into_pieces(docs, sequence_encoder(), SEQUENCE_LENGTH)
     return pack_pieces(pieces, SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_ROWS, document_table, sample_rows
+from tests.llm.corpus import ODD_ROWS, document_table, documents, sample_rows
 from tests.llm.test_packing import count_sound_sequences
 from trackloom.llm.tokenizing import tokenizer_file
 
@@ -56,6 +57,29 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, tmp_path)
     assert count_sound_sequences(docs, 2048) > 100
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality", [(7, None), (-3, ""), (2**40, " \t\r\n"), (None, None)]),
+        ("exact_dedup", [(7, None), (1, "twice"), (None, None)]),
+        ("near_dedup", [(1, "twice")]),
+        ("secrets", []),
+    ],
+)
+def test_a_stage_on_odd_rows(spark, tmp_path, name, dropped):
+    write_corpus(tmp_path, ODD_ROWS, pa.table({"doc_id": [1, None, 5], "quality": [1, 0, None]}))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert Counter(result) <= Counter(docs.collect())
+    assert Counter(row[:2] for row in result) == Counter(ODD_ROWS) - Counter(dropped)
+
+
+def test_the_last_stage_packs_every_odd_row(spark):
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), "")
+    assert Counter(rows_of(placed.where("piece = 0"), "doc_id")) == Counter(id for id, _ in ODD_ROWS)
+    assert count_sound_sequences(placed, 2048) > 50
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     write_corpus(tmp_path, [], pq.read_table(f"{sample_dir}/labels.parquet")[:0])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
