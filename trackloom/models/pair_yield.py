@@ -17,7 +17,7 @@ from trackloom.models.store import ModelStore
 from trackloom.operators.crawl_log import has_pair, is_success
 from trackloom.operators.keyed import first_per_key, skew_join
 from trackloom.operators.pairs import member_pairs
-from trackloom.operators.stations import network_members
+from trackloom.operators.stations import in_shared_networks, network_members
 from trackloom.schemas import PAIR
 from trackloom.session import materialize
 
@@ -38,9 +38,20 @@ def pair_features(stations: DataFrame, log: DataFrame) -> DataFrame:
     Features draw on training pairs only, and on neither direction of the pair itself, so a labelled pair looks
     to the model just as an unvisited one will. A pair in several networks is judged within the lowest.
     """
-    planned = member_pairs(network_members(stations)).withColumn("is_test", is_test_pair(PAIR))
-    listings = materialize(skew_join(planned, pair_labels(log), PAIR, "left"))
-    profiles = materialize(_station_profiles(listings.where(_IS_TRAINING)))
+    _, features_of_plan = _labelled_and_planned(stations, log)
+    return features_of_plan
+
+
+def _labelled_and_planned(stations: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The features of the labelled pairs and of all planned ones. The latter, far more, are never stored."""
+    labels, is_test = materialize(pair_labels(log)), is_test_pair(PAIR)
+    labelled = materialize(in_shared_networks(labels, stations).withColumn("is_test", is_test))
+    planned = skew_join(member_pairs(network_members(stations)), labels, PAIR, "left").withColumn("is_test", is_test)
+    profiles = materialize(_station_profiles(labelled.where(_IS_TRAINING)))
+    return _with_features(labelled, profiles), _with_features(planned, profiles)
+
+
+def _with_features(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     pairs = first_per_key(listings, PAIR, "network_id")
     for end in ("start", "end"):
         at_end = profiles.toDF("network_id", f"{end}_id", f"{end}_served", f"{end}_unserved")
@@ -109,16 +120,16 @@ def learn_pair_yield(stations: DataFrame, log: DataFrame, store: ModelStore) ->
 
     Until pairs with and without trains have both been seen, nothing is saved and every score is one half.
     """
-    described = materialize(pair_features(stations, log))
+    labelled, planned = _labelled_and_planned(stations, log)
+    labelled = materialize(labelled)
     label = F.col("has_trains").cast("double")
     has_both_labels = F.min(label) < F.max(label)
-    training = described.where(_IS_TRAINING).withColumns({"label": label, "features": array_to_vector("features")})
+    training = labelled.where(_IS_TRAINING).withColumns({"label": label, "features": array_to_vector("features")})
     if not training.agg(has_both_labels).first()[0]:
-        return described.drop("features").withColumn("score", F.lit(0.5))
+        return planned.drop("features").withColumn("score", F.lit(0.5))
 
     model = LogisticRegression(maxIter=15, regParam=0.001).fit(training)
-    scored = score_pairs(model, described)
-    tested = scored.where("is_test AND has_trains IS NOT NULL").withColumn("label", label)
+    tested = score_pairs(model, labelled).where("is_test AND has_trains IS NOT NULL").withColumn("label", label)
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
     store.save(model, tested.agg(F.count("*").alias("n_test"), F.when(has_both_labels, area).alias("area_under_roc")))
-    return scored
+    return score_pairs(model, planned)
