@@ -103,14 +103,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, configure, monkeyp
     assert_same_rows(join.components(), [(id, len(sets[id]), component[id]) for id in sets])
 
 
-def test_a_crowd_of_near_copies_is_verified_in_linear_work_and_one_whole_row_stays(spark, monkeypatch):
-    n_verified, verified = [], JaccardJoin._verified
+@pytest.fixture
+def n_verified(monkeypatch) -> list[int]:
+    """How many pairs each verification of a join was given."""
+    counts, verified = [], JaccardJoin._verified
 
     def counted(join: JaccardJoin, candidates):
-        n_verified.append(candidates.count())
+        counts.append(candidates.count())
         return verified(join, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_verified_in_linear_work_and_one_whole_row_stays(spark, n_verified):
     text = " ".join(prose(random.Random(4), 80))
     crowd = [(id, f"{text} copy{id}") for id in range(10, 3000)]
     docs = documents(spark, [*crowd, crowd[0], (None, text), (11, "apart"), (5, None), (6, None), (None, "")])
@@ -134,3 +140,12 @@ def test_neither_two_crowds_nor_a_shared_passage_meet_pair_by_pair(spark, monkey
     components = rows_of(JaccardJoin(documents(spark, crowds + quoting)).components(), "doc_id", "component_id")
     assert components == [(id, id % 2 if id < 2000 else id) for id in range(4000)]
     assert sum(n_meetings) < 4000
+
+
+def test_a_crowd_whose_original_is_missing_is_verified_in_linear_work(spark, n_verified):
+    draw, rows = random.Random(5), []
+    for id in range(1500):
+        changed = draw.sample(range(3, 147), 1 + (id % 3 > 0))
+        rows.append((id, " ".join(f"own{id}-{n}" if n in changed else f"w{n}" for n in range(150))))
+    components = JaccardJoin(documents(spark, rows), 3, 0.9).components()
+    assert set(rows_of(components, "component_id")) == {0} and sum(n_verified) <= 6 * len(rows)

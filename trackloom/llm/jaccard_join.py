@@ -29,9 +29,9 @@ from trackloom.session import materialize_as_table, no_rows
 
 _LINKS = "left_node long, right_node long, n_common long, n_either long"
 
-# A shingle in more prefixes than this marks a crowd. Each of its documents first tries so many of its leaders.
+# A shingle in more prefixes than this marks a crowd. Each of its documents first tries so many likely partners.
 _CROWD = 8
-_LEADERS_TRIED = 3
+_PARTNERS_TRIED = 3
 _POSTINGS_PER_LANE = 512
 
 
@@ -69,7 +69,7 @@ class JaccardJoin:
 
         A crowd of near copies has very many links; :meth:`components` does without them.
         """
-        links = self._verified(self._candidates(self._postings.withColumn("root", F.col("node"))))
+        links = self._verified(self._candidates(self._contested(self._postings.withColumn("root", F.col("node")))))
         for side in ("left", "right"):
             ids = self._sets.select("node", "identity.doc_id").toDF(f"{side}_node", f"{side}_id")
             links = skew_join(links, ids, [f"{side}_node"])
@@ -116,27 +116,42 @@ class JaccardJoin:
         reaching = postings.withColumn("reach", F.col("size") - n_lost)
         return reaching.where(self._suffices(F.col("reach"), F.col("size") + F.col("reach")))
 
-    def _crowd_candidates(self) -> DataFrame:
+    def _roots(self) -> DataFrame:
+        """A ``root`` for each linked ``node``. Only the last step must be complete; the others spare it work."""
+        roots = self._merged(no_rows(self._sets.sparkSession, "node long, root long"), self._with_leaders())
+        contested = self._contested(_with_roots(self._postings, roots))
+        loose = contested.where("is_anchor AND turn >= 0").groupBy("shingle").count()
+        if not loose.where(F.col("count") > _POSTINGS_PER_LANE).isEmpty():
+            # A crowd without a typical member: its sets are close to a few of the others each.
+            roots = self._merged(roots, self._likeliest(self._meetings(contested)))
+            contested = self._contested(_with_roots(self._postings, roots))
+        return self._merged(roots, self._candidates(contested))
+
+    def _merged(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
+        return _stored(component_roots(roots.union(self._verified(candidates).select("left_node", "right_node"))))
+
+    def _with_leaders(self) -> DataFrame:
         """Pairs of each set in a crowd with a few of its leaders: the sets in which a crowded shingle comes soonest."""
         crowded = self._postings.where(F.col("n_sets") > _CROWD)
         leaders = first_per_key(crowded, ["shingle"], "position", F.desc("size"), "node")
         met = skew_join(_side(crowded, "left"), _side(leaders, "right"), ["shingle"])
-        pairs = (
-            met.where((F.col("left_node") != F.col("right_node")) & self._may_be_similar())
-            .groupBy("left_node", "right_node", _least_difference().alias("difference"))
-            .count()
-        )
-        likeliest = Window.partitionBy("left_node").orderBy("difference", F.desc("count"), "right_node")
-        tried = pairs.withColumn("turn", F.row_number().over(likeliest)).where(F.col("turn") <= _LEADERS_TRIED)
-        return tried.select("left_node", "right_node")
+        return self._likeliest(met.where("left_node != right_node"))
+
+    def _likeliest(self, met: DataFrame) -> DataFrame:
+        """Each set with a few of those that it met: of each of some random lots, the one with the closest bitmap."""
+        both_ways = F.expr("stack(2, left_node, right_node, right_node, left_node) AS (node, other)")
+        offers = met.where(self._may_be_similar()).select(_least_difference().alias("difference"), both_ways)
+        lots = offers.groupBy("node", F.pmod(F.xxhash64("other"), F.lit(_PARTNERS_TRIED)))
+        chosen = lots.agg(F.min_by("other", "difference").alias("other"))
+        return chosen.selectExpr("least(node, other) AS left_node", "greatest(node, other) AS right_node").distinct()
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """All pairs of sets with different ``root`` whose prefixes have as many matches as a link requires.
+    def _candidates(self, contested: DataFrame) -> DataFrame:
+        """All pairs of sets with different roots whose prefixes have as many matches as a link requires.
 
         The prefix that ends first in the global order shows all its shared shingles as matches, so the matches and
-        the longer suffix must make up the whole overlap.
+        the longer suffix must make up the whole overlap. Each shingle added to the prefixes thus demands one more.
         """
-        met = self._meetings(postings).where(self._may_be_similar())
+        met = self._meetings(contested).where(self._may_be_similar())
         matches = met.selectExpr(
             "least(left_node, right_node) AS left_node",
             "greatest(left_node, right_node) AS right_node",
@@ -147,12 +162,11 @@ class JaccardJoin:
         enough = self._suffices(F.col("count") + F.col("suffix"), F.col("both_sizes"))
         return counted.where(enough).select("left_node", "right_node")
 
-    def _meetings(self, postings: DataFrame) -> DataFrame:
-        """Every two postings of one shingle with different ``root``, once, unless neither of them is an anchor.
+    def _contested(self, postings: DataFrame) -> DataFrame:
+        """The postings of shingles that have more than one ``root``, each with its ``turn`` and ``is_anchor``.
 
-        An anchor has the reach for a set of its own size, as the smaller set of any link has. Documents that share
-        a long passage but too little else are no anchors, and a shingle's commonest root never meets itself. So
-        neither kind of crowd costs quadratic work.
+        The turn is the root, or -1 for the shingle's commonest. An anchor has the reach for a set of its own size,
+        as the smaller set of any link has. Documents that share a long passage but too little else are no anchors.
         """
         per_root = postings.groupBy("shingle", "root").count()
         commonest = F.max(F.struct("count", "root"))["root"].alias("commonest")
@@ -161,10 +175,16 @@ class JaccardJoin:
             "turn": F.expr("if(root = commonest, -1, root)"),
             "is_anchor": self._suffices(F.col("reach"), 2 * F.col("size")),
         }
-        cast = _stored(self._with_reach(skew_join(postings, contested, ["shingle"])).withColumns(roles))
+        return _stored(self._with_reach(skew_join(postings, contested, ["shingle"])).withColumns(roles))
+
+    def _meetings(self, contested: DataFrame) -> DataFrame:
+        """Every two postings of one shingle that have different roots and an anchor among them, once.
+
+        Neither join has the commonest root on both sides, or postings that are no anchors.
+        """
 
         def met(left: str, right: str) -> DataFrame:
-            sides = _side(cast.where(left), "left"), _side(cast.where(right), "right")
+            sides = _side(contested.where(left), "left"), _side(contested.where(right), "right")
             return fan_out_join(*sides, ["shingle"], "left_node", _POSTINGS_PER_LANE)
 
         once = "if(left_is_anchor, left_turn < right_turn, left_turn != right_turn)"
@@ -203,10 +223,7 @@ class JaccardJoin:
 
     def _with_firsts(self) -> DataFrame:
         """Every row's identity and size, with the identity of the ``first`` row of its component."""
-        crowds = _stored(component_roots(self._verified(self._crowd_candidates()).select("left_node", "right_node")))
-        other_links = self._verified(self._candidates(_with_roots(self._postings, crowds)))
-        roots = component_roots(crowds.union(other_links.select("left_node", "right_node")))
-        rows = _stored(_with_roots(self._with_representatives(), roots).select("identity", "size", "root"))
+        rows = _stored(_with_roots(self._with_representatives(), self._roots()).select("identity", "size", "root"))
         first = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity")).alias("first")
         firsts = rows.where(F.isnotnull("root")).groupBy("root").agg(first)
         return skew_join(rows, firsts, ["root"], "left").withColumn("first", F.coalesce("first", "identity"))
