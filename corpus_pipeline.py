@@ -25,9 +25,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or blank text goes. Repeated rows stay or go together, and a row without a doc_id is judged like any other.
     """
-    whole_rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    drawn = resample_by_quality(whole_rows, read_corpus_table(spark, sf_dir, "labels"), columns=["document"])
-    return drawn.where("kept").select("document.*")
+    return resample_by_quality(docs, read_corpus_table(spark, sf_dir, "labels")).documents
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_languages_of_odd_rows(spark):
 
 def test_resampling_keeps_good_documents_and_drops_junk_whose_labels_it_never_saw(spark, sample_dir):
     docs, labels = (queries.read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    drawn = resample_by_quality(docs, labels.where("doc_id % 3 != 0"), columns=["doc_id"])
+    drawn = resample_by_quality(docs, labels.where("doc_id % 3 != 0")).scores
     shares = drawn.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))
     (_, junk), (_, good) = rows_of(shares)
     assert drawn.count() == docs.count() and good >= 0.98 and junk <= 0.1
@@ -91,11 +91,10 @@ def test_the_draw_is_the_top_k_of_the_keys_however_rows_are_partitioned(spark):
     draw = random.Random(2)
     docs = documents(spark, [(id, " ".join(prose(draw, 30))) for id in range(200)])
     labels = spark.createDataFrame([(id, 1) for id in range(60)], LABELS)
-    first, second = (
-        rows_of(resample_by_quality(rows, labels, k=50, max_target_docs=20), "sampling_key", "kept", "doc_id")
-        for rows in (docs, docs.coalesce(1))
-    )
+    draws = [resample_by_quality(rows, labels, k=50, max_target_docs=20) for rows in (docs, docs.coalesce(1))]
+    first, second = (rows_of(drawn.scores, "sampling_key", "kept", "doc_id") for drawn in draws)
     assert first == second and [kept for _, kept, _ in first] == [False] * 150 + [True] * 50
+    assert rows_of(draws[0].documents, "doc_id") == sorted(id for *_, id in first[150:])
 
 
 def test_gumbel_keys_draw_in_proportion_to_the_weights(spark):
@@ -112,11 +111,13 @@ def test_the_kth_highest_counts_ties_and_skips_nulls(spark):
 
 @pytest.mark.parametrize("labels", [[], [(id, 1) for id, _ in ODD_ROWS] + [(0, None), (99, 0), (1, 0)]])
 def test_without_any_bad_document_every_text_is_kept(spark, labels):
-    drawn = resample_by_quality(documents(spark, ODD_ROWS), spark.createDataFrame(labels, LABELS))
-    assert sorted(drawn.columns) == sorted(["doc_id", "text", *CLASHING, "sampling_key"])
-    found = [(row.doc_id, row.text, row.kept) for row in drawn.collect()]
-    assert Counter(found) == Counter((id, text, bool(text and text.strip())) for id, text in ODD_ROWS)
+    docs = documents(spark, ODD_ROWS)
+    drawn = resample_by_quality(docs, spark.createDataFrame(labels, LABELS))
+    found = rows_of(drawn.scores, "doc_id", "kept")
+    assert Counter(found) == Counter((id, bool(text and text.strip())) for id, text in ODD_ROWS)
+    assert Counter(drawn.documents.collect()) == Counter(row for row in docs.collect() if row.text and row.text.strip())
 
 
 def test_resampling_no_documents(spark):
-    assert resample_by_quality(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS)).collect() == []
+    drawn = resample_by_quality(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS))
+    assert drawn.scores.collect() == drawn.documents.collect() == []

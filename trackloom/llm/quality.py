@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from trackloom.operators.keyed import skew_join
 from trackloom.operators.ordering import GroupOrder
 from trackloom.session import materialize, materialize_as_table
 
-RESULT_COLUMNS = ["log_weight", "sampling_key", "kept"]
-
 # Runs of letters and digits are words, and so are runs of punctuation.
 _BYTE_CLASSES = bytes(0 if byte in WHITE_SPACE else 1 + (byte >= 128 or chr(byte).isalnum()) for byte in range(256))
 _REPEATED_WORD = np.uint64(1)
@@ -36,27 +35,39 @@ _HELD_OUT_ONE_IN = 4
 _STEPS_PER_UNIT = 32
 
 
+@dataclass(frozen=True)
+class Draw:
+    """The outcome of resampling.
+
+    Attributes:
+        scores: Every document's ``doc_id``, ``log_weight``, Gumbel ``sampling_key``, and whether it is ``kept``.
+        documents: The whole rows that are kept. They are weighed again as they are read, so no text is ever stored
+            or shuffled.
+    """
+
+    scores: DataFrame
+    documents: DataFrame
+
+
 def resample_by_quality(
     docs: DataFrame,
     labels: DataFrame,
     k: int | None = None,
-    columns: list[str] | None = None,
     max_target_docs: int = 200_000,
     n_bits: int = 16,
     seed: int = 0,
-) -> DataFrame:
-    """Every document with its ``log_weight``, its Gumbel ``sampling_key``, and whether the draw ``kept`` it.
+) -> Draw:
+    """Weigh every whole ``text`` and draw ``k`` documents.
 
     A text that is null or only white space has no weight and is never kept. Rows with the same doc_id and text get
     the same key, and all rows that tie with the k-th are kept. A doc_id counts as good if most of its labels say
-    so; labels with a null or an unknown doc_id are ignored. Without a target, all weights are equal. Columns with
-    the three new names are replaced.
+    so; labels with a null or an unknown doc_id are ignored. Without a target, all weights are equal. Other columns
+    play no part, whatever their names, and no documents give no rows.
 
     Args:
         labels: ``doc_id`` and ``quality``, 1 for good and 0 for bad, for some of the documents.
         k: How many to draw. By default as many as outweigh the cut that best separates good from bad among the
             labelled documents outside the target, so a clean corpus loses nothing.
-        columns: The columns of ``docs`` to return, by default all. They are stored once, with the weights.
         max_target_docs: The target model is fitted to a sample of at most this many good doc_ids, which are
             broadcast. The raw model, the cut and the draw cover all rows.
         n_bits: N-grams are hashed into ``2**n_bits`` buckets.
@@ -68,20 +79,22 @@ def resample_by_quality(
     target = F.broadcast(materialize(sample.select("doc_id", F.lit(True).alias("is_target"))))
 
     log_ratios = share(docs.sparkSession, _fit_log_ratios(docs, target, n_bits))
-    weigh = chunked_udf(lambda texts: _log_weights(texts, log_ratios.value, n_bits), "double")
-    carried = (docs[f"`{name}`"] for name in columns or docs.drop(*RESULT_COLUMNS).columns)
-    weighted, _ = materialize_as_table(
-        docs.select(F.struct(*carried).alias("row"), "doc_id", weigh(whole_text()).alias("log_weight"))
-    )
+    weight = chunked_udf(lambda texts: _log_weights(texts, log_ratios.value, n_bits), "double")(whole_text())
+    weighted, _ = materialize_as_table(docs.select("doc_id", weight.alias("log_weight")))
     if k is None:
         cut = _best_cut(skew_join(weighted, verdicts.join(target, "doc_id", "left"), ["doc_id"]))
         k = weighted.where(F.col("log_weight") >= cut).count()
-    keyed = weighted.withColumn("sampling_key", F.col("log_weight") + gumbel_noise(seed, "doc_id", "log_weight"))
-    kept = F.coalesce(F.col("sampling_key") >= kth_highest(keyed, "sampling_key", k), F.lit(False))
-    return keyed.select("row.*", "log_weight", "sampling_key", kept.alias("kept"))
+
+    def key_of(log_weight: Column) -> Column:
+        return log_weight + gumbel_noise(seed, "doc_id", log_weight)
+
+    keyed = weighted.withColumn("sampling_key", key_of(F.col("log_weight")))
+    lowest_kept = kth_highest(keyed, "sampling_key", k)
+    scores = keyed.withColumn("kept", F.coalesce(F.col("sampling_key") >= lowest_kept, F.lit(False)))
+    return Draw(scores, docs.where(key_of(weight) >= lowest_kept))
 
 
-def gumbel_noise(seed: int, *columns: str) -> Column:
+def gumbel_noise(seed: int, *columns: Column | str) -> Column:
     """A standard Gumbel variate from a hash of the columns, so that a repeated task draws the same one."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2**52
     return -F.log(-F.log(uniform))

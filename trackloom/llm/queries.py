@@ -112,7 +112,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled as good, and whether resampling keeps it."""
     labels = read_corpus_table(spark, data_dir, "labels")
-    return resample_by_quality(_documents(spark, data_dir), labels, columns=["doc_id"])
+    return resample_by_quality(_documents(spark, data_dir), labels).scores
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
