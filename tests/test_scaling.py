@@ -31,10 +31,19 @@ from trackloom.operators.pairs import locate_pairs
 from trackloom.operators.stations import in_shared_networks
 from trackloom.queries import all_queries
 from trackloom.schemas import LONG, record
-from trackloom.session import materialize_and_count, scratch_folder, shared_folder, side_by_side
+from trackloom.session import (
+    materialize,
+    materialize_and_count,
+    materialize_as_table,
+    scratch_folder,
+    shared_folder,
+    side_by_side,
+    temporary_tables,
+)
 from trackloom.settings import CrawlSettings
 from trackloom.sources import tables
 from trackloom.sources.datasets import Dataset
+from trackloom.sources.folders import Folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 16}
@@ -185,6 +194,15 @@ def test_tasks_lost_half_way_neither_lose_nor_repeat_rows(spark, folder):
     assert dataset.append(rows).n_rows == dataset.read().count() == materialize_and_count(rows)[1] == 100_000
 
 
+def test_only_the_tables_made_inside_a_block_are_removed_with_it(spark):
+    outside, _ = materialize_as_table(spark.range(3))
+    with temporary_tables():
+        inside, _ = materialize_as_table(outside)
+        kept = materialize(inside)
+    assert outside.count() == kept.count() == 3
+    assert inside.inputFiles() and not any(Folder(spark, path).exists() for path in inside.inputFiles())
+
+
 def test_a_failing_action_lets_the_others_finish(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackloom.sources.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Settings that can only be given when the session starts.
@@ -28,6 +32,9 @@ _STARTUP_SETTINGS = {
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The folders of the tables made in the innermost block of temporary tables, if there is such a block.
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that suits the library's jobs. Without ``master``, the one from spark-submit applies."""
@@ -80,9 +87,27 @@ def materialize_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
     spark, counted = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "table")
     rows.observe(counted, F.count("*").alias("n")).write.parquet(folder)
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder), counted.get["n"]
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize_as_table` makes inside the block, and nothing else, when it ends.
+
+    Whatever is to be used after the block must no longer depend on them, as a result of :func:`materialize` does not.
+    """
+    made: list[Folder] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -46,6 +46,10 @@ class Folder:
         """Create an empty marker file. Being empty, it is either there or not, even on an object store."""
         self._files.create((self / name)._location, True).close()
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for working data that the library has itself made in this run."""
+        self._files.delete(self._location, True)
+
 
 def count_input_files(scan: DataFrame) -> int:
     """The number of files behind a scan. ``inputFiles`` would fetch their names from the JVM one by one."""
