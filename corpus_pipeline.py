@@ -17,7 +17,7 @@ from trackloom.llm.quality import resample_by_quality
 from trackloom.llm.queries import SEQUENCE_LENGTH, read_corpus_table, sequence_encoder
 from trackloom.llm.secret_labels import bootstrap_findings
 from trackloom.llm.secret_scan import redact_secrets, train_secret_scanner
-from trackloom.session import materialize_as_table, scratch_folder
+from trackloom.session import materialize_as_table, scratch_folder, temporary_tables
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or blank text is connected with nothing and stays. Repeated rows become one, and a null doc_id is largest.
     """
-    return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
+    with temporary_tables():
+        return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

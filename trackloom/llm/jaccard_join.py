@@ -25,7 +25,7 @@ from trackloom.llm.hashing import count_features, top_bits
 from trackloom.llm.shingles import BITMAP_WORDS, PROFILE, Profiler, as_lists, shingle_sets
 from trackloom.operators.components import component_roots
 from trackloom.operators.keyed import fan_out_join, first_per_key, pruned_by, skew_join
-from trackloom.session import materialize_as_table, no_rows
+from trackloom.session import materialize, materialize_as_table, no_rows, temporary_tables
 
 _LINKS = "left_node long, right_node long, n_common long, n_either long"
 
@@ -41,6 +41,8 @@ class JaccardJoin:
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer than ``width`` words has
     one shingle. A text that is null or has no word has none and is linked with nothing. Every row is a document,
     also one that repeats another or has no doc_id. Other columns play no part, whatever their names.
+    The results of :meth:`components` and :meth:`one_per_component` do not need the index any more, so it can be
+    built in a block of :func:`trackloom.session.temporary_tables`.
 
     Args:
         threshold: Two documents are linked if at least this share of their joint shingles is in both.
@@ -128,7 +130,9 @@ class JaccardJoin:
         return self._merged(roots, self._candidates(contested))
 
     def _merged(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
-        return _stored(component_roots(roots.union(self._verified(candidates).select("left_node", "right_node"))))
+        with temporary_tables():
+            links = self._verified(candidates).select("left_node", "right_node")
+            return materialize(component_roots(roots.union(links)))
 
     def _with_leaders(self) -> DataFrame:
         """Pairs of each set in a crowd with a few of its leaders: the sets in which a crowded shingle comes soonest."""
@@ -223,7 +227,9 @@ class JaccardJoin:
 
     def _with_firsts(self) -> DataFrame:
         """Every row's identity and size, with the identity of the ``first`` row of its component."""
-        rows = _stored(_with_roots(self._with_representatives(), self._roots()).select("identity", "size", "root"))
+        with temporary_tables():
+            rooted = _with_roots(self._with_representatives(), self._roots())
+            rows = materialize(rooted.select("identity", "size", "root"))
         first = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity")).alias("first")
         firsts = rows.where(F.isnotnull("root")).groupBy("root").agg(first)
         return skew_join(rows, firsts, ["root"], "left").withColumn("first", F.coalesce("first", "identity"))

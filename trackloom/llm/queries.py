@@ -23,7 +23,7 @@ from trackloom.llm.secret_scan import train_secret_scanner, with_secrets
 from trackloom.llm.token_files import read_token_files, write_token_files
 from trackloom.llm.tokenizing import TOKEN_ID, TextEncoder, load_tokenizer, tokenizer_file
 from trackloom.llm.top_k import quantized, top_inner_products
-from trackloom.session import materialize_as_table, scratch_folder
+from trackloom.session import materialize_as_table, scratch_folder, temporary_tables
 from trackloom.sources.tables import split_into_loads, spread_if_small
 
 SEQUENCE_LENGTH = 2048
@@ -69,7 +69,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those that chains of 90% equal three-word shingles lead to."""
-    return JaccardJoin(_documents(spark, data_dir), width=3, threshold=0.9).components()
+    with temporary_tables():
+        return JaccardJoin(_documents(spark, data_dir), width=3, threshold=0.9).components()
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
