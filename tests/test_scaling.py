@@ -171,8 +171,9 @@ def test_only_few_rows_are_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_few(rows, BROADCAST_ROW_LIMIT + 1), "id"))
 
 
-def test_pruning_keeps_every_wanted_row_and_few_others(spark, configure):
+def test_pruning_keeps_every_wanted_row_and_few_others(spark, configure, monkeypatch):
     configure(NO_BROADCASTS)
+    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", 0)
     rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "string(id) AS payload")
     wanted = spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key")
     pruned = pruned_by(rows, wanted, 1000, ["key"])

@@ -20,7 +20,7 @@ def component_roots(ends: DataFrame) -> DataFrame:
     merges = []
     while n_links:
         merge = materialize(_lowest_within_two_links(links, n_links, seed=len(merges)))
-        merges.append(merge)
+        merges.append((merge, 2 * n_links))
         for end in ("low", "high"):
             links = skew_join(links, broadcast_if_few(merge.toDF(end, f"merged_{end}"), 2 * n_links), [end])
         between = links.select("merged_low", "merged_high").where("merged_low != merged_high")
@@ -43,10 +43,11 @@ def _lowest_within_two_links(links: DataFrame, n_links: int, seed: int) -> DataF
     return lowest(skew_join(neighbours, broadcast_if_few(within_one, 2 * n_links), ["other"]), "merged")
 
 
-def _after_all_merges(merges: list[DataFrame]) -> DataFrame:
+def _after_all_merges(merges: list[tuple[DataFrame, int]]) -> DataFrame:
     """The ``root`` that each ``node`` ends up in. Going backwards keeps each join as small as its step was."""
-    roots = merges[-1].toDF("node", "root")
-    for merge in reversed(merges[:-1]):
-        followed = skew_join(merge, roots.toDF("merged", "root"), ["merged"], "left")
-        roots = followed.select("node", F.coalesce("root", "merged").alias("root"))
+    last, most_roots = merges[-1]
+    roots = last.toDF("node", "root")
+    for merge, most_nodes in reversed(merges[:-1]):
+        followed = skew_join(merge, broadcast_if_few(roots.toDF("merged", "root"), most_roots), ["merged"], "left")
+        roots, most_roots = followed.select("node", F.coalesce("root", "merged").alias("root")), most_nodes
     return roots

@@ -76,9 +76,12 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str]) -> DataFrame:
     """Ahead of a join with ``other``, drop most rows whose key it lacks, without shuffling ``rows``.
 
-    The keys of ``other``, about ``n_other`` of them, are broadcast as a Bloom filter of bounded size. No wanted
-    row is ever dropped; once the filter is at its largest, more keys only let more unwanted rows through.
+    The keys of ``other``, at most ``n_other`` of them, are broadcast as they are if they are few, and otherwise as a
+    Bloom filter of bounded size. No wanted row is ever dropped; once the filter is at its largest, more keys only
+    let more unwanted rows through.
     """
+    if n_other <= BROADCAST_ROW_LIMIT:
+        return skew_join(rows, F.broadcast(other.select(*keys)), keys, "left_semi")
     n_words = min(n_other // 2 + 1, _MAX_FILTER_WORDS)
     hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 24) % n_words
