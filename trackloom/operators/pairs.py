@@ -113,24 +113,24 @@ def _repeated_entries(stations: DataFrame) -> DataFrame:
     A pair can only be listed again if one of its ids has several lines, or if both are in several networks.
     """
     lines, n_lines = _numbered_lines(stations)
-    members = lines.groupBy(*_MEMBER).agg(F.collect_list("line"), F.collect_list("first_pair_idx"))
-    described = skew_join(members, broadcast_if_few(network_counts(stations), n_lines), ["station_id"])
-    described = materialize(described.toDF(*_MEMBER, "lines", "firsts", "n_networks"))
-
-    def side(name: str, as_repeated: str, as_partner: str) -> DataFrame:
-        reasons = f"array('{as_partner}', if(size(lines) > 1, '{as_repeated}', NULL), if(n_networks > 1, 'both', NULL))"
-        return described.selectExpr("network_id", f"struct(*) AS {name}", f"explode({reasons}) AS reason").dropna()
-
-    pairs = fan_out_join(side("start", "start", "end"), side("end", "end", "start"), ["network_id", "reason"], "start")
-    numbers = "transform(end.lines, line -> first + line - size(filter(start.lines, own -> own < line)))"
-    entries = pairs.where("start.station_id != end.station_id").selectExpr(
-        "start.station_id AS start_id",
-        "end.station_id AS end_id",
-        "network_id",
-        f"explode(flatten(transform(start.firsts, first -> {numbers}))) AS pair_idx",
-    )
-    turn = F.dense_rank().over(Window.partitionBy(*PAIR).orderBy("network_id", "pair_idx"))
-    return entries.withColumn("turn", turn).where("turn > 1").distinct().select("pair_idx")
+    members = skew_join(lines.groupBy(*_MEMBER).count(), network_counts(stations), ["station_id"])
+    special = broadcast_if_few(materialize(members.where("count > 1 OR n_networks > 1")), n_lines)
+    described = skew_join(lines, special, _MEMBER, "left")
+
+    def side(own: str, other: str, *kept: str) -> DataFrame:
+        reasons = f"array('{other}', if(count > 1, '{own}', NULL), if(n_networks > 1, 'both', NULL))"
+        named = [f"station_id AS {own}_id", f"line AS {own}_line", *kept]
+        return described.selectExpr("network_id", *named, f"explode({reasons}) AS reason").dropna()
+
+    sides = side("start", "end", "first_pair_idx"), side("end", "start")
+    entries = fan_out_join(*sides, ["network_id", "reason"], "start_line").drop("reason", "lane").distinct()
+    # Entries from an id to itself are in no list. They are here to count the start's own lines before each end.
+    from_start = Window.partitionBy("network_id", "start_line").orderBy("end_line")
+    n_repeats_passed = F.expr("count_if(start_id = end_id AND start_line != end_line)").over(from_start)
+    pair_idx = F.expr("first_pair_idx + end_line - int(start_line < end_line)") - n_repeats_passed
+    numbered = entries.withColumn("pair_idx", pair_idx).where("start_id != end_id")
+    turn = F.row_number().over(Window.partitionBy(*PAIR).orderBy("network_id", "pair_idx"))
+    return numbered.withColumn("turn", turn).where("turn > 1").select("pair_idx")
 
 
 def count_planned_pairs(stations: DataFrame) -> int:

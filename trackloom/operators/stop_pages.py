@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.cards import page_cards
 from trackloom.functions.markup import cell_texts, tables, visible_text
-from trackloom.operators.keyed import first_per_key, pruned_by, skew_join
+from trackloom.operators.keyed import broadcast_if_few, first_per_key, pruned_by, skew_join
 from trackloom.schemas import PAIR, STOP, STOP_LIST
 from trackloom.session import materialize, materialize_and_count
 
@@ -29,7 +29,8 @@ def route_cards(card_pages: DataFrame, routes: DataFrame) -> DataFrame:
     Pages are filtered and parsed where they are read, and only their cards are shuffled.
     """
     chosen, n_chosen = materialize_and_count(routes.select(*PAIR).distinct())
-    return skew_join(train_cards(pruned_by(card_pages, chosen, n_chosen, PAIR), *PAIR), chosen, PAIR).drop(*PAIR)
+    cards = train_cards(pruned_by(card_pages, chosen, n_chosen, PAIR), *PAIR)
+    return skew_join(cards, broadcast_if_few(chosen, n_chosen), PAIR).drop(*PAIR)
 
 
 def stop_table_cells(html: Column | str) -> Column:
@@ -79,8 +80,9 @@ def with_linked_stops(cards: DataFrame, stop_pages: DataFrame) -> DataFrame:
     cards = materialize(cards)
     newest = stop_pages.groupBy("href").agg(F.max("page_id").alias("page_id"))
     wanted, n_wanted = materialize_and_count(newest.join(cards.select("href").distinct(), "href").select("page_id"))
+    parsed = page_stop_lists(pruned_by(stop_pages, wanted, n_wanted, ["page_id"]))
     # Spark would move a semi join below the parsing, and so shuffle the markup.
-    lists = page_stop_lists(pruned_by(stop_pages, wanted, n_wanted, ["page_id"])).join(wanted, "page_id")
+    lists = parsed.join(broadcast_if_few(wanted, n_wanted), "page_id")
     linked = skew_join(cards, lists.select("href", "stops"), ["href"], "left")
     return linked.withColumn("stops", F.coalesce("stops", F.array().cast(STOP_LIST)))
 
