@@ -107,6 +107,8 @@ def test_gumbel_keys_draw_in_proportion_to_the_weights(spark):
 def test_the_kth_highest_counts_ties_and_skips_nulls(spark):
     values = spark.sql("SELECT explode(array(1D, 5D, NULL, 5D, 3D, 9D)) AS x")
     assert [kth_highest(values, "x", k) for k in (0, 2, 3, 4, 99)] == [math.inf, 5.0, 5.0, 3.0, 1.0]
+    many = spark.range(300_000).selectExpr("double(id * 7919 % 300000) AS x")
+    assert [kth_highest(many, "x", k) for k in (1, 7, 123_456, 299_999)] == [299_999, 299_993, 176_544, 1]
 
 
 @pytest.mark.parametrize("labels", [[], [(id, 1) for id, _ in ODD_ROWS] + [(0, None), (99, 0), (1, 0)]])

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from trackloom.llm.batches import bytes_and_offsets, chunked_udf, owners_of, run_starts, share, whole_text
 from trackloom.llm.hashing import CHAIN, WHITE_SPACE, count_features, top_bits, word_hashes
-from trackloom.operators.keyed import skew_join
-from trackloom.operators.ordering import GroupOrder
-from trackloom.session import materialize, materialize_as_table
+from trackloom.operators.keyed import broadcast_if_few, skew_join
+from trackloom.session import materialize, materialize_and_count, materialize_as_table
 
 # Runs of letters and digits are words, and so are runs of punctuation.
 _BYTE_CLASSES = bytes(0 if byte in WHITE_SPACE else 1 + (byte >= 128 or chr(byte).isalnum()) for byte in range(256))
@@ -33,6 +32,7 @@ _NGRAMS_PER_EXAMPLE = 256
 _PSEUDO_COUNT = 2.0
 _HELD_OUT_ONE_IN = 4
 _STEPS_PER_UNIT = 32
+_QUANTILE_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -73,16 +73,17 @@ def resample_by_quality(
         n_bits: N-grams are hashed into ``2**n_bits`` buckets.
     """
     votes = labels.select("doc_id", "quality").dropna()
-    verdicts = votes.groupBy("doc_id").agg((F.avg("quality") > 0.5).alias("is_good"))
+    judged, n_judged = materialize_and_count(votes.groupBy("doc_id").agg((F.avg("quality") > 0.5).alias("is_good")))
     lot = F.xxhash64(F.lit("target"), F.lit(seed), "doc_id")
-    sample = verdicts.where(F.col("is_good") & (lot % _HELD_OUT_ONE_IN != 0)).orderBy(lot).limit(max_target_docs)
+    sample = judged.where(F.col("is_good") & (lot % _HELD_OUT_ONE_IN != 0)).orderBy(lot).limit(max_target_docs)
     target = F.broadcast(materialize(sample.select("doc_id", F.lit(True).alias("is_target"))))
 
     log_ratios = share(docs.sparkSession, _fit_log_ratios(docs, target, n_bits))
     weight = chunked_udf(lambda texts: _log_weights(texts, log_ratios.value, n_bits), "double")(whole_text())
     weighted, _ = materialize_as_table(docs.select("doc_id", weight.alias("log_weight")))
     if k is None:
-        cut = _best_cut(skew_join(weighted, verdicts.join(target, "doc_id", "left"), ["doc_id"]))
+        labelled = skew_join(weighted, broadcast_if_few(judged, n_judged), ["doc_id"])
+        cut = _best_cut(labelled.join(target, "doc_id", "left"))
         k = weighted.where(F.col("log_weight") >= cut).count()
 
     def key_of(log_weight: Column) -> Column:
@@ -101,12 +102,28 @@ def gumbel_noise(seed: int, *columns: Column | str) -> Column:
 
 
 def kth_highest(rows: DataFrame, column: str, k: int) -> float:
-    """The lowest of a column's ``k`` highest values, found without gathering them; infinite if there is none."""
-    counts = rows.groupBy(F.col(column).alias("value")).count().dropna()
-    descending = GroupOrder([], [F.desc("value")], in_sections=True)
-    ranked = descending.with_running_totals(counts, through=F.col("count"))
-    lowest = ranked.where(F.col("through") - F.col("count") < k).agg(F.min("value")).first()[0]
-    return math.inf if lowest is None else lowest
+    """The lowest of a column's ``k`` highest values, exactly; infinite if there is none.
+
+    Approximate quantiles give pivots close to it, and exact counts tell between which of them it lies. Each such
+    pass leaves about a thousandth of the values, and none shuffles or gathers any.
+    """
+    value, values = F.col(column), rows.select(column).dropna()
+    n_values = values.count()
+    k = min(k, n_values)
+    while k > 0:
+        shares = (min(max(1 - k / n_values + 3 * side * _QUANTILE_ERROR, 0.0), 1.0) for side in (1, 0, -1))
+        pivots = values.approxQuantile(column, list(shares), _QUANTILE_ERROR)
+        counts = values.agg(*(F.struct(F.count_if(value > pivot), F.count_if(value >= pivot)) for pivot in pivots))
+        n_passed = 0
+        for pivot, (n_above, n_reaching) in zip(pivots, counts.first()):
+            if k <= n_above:
+                values, n_values = values.where(value > pivot), n_above
+                break
+            if k <= n_reaching:
+                return pivot
+            values, n_passed = values.where(value < pivot), n_reaching
+        k, n_values = k - n_passed, n_values - n_passed
+    return math.inf
 
 
 def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarray:
