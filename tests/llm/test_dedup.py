@@ -127,13 +127,13 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work_and_one_whole_row_sta
 
 
 def test_neither_two_crowds_nor_a_shared_passage_meet_pair_by_pair(spark, monkeypatch):
-    n_meetings, join = [], jaccard_join.fan_out_join
+    n_meetings, join = [], jaccard_join._in_lanes
 
     def counted(*args):
         n_meetings.append(join(*args).count())
         return join(*args)
 
-    monkeypatch.setattr(jaccard_join, "fan_out_join", counted)
+    monkeypatch.setattr(jaccard_join, "_in_lanes", counted)
     passages = [" ".join(f"{letter}{n}" for n in range(90)) for letter in "ab"]
     crowds = [(id, passages[0] + "".join(f" {id % 2}-{n}" for n in range(13)) + f" copy{id}") for id in range(2000)]
     quoting = [(id, passages[1] + "".join(f" {id}-{n}" for n in range(14))) for id in range(2000, 4000)]

@@ -24,8 +24,8 @@ from trackloom.llm.batches import chunked_udf, share, whole_text
 from trackloom.llm.hashing import count_features, top_bits
 from trackloom.llm.shingles import BITMAP_WORDS, PROFILE, Profiler, as_lists, shingle_sets
 from trackloom.operators.components import component_roots
-from trackloom.operators.keyed import fan_out_join, first_per_key, pruned_by, skew_join
-from trackloom.session import materialize, materialize_as_table, no_rows, temporary_tables
+from trackloom.operators.keyed import broadcast_if_few, first_per_key, pruned_by, skew_join
+from trackloom.session import materialize_and_count, materialize_as_table, no_rows, shuffle_partitions, temporary_tables
 
 _LINKS = "left_node long, right_node long, n_common long, n_either long"
 
@@ -57,13 +57,14 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._profiles = self._describe(order_bits)
         with_words = self._profiles.where("size > 0")
-        self._sets = _stored(first_per_key(with_words, ["digest"], F.asc_nulls_last("identity.doc_id"), "node"))
-        self._postings = self._shared_postings()
+        representatives = first_per_key(with_words, ["digest"], F.asc_nulls_last("identity.doc_id"), "node")
+        self._sets, self._n_sets = materialize_as_table(representatives)
+        self._postings, self._n_postings = materialize_as_table(self._shared_postings())
 
     def members(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``representative_id``: the smallest doc_id with its set."""
         return self._with_representatives().selectExpr(
-            "identity.doc_id", "size AS n_shingles", "coalesce(representative_id, identity.doc_id) AS representative_id"
+            "doc_id", "size AS n_shingles", "coalesce(representative_id, doc_id) AS representative_id"
         )
 
     def pairs(self) -> DataFrame:
@@ -80,11 +81,16 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest doc_id that links reach."""
-        return self._with_firsts().selectExpr("identity.doc_id", "size AS n_shingles", "first.doc_id AS component_id")
+        rows, n_rows = self._rooted_rows()
+        lowest = rows.where(F.isnotnull("root")).groupBy("root").agg(F.min("doc_id").alias("lowest"))
+        linked = skew_join(rows, broadcast_if_few(lowest, n_rows), ["root"], "left")
+        return linked.selectExpr("doc_id", "size AS n_shingles", "coalesce(lowest, doc_id) AS component_id")
 
     def one_per_component(self) -> DataFrame:
         """The whole row with the smallest doc_id of each component. Null counts as largest; repeated rows as one."""
-        firsts = self._with_firsts().where("identity = first").select("identity").distinct()
+        first = F.min_by("identity", F.struct(F.isnull("doc_id"), "identity")).alias("identity")
+        alone = F.when(F.isnull("root"), F.col("identity")).alias("alone")
+        firsts = self._rooted_rows()[0].groupBy("root", alone).agg(first).select("identity")
         rows = first_per_key(self._docs.select(F.struct("*").alias("row"), _identity()), ["identity"], "identity.hash")
         return rows.join(firsts.hint("merge"), "identity").select("row.*")
 
@@ -102,11 +108,14 @@ class JaccardJoin:
         return _stored(described.select("identity", F.monotonically_increasing_id().alias("node"), "profile.*"))
 
     def _shared_postings(self) -> DataFrame:
-        """One row per set and ``shingle`` of its prefix that another prefix has too, with its ``position`` there."""
+        """One row per set and ``shingle`` of its prefix that another prefix has too, with its ``position`` there.
+
+        Only in a crowd does a posting meet so many others that it pays to carry its set's bitmap.
+        """
         postings = self._sets.select("node", F.posexplode("prefix").alias("position", "shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-        shared = skew_join(postings, lists, ["shingle"])
-        return _stored(self._with_reach(shared.join(self._sets.select("node", "size", "suffix", "bitmap"), "node")))
+        shared = skew_join(postings, lists, ["shingle"]).join(self._sets.drop("identity", "digest", "prefix"), "node")
+        return self._with_reach(shared.withColumn("bitmap", F.when(F.col("n_sets") > _CROWD, F.col("bitmap"))))
 
     def _with_reach(self, postings: DataFrame) -> DataFrame:
         """Set each posting's ``reach``, the most overlap that a set met there can have, and drop hopeless ones.
@@ -132,12 +141,12 @@ class JaccardJoin:
     def _merged(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
         with temporary_tables():
             links = self._verified(candidates).select("left_node", "right_node")
-            return materialize(component_roots(roots.union(links)))
+            return broadcast_if_few(*materialize_and_count(component_roots(roots.union(links))))
 
     def _with_leaders(self) -> DataFrame:
         """Pairs of each set in a crowd with a few of its leaders: the sets in which a crowded shingle comes soonest."""
-        crowded = self._postings.where(F.col("n_sets") > _CROWD)
-        leaders = first_per_key(crowded, ["shingle"], "position", F.desc("size"), "node")
+        crowded, order = self._postings.where(F.col("n_sets") > _CROWD), ["position", F.desc("size"), "node"]
+        leaders = broadcast_if_few(first_per_key(crowded, ["shingle"], *order), self._n_postings)
         met = skew_join(_side(crowded, "left"), _side(leaders, "right"), ["shingle"])
         return self._likeliest(met.where("left_node != right_node"))
 
@@ -179,21 +188,23 @@ class JaccardJoin:
             "turn": F.expr("if(root = commonest, -1, root)"),
             "is_anchor": self._suffices(F.col("reach"), 2 * F.col("size")),
         }
-        return _stored(self._with_reach(skew_join(postings, contested, ["shingle"])).withColumns(roles))
+        kept = skew_join(postings, broadcast_if_few(contested, self._n_postings // 2), ["shingle"])
+        return _stored(self._with_reach(kept).withColumns(roles))
 
     def _meetings(self, contested: DataFrame) -> DataFrame:
         """Every two postings of one shingle that have different roots and an anchor among them, once.
 
-        Neither join has the commonest root on both sides, or postings that are no anchors.
+        Anchors of the other roots meet all postings, and those of the commonest root meet what is left. So neither
+        the commonest root nor postings that are no anchors are ever joined among themselves.
         """
 
-        def met(left: str, right: str) -> DataFrame:
-            sides = _side(contested.where(left), "left"), _side(contested.where(right), "right")
-            return fan_out_join(*sides, ["shingle"], "left_node", _POSTINGS_PER_LANE)
+        def placed(side: str, among_all: str, among_rest: str) -> DataFrame:
+            places = F.expr(f"explode(array_compact(array(if({among_all}, 0, NULL), if({among_rest}, 1, NULL))))")
+            return _side(contested.withColumn("place", places), side)
 
-        once = "if(left_is_anchor, left_turn < right_turn, left_turn != right_turn)"
-        with_other_anchors = met("true", "is_anchor AND turn >= 0").where(once)
-        return with_other_anchors.unionByName(met("NOT is_anchor AND turn >= 0", "is_anchor AND turn < 0"))
+        left = placed("left", "true", "NOT is_anchor AND turn >= 0")
+        right = placed("right", "is_anchor AND turn >= 0", "is_anchor AND turn < 0")
+        return _in_lanes(left, right).where("if(left_is_anchor, left_turn < right_turn, left_turn != right_turn)")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are links. Only their documents are shingled again, and each of them once."""
@@ -202,13 +213,14 @@ class JaccardJoin:
             return no_rows(pairs.sparkSession, _LINKS)
         width = self._width
         nodes = pairs.select(F.explode(F.array("left_node", "right_node")).alias("node")).distinct()
-        wanted, n_wanted = materialize_as_table(self._sets.join(nodes, "node").select("node", "identity"))
+        named = self._sets.select("node", "identity").join(broadcast_if_few(nodes, 2 * n_pairs), "node")
+        wanted, n_wanted = materialize_as_table(named)
         texts = pruned_by(self._docs.select(_identity(), "text"), wanted, n_wanted, ["identity"])
         shingles = chunked_udf(lambda texts: as_lists(shingle_sets(texts, width)), "array<long>")(whole_text())
-        one_each = first_per_key(texts, ["identity"], "identity.hash").join(wanted, "identity")
+        one_each = first_per_key(texts, ["identity"], "identity.hash").join(wanted.hint("merge"), "identity")
         sets = _stored(one_each.select("node", shingles.alias("set")))
-        for side in ("left", "right"):
-            pairs = skew_join(pairs, sets.toDF(f"{side}_node", f"{side}_set"), [f"{side}_node"])
+        pairs = skew_join(sets.toDF("left_node", "left_set"), broadcast_if_few(pairs, n_pairs), ["left_node"])
+        pairs = skew_join(pairs, sets.toDF("right_node", "right_set"), ["right_node"])
         measured = _stored(
             pairs.selectExpr(
                 "left_node",
@@ -223,16 +235,14 @@ class JaccardJoin:
     def _with_representatives(self) -> DataFrame:
         """Every row's identity and size, with the ``node`` and doc_id that stand for its set, unless that is empty."""
         sets = self._sets.selectExpr("digest", "node", "identity.doc_id AS representative_id")
-        return skew_join(self._profiles.select("identity", "size", "digest"), sets, ["digest"], "left")
+        rows = self._profiles.select("identity", "identity.doc_id", "size", "digest")
+        return skew_join(rows, broadcast_if_few(sets, self._n_sets), ["digest"], "left")
 
-    def _with_firsts(self) -> DataFrame:
-        """Every row's identity and size, with the identity of the ``first`` row of its component."""
+    def _rooted_rows(self) -> tuple[DataFrame, int]:
+        """Every row with the ``root`` of its component, which is null for an empty set, and the number of rows."""
         with temporary_tables():
             rooted = _with_roots(self._with_representatives(), self._roots())
-            rows = materialize(rooted.select("identity", "size", "root"))
-        first = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity")).alias("first")
-        firsts = rows.where(F.isnotnull("root")).groupBy("root").agg(first)
-        return skew_join(rows, firsts, ["root"], "left").withColumn("first", F.coalesce("first", "identity"))
+            return materialize_and_count(rooted.select("identity", "doc_id", "size", "root"))
 
     def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether two sets with this overlap and this sum of sizes are linked, in exact arithmetic."""
@@ -252,11 +262,21 @@ def _identity() -> Column:
 
 def _least_difference() -> Column:
     """A lower bound on the number of shingles that only one of two sets has."""
-    return F.expr(" + ".join(f"bit_count(left_bitmap[{i}] ^ right_bitmap[{i}])" for i in range(BITMAP_WORDS)))
+    differing = " + ".join(f"bit_count(left_bitmap[{i}] ^ right_bitmap[{i}])" for i in range(BITMAP_WORDS))
+    return F.expr(f"coalesce({differing}, 0)")
 
 
 def _side(postings: DataFrame, side: str) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"{side}_{name}" for name in postings.columns if name != "shingle"})
+    own = (name for name in postings.columns if name not in ("shingle", "place"))
+    return postings.withColumnsRenamed({name: f"{side}_{name}" for name in own})
+
+
+def _in_lanes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join postings on shingle and place. A long list's left ones are dealt into lanes, its right ones copied."""
+    keys, partitions = ["shingle", "place", "lane"], shuffle_partitions(left.sparkSession)
+    dealt = left.withColumn("lane", F.expr(f"pmod(xxhash64(left_node), left_n_sets DIV {_POSTINGS_PER_LANE} + 1)"))
+    copied = right.withColumn("lane", F.expr(f"explode(sequence(0L, right_n_sets DIV {_POSTINGS_PER_LANE}))"))
+    return dealt.repartition(partitions, *keys).join(copied.repartition(partitions, *keys).hint("merge"), keys)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
