@@ -60,6 +60,8 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and what it holds on to is missing from the executor in all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
