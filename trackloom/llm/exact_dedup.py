@@ -87,8 +87,8 @@ class DigestIndex:
         stored, _ = materialize_as_table(numbered)
         first = F.min_by("number", F.struct(F.isnull("doc_id"), "doc_id", "number"))
         groups = stored.groupBy("digest").agg(F.count("*").alias("group_size"), first.alias("first_number"))
-        verdicts = groups.join(self.entries().hint("merge"), "digest", "left")
-        return skew_join(stored, verdicts, ["digest"]).selectExpr(
+        known = groups.join(self.entries().hint("merge"), "digest", "left")
+        return skew_join(stored, known, ["digest"]).selectExpr(
             "doc_id",
             "keep_id",
             "group_size",
