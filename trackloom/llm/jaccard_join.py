@@ -110,11 +110,15 @@ class JaccardJoin:
     def _shared_postings(self) -> DataFrame:
         """One row per set and ``shingle`` of its prefix that another prefix has too, with its ``position`` there.
 
-        Only in a crowd does a posting meet so many others that it pays to carry its set's bitmap.
+        Most shingles that two sets share by chance are left out, as the sizes of the two rule out a link. Only in a
+        crowd does a posting meet so many others that it pays to carry its set's bitmap.
         """
-        postings = self._sets.select("node", F.posexplode("prefix").alias("position", "shingle"))
-        lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-        shared = skew_join(postings, lists, ["shingle"]).join(self._sets.drop("identity", "digest", "prefix"), "node")
+        postings = self._sets.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
+        sizes_fit = self._suffices(F.min("size"), F.min("size") + F.max("size")).alias("sizes_fit")
+        lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), sizes_fit)
+        useful = lists.where("n_sets > 2 OR (n_sets = 2 AND sizes_fit)").drop("sizes_fit")
+        described = self._sets.select("node", "size", "suffix", "bitmap")
+        shared = skew_join(postings.drop("size"), useful, ["shingle"]).join(described, "node")
         return self._with_reach(shared.withColumn("bitmap", F.when(F.col("n_sets") > _CROWD, F.col("bitmap"))))
 
     def _with_reach(self, postings: DataFrame) -> DataFrame:
