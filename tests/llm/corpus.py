@@ -28,7 +28,8 @@ ODD_ROWS.append((None, None))
 
 # Names that the jobs use for results or in between.
 CLASHING = """row number digest identity node size position ids start length piece sequence_id offset score lang_pred
-    kept log_weight is_target count secrets pseudonyms load keep_id document _position _word _section""".split()
+    kept log_weight is_target count secrets pseudonyms load keep_id document _position _word _section
+    item term rank word hash arc turn""".split()
 CLASHING.append("odd.name")
 
 

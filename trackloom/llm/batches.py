@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,27 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+class Stretch(NamedTuple):
+    """Whole ``texts`` from ``first_row`` on, or one part of that row's long text, which then perhaps ``goes_on``."""
+
+    first_row: int
+    texts: pa.Array
+    goes_on: bool
+
+
+def stretches(texts: pa.Array, cut: re.Pattern[bytes], max_bytes: int = CHUNK_BYTES) -> Iterator[Stretch]:
+    """Like :func:`chunks`, but a longer text comes in parts. Each ends at the first ``cut`` after ``max_bytes``."""
+    for rows in chunks(texts, max_bytes):
+        data, _ = bytes_and_offsets(texts[rows])
+        if len(data) <= max_bytes:
+            yield Stretch(rows.start, texts[rows], False)
+            continue
+        while len(data):
+            end = found.start() if (found := cut.search(data, max_bytes)) else len(data)
+            yield Stretch(rows.start, cut_at(data, np.array([0, end])).view(pa.string()), end < len(data))
+            data = data[end:]
+
+
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, without copying them, and where each value starts and the last one ends."""
     is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

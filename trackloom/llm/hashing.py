@@ -31,16 +31,21 @@ def top_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes >> hashes.dtype.type(8 * hashes.itemsize - n_bits)).astype(np.intp)
 
 
-def word_hashes(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts in ``data``, and the offsets of each text's words among them.
+def class_runs(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the texts in ``data`` into longest runs of bytes that have the same entry in ``byte_classes``.
 
-    A word is a longest run of bytes that have the same entry in ``byte_classes``; class 0 separates words.
+    Returns the offsets of the runs, and whether each is a word: class 0 only separates words.
     """
     classes = np.frombuffer(data.translate(byte_classes), np.uint8)
     is_edge = np.append(run_starts(classes), True)
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
-    is_word = classes[edges[:-1]] != 0
+    return edges, classes[edges[:-1]] != 0
+
+
+def word_hashes(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word among the :func:`class_runs`, and the offsets of each text's words among them."""
+    edges, is_word = class_runs(data, offsets, byte_classes)
     starts, ends = edges[:-1][is_word], edges[1:][is_word]
     return _span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 

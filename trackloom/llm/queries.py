@@ -14,12 +14,15 @@ from trackloom.llm.byte_bpe import ByteBpe, read_ranks
 from trackloom.llm.exact_dedup import DigestIndex, text_digest
 from trackloom.llm.jaccard_join import JaccardJoin
 from trackloom.llm.language_id import train_language_model, with_language
+from trackloom.llm.lexical_search import rank_documents
 from trackloom.llm.packing import cut_into_pieces, pack_pieces
 from trackloom.llm.pseudonyms import PATTERNS, pseudonymize
 from trackloom.llm.quality import resample_by_quality
 from trackloom.llm.secret_labels import bootstrap_findings
 from trackloom.llm.secret_rules import BASE_KINDS
 from trackloom.llm.secret_scan import train_secret_scanner, with_secrets
+from trackloom.llm.sharding import Ring, assign_shards
+from trackloom.llm.spelling import group_spellings, word_occurrences
 from trackloom.llm.token_files import read_token_files, write_token_files
 from trackloom.llm.tokenizing import TOKEN_ID, TextEncoder, load_tokenizer, tokenizer_file
 from trackloom.llm.top_k import quantized, top_inner_products
@@ -27,6 +30,10 @@ from trackloom.session import materialize_as_table, scratch_folder, temporary_ta
 from trackloom.sources.tables import split_into_loads, spread_if_small
 
 SEQUENCE_LENGTH = 2048
+N_SHARDS = 40
+
+# What a stored document takes besides its text: its id and its length.
+_RECORD_OVERHEAD = 16
 
 # Session setting: the key of the pseudonyms. The fallback is public, so it only serves to try the query out.
 PSEUDONYM_KEY = "spark.trackloom.pseudonym.secret"
@@ -34,7 +41,7 @@ _PUBLIC_KEY = "trackloom"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``embeddings``."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -52,7 +59,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a checksum of those that the base rules find, and all spans."""
-    docs = _documents(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     scanned = with_secrets(docs, train_secret_scanner(bootstrap_findings(docs)))
 
     def listed(spans: Column) -> Column:
@@ -70,13 +77,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those that chains of 90% equal three-word shingles lead to."""
     with temporary_tables():
-        return JaccardJoin(_documents(spark, data_dir), width=3, threshold=0.9).components()
+        return JaccardJoin(spread_documents(spark, data_dir), width=3, threshold=0.9).components()
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a multilingual byte vocabulary and decode it again; checksums of both."""
     bpe = ByteBpe(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    return with_fields(_documents(spark, data_dir), bpe.round_trip("text"), "ids", "decoded").select(
+    return with_fields(spread_documents(spark, data_dir), bpe.round_trip("text"), "ids", "decoded").select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -86,7 +93,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences; the place and checksum of every piece."""
-    pieces = cut_into_pieces(_documents(spark, data_dir), sequence_encoder(), SEQUENCE_LENGTH)
+    pieces = cut_into_pieces(spread_documents(spark, data_dir), sequence_encoder(), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -99,33 +106,54 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is ``held_out`` of training, to judge the model by."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    docs = spread_documents(spark, data_dir).withColumn("held_out", held_out)
     model = train_language_model(docs.where("NOT held_out"))
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many values of each kind it had."""
-    replaced = pseudonymize(_documents(spark, data_dir), spark.conf.get(PSEUDONYM_KEY, _PUBLIC_KEY))
+    replaced = pseudonymize(spread_documents(spark, data_dir), spark.conf.get(PSEUDONYM_KEY, _PUBLIC_KEY))
     return replaced.select("doc_id", "text", *_counts_by_kind("pseudonyms", list(PATTERNS)))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled as good, and whether resampling keeps it."""
     labels = read_corpus_table(spark, data_dir, "labels")
-    return resample_by_quality(_documents(spark, data_dir), labels).scores
+    return resample_by_quality(spread_documents(spark, data_dir), labels).scores
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a digest index from the older half of the documents, add the newer half, and report on them all."""
-    digests, _ = materialize_as_table(_documents(spark, data_dir).select("doc_id", text_digest().alias("digest")))
+    docs = spread_documents(spark, data_dir)
+    digests, _ = materialize_as_table(docs.select("doc_id", text_digest().alias("digest")))
     index = DigestIndex(spark, scratch_folder(spark, "digests"))
     for number, load in enumerate(split_into_loads(digests, "doc_id", 2)):
         index.add(load, f"load-{number}", F.col("digest"))
     return index.report(digests, F.col("digest"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best, as candidates for having leaked it."""
+    return rank_documents(spread_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), k=10)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of seven or more letters, with the much commoner spelling that it probably stands for."""
+    return group_spellings(word_occurrences(spread_documents(spark, data_dir), min_length=7), min_length=7)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, checksum, shard and slot. By the ``law`` of rows, shards differ by one row at most."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size = F.length(text).cast("long") + _RECORD_OVERHEAD
+    records = read_corpus_table(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(records, Ring(N_SHARDS)).selectExpr(
+        *records.columns, "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
+    )
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if they are too few for Spark to split them by itself."""
     return spread_if_small(read_corpus_table(spark, data_dir), data_dir, "documents", bytes_per_core=2**22)
 

@@ -1,8 +1,14 @@
-"""What some corpus queries return, stated independently in DuckDB SQL over views named after the input tables."""
+"""What some corpus queries return, stated independently in DuckDB SQL over views named after the input tables.
 
+Inside a statement, ``{{name}}`` stands for another one as a subquery. Files that start with an underscore are only
+such parts.
+"""
+
+import re
 from importlib.resources import files
 
 
-def statement(name: str) -> str:
-    """The statement of the query with this name."""
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def statement(name: str, **parts: str) -> str:
+    """The statement of the query with this name. Subqueries given as ``parts`` take the place of their files."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{parts.get(part[1]) or statement(part[1])})", text)
