@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trackloom.session import shuffle_partitions
 
-# For rows of a few numbers each, this many stay well within an executor's memory.
-BROADCAST_ROW_LIMIT = 500_000
+# This many narrow rows, of a few numbers each, stay well within an executor's memory.
+BROADCAST_ROW_LIMIT, _NARROW_ROW_BYTES = 500_000, 32
 
 # The most 64-bit words of a Bloom filter. They tell some ten million keys from the others.
 _MAX_FILTER_WORDS = 2**21
@@ -68,9 +68,9 @@ def fan_out_join(
     return dealt.join(copied.hint("merge"), [*keys, "lane"])
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
+def broadcast_if_few(rows: DataFrame, n_rows: int, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
+    """Mark rows of at most ``row_bytes`` for broadcast if their counted number allows it; else they are shuffled."""
+    return F.broadcast(rows) if n_rows * row_bytes <= BROADCAST_ROW_LIMIT * _NARROW_ROW_BYTES else rows
 
 
 def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str]) -> DataFrame:
@@ -82,6 +82,21 @@ def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[st
     """
     if n_other <= BROADCAST_ROW_LIMIT:
         return skew_join(rows, F.broadcast(other.select(*keys)), keys, "left_semi")
+    return _join_bloom_filter(rows, other, n_other, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key ``other`` lacks, for wide rows of which most are to stay.
+
+    Only those that the filter of :func:`pruned_by` cannot clear are shuffled, and none if the keys are few.
+    """
+    if n_other <= BROADCAST_ROW_LIMIT:
+        return skew_join(rows, F.broadcast(other.select(*keys)), keys, "left_anti")
+    cleared, suspects = (_join_bloom_filter(rows, other, n_other, keys, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(skew_join(suspects, other.select(*keys), keys, "left_anti"))
+
+
+def _join_bloom_filter(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[str], how: str) -> DataFrame:
     n_words = min(n_other // 2 + 1, _MAX_FILTER_WORDS)
     hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 24) % n_words
@@ -89,4 +104,4 @@ def pruned_by(rows: DataFrame, other: DataFrame, n_other: int, keys: Sequence[st
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), bit) for bit in bits))
     words = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     might_match = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), might_match, "left_semi")
+    return rows.join(F.broadcast(words), might_match, how)
