@@ -23,6 +23,7 @@ def published(folder: str) -> set[str]:
     [
         ("catalog", "stations"),
         (f"plan {RUN} --shard-index 3 --retry-failed", "requests"),
+        (f"workload {RUN}", "workload"),
         (f"offline {RUN}", "services"),
         ("extract --nearest-row --strict-fares --wide-names", "page_services"),
         ("recrawl", "recrawled"),

@@ -14,13 +14,8 @@ from hypothesis import strategies as st
 
 from tests.builders import NOW, ago, filled_rows, form, listed, response, rows_of, write_tables
 from trackloom.operators.crawl_log import SUCCESS_SOURCES, pending_pairs
-from trackloom.operators.pairs import (
-    assign_shards,
-    count_planned_pairs,
-    locate_pairs,
-    numbered_pairs,
-    planned_per_shard,
-)
+from trackloom.operators.pair_counts import count_planned_pairs, planned_per_shard
+from trackloom.operators.pairs import assign_shards, locate_pairs, numbered_pairs
 from trackloom.operators.responses import choose_responses
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline

@@ -30,7 +30,7 @@ from trackloom.plans.shards import ShardFinalizer, merge_shard_files, merged_dat
 from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.schemas import SERVICE_COLUMNS, STOP
 from trackloom.settings import CrawlSettings
-from trackloom.sources.csv_lines import NoFilesFound
+from trackloom.sources.listing import NoFilesFound
 from trackloom.sources.tables import read_table
 
 

@@ -10,7 +10,7 @@ from tests.comparing import assert_matches_statement
 from trackloom.operators.ordering import MAX_GROUP_ROWS
 from trackloom.queries import all_queries
 from trackloom.queries.sql import stated_queries
-from trackloom.sources.csv_lines import NoFilesFound
+from trackloom.sources.listing import NoFilesFound
 
 QUERIES = all_queries()
 FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 11}

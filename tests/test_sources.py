@@ -13,8 +13,9 @@ from trackloom.operators.keyed import first_per_key
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.sources.archive import restore_files
 from trackloom.sources.crawl_files import SHARD_FILE, STATION_FILE, read_files, read_log_files
-from trackloom.sources.csv_lines import Files, NoFilesFound, archive_lines, folder_lines
+from trackloom.sources.csv_lines import Files, archive_lines, folder_lines
 from trackloom.sources.datasets import Commits, ConcurrentWrite, Dataset, KeyedTable, Mode
+from trackloom.sources.listing import NoFilesFound
 from trackloom.sources.page_stores import read_earlier_stores, shard_stores, with_decoded_body
 from trackloom.sources.tables import read_optional_table, split_into_loads
 

@@ -19,12 +19,13 @@ from trackloom.models.store import ModelStore
 from trackloom.models.train_type import learn_train_types
 from trackloom.operators.crawl_log import SUCCESS_SOURCES
 from trackloom.operators.extraction import PageRules
+from trackloom.operators.pair_counts import shard_workload
 from trackloom.plans.catalog import CatalogJob
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
 from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_page_services
-from trackloom.plans.shards import ShardFinalizer, merge_crawl, merge_shard_files
+from trackloom.plans.shards import ShardFinalizer, account_for_pattern, merge_crawl, merge_shard_files
 from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
 from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
 from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
@@ -33,10 +34,11 @@ from trackloom.schemas import TABLES
 from trackloom.session import build_session
 from trackloom.settings import CrawlSettings
 from trackloom.sources.crawl_files import read_log_files, read_station_table
-from trackloom.sources.csv_lines import NoFilesFound
 from trackloom.sources.datasets import Commits, Dataset
+from trackloom.sources.listing import NoFilesFound
 from trackloom.sources.page_stores import read_earlier_stores
 from trackloom.sources.tables import read_optional_table, read_pages, read_table
+from trackloom.sources.text_files import UnreadableFiles
 from trackloom.streaming import log_streams, page_streams
 from trackloom.streaming.jobs import arriving
 
@@ -78,6 +80,14 @@ class Commands:
         crawl = RouteCrawl(self.spark, self.args.crawl or self.args.output, self.args.settings)
         publish_requests(self._stations(), crawl.history(self._history()), self.args.settings, self.args.output)
 
+    def workload(self) -> None:
+        """Publish how many pairs each shard would be dealt and would have to fetch, without listing them."""
+        crawl = RouteCrawl(self.spark, self.args.crawl or self.args.output, self.args.settings)
+        counts = shard_workload(self._stations(), crawl.history(self._history()), self.args.settings)
+        report = Dataset(self.spark, f"{self.args.output}/workload", counts.schema, "csv")
+        report.replace(counts)
+        report.read().orderBy("shard_tag").show(self.args.shards, truncate=False)
+
     def crawl(self) -> None:
         """Run the resumable route crawl over stored responses."""
         crawl = RouteCrawl(self.spark, self.args.output, self.args.settings, self._rules())
@@ -113,6 +123,13 @@ class Commands:
         merge = merge_crawl if self.args.crawl else merge_shard_files
         merge(self.spark, self.args.crawl or self.args.pattern, self.args.output, self.args.keep_last)
 
+    def account(self) -> None:
+        """Publish, for every file that a pattern matches, how many lines a merge would reject, drop and keep."""
+        counts = account_for_pattern(self.spark, self.args.pattern, self.args.keep_last)
+        report = Dataset(self.spark, f"{self.args.output}/merge_report", counts.schema, "csv")
+        report.replace(counts)
+        report.read().orderBy("file_path").show(100, truncate=False)
+
     def validate(self) -> None:
         """Split service rows into clean and quarantined ones."""
         Validation(self.spark, self.args.output).run(self._table("service_rows"), self._table("stations"))
@@ -248,6 +265,10 @@ def _log_files(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--log-files", help="pattern of resume log CSV files to use instead of the crawl_log table")
 
 
+def _keep_last(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-last", action="store_true", help="let the last row of a key win, not the first")
+
+
 def _page_rules(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--nearest-row", action="store_true", help="never read a neighbouring train's row or trailer")
     parser.add_argument("--strict-fares", action="store_true", help="read fares below their heading, with commas")
@@ -267,8 +288,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add(Commands.catalog, _input, _output)
-    plan = add(Commands.plan, _input, _output, _run_settings, _one_shard, _station_source, _log_files)
-    plan.add_argument("--crawl", help="the folder of a crawl whose log also counts (default: the output folder)")
+    for command in (Commands.plan, Commands.workload):
+        plan = add(command, _input, _output, _run_settings, _one_shard, _station_source, _log_files)
+        plan.add_argument("--crawl", help="the folder of a crawl whose log also counts (default: the output folder)")
     crawl_sources = (_station_source, _earlier_cache)
     add(Commands.crawl, _input, _output, _run_settings, _one_shard, *crawl_sources, _log_files, _page_rules)
     add(Commands.offline, _input, _output, _run_settings, *crawl_sources, _page_rules)
@@ -282,11 +304,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.upsert, _input, _output).add_argument("table", choices=UPSERTS)
     add(Commands.learn, _input, _output).add_argument("model", choices=MODELS)
 
-    merge = add(Commands.merge, _output)
+    any_pattern = "a shell pattern; ** stands for any number of folders"
+    add(Commands.account, _output, _keep_last).add_argument("pattern", help=any_pattern)
+    merge = add(Commands.merge, _output, _keep_last)
     shards = merge.add_mutually_exclusive_group(required=True)
-    shards.add_argument("pattern", nargs="?", help="a glob, or folder/**/name-glob for any depth")
+    shards.add_argument("pattern", nargs="?", help=any_pattern)
     shards.add_argument("--crawl", help="instead of a pattern, the output folder of the crawl or finalize command")
-    merge.add_argument("--keep-last", action="store_true", help="let the last row of a key win, not the first")
 
     stops = add(Commands.stops, _input, _output)
     by_default = "default: the routes that cover chose in the output folder, or else the table stop_routes"
@@ -338,7 +361,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trackloom").setLevel(logging.INFO)
     try:
         args.command(Commands(SparkSession.getActiveSession() or build_session(), args))
-    except NoFilesFound as error:
+    except (NoFilesFound, UnreadableFiles) as error:
         print(f"trackloom: {error}", file=sys.stderr)
         return 1
     return 0

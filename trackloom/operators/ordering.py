@@ -8,6 +8,7 @@ from each section to the next.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -35,13 +36,16 @@ class GroupOrder:
     in_sections: bool = False
 
     @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> GroupOrder:
+    def measured(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], at_most: float = math.inf
+    ) -> GroupOrder:
         """Use sections only if a group of ``rows`` is too large for one task.
 
-        This runs a count over the key columns. Any cheaper frame with groups at least as large will do.
+        This runs a count over the key columns, unless the groups are known to have ``at_most`` few enough rows.
+        Any cheaper frame with groups at least as large will do.
         """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        all_fit = rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+        all_fit = at_most <= limit or rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
         return cls(keys, order, in_sections=not all_fit)
 
     def with_total(self, rows: DataFrame, name: str, amount: Column, also_by: Sequence[str] = ()) -> DataFrame:

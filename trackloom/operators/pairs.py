@@ -4,7 +4,7 @@ A network's list holds every two of its station lines with different ids, by the
 end's. Pairs are numbered from 0 along that list and dealt out to the shards in turn.
 
 The list is quadratic in the size of a network, so it is written out only where it is itself the result. The
-number of a given pair and the length of a list both follow from counting lines.
+number of a given pair follows from counting lines, and so do the counts in :mod:`trackloom.operators.pair_counts`.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import broadcast_if_few, fan_out_join, first_per_key, skew_join
 from trackloom.operators.ordering import GroupOrder
-from trackloom.operators.stations import in_shared_networks, network_counts, network_members
+from trackloom.operators.stations import in_shared_networks
 from trackloom.schemas import PAIR
-from trackloom.session import materialize, materialize_and_count
+from trackloom.session import materialize_and_count
 from trackloom.settings import SHARD_TAG_FORMAT, CrawlSettings
 
 # The search request: its fixed parameters, and the two that name the pair.
@@ -31,7 +31,7 @@ _MEMBER = ["network_id", "station_id"]
 
 def numbered_pairs(stations: DataFrame) -> DataFrame:
     """Every network's list as (network_id, pair_idx, start_id, end_id). A repeated id repeats its pairs."""
-    lines, _ = _numbered_lines(stations)
+    lines, _ = numbered_lines(stations)
     starts = lines.toDF("network_id", "start_id", "start_line", "first_pair_idx")
     ends = lines.drop("first_pair_idx").toDF("network_id", "end_id", "end_line")
     pairs = fan_out_join(starts, ends, ["network_id"], "start_line").where("start_id != end_id")
@@ -53,7 +53,7 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     The first listing is the lowest number in the lowest network. It is the number of the start's first pair,
     plus the lines before the end's first line, less those among them that carry the start's own id.
     """
-    lines, n_lines = _numbered_lines(stations)
+    lines, n_lines = numbered_lines(stations)
     starts = broadcast_if_few(lines.toDF("network_id", "start_id", "start_line", "first_pair_idx"), n_lines)
     ends = lines.groupBy(*_MEMBER).agg(F.min("line")).toDF("network_id", "end_id", "end_line")
 
@@ -68,15 +68,20 @@ def locate_pairs(pairs: DataFrame, stations: DataFrame) -> DataFrame:
     return first_per_key(numbered, PAIR, "network_id").drop("network_id")
 
 
-def _numbered_lines(stations: DataFrame) -> tuple[DataFrame, int]:
-    """Each line as (network_id, station_id, line, first_pair_idx), both counting from 0, and the number of lines."""
+def numbered_lines(stations: DataFrame, *also: str) -> tuple[DataFrame, int]:
+    """Each line as (network_id, station_id, line, first_pair_idx), both counting from 0, and the number of lines.
+
+    Args:
+        also: Further columns, out of ``n_lines`` and ``n_own_lines``: how many lines the network has, and the id.
+    """
     order = GroupOrder.measured(stations, ["network_id"], ["row_id"])
     lines = order.with_total(stations.select("row_id", *_MEMBER), "n_lines", F.lit(1))
     lines = order.with_total(lines, "n_own_lines", F.lit(1), also_by=["station_id"])
     n_ends = F.col("n_lines") - F.col("n_own_lines")
     counted = order.with_running_totals(lines, lines_so_far=F.lit(1), pairs_so_far=n_ends)
     first_pair_idx = (F.col("pairs_so_far") - n_ends).alias("first_pair_idx")
-    return materialize_and_count(counted.select(*_MEMBER, (F.col("lines_so_far") - 1).alias("line"), first_pair_idx))
+    line = (F.col("lines_so_far") - 1).alias("line")
+    return materialize_and_count(counted.select(*_MEMBER, line, first_pair_idx, *also))
 
 
 def shard_tag(shard: Column | str, settings: CrawlSettings) -> Column:
@@ -91,64 +96,6 @@ def assign_shards(pairs: DataFrame, settings: CrawlSettings) -> DataFrame:
     return dealt.withColumn("shard_tag", shard_tag("shard", settings))
 
 
-def planned_per_shard(stations: DataFrame, settings: CrawlSettings) -> DataFrame:
-    """For each ``shard_tag`` of the run, ``planned``: the number of distinct pairs whose first listing it is dealt.
-
-    That is its share of all list entries, which follows from counting lines, less the entries that repeat a pair.
-    """
-    # All combinations of two lines, less those of two lines with the same id.
-    length = F.expr("sum(count) * sum(count) - sum(count * count) AS length")
-    lists = stations.groupBy(*_MEMBER).count().groupBy("network_id").agg(length)
-    own = settings.own_shards
-    shares = lists.withColumn("shard", F.explode(F.sequence(F.lit(own[0]), F.lit(own[-1]))))
-    dealt = shares.selectExpr("shard", f"(length - shard + {settings.shards - 1}) DIV {settings.shards} AS n")
-    repeats = assign_shards(_repeated_entries(stations), settings).selectExpr("shard", "-1 AS n")
-    by_shard = dealt.union(repeats).groupBy(shard_tag("shard", settings).alias("shard_tag"))
-    return by_shard.agg(F.sum("n").alias("planned"))
-
-
-def _repeated_entries(stations: DataFrame) -> DataFrame:
-    """The ``pair_idx`` of every listing of a pair but its first.
-
-    A pair can only be listed again if one of its ids has several lines, or if both are in several networks.
-    """
-    lines, n_lines = _numbered_lines(stations)
-    members = skew_join(lines.groupBy(*_MEMBER).count(), network_counts(stations), ["station_id"])
-    special = broadcast_if_few(materialize(members.where("count > 1 OR n_networks > 1")), n_lines)
-    described = skew_join(lines, special, _MEMBER, "left")
-
-    def side(own: str, other: str, *kept: str) -> DataFrame:
-        reasons = f"array('{other}', if(count > 1, '{own}', NULL), if(n_networks > 1, 'both', NULL))"
-        named = [f"station_id AS {own}_id", f"line AS {own}_line", *kept]
-        return described.selectExpr("network_id", *named, f"explode({reasons}) AS reason").dropna()
-
-    sides = side("start", "end", "first_pair_idx"), side("end", "start")
-    entries = fan_out_join(*sides, ["network_id", "reason"], "start_line").drop("reason", "lane").distinct()
-    # Entries from an id to itself are in no list. They are here to count the start's own lines before each end.
-    from_start = Window.partitionBy("network_id", "start_line").orderBy("end_line")
-    n_repeats_passed = F.expr("count_if(start_id = end_id AND start_line != end_line)").over(from_start)
-    pair_idx = F.expr("first_pair_idx + end_line - int(start_line < end_line)") - n_repeats_passed
-    numbered = entries.withColumn("pair_idx", pair_idx).where("start_id != end_id")
-    turn = F.row_number().over(Window.partitionBy(*PAIR).orderBy("network_id", "pair_idx"))
-    return numbered.withColumn("turn", turn).where("turn > 1").select("pair_idx")
-
-
-def count_planned_pairs(stations: DataFrame) -> int:
-    """The number of distinct pairs over all networks.
-
-    Stations that the same networks list have the same partners, so each such class is paired through one of them.
-    """
-    members = network_members(stations)
-    networks = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "network_id")) for half in range(2))).alias("networks")
-    classes = members.groupBy("station_id").agg(networks).groupBy("networks").agg(F.min("station_id"), F.count("*"))
-    sizes = materialize(classes.drop("networks").toDF("station_id", "size"))
-    pairs = member_pairs(skew_join(members, sizes, ["station_id"], "left_semi")).select(*PAIR).distinct()
-    for end in ("start", "end"):
-        pairs = skew_join(pairs, sizes.toDF(f"{end}_id", f"{end}_size"), [f"{end}_id"])
-    counts = sizes.selectExpr("size * (size - 1) AS n").union(pairs.selectExpr("start_size * end_size"))
-    return counts.agg(F.sum("n")).first()[0] or 0
-
-
 def with_request_url(pairs: DataFrame, settings: CrawlSettings) -> DataFrame:
     """Add the ``url`` from which a fetcher gets each pair's result page."""
     opening = f"{settings.search_url}?{urlencode(FIXED_PARAMETERS)}&{START_PARAMETER}="

@@ -12,7 +12,8 @@ from trackloom.functions.times import local_time
 from trackloom.operators.crawl_log import COUNTERS, Source, crawl_counters, is_success, recent_pairs
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services
 from trackloom.operators.keyed import first_per_key
-from trackloom.operators.pairs import assign_shards, count_planned_pairs, locate_pairs, planned_per_shard
+from trackloom.operators.pair_counts import count_planned_pairs, planned_per_shard
+from trackloom.operators.pairs import assign_shards, locate_pairs
 from trackloom.operators.responses import choose_responses, chosen_texts
 from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks, with_station_names

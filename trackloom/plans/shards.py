@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +14,17 @@ from trackloom.operators.services import unique_services
 from trackloom.schemas import LOCAL_TIME, LONG, SERVICE, TEXT, record
 from trackloom.session import materialize, side_by_side
 from trackloom.sources.crawl_files import SHARD_FILE, ParsedLines
-from trackloom.sources.csv_lines import Files, NoFilesFound
+from trackloom.sources.csv_lines import Files
 from trackloom.sources.datasets import Dataset
+from trackloom.sources.listing import NoFilesFound, list_files
 
 logger = logging.getLogger(__name__)
 
 # Paths compare as text, so shard_10_of_16 comes before shard_1_of_16.
 _MERGE_ORDER = ["file_path", "line_no"]
 
+_SHARD_KEYS = replace(SHARD_FILE, schema=record(train_no=TEXT, start_station_id=LONG, end_station_id=LONG))
+
 APPEND_ORDER = ["written_at", "fetch_id", "anchor_seq"]
 
 
@@ -86,10 +90,11 @@ def merge_shard_lines(parsed: ParsedLines, folder: str, keep_last: bool = False)
 
 
 def merge_shard_files(spark: SparkSession, files: Files | str, folder: str, keep_last: bool = False) -> MergeResult:
-    """Merge shard CSV files, whatever the column layout of each.
+    """Merge shard CSV files, whatever the name and the column layout of each.
 
     Raises:
         NoFilesFound: If nothing matches; an earlier merge then stays in place.
+        UnreadableFiles: If a file matches that cannot be reached; the message names it, and nothing is written.
     """
     parsed, n_files = SHARD_FILE.read(spark, files)
     result = replace(merge_shard_lines(parsed, folder, keep_last), n_files=n_files)
@@ -117,11 +122,25 @@ def merge_crawl(spark: SparkSession, crawl_folder: str, folder: str, keep_last:
 
 def account_for_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """For each ``file_path``, how many of its lines a merge rejects, drops as repeats and keeps."""
-    keys_only = replace(SHARD_FILE, schema=record(train_no=TEXT, start_station_id=LONG, end_station_id=LONG))
-    keyed = materialize(keys_only.parse(lines).lines.drop("line"))
+    return _account(files, materialize(_SHARD_KEYS.parse(lines).lines.drop("line")))
+
+
+def account_for_pattern(spark: SparkSession, pattern: str, keep_last: bool = False) -> DataFrame:
+    """Like :func:`account_for_files`, for every file that a merge of this pattern would read, empty ones too.
+
+    Raises:
+        NoFilesFound: If nothing matches.
+    """
+    parsed, _ = _SHARD_KEYS.read(spark, pattern)
+    files = spark.createDataFrame(pa.table({"file_path": list(list_files(spark, pattern).sizes)}))
+    return _account(files, parsed.lines, keep_last)
+
+
+def _account(files: DataFrame, keyed: DataFrame, keep_last: bool = False) -> DataFrame:
     accepted = keyed.where(F.isnull("reason"))
     read = keyed.groupBy("file_path").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-    kept = unique_services(accepted, _MERGE_ORDER).groupBy("file_path").agg(F.count("*").alias("n_kept"))
+    winners = unique_services(accepted, _MERGE_ORDER, keep_last=keep_last)
+    kept = winners.groupBy("file_path").agg(F.count("*").alias("n_kept"))
     counts = files.select("file_path").join(read, "file_path", "left").join(kept, "file_path", "left").fillna(0)
     n_repeated = F.expr("n_lines - n_rejected - n_kept AS n_repeated")
     return counts.select("file_path", "n_lines", "n_rejected", n_repeated, "n_kept")

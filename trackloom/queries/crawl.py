@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.analytics import crawl_health
-from trackloom.operators import crawl_log, pairs, responses
+from trackloom.operators import crawl_log, pair_counts, pairs, responses
 from trackloom.plans.crawl_cycle import CrawlCycle
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
@@ -29,6 +29,11 @@ def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_requests(_stations(spark, data_dir), _history(spark, data_dir), SETTINGS, folder).read()
 
 
+def shard_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct pairs each shard is dealt, how many of them a new run would skip, and how many are due."""
+    return pair_counts.shard_workload(_stations(spark, data_dir), _history(spark, data_dir), SETTINGS)
+
+
 def route_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the resumable crawl from planning to each shard's final CSV, and return the services it found."""
     return RouteCrawl(spark, scratch_folder(spark, "crawl"), SETTINGS).run(*_crawl_inputs(spark, data_dir))

@@ -53,4 +53,4 @@ def _restore(spark: SparkSession, data_dir: str, kind: FileKind, condition: str
     """Put the archived files of one kind back into folders; return them and a folder for output."""
     folder = scratch_folder(spark, "crawl-files")
     archive = read_pages(spark, data_dir, "crawl_files").where(kind.matches()).where(condition)
-    return restore_for_reading(archive, f"{folder}/restored"), folder
+    return restore_for_reading(archive, f"{folder}/restored", kind.name_pattern), folder

@@ -31,6 +31,7 @@ _STARTUP_SETTINGS = {
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The folders of the tables made in the innermost block of temporary tables, if there is such a block.
 _temporary: ContextVar[list[Folder] | None] = ContextVar("temporary", default=None)
@@ -43,6 +44,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     # Streaming state grows with the number of pairs, so unless told otherwise it is kept off the heap.
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # A task for every path to be listed pays on an object store, but not on one machine.
+    if _is_local(spark) and not spark.sparkContext.getConf().contains(_LISTING_TASKS):
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -54,12 +58,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trackloom-"))
     return configured or context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

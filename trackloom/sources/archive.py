@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -17,27 +16,24 @@ from trackloom.sources.folders import Folder
 
 _LEAVES_FOLDER = r"\A/|(?:\A|/)\.\.(?:/|\z)"
 
-# Characters that Hadoop's paths cannot hold, after the one that escapes them.
-_ESCAPES = {"%": "%25", ":": "%3A", "\0": "%00"}
+# Characters that Hadoop's paths cannot hold, after the one that escapes them. Marking the end of each folder's name
+# keeps it from being empty, "..", or the same as a file's.
+_ESCAPES = {"%": "%25", ":": "%3A", "\0": "%00", "/": "%2F/"}
 
 
-def restore_for_reading(archive: DataFrame, folder: str) -> Files:
-    """Restore the files below an unused folder so that Spark reads every one of them, under its archived path.
-
-    Spark passes over names that start with a dot or an underscore. So each folder's name gets a "d" in front, each
-    file's an "f", and a few characters are escaped.
-    """
-    path = F.regexp_replace("file_path", r"(?<![^/])(?=[^/]*+/)", "d")
-    path = F.regexp_replace(path, r"(?<![^/])(?=[^/]*+\z)", "f")
+def restore_for_reading(archive: DataFrame, folder: str, name_pattern: str) -> Files:
+    """Restore files whose names all match a pattern below an unused folder, to be read under their archived paths."""
+    path = F.col("file_path")
     for character, escaped in _ESCAPES.items():
         path = F.replace(path, F.lit(character), F.lit(escaped))
-    return Files(f"{folder}/**/*", restore_files(archive.withColumn("file_path", path), folder), _archived_path)
+    n_restored = restore_files(archive.withColumn("file_path", path), folder)
+    return Files(f"{folder}/**/{name_pattern}", n_restored, _archived_path, dot_names=True)
 
 
 def _archived_path(path: Column) -> Column:
     for character, escaped in reversed(_ESCAPES.items()):
         path = F.replace(path, F.lit(escaped), F.lit(character))
-    return F.regexp_replace(path, r"(?<![^/])[df]", "")
+    return path
 
 
 def restore_files(archive: DataFrame, folder: str) -> int:
@@ -45,15 +41,14 @@ def restore_files(archive: DataFrame, folder: str) -> int:
 
     Null content gives an empty file. A path that would lead out of the folder fails the job.
     """
-    # Arrow knows Hadoop's s3a scheme as s3.
-    root_uri = re.sub(r"\As3a:", "s3:", Folder(archive.sparkSession, folder).uri())
+    root_uri = Folder(archive.sparkSession, folder).arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(root_uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 parent, name = posixpath.split(f"{root}/{path}")
-                # Spark's readers pass over names that start with a dot, so a lost task leaves nothing to read.
+                # A file gets its name only when it is whole, so a lost task leaves nothing that a pattern matches.
                 unfinished = f"{parent}/.{uuid.uuid4().hex}"
                 files.create_dir(parent)
                 with files.open_output_stream(unfinished, compression=None) as stream:

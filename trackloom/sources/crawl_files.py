@@ -14,8 +14,9 @@ from trackloom.functions.text import to_integer, to_number
 from trackloom.functions.times import to_local_time
 from trackloom.schemas import DOUBLE, LOCAL_TIME, LONG, SERVICE, TABLES, TEXT, record
 from trackloom.session import no_rows
-from trackloom.sources.csv_lines import LINE, Files, NoFilesFound, archive_lines, bind_columns, folder_lines
+from trackloom.sources.csv_lines import LINE, Files, archive_lines, bind_columns, folder_lines
 from trackloom.sources.datasets import Dataset
+from trackloom.sources.listing import NoFilesFound
 from trackloom.sources.tables import read_table, spread_if_small
 
 REJECTED_LINE = record(file_path=TEXT, line_no=LONG, reason=TEXT, line=TEXT)
@@ -57,6 +58,11 @@ class FileKind:
     requirements: Mapping[str, str]
     skip_unreadable: bool = False
 
+    @property
+    def name_pattern(self) -> str:
+        """One pattern for all the file names."""
+        return self.name_globs[0] if len(self.name_globs) == 1 else f"{{{','.join(self.name_globs)}}}"
+
     def matches(self, path: str = "file_path") -> Column:
         """Whether a column holds the path of a file of this kind."""
         names = "|".join(re.escape(glob).replace(r"\*", "[^/]*") for glob in self.name_globs)

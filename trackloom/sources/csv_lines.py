@@ -7,12 +7,10 @@ line is bound by name to the header of its own file.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,36 +19,33 @@ from trackloom.functions.text import null_if_empty
 from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.session import materialize_and_count, materialize_as_table
-from trackloom.sources.folders import Folder, count_input_files
+from trackloom.sources.folders import Folder
+from trackloom.sources.listing import NoFilesFound, list_files
+from trackloom.sources.text_files import scan_lines
 
 # A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
 LINE = record(file_path=TEXT, line_no=LONG, header=ArrayType(TEXT), line=TEXT)
 
-_ANY_DEPTH = "/**/"
 # A path with its column names takes the memory of about this many rows of numbers.
 _HEADER_WEIGHT = 10
 # A quoted field, which a torn line may leave unclosed, or else a plain one.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
 
-class NoFilesFound(FileNotFoundError):
-    """A file pattern matched nothing."""
-
-
 @dataclass(frozen=True)
 class Files:
-    """The files that match a glob, or ``folder/**/name-glob`` for any depth.
-
-    As everywhere in Spark, a file or folder whose name starts with a dot or an underscore is passed over.
+    """The files that match a pattern, as :mod:`trackloom.sources.listing` reads it.
 
     Attributes:
         n_expected: How many files there must be, if that is known.
         known_as: The path to report for a file, from its path below the pattern's fixed leading folders.
+        dot_names: Whether wildcards also match names that start with a dot.
     """
 
     pattern: str
     n_expected: int | None = None
     known_as: Callable[[Column], Column] = lambda path: path
+    dot_names: bool = False
 
 
 def folder_lines(
@@ -65,20 +60,15 @@ def folder_lines(
     ``line`` to null unless it is empty. A large file is read by many tasks: each numbers the lines of its own block.
     """
     files = Files(files) if isinstance(files, str) else files
-    text = _open_text(spark, files.pattern, skip_unreadable)
-    n_files = count_input_files(text)
+    listing = list_files(spark, files.pattern, files.dot_names)
+    n_files = len(listing.sizes)
     if files.n_expected not in (None, n_files):
         raise OSError(f"{files.pattern} matches {n_files} files instead of {files.n_expected}")
     if not n_files:
         raise NoFilesFound(f"no file matches {files.pattern}")
 
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    path = files.known_as(_relative_path(F.col("uri"), _fixed_folder(spark, files.pattern)))
+    scanned = scan_lines(listing, skip_unreadable).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    path = files.known_as(_relative_path(F.col("uri"), listing.folder))
     tops = scanned.where("block = 0").groupBy("uri").agg(F.min_by("line", "row").alias("top"))
     headers = tops.select("uri", path.alias("file_path"), _column_names("top").alias("header"))
     headed = skew_join(scanned, broadcast_if_few(headers, n_files * _HEADER_WEIGHT), ["uri"], "left")
@@ -141,26 +131,8 @@ def _below_header(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND NOT line <=> ''")
 
 
-def _open_text(spark: SparkSession, pattern: str, skip_unreadable: bool) -> DataFrame:
-    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
-    path, any_depth, name = pattern.partition(_ANY_DEPTH)
-    if any_depth:
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name)
-    try:
-        return reader.format("text").load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise NoFilesFound(f"no file matches {pattern}") from None
-        raise
-
-
-def _fixed_folder(spark: SparkSession, pattern: str) -> str:
-    """The absolute path of the last folder before the pattern's first wildcard."""
-    folder, slash, _ = re.split(r"[*?\[{]", pattern, maxsplit=1)[0].rpartition("/")
-    return unquote(urlsplit(Folder(spark, folder + slash or ".").uri()).path).rstrip("/")
-
-
-def _relative_path(uri: Column, folder: str) -> Column:
+def _relative_path(uri: Column, folder: Folder) -> Column:
+    top = unquote(urlsplit(folder.uri()).path).rstrip("/")
     # A plus sign stands for itself in a path, but url_decode would make it a space.
     escaped = F.replace(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(escaped), F.lit(len(folder) + 2))
+    return F.substr(F.url_decode(escaped), F.lit(len(top) + 2))

@@ -2,8 +2,38 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# An object store answers each listing slowly, but many of them at once.
+_LISTING_THREADS, _FOLDERS_PER_CALL = 16, 32
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder with its ``path`` below the listed one. Anything more about it costs a call to the JVM."""
+
+    path: str
+    _statuses: JavaObject
+    _index: int
+
+    def is_folder(self) -> bool:
+        return self._status.isDirectory()
+
+    def size(self) -> int:
+        return self._status.getLen()
+
+    @cached_property
+    def _status(self) -> JavaObject:
+        return self._statuses[self._index]
+
 
 class Folder:
     """A path on one of the session's Hadoop file systems. It need not exist yet."""
@@ -20,16 +50,38 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(entry.path for entry in self.entries_of([""])) if self.is_folder() else []
+
+    def entries_of(self, folders: Sequence[str]) -> Iterator[Entry]:
+        """All that some folders hold, given by their paths below this one. Paths cross to and from the JVM in bulk."""
+        top, jvm = self.full_path().rstrip("/"), self.spark._jvm
+        split = getattr(jvm, "org.apache.commons.lang3.StringUtils").split
+        as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
+        as_paths = getattr(jvm, "org.apache.hadoop.util.StringUtils").stringToPath
+        paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+
+        def listed(some: Sequence[str]) -> list[Entry]:
+            statuses = self._files.listStatus(as_paths(split("\0".join(f"{top}/{one}" for one in some), "\0")))
+            paths = filter(None, as_sequence(paths_of(statuses)).mkString("\0").split("\0"))
+            return [Entry(path[len(top) + 1 :], statuses, index) for index, path in enumerate(paths)]
+
+        calls = [folders[first : first + _FOLDERS_PER_CALL] for first in range(0, len(folders), _FOLDERS_PER_CALL)]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            return chain.from_iterable((pool.map if len(calls) > 1 else map)(listed, calls))
 
     def uri(self) -> str:
         """The full address, with its scheme and with special characters escaped."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address for PyArrow, which knows Hadoop's s3a scheme as s3."""
+        return re.sub(r"\As3a:", "s3:", self.uri())
+
     def full_path(self) -> str:
         """The absolute path with its scheme, unescaped, as Spark takes paths."""
         return self._files.makeQualified(self._location).toString()
