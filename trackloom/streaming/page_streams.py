@@ -11,12 +11,20 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from trackloom.analytics.fares import one_row_per_fare
-from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
+from trackloom.operators.extraction import (
+    DEFAULT_RULES,
+    PageRules,
+    extract_services,
+    train_numbers,
+    with_fares,
+    with_text,
+)
 from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
@@ -37,20 +45,33 @@ def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: P
     """Append each train and pair from the first batch that shows it, there from the lowest ``page_id``.
 
     A page that arrives out of order is treated like any other: it adds the trains that are still unseen.
+
+    The state holds nothing but the keys seen so far. Those that it lets through as new meet the batch's own rows, which
+    pass by the state, so a service is stored only in the table.
     """
     services = Dataset(pages.sparkSession, f"{folder}/services", PAGE_SERVICE)
-    # In a stream, the current timestamp is that of the batch, and a replayed batch gets the same one.
-    batch = F.current_timestamp()
-    sightings = extract_services(with_text(pages), rules).select(F.struct("*").alias("row"), batch.alias("batch"))
-    firsts = sightings.groupBy(*(f"row.{name}" for name in SERVICE_KEY)).agg(
-        F.min_by("row", F.struct(*(f"row.{name}" for name in PAGE_ORDER))).alias("row"),
-        (F.min("batch") == F.max("batch")).alias("is_new"),
-    )
+    texts = with_text(pages)
+    keys = texts.select(F.explode(train_numbers("text")).alias("train_no"), *SERVICE_PAIR)
+    new_keys = _without_nearby_repeats(keys).dropDuplicates()
+    sightings = extract_services(texts, rules).select(*SERVICE_KEY, F.struct("*").alias("row"))
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        order = F.when(F.isnotnull("row"), F.struct(*(f"row.{name}" for name in PAGE_ORDER)))
+        firsts = batch.groupBy(*SERVICE_KEY).agg(F.min_by("row", order), F.bool_or(F.isnull("row")))
+        return with_station_names(firsts.toDF(*SERVICE_KEY, "row", "is_new").where("is_new").select("row.*"), stations)
+
+    both = sightings.unionByName(new_keys, allowMissingColumns=True)
+    return StreamJob([append_each_batch(both, unseen, services)], services.read)
+
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Thin repeated rows out before a shuffle, which a stream's own deduplication does not do for a hot key."""
 
-    def unseen(updated: DataFrame) -> DataFrame:
-        return with_station_names(updated.where("is_new").select("row.*"), stations)
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return StreamJob([append_each_batch(firsts, unseen, services, "update")], services.read)
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
 
 
 def stop_tables(pages: DataFrame, folder: str) -> StreamJob:
