@@ -78,6 +78,22 @@ class TestStopExport:
         assert set(before) - set(export.per_train.folders()) == {before[1]}
         assert len(list(Path(export.per_train.path).rglob("*.csv"))) == len(series) + 1
 
+    @pytest.mark.parametrize("shared_digits", [3, 0])
+    def test_a_run_for_one_train_opens_no_other_series(self, spark, configure, folder, run, monkeypatch, shared_digits):
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+        export = StopExport(spark, folder, shared_digits)
+        run(export, ("1001", "/3"), ("2001", "/3"), ("2002", "/2"), ("3001", "/3"))
+        for file in Path(folder).glob("train_stops/*/series=[13]*/*.csv"):
+            # The file no longer fits its checksum, so opening it fails.
+            file.write_bytes(file.read_bytes().upper())
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark.range(0)), "collect", None)
+            run(export, ("2001", "/1"))
+        assert [export.read(train).count() for train in ("2001", "2002")] == [1, 2]
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            export.read("1001").collect()
+
     def test_a_file_holds_whole_trains_in_stop_order(self, spark, folder, run):
         run(StopExport(spark, folder), *((str(number), "/3") for number in (9, 3, 7, 1, 5)))
         (file,) = Path(folder).glob("train_stops/*/*/*.csv")

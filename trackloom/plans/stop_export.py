@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.operators.keyed import skew_join
+from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, route_cards, with_linked_stops
 from trackloom.operators.stops import latest_visits
 from trackloom.schemas import LONG, STOP, TEXT, record
@@ -65,10 +65,7 @@ class StopExport:
         if n_trains:
             stops, version = self.per_train.conform(one_row_per_stop(found)), self.per_train.version()
             if version:
-                # One name per folder that is about to be written.
-                touched = [row.series for row in found.select("series").distinct().collect()]
-                neighbours = self.per_train.read().where(F.col("series").isin(touched))
-                stops = stops.union(skew_join(neighbours, found.select("train_no"), ["train_no"], "left_anti"))
+                stops = stops.union(self._neighbours(found, n_trains))
             self.per_train.replace_partitions(stops, based_on=version)
         logger.info("Stored the stops of %d trains", n_trains)
 
@@ -86,6 +83,16 @@ class StopExport:
             stops = in_series.where(F.col("train_no") == train_no).orderBy("stop_seq")
         return stops.drop("series")
 
+    def _neighbours(self, found: DataFrame, n_trains: int) -> DataFrame:
+        """The stored stops of all other trains in the series of those that were found.
+
+        Spark prunes a scan's folders by the keys that a join broadcasts, provided that their side has a filter.
+        """
+        series, n_series = materialize_and_count(found.groupBy("series").count())
+        touched = broadcast_if_few(series.where("count > 0"), n_series)
+        in_series = self.per_train.conform(self.per_train.read().join(touched, "series", "left_semi"))
+        return skew_join(in_series, broadcast_if_few(found.select("train_no"), n_trains), ["train_no"], "left_anti")
+
     def _series(self, train_no: Column) -> Column:
         shared = F.left(train_no, F.length(train_no) - self.shared_digits)
         return F.concat(shared, F.lit("x" * self.shared_digits))
