@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, sample_rows
-from trackloom.llm import queries, tokenizing
+from trackloom.llm import byte_bpe, queries, tokenizing
 from trackloom.llm.byte_bpe import WORD_PATTERN, ByteBpe, merge, read_ranks
 from trackloom.llm.token_files import read_manifest, read_token_files, write_token_files
 from trackloom.llm.tokenizing import TextEncoder, load_tokenizer, tokenizer_file
@@ -60,6 +61,39 @@ def test_a_tokenizer_that_does_not_split_at_words_gets_whole_texts(tmp_path, spl
     assert encoder.encode(pa.array(texts)).to_pylist() == [packed(library.encode(text).ids) for text in texts]
 
 
+def unbroken_texts(n: int, length: int) -> list[str]:
+    draw = random.Random(n)
+    alphabets = ["x", "etaoin", "aZ09+/", "東京の駅、", "e\u0301\u0323\u1100\u1161İ", ["'", "s", "<|endoftext|>", "\u3000"]]
+    return ["".join(draw.choices(draw.choice(alphabets), k=draw.randrange(length))) for _ in range(n)]
+
+
+@pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
+def test_stretches_and_windows_change_no_id(monkeypatch, path):
+    monkeypatch.setattr(tokenizing, "ENCODE_BYTES", 5)
+    monkeypatch.setattr(tokenizing, "_WINDOW_CHARS", 512)
+    library, texts = Tokenizer.from_file(path), unbroken_texts(150, 3000) + tricky_texts(1000)
+    expected = [packed(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert load_tokenizer(path).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_merging_in_windows_changes_no_id(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_WINDOW_BYTES", 16)
+    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=RANKS, special_tokens={})
+    for text in unbroken_texts(200, 600):
+        assert list(merge(text.encode(), RANKS)) == whole.encode_ordinary(text)
+
+
+def test_every_code_point_splits_as_in_tiktoken(spark):
+    signs = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"a{sign}1{sign}'s\n" for sign in signs[first::500]) for first in range(500)]
+    # With these pairs as tokens, the ids show every place where a text is not split.
+    pairs = [b"'s", *(before + bytes([byte]) for before in (b"a", b"1") for byte in range(256))]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *pairs])}
+    library = tiktoken.Encoding("pairs", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = rows_of(documents(spark, list(enumerate(texts))).select("doc_id", ByteBpe(spark, ranks).encode()))
+    assert [id for id, ids in encoded if ids == packed(library.encode_ordinary(texts[id]))] == list(range(500))
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.text("ab", max_size=40), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
 def test_the_tree_merges_the_leftmost_lowest_pair_first(piece, merged):

@@ -73,8 +73,9 @@ class Stretch(NamedTuple):
     goes_on: bool
 
 
-def stretches(texts: pa.Array, cut: re.Pattern[bytes], max_bytes: int = CHUNK_BYTES) -> Iterator[Stretch]:
+def stretches(texts: pa.Array, cut: re.Pattern[bytes], max_bytes: int | None = None) -> Iterator[Stretch]:
     """Like :func:`chunks`, but a longer text comes in parts. Each ends at the first ``cut`` after ``max_bytes``."""
+    max_bytes = max_bytes or CHUNK_BYTES
     for rows in chunks(texts, max_bytes):
         data, _ = bytes_and_offsets(texts[rows])
         if len(data) <= max_bytes:

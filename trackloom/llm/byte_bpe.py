@@ -8,13 +8,17 @@ at its root, so a piece of n bytes takes O(n log n) steps, even if it is a megab
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,28 +29,26 @@ from trackloom.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, TextEncoder
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = 2**32
+_WINDOW_BYTES = 2**12
+_NEVER_ASSIGNED = 0xFFFF
 
 
 class ByteBpe:
     """Encoding and decoding as column expressions. No string is special; a token's rank is its id.
 
+    Each row is handled by itself, whatever the other columns, and no rows give none. With the usual pattern, a text
+    of any length needs little more memory than its ids.
+
     Args:
         ranks: The rank of every token's bytes, all 256 single bytes among them.
         pattern: Each of its matches is encoded by itself. It has no groups, and text that it skips is lost.
+            Its classes, such as letters and digits, are those of the Unicode version that ``tiktoken`` has.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = WORD_PATTERN) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-        pieces_of = regex.compile(pattern)
-
-        def encode_each(texts: list[str]) -> Iterator[list[int]]:
-            return ([id for piece in pieces_of.findall(text) for id in merge(piece.encode(), ranks)] for text in texts)
-
+        self._encoder = share(spark, text_encoder(ranks, pattern))
         by_rank = {rank: token for token, rank in ranks.items()}
-        tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-        self._encoder = share(spark, TextEncoder(encode_each, len(tokens), by_words=pattern == WORD_PATTERN))
-        self._tokens = share(spark, tokens)
+        self._tokens = share(spark, pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary()))
 
     def encode(self, text: str = "text") -> Column:
         """The ids of each whole text of a column, as little-endian 32-bit integers. Null counts as empty: no ids."""
@@ -72,16 +74,76 @@ class ByteBpe:
         return chunked_udf(there_and_back, "ids binary, decoded binary", ENCODE_BYTES)(whole_text(text))
 
 
+def text_encoder(ranks: dict[bytes, int], pattern: str = WORD_PATTERN) -> TextEncoder:
+    """The encoder behind :class:`ByteBpe`. Token files and packing take it like any other."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for every single byte")
+    splitter, stand_ins = regex.compile(pattern), _stand_ins()
+
+    def encode_each(texts: list[str]) -> Iterator[array]:
+        for text in texts:
+            ids = array("I")
+            for piece in splitter.finditer(text if text.isascii() else text.translate(stand_ins)):
+                ids.extend(merge(text[piece.start() : piece.end()].encode(), ranks))
+            yield ids
+
+    return TextEncoder(encode_each, max(ranks.values()) + 1, by_words=pattern == WORD_PATTERN)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file, whose lines hold a token in Base64 and its rank."""
     entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+@cache
+def _stand_ins() -> dict[int, int]:
+    """An unassigned code point for every character that is newer than the Unicode tables of ``tiktoken``.
+
+    Rank files belong to that library, which splits at such a character as it does at any unknown sign. Which ones it
+    knows is asked once, with a pattern that matches just those and a vocabulary of single bytes.
+    """
+    assigned = r"[^\p{Cn}\p{Co}]"
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("assigned", pat_str=assigned, mergeable_ranks=single_bytes, special_tokens={})
+    unknown = set(regex.findall(assigned, characters)).difference(bytes(probe.encode_ordinary(characters)).decode())
+    return dict.fromkeys(map(ord, unknown), _NEVER_ASSIGNED)
+
+
+def merge(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     """The ids of one piece. A piece that is a token itself is not taken apart."""
     if piece in ranks or not piece:
         return [ranks[piece]] if piece else []
+    size = _WINDOW_BYTES
+    while size < len(piece):
+        if ids := _merge_by_windows(piece, ranks, size):
+            return ids
+        size *= 4
+    return [ranks[token] for token in _tokens(piece, ranks)]
+
+
+def _merge_by_windows(piece: bytes, ranks: dict[bytes, int], size: int) -> array | None:
+    """The ids of a long piece from a small tree per window; None if two windows disagree where they are joined.
+
+    Tokens are a piece's encoding exactly if every two neighbours are the encoding of their own bytes (Berglund and van
+    der Merwe, 2023). So the next window starts at one of the last tokens, and must find that same token there.
+    """
+    ids, start, tokens = array("I"), 0, _tokens(piece[:size], ranks)
+    while start + size < len(piece):
+        n_final = len(tokens) - len(tokens) // 16 - 3
+        if n_final < 1:
+            return None
+        ids.extend(ranks[token] for token in tokens[:n_final])
+        start, seam = start + sum(map(len, tokens[:n_final])), tokens[n_final]
+        tokens = _tokens(piece[start : start + size], ranks)
+        if tokens[0] != seam:
+            return None
+    ids.extend(ranks[token] for token in tokens)
+    return ids
+
+
+def _tokens(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     n, rank_of = len(piece), ranks.get
     no_pair = _NO_RANK * n
     # Leaf n + i holds rank * n + i for the pair that starts at byte i, so the least value is also the leftmost.
@@ -101,11 +163,11 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
             _update(tree, n + before, rank_of(piece[before:end], _NO_RANK) * n + before)
         _update(tree, n + start, rank_of(piece[start : end_of[end]], _NO_RANK) * n + start if end < n else no_pair)
 
-    ids, start = [], 0
+    tokens, start = [], 0
     while start < n:
-        ids.append(ranks[piece[start : end_of[start]]])
+        tokens.append(piece[start : end_of[start]])
         start = end_of[start]
-    return ids
+    return tokens
 
 
 def _update(tree: list[int], node: int, value: int) -> None:
@@ -124,5 +186,4 @@ def _decode(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
     found = tokens.take(data.view(TOKEN_ID))
     if found.null_count:
         raise ValueError("an id is not in the vocabulary")
-    text, token_offsets = bytes_and_offsets(found)
-    return pc.if_else(encoded.is_valid(), cut_at(text, token_offsets[offsets // TOKEN_ID.itemsize]), None)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets // TOKEN_ID.itemsize, found, mask=encoded.is_null()), b"")

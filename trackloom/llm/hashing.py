@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackloom.llm.batches import chunks, offsets_of, owners_of, run_starts
+from trackloom.llm.batches import bytes_and_offsets, chunks, offsets_of, owners_of, run_starts, stretches
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -17,6 +20,7 @@ CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _N_STRIPES = 256
+_LONG_WORD = 2**16
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -37,7 +41,8 @@ def class_runs(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[n
     Returns the offsets of the runs, and whether each is a word: class 0 only separates words.
     """
     classes = np.frombuffer(data.translate(byte_classes), np.uint8)
-    is_edge = np.append(run_starts(classes), True)
+    is_edge = np.ones(len(classes) + 1, bool)
+    np.not_equal(classes[1:], classes[:-1], out=is_edge[1:-1])
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     return edges, classes[edges[:-1]] != 0
@@ -50,7 +55,51 @@ def word_hashes(data: bytes, offsets: np.ndarray, byte_classes: bytes) -> tuple[
     return _span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
+class Words(NamedTuple):
+    """The word ``hashes`` of the texts from ``first_row`` on, and the ``offsets`` of each text's among them.
+
+    The first ``n_old`` of them came at the end of the part before, if these are a later part of a long text.
+    """
+
+    first_row: int
+    hashes: np.ndarray
+    offsets: np.ndarray
+    n_old: int
+
+
+class WordReader:
+    """Hashes the words among the :func:`class_runs` of texts of any length, a bounded stretch at a time."""
+
+    def __init__(self, byte_classes: bytes, lower_case: bool = False) -> None:
+        members = (bytes(byte for byte in range(256) if byte_classes[byte] == own) for own in set(byte_classes))
+        self._edge = re.compile(b"|".join(b"(?<=[%b])[^%b]" % (own, own) for own in map(re.escape, members)))
+        self._byte_classes, self._lower_case = byte_classes, lower_case
+
+    def read(self, texts: pa.Array, overlap: int) -> Iterator[Words]:
+        """The parts of a long text overlap by so many words, and each has more than that unless it is the only one."""
+        held, n_old = np.empty(0, np.uint64), 0
+        for first_row, some, goes_on in stretches(texts, self._edge):
+            data, offsets = bytes_and_offsets(some)
+            data = data.tobytes().lower() if self._lower_case else data.tobytes()
+            hashes, offsets = word_hashes(data, offsets, self._byte_classes)
+            offsets[1:] += len(held)
+            held = np.concatenate([held, hashes])
+            if len(held) > overlap or not (goes_on or n_old):
+                yield Words(first_row, held, offsets, n_old)
+                held, n_old = held[len(held) - overlap :], overlap
+            if not goes_on:
+                held, n_old = held[:0], 0
+
+
 def _span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span. A very long one is hashed by itself, which needs no work arrays."""
+    hashes = _block_sums(data, starts, np.minimum(ends, starts + _LONG_WORD))
+    for span in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[span] = int.from_bytes(hashlib.sha256(memoryview(data)[starts[span] : ends[span]]).digest()[:8])
+    return hashes
+
+
+def _block_sums(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Read each span in blocks of eight bytes, and add up hashes of each block and its distance from the end."""
     first_blocks = offsets_of((ends - starts + 7) >> 3)
     spans = owners_of(first_blocks)

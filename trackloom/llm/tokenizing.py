@@ -7,18 +7,20 @@ moves that far faster than an array, and ``numpy.frombuffer(ids, TOKEN_ID)`` rea
 from __future__ import annotations
 
 import os
+import re
 import string
+import unicodedata
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer, models
 
-from trackloom.llm.batches import bytes_and_offsets, chunks, cut_at
+from trackloom.llm.batches import bytes_and_offsets, chunks, cut_at, stretches
 from trackloom.llm.hashing import edge_hashes, top_bits
 
 TOKEN_ID = np.dtype("<u4")
@@ -29,12 +31,18 @@ ENCODE_BYTES = 2**22
 _REMEMBERED_BYTES = 2**26
 _SLOT_BITS = 23
 
+# The library needs some 160 bytes per character, so it gets a longer word in windows of this size.
+_WINDOW_CHARS = 2**16
+_SEAMS_TRIED = 8
+
 # What a byte can be at a word boundary. UTF-8 white space beyond ASCII starts with C2, E1, E2 or E3.
+_MARKS, _MAYBE_SPACE = b'.,;:!?"()#$%&*\t\r\n', bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_CUT = re.compile(b" [^%b]|(?<=[A-Za-z])[%b]" % (re.escape(_MAYBE_SPACE), re.escape(_MARKS)))
 _LETTER, _ENDS_LETTERS, _NEVER_SPACE = 1, 2, 4
 _BYTE_FLAGS = bytes(
     _LETTER * (chr(byte) in string.ascii_letters)
-    + _ENDS_LETTERS * (chr(byte) in '.,;:!?"()#$%&*\t\r\n')
-    + _NEVER_SPACE * (byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3")
+    + _ENDS_LETTERS * (byte in _MARKS)
+    + _NEVER_SPACE * (byte not in _MAYBE_SPACE)
     for byte in range(256)
 )
 
@@ -72,7 +80,7 @@ class TextEncoder:
 
     def __init__(
         self,
-        encode_each: Callable[[list[str]], Iterable[list[int]]],
+        encode_each: Callable[[list[str]], Iterable[Sequence[int]]],
         n_ids: int,
         by_words: bool = True,
         end_id: int | None = None,
@@ -84,11 +92,20 @@ class TextEncoder:
         self._memory: _WordMemory | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, none of which may be null."""
+        """The ids of each text, none of which may be null. A long text is read in stretches."""
         ids = self._encode_by_words(texts) if self.by_words else self._encode_anew(texts)
         return pc.binary_join_element_wise(ids, self._ending, b"") if self._ending else ids
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        finished, parts = [], []
+        for _, some, goes_on in stretches(texts, _CUT, ENCODE_BYTES):
+            parts.append(self._look_up(some))
+            if not goes_on:
+                finished.append(pc.binary_join_element_wise(*parts, b"") if len(parts) > 1 else parts[0])
+                parts.clear()
+        return finished[0] if len(finished) == 1 else pa.chunked_array(finished, pa.binary()).combine_chunks()
+
+    def _look_up(self, texts: pa.Array) -> pa.Array:
         if self._memory is None or self._memory.n_bytes > _REMEMBERED_BYTES:
             self._memory = _WordMemory()
         words, first_words = split_words(texts)
@@ -99,9 +116,9 @@ class TextEncoder:
         ids, offsets = array("I"), [0]
         for rows in chunks(strings):
             for own in self._encode_each(strings[rows].to_numpy(zero_copy_only=False).tolist()):
-                ids.fromlist(own)
+                ids.extend(own)
                 offsets.append(len(ids))
-        return cut_at(np.array(ids, TOKEN_ID), np.array(offsets))
+        return cut_at(np.asarray(ids, TOKEN_ID), np.array(offsets))
 
 
 class _WordMemory:
@@ -130,21 +147,64 @@ class _WordMemory:
 def load_tokenizer(path: str, end_id: int | None = None) -> TextEncoder:
     """An encoder that gives the ids of a ``tokenizers`` file, without padding, truncation or a template.
 
-    As in that library, the string of a special token inside a text becomes that token.
+    As in that library, the string of a special token inside a text becomes that token. With a BPE tokenizer that
+    splits at words, a text of any length needs little more memory than its ids. Other tokenizers get a text, or at
+    least a word, whole, and the library then takes some 160 bytes for each of its characters.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    tokenizer.post_processor = None
     n_ids = max(tokenizer.get_vocab().values()) + 1
-    return TextEncoder(partial(_library_ids, tokenizer), n_ids, _splits_at_words(tokenizer), end_id)
+    by_words = _splits_at_words(tokenizer)
+    in_windows = by_words and isinstance(tokenizer.model, models.BPE)
+    return TextEncoder(partial(_library_ids, tokenizer, in_windows), n_ids, by_words, end_id)
 
 
-def _library_ids(tokenizer: Tokenizer, strings: list[str]) -> Iterator[list[int]]:
+def _library_ids(tokenizer: Tokenizer, in_windows: bool, strings: list[str]) -> Iterator[Sequence[int]]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if in_windows and max(map(len, strings)) > _WINDOW_CHARS:
+        return (_ids_by_windows(tokenizer, word) for word in strings)
     return (encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
 
 
+def _ids_by_windows(tokenizer: Tokenizer, word: str) -> array:
+    """The ids of a word of any length, from overlapping windows.
+
+    Tokens are a BPE encoding exactly if every two neighbours are the encoding of their own text (Berglund and van der
+    Merwe, 2023). So two windows may be joined at a token that both have. Where none is found, the window grows.
+    """
+    ids, start, size = array("I"), 0, _WINDOW_CHARS
+    window = tokenizer.encode(word[:size], add_special_tokens=False)
+    while start + size < len(word):
+        own = window.ids
+        for n_tokens, n_chars in _seams(window, word[start : start + size]):
+            following = tokenizer.encode(word[start + n_chars : start + n_chars + size], add_special_tokens=False)
+            shared = own[n_tokens : (n_tokens + len(own) + 1) // 2]
+            if following.ids[: len(shared)] == shared:
+                ids.extend(own[:n_tokens])
+                window, start = following, start + n_chars
+                break
+        else:
+            # A longer window may no longer begin with the token at which it was joined, so all starts again.
+            ids, start, size = array("I"), 0, 4 * size
+            window = tokenizer.encode(word[:size], add_special_tokens=False)
+    ids.extend(window.ids)
+    return ids
+
+
+def _seams(window: Encoding, text: str) -> Iterator[tuple[int, int]]:
+    """How many tokens and characters lie before some late places in a window where both of them begin.
+
+    The very end is left out, since a special token or a character with its accents may be cut off there.
+    """
+    offsets, latest = window.offsets, len(text) - len(text) // 16
+    starts = ((token, offsets[token][0]) for token in range(len(offsets) - 1, 0, -1))
+    starts = ((token, start) for token, start in starts if latest >= start >= offsets[token - 1][1] > 0)
+    return islice(((token, start) for token, start in starts if not unicodedata.combining(text[start])), _SEAMS_TRIED)
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether cutting changes neither the pieces nor the ids of a text that has every kind of cut."""
     if tokenizer.pre_tokenizer is None:
