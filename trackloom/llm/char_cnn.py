@@ -7,7 +7,7 @@ then pass through a hidden layer, together with the string's length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,9 @@ from trackloom.llm.batches import run_starts
 # The text before a string, the string, and the text after it.
 InContext = tuple[str, str, str]
 
-_WIDTH, _EMBEDDING, _FILTERS, _HIDDEN = 5, 12, 40, 24
+_WIDTH, _EMBEDDING, _FILTERS, _HIDDEN = 5, 12, 56, 32
 _WINDOWS_AT_ONCE = 2**15
-_BATCH, _LEARNING_RATE = 48, 0.01
+_BATCH, _LEARNING_RATE = 32, 0.01
 
 # A symbol is an ASCII code (127 for any other character), plus 128 inside the string. Symbol 0 pads.
 _N_CODES = 128
@@ -52,8 +52,10 @@ class _Encoded:
         lengths = np.array([[max(len(value), 1)] for _, value, _ in examples], np.float32).reshape(-1, 1)
         return cls(codes, starts, part_numbers[starts] // 4, lengths)
 
-    def windows(self, some: slice = slice(None)) -> np.ndarray:
-        return self.symbols[self.starts[some, None] + np.arange(_WIDTH)]
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The windows and their examples, a bounded number at a time."""
+        for some in (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(self.starts), _WINDOWS_AT_ONCE)):
+            yield self.symbols[self.starts[some, None] + np.arange(_WIDTH)], self.owners[some]
 
 
 class CharCnn:
@@ -78,16 +80,10 @@ class CharCnn:
     def logits(self, examples: Sequence[InContext]) -> np.ndarray:
         """The logit of each example. A string of any length is read whole, a bounded stretch at a time."""
         encoded = _Encoded.of(examples)
-        peaks, totals = np.zeros((2, len(examples), _FILTERS), self.weights["filters"].dtype)
-        for first in range(0, len(encoded.starts), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            windows, owners = encoded.windows(some), encoded.owners[some]
-            new_peaks, new_totals = _pool(self._convolve(windows)[1], windows, owners)
-            seen = slice(owners[0], owners[-1] + 1)
-            peaks[seen], totals[seen] = np.maximum(peaks[seen], new_peaks), totals[seen] + new_totals
+        peaks, totals, _ = self._pool_all(encoded)
         return self._decide(peaks, totals, encoded.lengths)[2].ravel()
 
-    def fit(self, examples: Sequence[InContext], labels: np.ndarray, n_steps: int = 600) -> None:
+    def fit(self, examples: Sequence[InContext], labels: np.ndarray, n_steps: int) -> None:
         """Lower the cross-entropy on random batches by Adam, with a learning rate that falls to zero."""
         means, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step in range(1, n_steps + 1 if examples else 0):
@@ -99,32 +95,47 @@ class CharCnn:
                 self.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
 
     def gradients(self, examples: Sequence[InContext], labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean cross-entropy for each of the weights."""
+        """The gradient of the mean cross-entropy for each of the weights. Long strings are read in stretches too."""
         encoded, weights = _Encoded.of(examples), self.weights
-        windows, owners = encoded.windows(), encoded.owners
-        inputs, responses = self._convolve(windows)
-        peaks, totals = _pool(responses, windows, owners)
+        peaks, totals, only_stretch = self._pool_all(encoded)
         features, hidden, logits = self._decide(peaks, totals, encoded.lengths)
 
         d_logits = (sigmoid(logits) - labels[:, None].astype(logits.dtype)) / len(labels)
         d_hidden = (d_logits @ weights["output"].T) * (hidden > 0)
         d_peaks, d_means, _ = np.split(d_hidden @ weights["hidden"].T, [_FILTERS, 2 * _FILTERS], axis=1)
-        is_peak = (responses == peaks[owners]).astype(responses.dtype)
-        n_peaks = np.add.reduceat(is_peak, np.flatnonzero(run_starts(owners)))
-        d_pooled = is_peak * (d_peaks / n_peaks)[owners] + _is_inside(windows) * (d_means / encoded.lengths)[owners]
-        d_responses = d_pooled * (responses > 0)
-        d_inputs = (d_responses @ weights["filters"].T).reshape(-1, _EMBEDDING)
-        symbols = windows.ravel().astype(np.intp)
-        d_symbols = np.column_stack([np.bincount(symbols, column, 2 * _N_CODES) for column in d_inputs.T])
-        return {
-            "embedding": _SYMBOL_TRAITS.T @ d_symbols.astype(inputs.dtype),
-            "filters": inputs.T @ d_responses,
-            "filter_bias": d_responses.sum(axis=0, keepdims=True),
+        d_totals = d_means / encoded.lengths
+        gradients = dict.fromkeys(["embedding", "filters", "filter_bias"], 0) | {
             "hidden": features.T @ d_hidden,
             "hidden_bias": d_hidden.sum(axis=0, keepdims=True),
             "output": hidden.T @ d_logits,
             "output_bias": d_logits.sum(axis=0, keepdims=True),
         }
+        for windows, owners in encoded.stretches():
+            inputs, responses = only_stretch or self._convolve(windows)
+            is_peak, n_peaks = (responses == peaks[owners]).astype(responses.dtype), np.zeros_like(peaks)
+            n_peaks[owners[0] : owners[-1] + 1] = np.add.reduceat(is_peak, np.flatnonzero(run_starts(owners)))
+            d_pooled = is_peak * (d_peaks / np.maximum(n_peaks, 1))[owners]
+            d_responses = (d_pooled + _is_inside(windows) * d_totals[owners]) * (responses > 0)
+            # A peak that several stretches reach counts in the first.
+            d_peaks = d_peaks * (n_peaks == 0)
+
+            d_inputs = (d_responses @ weights["filters"].T).reshape(-1, _EMBEDDING)
+            symbols = windows.ravel().astype(np.intp)
+            d_symbols = np.column_stack([np.bincount(symbols, column, 2 * _N_CODES) for column in d_inputs.T])
+            gradients["embedding"] += _SYMBOL_TRAITS.T @ d_symbols.astype(inputs.dtype)
+            gradients["filters"] += inputs.T @ d_responses
+            gradients["filter_bias"] += d_responses.sum(axis=0, keepdims=True)
+        return gradients
+
+    def _pool_all(self, encoded: _Encoded) -> tuple[np.ndarray, np.ndarray, tuple | None]:
+        """Each example's peaks and totals, and the convolution itself if one stretch held it all."""
+        peaks, totals = np.zeros((2, len(encoded.lengths), _FILTERS), self.weights["filters"].dtype)
+        convolved = None
+        for windows, owners in encoded.stretches():
+            convolved, seen = self._convolve(windows), slice(owners[0], owners[-1] + 1)
+            new_peaks, new_totals = _pool(convolved[1], windows, owners)
+            peaks[seen], totals[seen] = np.maximum(peaks[seen], new_peaks), totals[seen] + new_totals
+        return peaks, totals, convolved if len(encoded.starts) <= _WINDOWS_AT_ONCE else None
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = (_SYMBOL_TRAITS @ self.weights["embedding"]).take(windows, axis=0).reshape(len(windows), -1)

@@ -1,15 +1,19 @@
 """Labelled findings for training the secret scanner on a corpus of which nobody has reviewed any.
 
-The corpus supplies real secrets: whatever the two surest rules find. Made-up credentials of other shapes, and
-harmless strings that look like them, are set into passages of the corpus. All of those are drawn at random here
-and open nothing.
+The corpus supplies real secrets: whatever the two surest rules find. Real harmless findings come from program code
+that is known to hold no credential. Made-up credentials of other shapes, and harmless strings that look like them, are
+set into passages of both. All of those are drawn at random here and open nothing.
 """
 
 from __future__ import annotations
 
+import re
 import string
+import sysconfig
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -22,23 +26,43 @@ from trackloom.llm.secret_rules import BASE_RULES, WIDE_RULES, Candidate, find_c
 FINDING = "kind string, before string, value string, after string, is_secret boolean"
 _FIELDS = pa.schema(dict.fromkeys(["kind", "before", "value", "after"], pa.string()) | {"is_secret": pa.bool_()})
 
+_ALL_KINDS = [rule.kind for rule in WIDE_RULES]
 _PASSAGE_CHARS = 200
 _BASE62 = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 
-# How widely used kinds of tokens begin, and words that introduce secrets and harmless values.
+# Packages of Python's standard library. Much of them is about logins, keys and tokens, and none holds any.
+_HARMLESS_PACKAGES = "asyncio concurrent ctypes email http importlib json logging multiprocessing unittest urllib xml"
+
+# How widely used kinds of tokens begin, and words that introduce passwords, other secrets and harmless values.
 _TOKEN_PREFIXES = ["", "", "", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "eyJ", "npm_"]
-_SECRET_NAMES = "password pwd pass passphrase db_pass secret_key client_secret auth credential access_key token".split()
+_PASSWORD_NAMES = "password passwd pwd pwd pass pass passphrase passcode".split()
+_KEY_NAMES = "secret secret_key client_secret auth credential credentials access_key private_key key token".split()
+_OWNERS = "admin app database db ftp mail proxy root service smtp user wifi".split()
 _HARMLESS_NAMES = "commit sha256 md5 checksum etag revision id request_id order build version".split()
-_PLAIN_SETTINGS = "key keyword keywords author authors passage passengers tokenizer sort_key".split()
-_ASSIGNMENTS = ["{}={}", "{}: {}", "{} = {}", '{} = "{}"', "{}='{}'", '"{}": "{}",', "{} => '{}'"]
-_PLACEHOLDERS = ["${{{}}}", "<{}>", "{{{{{}}}}}", "${}", "os.environ[{}]", "config.get({})", "YOUR_{}_HERE"]
-
-
-def bootstrap_findings(docs: DataFrame, n_made_up: int = 16_000, n_passages: int = 2_000, seed: int = 0) -> DataFrame:
+_PLAIN_SETTINGS = """key keys keyword keywords keyboard keynote hotkey turkey author authors authority authentication
+    passage passed passengers passion passport compass bypass secretary tokenizer sort_key primary_key""".split()
+_PLAIN_ENDINGS = "field file format header length method mode name path policy prompt provider type url".split()
+_ASSIGNMENTS = ["{}={}", "{}: {}", "{} = {}", '{} = "{}"', "{}='{}'", '"{}": "{}",', "{} => '{}'", '{} := "{}"']
+_PLACEHOLDERS = ["${{{}}}", "<{}>", "{{{{{}}}}}", "${}", "os.environ[{}]", "config.get({})", "YOUR_{}_HERE", "%({})s"]
+_REFERENCES = ["{}", "{})", "self.{}", "args.{}", "settings.{})", "get_{}()", "options[{}]", "new_{}", "{}.strip()"]
+_IN_CODE = ["{}", "{}", "_{}", "{}=", "{}(", "`{}`", '"{}",', "= {}", ": '{}'"]
+_STATES = "required optional string hidden enabled disabled unchanged None): False) [REDACTED]".split()
+
+
+def bootstrap_findings(
+    docs: DataFrame,
+    n_made_up: int = 20_000,
+    n_passages: int = 2_000,
+    seed: int = 0,
+    harmless_texts: Sequence[str] | None = None,
+) -> DataFrame:
     """Labelled findings: all sure ones of the corpus, and about ``n_made_up`` more in a sample of its passages.
 
     Null and empty texts supply nothing. Without any other text, the made-up values stand among a few fixed words.
+
+    Args:
+        harmless_texts: A few megabytes that hold no secret; by default, packages of the standard library.
     """
     texts = docs.where("text != ''").select(whole_text())
     sure_rules = [rule for rule in BASE_RULES if rule.kind != "hex"]
@@ -52,77 +76,121 @@ def bootstrap_findings(docs: DataFrame, n_made_up: int = 16_000, n_passages: int
     place = F.pmod(lot, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     passages = texts.select(lot.alias("lot"), F.substr("text", place, F.lit(_PASSAGE_CHARS)))
     sample = [passage for _, passage in passages.distinct().orderBy("lot").take(n_passages)]
-    made_up = _made_up_findings(sample or [" ".join(_PLAIN_SETTINGS)], n_made_up, Random(seed))
-    return texts.mapInArrow(sure_findings, FINDING).union(docs.sparkSession.createDataFrame(pa.table(made_up)))
+    harmless = _library_code() if harmless_texts is None else harmless_texts
+    others = _other_findings(sample or [" ".join(_PLAIN_SETTINGS)], harmless, n_made_up, Random(seed))
+    return texts.mapInArrow(sure_findings, FINDING).union(docs.sparkSession.createDataFrame(others))
+
+
+def _library_code() -> list[str]:
+    top = Path(sysconfig.get_path("stdlib"))
+    files = sorted(file for package in _HARMLESS_PACKAGES.split() for file in (top / package).rglob("*.py"))
+    return [file.read_text(encoding="utf-8") for file in files]
 
 
-def _made_up_findings(passages: list[str], n: int, random: Random) -> pa.RecordBatch:
-    """Set made-up values into passages, and label the candidates that the rules propose for them."""
-    words = sorted({word.lower() for text in passages for word in text.split() if word.isascii() and word.isalpha()})
-    words += _PLAIN_SETTINGS
+def _other_findings(passages: list[str], harmless: Sequence[str], n: int, random: Random) -> pa.Table:
+    """Label all candidates in the harmless texts, and those that the rules propose for made-up values in passages."""
+    code = "\n".join(harmless) or " ".join(passages)
+    vocabularies = [sorted(set(re.findall(r"\b[a-z]{2,12}\b", text))) for text in (" ".join(passages), code)]
+    inventor = _Inventor(random, [words or _PLAIN_SETTINGS for words in vocabularies])
     texts, spans = [], []
     for number in range(n):
-        passage = random.choice(passages)
+        start = random.randint(0, len(code))
+        passage = random.choice([random.choice(passages), code[start : start + _PASSAGE_CHARS]])
         cut = random.randint(0, len(passage))
         before = random.choice([f"{passage[:cut]} ", f"{passage[:cut]} ", f"{passage[:cut]}\n", ""])
-        phrase = (_secret if number % 2 else _look_alike)(random, words)
+        phrase, secret, kinds = inventor.secret() if number % 2 else (inventor.look_alike(), "", _ALL_KINDS)
         texts.append(before + phrase + random.choice([f" {passage[cut:]}", f"\n{passage[cut:]}", ""]))
-        spans.append(range(len(before), len(before) + len(phrase)))
-    found = [one for one in find_candidates(pa.array(texts, pa.string()), WIDE_RULES) if one.start in spans[one.row]]
-    return _as_findings(found, [one.row % 2 == 1 for one in found])
-
-
-def _secret(random: Random, words: list[str]) -> str:
-    name, assignment = _cased(random, random.choice(_SECRET_NAMES)), random.choice(_ASSIGNMENTS)
-    alphabet = random.choice([_BASE62, f"{_BASE62}+/", f"{_BASE62}_-", string.ascii_uppercase + string.digits])
-    token = random.choice(_TOKEN_PREFIXES) + _drawn(random, alphabet, 20, 64) + random.choice(["", "", "", "=", "=="])
-    chosen_by_hand = _cased(random, random.choice(words)) + _drawn(random, f"{string.digits}!#$%&*", 3, 6)
-    password = random.choice([_drawn(random, f"{_BASE62}!#$%&*", 8, 20), _drawn(random, _HEX, 16, 40), chosen_by_hand])
-    return random.choice(
-        [
-            token,
-            token,
-            f"Authorization: {random.choice(['Bearer', 'Basic'])} {token}",
-            assignment.format(name, token),
-            assignment.format(name, password),
-            assignment.format(name, password),
-            _address(random, words, password),
-        ]
-    )
-
-
-def _look_alike(random: Random, words: list[str]) -> str:
-    name, assignment = _cased(random, random.choice(_SECRET_NAMES)), random.choice(_ASSIGNMENTS)
-    parts = random.choices(words, k=random.randint(3, 6))
-    with_number = random.sample([*parts, _drawn(random, string.digits, 1, 8)], len(parts) + 1)
-    placeholder = random.choice([*_PLACEHOLDERS, random.choice("*xX") * random.randint(6, 20)]).format(name)
-    return random.choice(
-        [
-            _cased(random, str(uuid.UUID(int=random.getrandbits(128), version=4))),
-            random.choice(["", "", "-", "_"]).join(_drawn(random, string.digits, 4, 5) for _ in range(4)),
-            _cased(random, parts[0]) + "".join(map(str.title, random.choice([parts, with_number]))),
-            _cased(random, random.choice("-_/").join(with_number)),
-            f"{parts[0]}{parts[1]}{parts[2]}{random.randint(0, 999)}",
-            f"https://example.com/{'/'.join(with_number)}",
-            random.choice([assignment, "{} {}"]).format(random.choice(_HARMLESS_NAMES), _drawn(random, _HEX, 16, 64)),
-            assignment.format(name, placeholder),
-            assignment.format(_cased(random, random.choice(_PLAIN_SETTINGS)), _cased(random, parts[0] + parts[1])),
-            _address(random, words, random.choice([placeholder, "password"])),
-        ]
-    )
-
-
-def _address(random: Random, words: list[str], password: str) -> str:
-    scheme = random.choice(["https", "postgres", "mysql", "redis", "ftp"])
-    return f"{scheme}://{random.choice(words)}:{password}@{random.choice(words)}.example.com"
-
-
-def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:
-    return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
-
-
-def _cased(random: Random, word: str) -> str:
-    return random.choice([word, word, word.upper(), word.title()])
+        first = len(before) + phrase.index(secret)
+        spans.append(dict.fromkeys(kinds, range(first, first + len(secret or phrase))))
+    proposed = find_candidates(pa.array(texts, pa.string()), WIDE_RULES)
+    found = [one for one in proposed if one.start in spans[one.row].get(one.kind, ())]
+    real = find_candidates(pa.array(harmless, pa.string()), WIDE_RULES)
+    return pa.table(_as_findings(found + real, [one.row % 2 == 1 for one in found] + [False] * len(real)))
+
+
+@dataclass(frozen=True)
+class _Inventor:
+    """Makes up phrases, each from the words of one of the ``vocabularies``."""
+
+    random: Random
+    vocabularies: list[list[str]]
+
+    def secret(self) -> tuple[str, str, list[str]]:
+        """A phrase, the secret in it, and the rules that should find it: a password is one only by its context."""
+        choice = self.random.choice
+        alphabet = choice([_BASE62, f"{_BASE62}+/", f"{_BASE62}_-", string.ascii_uppercase + string.digits])
+        body = self._drawn(choice([alphabet, alphabet, alphabet.lower()]), 20, choice([40] * 9 + [64] * 10 + [400]))
+        token = choice(_TOKEN_PREFIXES) + body + choice(["", "", "", "=", "=="])
+        generated = choice([self._drawn(f"{_BASE62}!#$%&*", 8, 20), self._drawn(_HEX, 16, 40)])
+        words, key = self._chosen_by_hand(), choice([token, generated])
+        return choice(
+            [
+                (token, token, _ALL_KINDS),
+                (choice([token, f"Authorization: {choice(['Bearer', 'Basic'])} {token}"]), token, _ALL_KINDS),
+                (self._assigned(self._name(_KEY_NAMES + _PASSWORD_NAMES), key), key, ["setting"]),
+                (self._assigned(self._name(_PASSWORD_NAMES), words), words, ["setting"]),
+                (self._assigned(self._name(_PASSWORD_NAMES), words), words, ["setting"]),
+                (self._address(login := choice([generated, words, words])), login, ["login"]),
+            ]
+        )
+
+    def look_alike(self) -> str:
+        choice, parts = self.random.choice, self._words(3, 6)
+        name = self._name(_PASSWORD_NAMES + _KEY_NAMES)
+        extra = choice([self._drawn(string.digits, 1, 8), self._drawn(string.digits, 1, 3), parts[0][:4].upper()])
+        mixed = self.random.sample([*parts, extra], len(parts) + 1)
+        placeholder = choice([*_PLACEHOLDERS, choice("*xX") * self.random.randint(6, 20)]).format(name)
+        plain_name = choice([self._cased(choice(_PLAIN_SETTINGS)), self._joined(name, choice(_PLAIN_ENDINGS))])
+        plain_value = self._cased(choice(["", "", "-", "_", "/"]).join(self._words(1, 2)))
+        return choice(
+            [
+                self._cased(str(uuid.UUID(int=self.random.getrandbits(128), version=4))),
+                choice(["", "", "-", "_"]).join(self._drawn(string.digits, 4, 5) for _ in range(4)),
+                choice(_IN_CODE).format(self._cased(parts[0]) + "".join(map(str.title, parts[1 : choice([2, 3, 6])]))),
+                choice(_IN_CODE).format(self._cased(parts[0]) + "".join(one[0].upper() + one[1:] for one in mixed[1:])),
+                choice(_IN_CODE).format(self._cased("".join(one + choice(["", "_", "_", "/", "-"]) for one in mixed))),
+                choice([self._cased(choice("-_/").join(mixed)), "".join(parts[:3]) + self._drawn(string.digits, 1, 3)]),
+                f"https://example.com/{'/'.join(mixed)}",
+                choice([*_ASSIGNMENTS, "{} {}", "{} {}"]).format(choice(_HARMLESS_NAMES), self._drawn(_HEX, 16, 64)),
+                self._assigned(name, choice([placeholder, placeholder, choice(_STATES)])),
+                choice(["{}={}", "{} = {}"]).format(name, choice(_REFERENCES).format(choice([name, "password"]))),
+                self._assigned(plain_name, plain_value),
+                self._assigned(plain_name, plain_value),
+                self._address(choice([placeholder, placeholder, "password"])),
+            ]
+        )
+
+    def _chosen_by_hand(self) -> str:
+        choice = self.random.choice
+        words = choice(["", "", "", "-"]).join(map(choice([str, str, str.title]), self._words(1, choice([1, 2, 4]))))
+        disguised = words.translate(str.maketrans("aeios", choice(["43105", "@3!0$", "a3i0s"])))
+        ending = choice(["", "", self._drawn(string.digits, 1, 4), self._drawn(f"{string.digits}!#$%&*", 1, 6)])
+        return choice([words] * 7 + [disguised] * 2 + [self._drawn(string.digits, 6, 9)]) + ending
+
+    def _address(self, password: str) -> str:
+        scheme = self.random.choice(["https", "postgres", "mysql", "redis", "ftp", "mongodb", "amqp"])
+        user, host = self._words(2, 2)
+        return f"{scheme}://{self.random.choice([user, *_OWNERS])}:{password}@{host}.example.com"
+
+    def _assigned(self, name: str, value: str) -> str:
+        return self.random.choice(_ASSIGNMENTS).format(name, value)
+
+    def _name(self, names: list[str]) -> str:
+        name, owner = self.random.choice(names), self.random.choice([*self._words(6, 6), *_OWNERS])
+        return self.random.choice([self._cased(name), self._joined(owner, name)])
+
+    def _joined(self, first: str, second: str) -> str:
+        spaced = first + self.random.choice("___.-") + second
+        return self.random.choice([spaced, spaced, spaced.upper(), first + second.title(), self._cased(first + second)])
+
+    def _words(self, fewest: int, most: int) -> list[str]:
+        return self.random.choices(self.random.choice(self.vocabularies), k=self.random.randint(fewest, most))
+
+    def _drawn(self, alphabet: str, shortest: int, longest: int) -> str:
+        return "".join(self.random.choices(alphabet, k=self.random.randint(shortest, longest)))
+
+    def _cased(self, word: str) -> str:
+        return self.random.choice([word, word, word.upper(), word.title()])
 
 
 def _as_findings(found: list[Candidate], labels: list[bool]) -> pa.RecordBatch:

@@ -26,7 +26,6 @@ _SPANS = "array<struct<kind:string,start:long,end:long,probability:double>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
 
 _HELD_OUT_ONE_IN = 4
-_LONGEST_TRAINING_VALUE = 256
 _MAX_LOGIT, _STEPS_PER_LOGIT = 40, 8
 # The recall target is to hold with 95% confidence, not just on the held-out findings themselves.
 _STANDARD_ERRORS = 1.645
@@ -73,7 +72,7 @@ class SecretScanner:
 
 
 def train_secret_scanner(
-    findings: DataFrame, min_recall: float = 0.99, max_examples: int = 2_500, seed: int = 0
+    findings: DataFrame, min_recall: float = 0.99, max_examples: int = 6_000, n_steps: int = 2_400, seed: int = 0
 ) -> SecretScanner:
     """Fit the network to three quarters of the findings' values, and calibrate it on all findings of the others.
 
@@ -84,8 +83,9 @@ def train_secret_scanner(
         findings: ``kind``, ``before``, ``value``, ``after`` and ``is_secret``, reviewed by hand or made by
             :func:`trackloom.llm.secret_labels.bootstrap_findings`.
         min_recall: The share of each kind's secrets that must reach its threshold. No threshold is above 0.5.
-        max_examples: The network is fitted to a sample of at most this many findings of each kind and label, with
-            values of up to 256 characters. All base kinds count as one.
+        max_examples: The network is fitted to a sample of at most this many findings of each kind and label,
+            whatever their lengths. All base kinds count as one.
+        n_steps: How many batches of them it learns from.
     """
     wide_kinds = [rule.kind for rule in WIDE_RULES]
     labelled, _ = materialize_as_table(
@@ -100,7 +100,7 @@ def train_secret_scanner(
         .distinct()
     )
     is_held_out = F.xxhash64(F.lit(seed), "value") % _HELD_OUT_ONE_IN == 0
-    network = _fit_network(labelled.where(~is_held_out), [*wide_kinds, "base"], max_examples, seed)
+    network = _fit_network(labelled.where(~is_held_out), [*wide_kinds, "base"], max_examples, n_steps, seed)
 
     kinds, is_secret, logits, counts = _logit_histogram(labelled.where(is_held_out), network)
     slope, intercept = platt_scaling(logits, is_secret, counts)
@@ -150,13 +150,12 @@ def recall_threshold(probabilities: np.ndarray, counts: np.ndarray, min_recall:
     return min(float(probabilities[ascending[first_needed]]), 0.5)
 
 
-def _fit_network(findings: DataFrame, kinds: list[str], max_examples: int, seed: int) -> CharCnn:
+def _fit_network(findings: DataFrame, kinds: list[str], max_examples: int, n_steps: int, seed: int) -> CharCnn:
     lot = F.xxhash64(F.lit(seed), "before", "value", "after")
-    usable = findings.where(F.length("value") <= _LONGEST_TRAINING_VALUE)
     strata = [(F.col("kind") == kind) & (F.col("is_secret") == label) for kind in kinds for label in (False, True)]
-    sample = [row for stratum in strata for row in usable.where(stratum).orderBy(lot).take(max_examples)]
-    network = CharCnn(seed)
-    network.fit([(row.before, row.value, row.after) for row in sample], np.array([row.is_secret for row in sample]))
+    sample = [row for stratum in strata for row in findings.where(stratum).orderBy(lot).take(max_examples)]
+    network, labels = CharCnn(seed), np.array([row.is_secret for row in sample])
+    network.fit([(row.before, row.value, row.after) for row in sample], labels, n_steps)
     return network
 
 
