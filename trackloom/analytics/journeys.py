@@ -4,21 +4,26 @@ A journey is worth offering unless another one of the same pair and day leaves n
 needs no more changes and costs no more. The search adds one train at a time, as in multi-criteria RAPTOR
 (Delling, Pajor and Werneck, 2012), for all origins at once. The timetable repeats every week and a traveller may
 wait for any length of time, so the search ends only when a further train improves nothing.
+
+Candidates outnumber the journeys that survive many times over. So where a network's timetable fits into a task, its
+origins are dealt out to tasks that search on their own, and no candidate is ever shuffled. Larger networks are
+searched with joins.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.analytics.connections import MIN_CHANGE_S
 from trackloom.analytics.fares import third_class_tickets
+from trackloom.analytics.journey_arrays import WEEK_S, Timetable, changes, unbeaten_rows
 from trackloom.analytics.timetable import legs_of
 from trackloom.functions.times import DAY_S, running_days
 from trackloom.operators.keyed import broadcast_if_few, first_per_key, pruned_by, skew_join
@@ -26,19 +31,25 @@ from trackloom.operators.services import unique_services
 from trackloom.operators.stations import in_shared_networks
 from trackloom.operators.validation import breaks_fare_order
 from trackloom.schemas import SERVICE_PAIR
-from trackloom.session import materialize_and_count, shuffle_partitions
+from trackloom.session import materialize, materialize_and_count, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
-_WEEK_S = 7 * DAY_S
 _RIDES_PER_SLOT = 4
 
+# A ride may begin a journey to every station; a network gets more lanes to keep a task near this many of those.
+_RIDES_BY_STATIONS_PER_TASK = 2_000_000
+
 # Two stations with a direct train, and the journeys that compete with each other.
 _LINK = ["station_id", "next_id"]
 _SEARCH = ["network_id", "day_of_week", "start_id", "station_id"]
+_JOURNEY = """network_id long, day_of_week long, start_id long, station_id long, departure_s long, arrival_s long,
+    cents double, trains array<string>, via_ids array<long>"""
 
 
-def journey_options(service_rows: DataFrame, stations: DataFrame, min_change_s: int = MIN_CHANGE_S) -> DataFrame:
+def journey_options(
+    service_rows: DataFrame, stations: DataFrame, min_change_s: int = MIN_CHANGE_S, max_task_rides: int = 1_000_000
+) -> DataFrame:
     """One row per network, pair, ``day_of_week`` and unbeaten journey, with its ``trains`` and ``via_ids``.
 
     A journey starts on its day, keeps to the stations of its network, and uses any number of trains. A ride whose
@@ -49,22 +60,21 @@ def journey_options(service_rows: DataFrame, stations: DataFrame, min_change_s:
 
     Args:
         min_change_s: The least time between arriving and leaving on the next train.
+        max_task_rides: A network with more rides in a week is searched with joins. The result is the same.
     """
     links, n_links = materialize_and_count(_priced_links(service_rows, stations))
-    links = broadcast_if_few(links, n_links)
-    rides = _weekly_rides(service_rows)
-    spans = broadcast_if_few(*materialize_and_count(_waiting_spans(rides)))
-    slotted = skew_join(links, spans.select(*_LINK, "slot_s").distinct(), _LINK)
-    onward_links = broadcast_if_few(*materialize_and_count(slotted))
-
-    newest, n_new = materialize_and_count(_unbeaten(_direct_journeys(rides, links).withColumn("is_new", F.lit(True))))
-    found = newest
-    while n_new:
-        longer = _one_train_further(newest, onward_links, spans, min_change_s).withColumn("is_new", F.lit(True))
-        rivals = pruned_by(found, newest, n_new, _SEARCH[:-1]).withColumn("is_new", F.lit(False))
-        newest, n_new = materialize_and_count(_unbeaten(longer.unionByName(rivals)))
-        found = found.unionByName(newest)
-
+    rides = materialize(_weekly_rides(service_rows))
+    priced = skew_join(rides, broadcast_if_few(links, n_links), _LINK)
+    counts = priced.groupBy("network_id").agg(F.count("*"), F.count_distinct("station_id"))
+    is_large = f"n_rides > {max_task_rides}"
+    sizes, n_large = materialize_and_count(counts.toDF("network_id", "n_rides", "n_stations"), is_large)
+    sizes = broadcast_if_few(sizes, n_links)
+
+    found = _search_in_tasks(skew_join(priced, sizes.where(f"NOT {is_large}"), ["network_id"]), min_change_s)
+    if n_large:
+        of_large = broadcast_if_few(skew_join(links, sizes.where(is_large), ["network_id"], "left_semi"), n_links)
+        own_rides = skew_join(rides, of_large, _LINK, "left_semi")
+        found = found.unionByName(_search_with_joins(own_rides, of_large, min_change_s))
     return found.select(
         "network_id",
         "start_id",
@@ -79,6 +89,40 @@ def journey_options(service_rows: DataFrame, stations: DataFrame, min_change_s:
     )
 
 
+def _search_in_tasks(rides: DataFrame, min_change_s: int) -> DataFrame:
+    def search(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        network_id, lane, n_lanes = key
+        found = Timetable(own, min_change_s).journeys(lane.as_py(), n_lanes.as_py())
+        return found.add_column(0, "network_id", pa.repeat(network_id, len(found)))
+
+    task = ["network_id", "lane", "n_lanes"]
+    n_lanes = F.ceil(F.col("n_rides") * F.col("n_stations") / _RIDES_BY_STATIONS_PER_TASK)
+    return (
+        rides.withColumn("n_lanes", F.least(n_lanes, "n_stations"))
+        .withColumn("lane", F.expr("explode(sequence(0L, n_lanes - 1))"))
+        .drop("n_rides", "n_stations")
+        .repartition(shuffle_partitions(rides.sparkSession), *task)
+        .groupBy(*task)
+        .applyInArrow(search, _JOURNEY)
+    )
+
+
+def _search_with_joins(rides: DataFrame, links: DataFrame, min_change_s: int) -> DataFrame:
+    spans = broadcast_if_few(*materialize_and_count(_waiting_spans(rides)))
+    slotted = skew_join(links, spans.select(*_LINK, "slot_s").distinct(), _LINK)
+    onward_links = broadcast_if_few(*materialize_and_count(slotted))
+
+    newest, n_new = materialize_and_count(_unbeaten(_direct_journeys(rides, links).withColumn("is_new", F.lit(True))))
+    found = newest
+    while n_new:
+        longer = _one_train_further(newest, onward_links, spans, min_change_s).withColumn("is_new", F.lit(True))
+        rivals = pruned_by(found, newest, n_new, _SEARCH[:-1]).drop("trains", "via_ids")
+        both = longer.unionByName(rivals.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        newest, n_new = materialize_and_count(_unbeaten(both))
+        found = found.unionByName(newest)
+    return found
+
+
 def _priced_links(service_rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Each link in every network that lists both its ends, with the ``ticket`` price in cents."""
     tickets = third_class_tickets(service_rows.where(~breaks_fare_order()))
@@ -109,18 +153,18 @@ def _waiting_spans(rides: DataFrame) -> DataFrame:
     The spans cover the week without overlap, and each is listed under every ``slot`` that it touches. Slots are as
     short as the link is busy, so a lookup meets a few rides and not all. A week's seconds bound the windows.
     """
-    two_weeks = rides.withColumn("leaves", F.explode(F.array("leaves", F.col("leaves") + _WEEK_S)))
+    two_weeks = rides.withColumn("leaves", F.explode(F.array("leaves", F.col("leaves") + WEEK_S)))
     latest_first = Window.partitionBy(*_LINK).orderBy(F.desc("leaves"))
     later_arrival = F.expr("min(leaves + ride_s)").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     not_overtaken = two_weeks.withColumn("later", later_arrival).where("later IS NULL OR later > leaves + ride_s")
     spans = not_overtaken.drop("later").withColumns(
         {
             "ready_after": F.lead("leaves", default=-1).over(latest_first),
-            "slot_s": F.ceil(2 * _WEEK_S * _RIDES_PER_SLOT / F.count("*").over(Window.partitionBy(*_LINK))),
+            "slot_s": F.ceil(2 * WEEK_S * _RIDES_PER_SLOT / F.count("*").over(Window.partitionBy(*_LINK))),
         }
     )
-    slots = F.expr(f"sequence((ready_after + 1) DIV slot_s, least(leaves, {_WEEK_S}) DIV slot_s)")
-    return spans.where(F.col("ready_after") < _WEEK_S).withColumn("slot", F.explode(slots))
+    slots = F.expr(f"sequence((ready_after + 1) DIV slot_s, least(leaves, {WEEK_S}) DIV slot_s)")
+    return spans.where(F.col("ready_after") < WEEK_S).withColumn("slot", F.explode(slots))
 
 
 def _direct_journeys(rides: DataFrame, links: DataFrame) -> DataFrame:
@@ -140,7 +184,7 @@ def _direct_journeys(rides: DataFrame, links: DataFrame) -> DataFrame:
 def _one_train_further(journeys: DataFrame, links: DataFrame, spans: DataFrame, min_change_s: int) -> DataFrame:
     """Extend each journey to every neighbour by the one ride that gets there first; all cost the same."""
     return (
-        journeys.withColumn("ready", F.expr(f"((day_of_week - 1) * {DAY_S} + arrival_s + {min_change_s}) % {_WEEK_S}"))
+        journeys.withColumn("ready", F.expr(f"((day_of_week - 1) * {DAY_S} + arrival_s + {min_change_s}) % {WEEK_S}"))
         .transform(skew_join, links, ["network_id", "station_id"])
         .where("next_id != start_id")
         .withColumn("slot", F.expr("ready DIV slot_s"))
@@ -162,24 +206,18 @@ def _unbeaten(journeys: DataFrame) -> DataFrame:
     """The journeys marked ``is_new`` that no other one beats or equals. The others have fewer changes.
 
     Each search is swept from its latest departure to its earliest, so whatever can beat a journey comes before it.
-    All that the sweep remembers is a staircase: the earliest arrival so far at or below each fare.
+    From one batch to the next, only the unbeaten journeys of the search that is under way are remembered.
     """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, fares, arrivals = None, [], []
+        remembered = []
         for batch in batches:
-            *keys, cents, arrival_s = (batch[name].to_numpy().tolist() for name in [*_SEARCH, "cents", "arrival_s"])
-            unbeaten = []
-            for row, (search, fare, arrival) in enumerate(zip(zip(*keys), cents, arrival_s)):
-                if search != current:
-                    current, fares, arrivals = search, [], []
-                step = end = bisect_right(fares, fare)
-                if not step or arrival < arrivals[step - 1]:
-                    while end < len(fares) and arrivals[end] >= arrival:
-                        end += 1
-                    fares[step:end], arrivals[step:end] = [fare], [arrival]
-                    unbeaten.append(row)
-            yield batch.take(pa.array(unbeaten, pa.int32()))
+            both = pa.concat_batches([*remembered, batch.select([*_SEARCH, "arrival_s", "cents"])])
+            *keys, arrivals, cents = (column.to_numpy() for column in both.columns)
+            searches, n_old = np.cumsum(changes(*keys)), len(both) - len(batch)
+            rows = unbeaten_rows(searches, arrivals, np.unique(cents, return_inverse=True)[1])
+            remembered = [both.take(rows[searches[rows] == searches[-1]])]
+            yield batch.take(rows[rows >= n_old] - n_old)
 
     # The hash leads the order because Spark sorts fastest when the first column tells most rows apart.
     order = [F.xxhash64(*_SEARCH), *_SEARCH, F.desc("departure_s"), "arrival_s", "cents", "is_new", "trains", "via_ids"]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import heapq
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.text import plain_train_no
+from trackloom.operators.components import component_roots
 from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.schemas import PAIR, SERVICE_PAIR, TABLES
-from trackloom.session import materialize, materialize_as_table, no_rows
+from trackloom.session import materialize, materialize_as_table, no_rows, shuffle_partitions
 from trackloom.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -32,22 +35,64 @@ def publish_route_cover(service_rows: DataFrame, stop_rows: DataFrame, folder: s
     return assigned.groupBy(*PAIR).agg(F.count("*").alias("n_trains"), trains.alias("trains"))
 
 
-def greedy_cover(shown: DataFrame) -> DataFrame:
+def greedy_cover(shown: DataFrame, max_task_rows: int = 200_000) -> DataFrame:
     """Of distinct (train_no, start_id, end_id) rows, each train's row with the first chosen route that shows it.
 
     The greedy rule takes the route with the most trains not shown yet, ties going to the lowest ids, again and
-    again. A route that is the best for each of its trains is taken before any route that could take one of them
-    away. So all such routes are taken at once, with the same result in far fewer steps.
+    again. Routes that no chain of shared trains connects do not affect each other, so a connected part of up to
+    ``max_task_rows`` rows is finished in one task. Larger ones are worn down in rounds until they fall apart. The
+    result is the same either way.
     """
     assigned = no_rows(shown.sparkSession, shown.schema)
-    remaining, n_remaining = materialize_as_table(shown)
-    while n_remaining:
-        sizes = broadcast_if_few(remaining.groupBy(*PAIR).agg(F.count("*").alias("size")), n_remaining)
-        best = F.min_by(F.struct(*PAIR, "size"), F.struct(-F.col("size"), *PAIR))
-        votes = skew_join(remaining, sizes, PAIR).groupBy("train_no").agg(best.alias("best"))
-        winners = broadcast_if_few(votes.groupBy("best").count().where("count = best.size"), n_remaining)
-        taken = materialize(skew_join(votes, winners, ["best"], "left_semi").select("train_no", "best.*").drop("size"))
-        assigned = assigned.unionByName(taken)
-        covered = broadcast_if_few(taken.select("train_no"), n_remaining)
-        remaining, n_remaining = materialize_as_table(skew_join(remaining, covered, ["train_no"], "left_anti"))
-    return assigned
+    (remaining, n_remaining), n_rounds = materialize_as_table(shown), 0
+    while n_remaining > max_task_rows:
+        taken = _unrivalled(remaining, n_remaining)
+        assigned, n_rounds = assigned.unionByName(taken), n_rounds + 1
+        remaining = skew_join(remaining, broadcast_if_few(taken.select("train_no"), n_remaining), ["train_no"], "anti")
+        # Finding the parts costs as much as several rounds, so it is done ever more rarely: after 1, 2, 4, ... of them.
+        if n_rounds.bit_count() == 1:
+            in_parts = _with_parts(materialize(remaining), max_task_rows)
+            assigned = materialize(assigned.unionByName(_finished_in_tasks(in_parts.dropna())))
+            remaining = in_parts.where("lot IS NULL").drop("lot")
+        remaining, n_remaining = materialize_as_table(remaining)
+    return materialize(assigned.unionByName(_finished_in_tasks(remaining.selectExpr("*", "0L AS lot"))))
+
+
+def _unrivalled(shown: DataFrame, n_shown: int) -> DataFrame:
+    """The rows of the routes that are the best for each of their trains. No route can take a train from those."""
+    sizes = broadcast_if_few(shown.groupBy(*PAIR).agg(F.count("*").alias("size")), n_shown)
+    best = F.min_by(F.struct(*PAIR, "size"), F.struct(-F.col("size"), *PAIR))
+    votes = skew_join(shown, sizes, PAIR).groupBy("train_no").agg(best.alias("best"))
+    winners = broadcast_if_few(votes.groupBy("best").count().where("count = best.size"), n_shown)
+    return materialize(skew_join(votes, winners, ["best"], "left_semi").select("train_no", "best.*").drop("size"))
+
+
+def _with_parts(shown: DataFrame, max_task_rows: int) -> DataFrame:
+    """Add a ``lot`` that the rows of a connected part share, or null if they are too many for a task."""
+    nodes = shown.withColumn("node", F.xxhash64("train_no"))
+    roots = component_roots(nodes.select("node", F.xxhash64(*PAIR).alias("route")))
+    rooted = materialize(skew_join(nodes, roots, ["node"]))
+    small = rooted.groupBy("root").count().where(F.col("count") <= max_task_rows).selectExpr("root", "root AS lot")
+    return materialize(skew_join(rooted, small, ["root"], "left").select(*shown.columns, "lot"))
+
+
+def _finished_in_tasks(shown: DataFrame) -> DataFrame:
+    """The greedy choice within each ``lot``. A route's count only falls, so it is renewed only at the heap's top."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        rows_of, trains = {}, rows["train_no"].to_pylist()
+        for row, route in enumerate(zip(*(rows[name].to_pylist() for name in PAIR))):
+            rows_of.setdefault(route, []).append(row)
+        heap, covered, taken = sorted((-len(own), route, own) for route, own in rows_of.items()), set(), []
+        while heap:
+            _, route, own = heapq.heappop(heap)
+            left = [row for row in own if trains[row] not in covered]
+            if left == own:
+                covered.update(trains[row] for row in own)
+                taken += own
+            elif left:
+                heapq.heappush(heap, (-len(left), route, left))
+        return rows.take(taken).drop_columns("lot")
+
+    lots = shown.repartition(shuffle_partitions(shown.sparkSession), "lot").groupBy("lot")
+    return lots.applyInArrow(choose, shown.drop("lot").schema.toNullable())
