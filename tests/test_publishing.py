@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -172,22 +173,25 @@ class TestFeed:
         calls.append(("", "", ""))
         night_run = {"leaves": "23:00:00", "arrives": "00:30:00", "end_arrival_time": "01:00:00"}
         rows = [
-            ride(1, 333, "7", frequency="Weekends", price_3rd_rs=40.0, written_at=ago(days=2)),
-            ride(1, 333, "7", frequency="Weekends", price_3rd_rs=45.0),
-            ride(1, 333, "7", frequency="Daily", price_3rd_rs=41.0, written_at=ago(days=1)),
-            ride(22, 1, "8", **night_run, frequency="Public Holidays", price_1st_rs=1.0, price_3rd_rs=50.0),
-            ride(22, 99, "9", **night_run, frequency="Daily", price_3rd_rs=60.0),
+            ride(1, 333, "7", frequency="On request", price_2nd_rs=math.inf, price_3rd_rs=40.0),
+            ride(1, 333, "07", frequency="Weekends", price_1st_rs=90.0, price_3rd_rs=45.0),
+            ride(1, 333, "7", frequency="Daily"),
+            ride(22, 1, "8", **night_run, frequency="PUBLIC holidays", price_1st_rs=0.0),
+            ride(22, 55555, "9", **night_run, frequency="Daily", price_3rd_rs=60.0),
             ride(22, 1, "10", **night_run),
-            ride(1, 4444, "11", **night_run, frequency="PUBLIC HOLIDAYS"),
+            ride(333, 4444, "11", **night_run, frequency="Daily"),
+            ride(1, 4444, "12", price_3rd_rs=70.0),
         ]
+        places = [{"station_id": id, "lat": 7.5, "lon": -80.0} for id in (1, 22, 333, 4444, 9)]
+        days = [(1, NOW.date()), (1, NOW.date()), (1, ago(days=1).date()), (1, None), (2, NOW.date())]
         data_dir = write_tables(
             tmp_path,
-            stations=listed(1, 22, 333) + listed(1, 4444, network_id=2),
+            stations=listed(1, 22, 4444, network_id=2) + listed(1, 22, 333, 55555),
             service_rows=rows,
             stop_rows=[dict(zip(STOP.names, call), visit_id=1, train_no="07") for call in calls],
             networks=[{"operator_name": "Coast Lines", "currency": "QQQ"}],
-            station_locations=[{"station_id": 1, "lat": 7.5, "lon": -80.0}, {"station_id": 22, "lat": 7.5}],
-            public_holidays=[{"holiday_date": day} for day in (NOW.date(), NOW.date(), ago(days=1).date(), None)],
+            station_locations=[*places, {"station_id": 55555, "lat": 7.5, "lon": math.nan}],
+            public_holidays=[{"network_id": network, "holiday_date": day} for network, day in days],
         )
         feed = build_feed(FeedInputs.read(spark, data_dir), self.SETTINGS)
         assert rows_of(feed["stop_times"]) == [
@@ -196,25 +200,28 @@ class TestFeed:
             ("8", "23:00:00", "23:00:00", 22, 1),
             ("8", "24:30:00", "24:30:00", 1, 2),
         ]
-        assert rows_of(feed["trips"]) == [
-            ("1-333", "0000011", "7", "STATION 333"),
-            ("22-1", "holidays-1", "8", "STATION 1"),
+        assert rows_of(feed["trips"]) == [("7", "1-0000011", "7", "STATION 333"), ("8", "1-holidays", "8", "STATION 1")]
+        assert rows_of(feed["routes"])[1] == ("8", 1, "STATION 22 - STATION 1", 2)
+        assert rows_of(feed["calendar"]) == [
+            ("1-0000011", 0, 0, 0, 0, 0, 1, 1, "20240131", "20240430"),
+            ("1-holidays", 0, 0, 0, 0, 0, 0, 0, "20240131", "20240430"),
         ]
-        assert rows_of(feed["calendar"]) == [("0000011", 0, 0, 0, 0, 0, 1, 1, "20240131", "20240430")]
-        assert rows_of(feed["calendar_dates"]) == [("holidays-1", "20240131", 1)]
+        assert rows_of(feed["calendar_dates"]) == [("1-holidays", "20240130", 1), ("1-holidays", "20240131", 1)]
         assert rows_of(feed["agency"], "agency_id", "agency_name") == [(1, "Coast Lines"), (2, "Railway")]
-        assert rows_of(feed["stops"], "stop_id", "stop_lat", "stop_lon")[:2] == [(1, 7.5, -80.0), (22, None, None)]
-        assert rows_of(feed["fare_attributes"], "fare_id", "price", "currency_type") == [("1-333-3rd", 45.0, "QQQ")]
+        assert rows_of(feed["stops"]) == [(id, f"STATION {id}", 7.5, -80.0, id) for id in (1, 22, 333, 4444)]
+        assert rows_of(feed["fare_attributes"], "fare_id", "price", "currency_type") == [("1-1-333-3rd", 40.0, "QQQ")]
+        assert rows_of(feed["left_out_stations"]) == [(55555, "STATION 55555", "no_coordinates")]
         assert rows_of(feed["left_out_trips"]) == [
             ("10", "unknown_days"),
-            ("11", "no_holiday_dates"),
+            ("11", "no_single_network"),
+            ("12", "too_few_calls"),
             ("9", "too_few_calls"),
         ]
         assert rows_of(feed["left_out_calls"].where("length(train_no) = 1"), "train_no", "station", "reason") == [
             ("7", "", "unknown_station"),
             ("7", "STATION 22", "no_time"),
             ("9", "22", "too_few_calls"),
-            ("9", "99", "unknown_station"),
+            ("9", "55555", "no_stop"),
         ]
 
         damaged = feed_manifest(feed | {"stops": feed["stops"].where("stop_id != 1")})

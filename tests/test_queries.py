@@ -13,7 +13,7 @@ from trackloom.queries.sql import stated_queries
 from trackloom.sources.listing import NoFilesFound
 
 QUERIES = all_queries()
-FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 11}
+FIXED_SIZES = {"service_profile": 21, "timetable_refresh": 3, "transit_feed_export": 9}
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,6 @@
 """Publishing the timetable as a linked feed in the layout of GTFS, for journey-planning software.
 
-Calls and trains that a planner could not use are published too, with the reason, in two tables beside the feed.
+Stations, trains and calls that a planner could not use are published too, with the reason, in tables beside the feed.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.analytics.timetable import train_itineraries
-from trackloom.functions.numbers import is_positive
+from trackloom.functions.numbers import is_finite, is_positive
 from trackloom.functions.text import plain_train_no
 from trackloom.functions.times import DAY_S, clock_text, running_days, seconds_until, service_seconds, stop_seconds
 from trackloom.operators.keyed import first_per_key, skew_join
-from trackloom.operators.services import latest_services
-from trackloom.operators.stations import network_members, station_names
+from trackloom.operators.services import unique_services
+from trackloom.operators.stations import in_shared_networks, network_counts, network_members, station_names
 from trackloom.operators.stops import calling_order, current_stops, match_station_names
-from trackloom.operators.validation import breaks_fare_order, with_broken_rules
 from trackloom.schemas import SERVICE_PAIR
 from trackloom.session import materialize, side_by_side
 from trackloom.sources.datasets import READ_OPTIONS, WRITE_OPTIONS, Commits, Mode, row_counts
@@ -40,20 +39,24 @@ LINKS = {
 
 _DAY_NAMES = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 _HOLIDAY_PHRASE, _HOLIDAYS = "public holidays", "holidays"
+_LEFT_OUT = "left_out_"
 _RAIL = 2
 _PAID_BEFORE_BOARDING = _SERVICE_ADDED = 1
 
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """The period of a feed, and what it states for a network whose operator is not known."""
+    """The period of a feed, and what it states for a network whose operator is not known.
+
+    A network without a currency has no fares.
+    """
 
     valid_from: date
     valid_for: timedelta = timedelta(days=90)
     agency_name: str = "Railway"
     agency_url: str = "https://timetable.example/"
     time_zone: str = "Etc/UTC"
-    currency: str = "XXX"
+    currency: str | None = None
 
     @property
     def valid_until(self) -> date:
@@ -80,41 +83,39 @@ class FeedInputs:
 
 
 def build_feed(inputs: FeedInputs, settings: FeedSettings) -> dict[str, DataFrame]:
-    """The feed's tables by name, and ``left_out_calls`` and ``left_out_trips``.
+    """The feed's nine tables by name, and ``left_out_stations``, ``left_out_trips`` and ``left_out_calls``.
 
-    Every train with known days and at least two timed calls at listed stations is a trip. A ``service_id`` spells
-    its days from Monday on, so 1111100 is weekdays, or names a network's public holidays. Each network is an
-    agency. Times and prices come from the latest visits. Rows that show another train's times give no calls or
-    days, and rows with misread prices give no fares. A stop whose place is not known has no coordinates.
+    Each network is an agency, and each listed station whose place is known is a stop. A train is a trip on a route of
+    its own if its days are known and one network lists all of its two or more timed calls at stops. A ``service_id``
+    names the network and spells the days from Monday on, so 7-1111100 is weekdays, or stands for public holidays.
+    Days and prices come from the first rows that were stored, as in the service table.
     """
-    stations = inputs.stations
-    checked = with_broken_rules(latest_services(inputs.service_rows), stations)
-    own_times = materialize(checked.where(~F.arrays_overlap("rules", F.lit(["swallowed_text", "terminus_mismatch"]))))
-    stops, agencies = materialize(_stops(stations, inputs.station_locations)), _agencies(inputs, settings)
-    holidays = _holidays(inputs.public_holidays, settings)
-
+    members, agencies = materialize(network_members(inputs.stations)), _agencies(inputs, settings)
+    places = materialize(_places(inputs.stations, inputs.station_locations))
+    stops = places.where("reason IS NULL")
     calls, fares = side_by_side(
-        stations.sparkSession,
-        lambda: materialize(_calls(own_times, inputs.stop_rows, stations)),
-        lambda: materialize(_fares(inputs.service_rows, stops, agencies)),
+        members.sparkSession,
+        lambda: materialize(_calls(inputs, stops)),
+        lambda: materialize(_fares(inputs.service_rows, skew_join(members, stops, ["station_id"], "semi"), agencies)),
     )
-    trains = inputs.service_rows.select(plain_train_no()).union(inputs.stop_rows.select(plain_train_no()))
-    runs = materialize(_runs(trains.distinct().toDF("train_no"), calls, own_times, stops, holidays))
-    trips = runs.where("reason IS NULL").withColumnRenamed("train_no", "trip_id")
+    runs = materialize(_runs(inputs, calls.where("reason IS NULL"), members, stops))
+    trips = runs.where("reason IS NULL").withColumns(dict.fromkeys(["trip_id", "route_id"], F.col("train_no")))
+    services = trips.select("service_id", "agency_id", "days").distinct()
     calls = skew_join(calls, runs.selectExpr("train_no", "reason AS trip_reason"), ["train_no"])
     calls = materialize(calls.withColumn("reason", F.coalesce("reason", "trip_reason")))
     return {
         "agency": agencies.drop("currency_type"),
-        "stops": stops.drop("listing"),
-        "routes": trips.selectExpr("route_id", "agency_id", "route_long_name", f"{_RAIL} AS route_type").distinct(),
+        "stops": stops.drop("station_id", "reason"),
+        "routes": trips.selectExpr("route_id", "agency_id", "route_long_name", f"{_RAIL} AS route_type"),
         "trips": trips.select("route_id", "service_id", "trip_id", "trip_headsign"),
         "stop_times": _stop_times(calls.where("reason IS NULL")),
-        "calendar": _calendar(trips.where(~F.col("service_id").startswith(_HOLIDAYS)), settings),
-        "calendar_dates": skew_join(holidays, trips.select("service_id").distinct(), ["service_id"], "left_semi"),
+        "calendar": _calendar(services, settings),
+        "calendar_dates": _holidays(services, inputs.public_holidays),
         "fare_attributes": fares.drop("origin_id", "destination_id"),
         "fare_rules": fares.select("fare_id", "origin_id", "destination_id"),
-        "left_out_calls": calls.where("reason IS NOT NULL").drop("station_id", "arrives", "leaves", "trip_reason"),
-        "left_out_trips": runs.where("reason IS NOT NULL").select("train_no", "reason"),
+        f"{_LEFT_OUT}stations": places.where("reason IS NOT NULL").select("station_id", "stop_name", "reason"),
+        f"{_LEFT_OUT}trips": runs.where("reason IS NOT NULL").select("train_no", "reason"),
+        f"{_LEFT_OUT}calls": calls.where("reason IS NOT NULL").drop("station_id", "arrives", "leaves", "trip_reason"),
     }
 
 
@@ -133,38 +134,25 @@ def _agencies(inputs: FeedInputs, settings: FeedSettings) -> DataFrame:
     )
 
 
-def _stops(stations: DataFrame, locations: DataFrame) -> DataFrame:
-    """The stops, each with its ``listing``: how many networks list it, and the lowest of them."""
-    listing = F.struct(F.count("*").alias("n_networks"), F.min("network_id").alias("network_id")).alias("listing")
-    listed = station_names(stations).join(network_members(stations).groupBy("station_id").agg(listing), "station_id")
-    return listed.join(locations.where("abs(lat) <= 90 AND abs(lon) <= 180"), "station_id", "left").selectExpr(
+def _places(stations: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every listed station as a stop, with the ``reason`` if it cannot be one."""
+    located = station_names(stations).join(locations, "station_id", "left")
+    return located.withColumn("is_known", is_finite("lat") & is_finite("lon")).selectExpr(
+        "station_id",
         "station_id AS stop_id",
         "coalesce(station_name, concat('Station ', station_id)) AS stop_name",
         "lat AS stop_lat",
         "lon AS stop_lon",
         "station_id AS zone_id",
-        "listing",
+        "if(is_known, NULL, 'no_coordinates') AS reason",
     )
 
 
-def _between_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """Keep rows whose ``origin_id`` and ``destination_id`` are stops, and add their names and the ``agency_id``.
-
-    The agency is a network of the end that fewer networks list, since a hub says nothing about who runs a train.
-    """
-    for end in ("origin", "destination"):
-        at_end = stops.select("stop_id", "stop_name", "listing").toDF(f"{end}_id", f"{end}_name", f"{end}_listing")
-        rows = skew_join(rows, at_end, [f"{end}_id"])
-    return rows.withColumn("agency_id", F.least("origin_listing", "destination_listing")["network_id"])
-
-
-def _calls(services: DataFrame, stop_rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each train's calls by its stop table and by its service rows, with the ``reason`` if one is not to be used.
-
-    Of the two sources, the one with more usable calls is taken.
-    """
+def _calls(inputs: FeedInputs, stops: DataFrame) -> DataFrame:
+    """Each train's calls by its stop table, or without one by its service rows; the ``reason`` if one is of no use."""
+    matched = match_station_names(inputs.stop_rows, inputs.stations)
     tabled = (
-        skew_join(current_stops(stop_rows), match_station_names(stop_rows, stations), ["network_id", "station"], "left")
+        skew_join(current_stops(inputs.stop_rows), matched, ["network_id", "station"], "left")
         .withColumns({"arrives": stop_seconds("arrival"), "leaves": stop_seconds("departure")})
         .selectExpr(
             "train_no",
@@ -174,28 +162,21 @@ def _calls(services: DataFrame, stop_rows: DataFrame, stations: DataFrame) -> Da
             "station_id",
             "coalesce(arrives, leaves) AS arrives",
             "coalesce(leaves, arrives) AS leaves",
-            """CASE WHEN station_id IS NULL THEN 'unknown_station' WHEN n_best > 1 THEN 'ambiguous_station'
-                    WHEN arrives IS NULL AND leaves IS NULL THEN 'no_time' END AS reason""",
         )
     )
+    with_table = inputs.stop_rows.select(plain_train_no().alias("train_no")).distinct()
+    services = materialize(skew_join(unique_services(inputs.service_rows), with_table, ["train_no"], "left_anti"))
     termini = services.groupBy("train_no").agg(F.mode(service_seconds("end_arrival_time"), True).alias("ends"))
     seen = seconds_until(F.col("lead_s"), F.col("ends"))
-    listed = stations.selectExpr("station_id", "true AS is_listed").distinct()
-    sighted = skew_join(skew_join(train_itineraries(services), termini, ["train_no"]), listed, ["station_id"], "left")
-    sighted = sighted.withColumns(
-        {
-            "is_tabled": F.lit(False),
-            "station": F.col("station_id").cast("string"),
-            "arrives": seen,
-            "leaves": seen,
-            "reason": F.when(F.isnull("is_listed"), "unknown_station"),
-        }
+    sighted = skew_join(train_itineraries(services), termini, ["train_no"]).withColumns(
+        {"is_tabled": F.lit(False), "station": F.col("station_id").cast("string"), "arrives": seen, "leaves": seen}
+    )
+    calls = tabled.unionByName(sighted.select(*tabled.columns))
+    return skew_join(calls, stops.select("station_id", "stop_id"), ["station_id"], "left").selectExpr(
+        *tabled.columns,
+        """CASE WHEN station_id IS NULL THEN 'unknown_station' WHEN arrives IS NULL THEN 'no_time'
+                WHEN stop_id IS NULL THEN 'no_stop' END AS reason""",
     )
-    calls = materialize(tabled.unionByName(sighted.select(*tabled.columns)))
-    usable = calls.where("reason IS NULL").groupBy("train_no", F.col("is_tabled").alias("table_is_fuller")).count()
-    fuller = first_per_key(usable, ["train_no"], F.desc("count"), F.desc("table_is_fuller"))
-    reason = F.expr("coalesce(reason, if(is_tabled != table_is_fuller, 'other_source_used', NULL))")
-    return skew_join(calls, fuller, ["train_no"], "left").withColumn("reason", reason).select(*tabled.columns)
 
 
 def _stop_times(calls: DataFrame) -> DataFrame:
@@ -218,68 +199,82 @@ def _stop_times(calls: DataFrame) -> DataFrame:
     )
 
 
-def _runs(trains: DataFrame, calls: DataFrame, services: DataFrame, stops: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each train on the route between its first and last call and on its most often stated days, or a ``reason``."""
+def _runs(inputs: FeedInputs, calls: DataFrame, members: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every train with its agency, its days and the names of its first and last stop, or with a ``reason``."""
     ends = (
-        calls.where("reason IS NULL")
-        .groupBy("train_no")
+        calls.groupBy("train_no")
         .agg(F.min_by("station_id", "stop_seq"), F.max_by("station_id", "stop_seq"), F.count("*"))
-        .toDF("train_no", "origin_id", "destination_id", "n_calls")
+        .toDF("train_no", "first_id", "last_id", "n_calls")
     )
+    for end in ("first", "last"):
+        ends = skew_join(ends, stops.select("stop_id", "stop_name").toDF(f"{end}_id", f"{end}_name"), [f"{end}_id"])
+
     flags = (F.array_contains("days", day).cast("int").cast("string") for day, _ in enumerate(_DAY_NAMES, 1))
     stated = F.when(F.lower("frequency") == _HOLIDAY_PHRASE, _HOLIDAYS).otherwise(F.concat(*flags))
-    days = services.withColumn("days", running_days("frequency")).groupBy("train_no").agg(F.mode(stated, True))
-    dated = holidays.selectExpr("service_id", "true AS has_dates").distinct()
+    phrases = inputs.service_rows.groupBy(plain_train_no().alias("train_no"), "frequency").agg(F.min("row_id"))
+    dated = phrases.toDF("train_no", "frequency", "row_id").withColumn("days", running_days("frequency"))
+    first_stated = F.min_by(stated, F.when(stated.isNotNull(), F.col("row_id"))).alias("days")
+    tabled = inputs.stop_rows.select(plain_train_no().alias("train_no")).distinct()
     return (
-        trains.join(_between_stops(ends.where("n_calls >= 2"), stops), "train_no", "left")
-        .join(days.toDF("train_no", "days"), "train_no", "left")
-        .withColumn("service_id", F.expr(f"if(days = '{_HOLIDAYS}', concat_ws('-', days, agency_id), days)"))
-        .transform(skew_join, dated, ["service_id"], "left")
+        tabled.join(dated.groupBy("train_no").agg(first_stated), "train_no", "full")
+        .join(ends.where("n_calls >= 2"), "train_no", "left")
+        .join(_lowest_networks(calls, members), "train_no", "left")
         .selectExpr(
             "train_no",
-            "service_id",
             "agency_id",
-            "concat_ws('-', origin_id, destination_id) AS route_id",
-            "concat_ws(' - ', origin_name, destination_name) AS route_long_name",
-            "destination_name AS trip_headsign",
-            f"""CASE WHEN n_calls IS NULL THEN 'too_few_calls' WHEN days IS NULL THEN 'unknown_days'
-                     WHEN days = '{_HOLIDAYS}' AND has_dates IS NULL THEN 'no_holiday_dates' END AS reason""",
+            "days",
+            "concat_ws('-', agency_id, days) AS service_id",
+            "concat_ws(' - ', first_name, last_name) AS route_long_name",
+            "last_name AS trip_headsign",
+            """CASE WHEN n_calls IS NULL THEN 'too_few_calls' WHEN days IS NULL THEN 'unknown_days'
+                    WHEN agency_id IS NULL THEN 'no_single_network' END AS reason""",
         )
     )
 
 
-def _calendar(trips: DataFrame, settings: FeedSettings) -> DataFrame:
-    days = {name: F.substring("service_id", day, 1).cast("int") for day, name in enumerate(_DAY_NAMES, 1)}
+def _lowest_networks(calls: DataFrame, members: DataFrame) -> DataFrame:
+    """For each train, as ``agency_id``, the lowest network that lists all stations that it calls at.
+
+    Only the networks of its least listed station are tried, since a hub is in them all.
+    """
+    visited = materialize(calls.select("train_no", "station_id").distinct())
+    rarest = (
+        skew_join(visited, network_counts(members), ["station_id"])
+        .groupBy("train_no")
+        .agg(F.min_by("station_id", "n_networks").alias("station_id"), F.count("*").alias("n_stations"))
+    )
+    tried = skew_join(visited, skew_join(rarest, members, ["station_id"]).drop("station_id"), ["train_no"])
+    listed = skew_join(tried, members, ["network_id", "station_id"], "left_semi")
+    whole = listed.groupBy("train_no", "network_id", "n_stations").count().where("count = n_stations")
+    return whole.groupBy("train_no").agg(F.min("network_id").alias("agency_id"))
+
+
+def _calendar(services: DataFrame, settings: FeedSettings) -> DataFrame:
+    """The weekdays of each service. One for public holidays has none."""
+    days = {name: (F.substring("days", day, 1) == "1").cast("int") for day, name in enumerate(_DAY_NAMES, 1)}
     period = {"start_date": settings.valid_from, "end_date": settings.valid_until}
     dates = {name: F.lit(f"{day:%Y%m%d}") for name, day in period.items()}
-    return trips.select("service_id").distinct().withColumns(days | dates)
-
-
-def _holidays(public_holidays: DataFrame, settings: FeedSettings) -> DataFrame:
-    """Each network's holidays within the feed's period, as the dates of a service."""
-    in_period = public_holidays.where(F.col("holiday_date").between(settings.valid_from, settings.valid_until))
-    return in_period.selectExpr(
-        f"concat_ws('-', '{_HOLIDAYS}', network_id) AS service_id",
-        "replace(string(holiday_date), '-') AS date",
-        f"{_SERVICE_ADDED} AS exception_type",
-    ).distinct()
-
-
-def _fares(service_rows: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
-    """The most recently recorded price of each pair of stops and class, for a single ride."""
-    recency = ["written_at", "row_id"]
-    priced = one_row_per_fare(service_rows.where(~breaks_fare_order()), *SERVICE_PAIR, *recency)
-    latest = (
-        priced.where(is_positive("fare"))
-        .groupBy(*SERVICE_PAIR, "fare_class")
-        .agg(F.max_by("fare", F.struct(*recency)))
-        .toDF("origin_id", "destination_id", "fare_class", "price")
-    )
-    return skew_join(_between_stops(latest, stops), agencies, ["agency_id"]).select(
-        F.concat_ws("-", "origin_id", "destination_id", "fare_class").alias("fare_id"),
-        "origin_id",
-        "destination_id",
-        "price",
+    return services.withColumns(days | dates).drop("agency_id", "days")
+
+
+def _holidays(services: DataFrame, public_holidays: DataFrame) -> DataFrame:
+    """All known holidays of each network that has a service for them."""
+    own = services.where(F.col("days") == _HOLIDAYS).withColumnRenamed("agency_id", "network_id")
+    dates = skew_join(public_holidays.where(F.isnotnull("holiday_date")), own, ["network_id"])
+    day = F.date_format("holiday_date", "yyyyMMdd").alias("date")
+    return dates.select("service_id", day, F.lit(_SERVICE_ADDED).alias("exception_type")).distinct()
+
+
+def _fares(service_rows: DataFrame, members: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The prices of a single ride in each pair's first row, for every network that has both stops and a currency."""
+    priced = one_row_per_fare(first_per_key(service_rows, SERVICE_PAIR, "row_id"), *SERVICE_PAIR)
+    offered = in_shared_networks(priced.where(is_positive("fare")), members, SERVICE_PAIR)
+    sold = skew_join(offered.withColumnRenamed("network_id", "agency_id"), agencies.dropna(), ["agency_id"])
+    return sold.select(
+        F.concat_ws("-", "agency_id", *SERVICE_PAIR, "fare_class").alias("fare_id"),
+        F.col("start_station_id").alias("origin_id"),
+        F.col("end_station_id").alias("destination_id"),
+        F.col("fare").alias("price"),
         "currency_type",
         F.lit(_PAID_BEFORE_BOARDING).alias("payment_method"),
         F.lit(0).alias("transfers"),
@@ -309,4 +304,5 @@ def feed_manifest(feed: dict[str, DataFrame]) -> DataFrame:
     defined = reduce(DataFrame.union, (ids(kind, home, kind) for kind, (homes, _) in LINKS.items() for home in homes))
     broken = skew_join(used, defined, ["kind", "id"], "left_anti")
     n_broken = broken.groupBy("feed_table").agg(F.count("*").alias("n_broken_links"))
-    return row_counts(feed, "feed_table").join(n_broken, "feed_table", "left").fillna(0)
+    proper = {name: table for name, table in feed.items() if not name.startswith(_LEFT_OUT)}
+    return row_counts(proper, "feed_table").join(n_broken, "feed_table", "left").fillna(0)
