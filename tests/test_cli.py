@@ -29,6 +29,7 @@ def published(folder: str) -> set[str]:
         ("recrawl", "recrawled"),
         ("finalize", "final"),
         ("validate", "clean"),
+        ("repair", "mended"),
         ("cover", "stop_routes"),
         ("upsert stop_rows", "latest_stops"),
         ("learn fare", "model"),

@@ -11,16 +11,18 @@ import pytest
 
 from tests.builders import clock, listed, ride, rows_of, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
-from trackloom.analytics import connections, distances
+from trackloom.analytics import connections, distances, journey_arrays, journeys
 from trackloom.analytics.connections import one_change_connections
 from trackloom.analytics.journeys import journey_options
+from trackloom.analytics.line_map import track_sections
 from trackloom.analytics.network_shape import station_components, station_rank
 from trackloom.analytics.paths import busiest_origin, cheapest_fares, earliest_arrivals, fewest_rides
 from trackloom.operators import keyed
-from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
+from trackloom.plans.stop_routes import chosen_routes, greedy_cover, publish_route_cover
 from trackloom.sources.tables import read_table
 
 DAYS = {"Daily": range(1, 8), "Weekdays": range(1, 6), "Saturday": [6], "Sunday": [7], "Public Holidays": []}
+SHOWN = "train_no string, start_id long, end_id long"
 
 
 def test_components_follow_a_long_line_and_keep_lone_stations(table):
@@ -149,7 +151,10 @@ def every_journey(legs: list[dict], fares: dict, day: int) -> dict[tuple, set]:
     return found
 
 
-def test_journey_options_are_exactly_the_unbeaten_journeys(table):
+def test_journey_options_are_exactly_the_unbeaten_journeys_by_either_search(table, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr(journeys, "_RIDES_BY_STATIONS_PER_TASK", 700)
+    monkeypatch.setattr(journey_arrays, "_CANDIDATES_AT_ONCE", 200)
     draw = random.Random(4)
     ids = range(1, 10)
     fares = {pair: draw.choice([2.5, 20.0, 35.0, 90.0, math.inf]) for pair in product(ids, ids)}
@@ -166,9 +171,9 @@ def test_journey_options_are_exactly_the_unbeaten_journeys(table):
     expected = [
         (*pair, day, -journey[0], *journey[1:3], None if math.isinf(journey[3]) else journey[3])
         for day in range(1, 8)
-        for pair, journeys in every_journey(legs, fares, day).items()
-        for journey in journeys
-        if not any(other != journey and all(a <= b for a, b in zip(other, journey)) for other in journeys)
+        for pair, rivals in every_journey(legs, fares, day).items()
+        for journey in rivals
+        if not any(other != journey and all(a <= b for a, b in zip(other, journey)) for other in rivals)
     ]
     assert max(journey[5] for journey in expected) >= 3
 
@@ -178,7 +183,9 @@ def test_journey_options_are_exactly_the_unbeaten_journeys(table):
         for number, leg in enumerate(legs)
     ]
     unusable = [ride(1, 77, "500", "06:00:00", "06:01:00", frequency="Daily"), ride(1, 2, "501")]
-    options = journey_options(table("service_rows", *rows, *unusable), table("stations", *listed(*ids)))
+    inputs = table("service_rows", *rows, *unusable), table("stations", *listed(*ids))
+    options = journey_options(*inputs)
+    assert rows_of(journey_options(*inputs, max_task_rides=0)) == rows_of(options)
     assert_same_rows(options.drop("network_id", "trains", "via_ids"), expected)
     for option in options.collect():
         ridden = [(legs[int(train)]["start"], legs[int(train)]["end"]) for train in option.trains]
@@ -229,3 +236,42 @@ def test_the_route_cover_equals_choosing_one_route_at_a_time(spark, table, folde
     tabled = table("stop_rows", {"visit_id": 1, "train_no": "000"}, {"visit_id": 2, "train_no": "07"})
     assert rows_of(publish_route_cover(rows, tabled, folder)) == sorted(expected)
     assert rows_of(chosen_routes(spark, folder).read()) == sorted(route[:2] for route in expected)
+
+    # Three copies that share no train, each too large for one task at first.
+    copies = [(f"{n}-{train}", a + 10 * n, b) for n in range(3) for a, b, train in set(shown) if train not in "07"]
+    worn_down = greedy_cover(spark.createDataFrame(copies, SHOWN), max_task_rows=40)
+    assert rows_of(worn_down) == sorted(
+        (f"{n}-{train}", a + 10 * n, b) for n in range(3) for a, b, _, trains in expected for train in trains
+    )
+
+
+def test_a_line_of_10_000_tied_routes_takes_every_other_one(spark):
+    shown = spark.range(10_000).selectExpr("explode(array(string(id), string(id + 1)))", "id", "0L")
+    chosen = rows_of(greedy_cover(shown.toDF("train_no", "start_id", "end_id")), "train_no", "start_id")
+    assert chosen == sorted((str(train), min(train - train % 2, 9999)) for train in range(10_001))
+
+
+def plain_sections(ids: set[int], rides: list[tuple]) -> list[tuple]:
+    def way(start: int, end: int, came_by: tuple = ()) -> list | None:
+        onward = ((link, way(sum(link) - start, end, link)) for link in lengths if start in link and link != came_by)
+        return [] if start == end else next(([link, *rest] for link, rest in onward if rest is not None), None)
+
+    lengths, own = {}, [ride for ride in rides if set(ride[:2]) <= ids]
+    for km, *link in sorted((km, *sorted([a, b])) for a, b, _, km in own if km and km < math.inf):
+        if way(*link) is None:
+            lengths[tuple(link)] = km
+    used = Counter(link for link, _ in {(link, int(train)) for a, b, train, _ in own for link in way(a, b) or []})
+    return [(*link, km, used[link]) for link, km in lengths.items()]
+
+
+@pytest.mark.parametrize("max_task_rides", [1000, 30])
+def test_track_sections_are_the_shortest_forest_with_every_train_on_its_way(table, max_task_rides):
+    draw, members = random.Random(7), {1: set(range(16)), 2: {0, 1, 2, 3, 14}, 3: {15, 16}}
+    lengths = [1.0, 1.0, 2.5, 7.0, 0.0, None, math.inf, math.nan]
+    lines = [draw.choices(draw.choice([range(11), range(11), range(11, 15)]), k=2) for _ in range(70)]
+    rides = [(*ends, draw.choice(["", "0"]) + str(draw.randrange(25)), draw.choice(lengths)) for ends in lines]
+    rides += [(0, 14, "1", None), (15, 16, "1", None), (3, 15, "2", 0.0)]
+    rows = table("service_rows", *(ride(*own[:3], total_distance_km=own[3]) for own in rides))
+    stations = table("stations", *(line for own, ids in members.items() for line in listed(*ids, 0, network_id=own)))
+    expected = [(own, *section) for own, ids in members.items() for section in plain_sections(ids | {0}, rides)]
+    assert rows_of(track_sections(rows, stations, max_task_rides)) == sorted(expected) and len(expected) > 12

@@ -244,3 +244,27 @@ def test_each_validation_rule(ask):
     rows = [ride(1, 2, "1", "06:00:00", "07:00:00") | fault for fault, _ in faults]
     expected = [(row_id, rule) for row_id, (_, rules) in enumerate(faults, 1) for rule in rules]
     assert ask("service_validation", service_rows=rows, stations=listed(1, 2)) == expected
+
+
+def test_service_repair(ask):
+    rows = [
+        ride(1, 2, "7", "06:00:00", "07:00:00", frequency="Daily", train_name="DAWN"),
+        ride(1, 3, "007", "06:05:00", "24:00:00", frequency="daily"),
+        ride(1, 4, "7", "6:00", "09:00:00", frequency="daily", train_type="MIXED"),
+        ride(2, 4, "7", "05:00:00", "05:30:00", train_name="DUSK TRAIN NO: 8 DAWN", train_type="SPECIAL"),
+        ride(1, 3, "7", "06:05:00", "08:00:00"),
+        ride(1, 2, "8"),
+    ]
+    assert ask("service_repair", service_rows=rows) == [
+        ("7", 1, 2, 1, None, "06:00:00", "07:00:00", None, "Daily", "DAWN", "MIXED", 1),
+        ("7", 1, 3, 2, None, "06:05:00", None, None, "daily", "DAWN", "MIXED", 3),
+        ("7", 1, 4, 3, None, "06:00:00", "09:00:00", None, "daily", "DAWN", "MIXED", 2),
+        ("7", 2, 4, 4, None, None, "09:00:00", None, "daily", "DAWN", "MIXED", 5),
+        ("8", 1, 2, 6, None, None, None, None, None, None, None, 0),
+    ]
+
+
+def test_train_cards_with_line_breaks_and_references_in_their_labels(ask):
+    cards = ["Train\n No:&nbsp;007", "Train&#32;No: <b>&#52;2</b>", "train no: 5", "<!-- Train No: 6 -->"]
+    html = "".join(f'<div><p>{card} <a href="?a=1&amp;b">De&#116;ails</a></p></div>' for card in cards)
+    assert ask("train_cards", card_pages=[{"html": html}]) == [(1, 1, "007", "?a=1&b"), (1, 2, "42", "?a=1&b")]

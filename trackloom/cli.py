@@ -24,7 +24,7 @@ from trackloom.plans.catalog import CatalogJob
 from trackloom.plans.crawl_setup import publish_requests, reshard_cache
 from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
-from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_page_services
+from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_mended, publish_page_services
 from trackloom.plans.shards import ShardFinalizer, account_for_pattern, merge_crawl, merge_shard_files
 from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
 from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
@@ -134,6 +134,10 @@ class Commands:
         """Split service rows into clean and quarantined ones."""
         Validation(self.spark, self.args.output).run(self._table("service_rows"), self._table("stations"))
 
+    def repair(self) -> None:
+        """Publish the service table with faulty times and labels taken from the same train's other rows."""
+        publish_mended(self._table("service_rows"), self.args.output)
+
     def upsert(self) -> None:
         """Apply a load of service rows or stop rows to the stored table of the newest ones."""
         UPSERTS[self.args.table](self.spark, self.args.output).upsert(self._table(self.args.table))
@@ -299,6 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.recrawl, _input, _output, _page_rules)
     add(Commands.finalize, _input, _output)
     add(Commands.validate, _input, _output)
+    add(Commands.repair, _input, _output)
     add(Commands.cover, _input, _output)
     add(Commands.refresh, _input, _output, _run_settings)
     add(Commands.upsert, _input, _output).add_argument("table", choices=UPSERTS)
@@ -320,7 +325,7 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--valid-from", type=date.fromisoformat, default=date.today())
     feed.add_argument("--agency", default=FeedSettings.agency_name)
     feed.add_argument("--zone", default=FeedSettings.time_zone)
-    feed.add_argument("--currency", default=FeedSettings.currency)
+    feed.add_argument("--currency", help="for networks that name none (default: they get no fares)")
 
     stream = add(Commands.stream, _output)
     stream.add_argument("job", choices=STREAMS)

@@ -33,7 +33,7 @@ def with_broken_rules(rows: DataFrame, stations: DataFrame) -> DataFrame:
         "unknown_station": F.isnull("start_is_known") | F.isnull("end_is_known"),
         "no_schedule": F.isnull("start_departure_time") | F.isnull("dest_time"),
         "bad_time": _any(~is_service_time(name) for name in _TIME_COLUMNS),
-        "swallowed_text": F.col("train_name").rlike(f"(?i){ANCHOR_LABEL}"),
+        "swallowed_text": has_swallowed_text(),
         "terminus_mismatch": F.col("end_arrival_time") != F.col("train_ends_time"),
         "fare_order": breaks_fare_order(),
         "bad_distance": F.col("total_distance_km") <= 0,
@@ -42,6 +42,11 @@ def with_broken_rules(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.withColumn("rules", broken).drop("start_is_known", "end_is_known")
 
 
+def has_swallowed_text() -> Column:
+    """Whether the train's name runs over another train's number, so that the row is that train's; null without one."""
+    return F.col("train_name").rlike(f"(?i){ANCHOR_LABEL}")
+
+
 def breaks_fare_order() -> Column:
     """Whether a better class costs less than a worse one, as when 1,200 was read as 1; false without prices."""
     price_pairs = combinations(map(F.col, PRICE_COLUMNS.values()), 2)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_text
+from trackloom.operators.repair import mend_services
 from trackloom.operators.services import latest_services, service_versions, unique_services, with_plain_train_no
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.validation import with_broken_rules
 from trackloom.schemas import FLAG, LOCAL_TIME, LONG, SERVICE, SERVICE_KEY, TABLES, TEXT, record
-from trackloom.session import side_by_side
+from trackloom.session import materialize, side_by_side
 from trackloom.sources.datasets import Dataset, KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -75,6 +76,13 @@ def publish_history(service_rows: DataFrame, folder: str) -> Dataset:
     return history
 
 
+def publish_mended(service_rows: DataFrame, folder: str) -> Dataset:
+    """Replace the mended table: the first row of each train and pair, with faulty times and labels put right."""
+    mended = Dataset(service_rows.sparkSession, f"{folder}/mended", record(SERVICE, row_id=LONG, n_changed=LONG))
+    mended.replace(mend_services(materialize(unique_services(service_rows).select(*SERVICE.names, "row_id"))))
+    return mended
+
+
 class Validation:
     """Splits service rows into ``clean`` ones and a ``quarantine`` that names the rules each row breaks."""
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators import services
+from trackloom.operators.repair import MENDED_FIELDS
 from trackloom.operators.validation import profile_columns
-from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_history
+from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_history, publish_mended
 from trackloom.plans.shards import ShardFinalizer
 from trackloom.queries.defaults import N_LOADS
-from trackloom.schemas import SERVICE_COLUMNS
+from trackloom.schemas import SERVICE_COLUMNS, SERVICE_KEY
 from trackloom.session import scratch_folder
 from trackloom.sources.tables import read_pages, read_table, split_into_loads
 
@@ -61,6 +62,12 @@ def service_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(_rows(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
+def service_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the services with missing, impossible or borrowed times and labels taken from their train's others."""
+    mended = publish_mended(_rows(spark, data_dir), scratch_folder(spark, "repair"))
+    return mended.read().select(*SERVICE_KEY, "row_id", *MENDED_FIELDS, "n_changed")
+
+
 def service_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each service column is missing, how many values it takes and how long they get."""
     return profile_columns(_rows(spark, data_dir))
