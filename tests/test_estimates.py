@@ -199,3 +199,5 @@ def test_every_train_type_is_learned_however_many_there_are(spark, table, folder
     store = ModelStore(spark, folder)
     learn_train_types(table("service_rows", *rows), store)
     assert len(store.load(PipelineModel).stages[-1].getLabels()) == 130
+    with pytest.raises(ValueError, match="more than 129"):
+        learn_train_types(table("service_rows", *rows), store, max_types=129)

@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import clock, listed, ride, rows_of, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
-from trackloom.analytics import connections, distances, journey_arrays, journeys
+from trackloom.analytics import connections, distances, journey_arrays, journeys, paths
 from trackloom.analytics.connections import one_change_connections
 from trackloom.analytics.journeys import journey_options
 from trackloom.analytics.line_map import track_sections
@@ -84,6 +84,13 @@ def test_searches_go_to_the_end_of_a_line_without_broadcasting(table, monkeypatc
     assert rows_of(fewest_rides(rows, busiest_origin(rows))) == [(id, id - 1, id - 1 or None) for id in range(1, 27)]
 
 
+def test_a_cost_that_was_set_aside_can_still_fall(table, monkeypatch):
+    monkeypatch.setattr(paths, "_MAX_CARRIED", 0)
+    fares = [*((1, id, 100.0) for id in range(3, 9)), *((id, id + 1, 1.0) for id in range(1, 7)), (7, 2, 1.0)]
+    rows = table("service_rows", *(ride(start, end, price_3rd_rs=fare) for start, end, fare in fares))
+    assert rows_of(cheapest_fares(rows, busiest_origin(rows)), "best_fare") == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 100.0]
+
+
 def test_earliest_arrival_needs_five_minutes_to_change_but_none_to_start(table):
     rows = table(
         "service_rows",

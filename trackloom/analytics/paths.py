@@ -5,25 +5,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackloom.analytics.connections import MIN_CHANGE_S
 from trackloom.analytics.fares import third_class_tickets
 from trackloom.analytics.timetable import legs_of
 from trackloom.functions.times import HOUR_S, seconds_until
-from trackloom.operators.keyed import broadcast_if_few, skew_join
+from trackloom.operators.keyed import broadcast_if_few, pruned_by, skew_join
 from trackloom.operators.services import unique_services
 from trackloom.schemas import SERVICE_PAIR
-from trackloom.session import materialize, materialize_and_count
+from trackloom.session import materialize, materialize_and_count, materialize_as_table
 
 _AS_EDGE = {"start_station_id": "station_id", "end_station_id": "next_id"}
 
+# Up to this many costs that did not improve are carried from step to step.
+_MAX_CARRIED = 200_000
+
 
 def least_costs(seeds: DataFrame, edges: DataFrame, cost_after: Column) -> DataFrame:
     """The least ``cost`` at every station that ``edges`` lead to from ``seeds``, by any number of steps.
 
-    Only stations that have just become cheaper are expanded, and the search ends when there are none.
+    Only stations that have just become cheaper are expanded, and the search ends when there are none. Once the other
+    costs are many, they are set aside, and a step only looks up those that it has an offer for.
 
     Args:
         seeds: ``station_id`` and its starting ``cost``. Further columns tell separate searches apart.
@@ -35,17 +39,32 @@ def least_costs(seeds: DataFrame, edges: DataFrame, cost_after: Column) -> DataF
     step = {"offer": cost_after, "station_id": F.col("next_id")}
     edges = materialize(edges)
     costs, n_improved = materialize_and_count(seeds.withColumn("improved", F.lit(True)))
+    set_aside = None
+
+    def all_costs() -> DataFrame:
+        if set_aside is None:
+            return costs.drop("improved")
+        return costs.drop("improved").unionByName(set_aside).groupBy(*place).agg(F.min("cost").alias("cost"))
+
     while n_improved:
-        offers = skew_join(edges, broadcast_if_few(costs.where("improved"), n_improved), shared).withColumns(step)
+        extended = skew_join(edges, broadcast_if_few(costs.where("improved"), n_improved), shared).withColumns(step)
+        offers, known = extended.select(*place, "offer"), costs.drop("improved")
+        if set_aside is not None:
+            offers, n_offers = materialize_and_count(offers.groupBy(*place).agg(F.min("offer").alias("offer")))
+            known = known.unionByName(pruned_by(set_aside, offers, n_offers, place))
+        carried = Observation()
         lowest = (
-            costs.select(*place, "cost")
-            .unionByName(offers.select(*place, "offer"), allowMissingColumns=True)
+            known.unionByName(offers, allowMissingColumns=True)
             .groupBy(*place)
             .agg(F.min("cost").alias("known"), F.min(F.coalesce("cost", "offer")).alias("cost"))
             .selectExpr(*place, "cost", "NOT cost <=> known AS improved")
+            .observe(carried, F.count_if(~F.col("improved")).alias("n"))
         )
         costs, n_improved = materialize_and_count(lowest, "improved")
-    return costs.drop("improved")
+        if carried.get["n"] > max(_MAX_CARRIED, 4 * n_improved):
+            set_aside, _ = materialize_as_table(all_costs())
+            costs = costs.where("improved")
+    return all_costs()
 
 
 def busiest_origin(service_rows: DataFrame) -> DataFrame:

@@ -56,17 +56,22 @@ def known_types(service_rows: DataFrame) -> DataFrame:
     return first_per_key(votes, ["train_no"], F.desc("count"), "known_type").drop("count")
 
 
-def learn_train_types(service_rows: DataFrame, store: ModelStore) -> DataFrame:
+def learn_train_types(service_rows: DataFrame, store: ModelStore, max_types: int = 10_000) -> DataFrame:
     """Fit on the training trains, save the model with its test accuracy, and return every prediction.
 
     The saved model adds ``predicted_type`` to the output of :func:`train_features`.
+
+    Raises:
+        ValueError: If the training trains have more than ``max_types`` types. The model has to list them all.
     """
     described = train_features(service_rows).join(known_types(service_rows), "train_no", "left")
     trains = materialize(in_fixed_layout(described.withColumn("is_test", is_test_train()), "train_no"))
     columns = ["train_no", "known_type", "is_test", "predicted_type"]
     training = trains.where("NOT is_test AND known_type IS NOT NULL")
-    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").collect()
-    types = [row.known_type for row in commonest]
+    commonest = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+    types = [row.known_type for row in commonest.take(max_types + 1)]
+    if len(types) > max_types:
+        raise ValueError(f"train_type has more than {max_types} values, so it hardly holds types")
     if not types:
         return trains.withColumn("predicted_type", F.lit(None).cast("string")).select(*columns)
 
