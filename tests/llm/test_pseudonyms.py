@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
 import random
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.test_scaling import plan_of
 from trackloom.llm import queries
-from trackloom.llm.pseudonyms import feistel, pseudonymize
+from trackloom.llm.feistel import feistel
+from trackloom.llm.pseudonyms import pseudonymize
 
 
 def passes_luhn(number: str) -> bool:
@@ -44,8 +48,11 @@ IS_VALID = {
 
 SAME_VALUE = [
     ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
-    ["+1 (415) 555-0132", "415-555-0132", "(415)555-0132", "+14155550132"],
-    ["+44 20 7946 0958", "+442079460958"],
+    ["+1 (415) 555-0132", "415-555-0132", "(415)555-0132", "+14155550132", "415 555 0132", "1.415.555.0132"],
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"],
+    ["MT84 MALT 0110 0001 2345 MTLC AST0 01S", "MT84MALT011000012345MTLCAST001S"],
+    ["иван.петров@example.com", "Иван.Петров@example.com"],
+    ["łukasz.żółć@example.pl", "ŁUKASZ.ŻÓŁĆ@example.pl"],
     ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     ["Zoé.Doe@example.org", "ZOÉ.DOE@EXAMPLE.ORG"],
 ]
@@ -96,7 +103,7 @@ def test_pseudonyms_are_valid_distinct_and_of_the_same_shape(values, replaced, k
 def test_a_value_has_one_pseudonym_in_all_documents_and_layouts(replaced):
     for layouts in SAME_VALUE:
         assert all(replaced[text].text != text for text in layouts)
-        assert len({re.sub(r"^\+1|\W", "", replaced[text].text).lower() for text in layouts}) == 1
+        assert len({re.sub(r"^\+1|^1\.|\(0\)|\W", "", replaced[text].text).lower() for text in layouts}) == 1
     days = {datetime.strptime(replaced[text].text, layout) for text, layout in SAME_DAY.items()}
     assert len(days) == 1 and days != {datetime(1985, 3, 27)}
 
@@ -109,6 +116,89 @@ def test_only_valid_values_change_and_the_end_of_a_long_text_is_reached(replaced
     assert row.text == text
 
 
+def rewritten(spark, texts: list[str]) -> dict[str, str]:
+    found = pseudonymize(documents(spark, list(enumerate(texts))), "a key")
+    return {texts[doc_id]: text for doc_id, text in rows_of(found, "doc_id", "text")}
+
+
+def test_a_value_keeps_its_pseudonym_whatever_stands_beside_it(spark):
+    personal = [*sum(SAME_VALUE, [*SAME_DAY]), "BE68 5390 0754 7034", "john.doe@example.com", "12345@example.cn"]
+    before = ["in 2024 ", "in 2008 ", "room 4322 ", "请联系", "请" * 300, "... ", "30 February ", "2222 3333 4444 5555 "]
+    after = [" ok", " 100 EUR", " 24 hours", " 2025", ".", "。谢谢", " AND MORE"]
+    phrases = [(left, value, right) for value in personal for left in before for right in after]
+    phrases += [(first, " ", second) for first in personal for second in personal]
+    new = rewritten(spark, personal + list(map("".join, phrases)))
+    assert all(new[value] != value for value in personal)
+    assert [own for own in phrases if new["".join(own)] != "".join(new.get(part, part) for part in own)] == []
+
+
+def test_cards_in_one_long_run_are_all_replaced(spark, values):
+    cards = [" ".join(re.findall("....", card)) for card in values["card"] if len(card) == 16] * 100
+    new = rewritten(spark, [" ".join(cards), *set(cards)])
+    assert new[" ".join(cards)] == " ".join(map(new.get, cards))
+
+
+def test_mailboxes_of_any_script_and_length_change_within_their_script(spark):
+    def scripts(text: str) -> list[tuple]:
+        return [(unicodedata.name(sign).split()[0], sign.isupper()) for sign in text]
+
+    names = ["иван.петров", "Ελενη", "张伟民", "김민준", "محمد", "Դավիթ", "İpek.Straße", "a1" * 400]
+    for address, new in rewritten(spark, [f"{name}@example.com" for name in names]).items():
+        assert new != address and scripts(new) == scripts(address)
+
+
+def test_dates_never_share_a_pseudonym_and_stay_linked_in_either_order(spark):
+    days = [date(2000, 1, 1) + timedelta(n) for n in range(3653)]
+    texts = {layout: " ".join(f"{day:{layout}}" for day in days) for layout in ("%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d")}
+    new = rewritten(spark, list(texts.values()))
+    read_back = {tuple(datetime.strptime(one, layout) for one in new[text].split()) for layout, text in texts.items()}
+    assert len(read_back) == 1 and len(set(*read_back)) == len(days)
+
+
+def plain_feistel(kind: str, digits: list[int], ranges: list[int]) -> list[int]:
+    key = hashlib.sha256(b"a key").hexdigest()
+    for number in range(10):
+        secret = hashlib.sha256(f"{key}|{kind}|{number}|{ranges}|{digits[1 - number % 2 :: 2]}".encode()).hexdigest()
+        for place in range(number % 2, len(digits), 2):
+            step = (xxh64_intdigest(f"{secret}{place}".encode(), 42) + 2**63) % 2**64 - 2**63
+            digits[place] = (digits[place] + step) % ranges[place]
+    return digits
+
+
+def plain_pseudonym(kind: str, value: str) -> str:
+    def within(parts: list, alphabets: list) -> list:
+        digits = [alphabet.index(part) for part, alphabet in zip(parts, alphabets)]
+        return [own[new] for own, new in zip(alphabets, plain_feistel(kind, digits, list(map(len, alphabets))))]
+
+    def decimal(digits: str) -> str:
+        return "".join(within(list(digits), ["0123456789"] * len(digits)))
+
+    if kind == "card":
+        return next(filter(passes_luhn, (f"{value[:2]}{decimal(value[2:-1])}{check}" for check in range(10))))
+    if kind == "iban":
+        return next(filter(passes_iban_check, (f"DE{check:02d}{decimal(value[4:])}" for check in range(2, 99))))
+    if kind == "ssn":
+        areas = [area for area in range(1, 900) if area != 666]
+        parts = within(list(map(int, value.split("-"))), [areas, range(1, 100), range(1, 10_000)])
+        return "{:03d}-{:02d}-{:04d}".format(*parts)
+    if kind == "ip":
+        parts = list(map(int, value.split(".")))
+        spans = [[range(10), range(10, 100), range(100, 256)][len(str(part)) - 1] for part in parts]
+        return ".".join(map(str, within(parts, spans)))
+    if kind == "phone":
+        spans, own = [range(2), range(10), range(10), range(2, 10), *[range(10)] * 6], value.removeprefix("+1")
+        return "+1" + re.sub(r"\d", "{}", own).format(*within(list(map(int, re.findall(r"\d", own))), spans))
+    name, _, domain = value.partition("@")
+    kinds = {"9": "0123456789", "a": "abcdefghijklmnopqrstuvwxyz"}
+    signs = within(list(name.lower()), [kinds.get(sign, sign) for sign in shape(name.lower())])
+    return f"{''.join(signs).capitalize()}@{domain}"
+
+
+@pytest.mark.parametrize("kind", sorted(set(IS_VALID) - {"date"}))
+def test_pseudonyms_equal_a_plain_version(values, replaced, kind):
+    assert replaced[" ".join(values[kind])].text == " ".join(plain_pseudonym(kind, value) for value in values[kind])
+
+
 def test_the_network_permutes_a_whole_domain_and_each_key_differently(spark):
     domain = [list(digits) for digits in product(range(3), range(10), range(1), range(7))]
     rows = spark.createDataFrame([(digits,) for digits in domain], "digits array<int>")

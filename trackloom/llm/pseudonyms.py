@@ -4,229 +4,133 @@ Each value that passes its format's validation is taken apart into digits of kno
 permutes those, and the value is put together again with its separators and fresh check digits. So a pseudonym is
 as valid as its original, equal values get equal pseudonyms in every document however they are punctuated, and
 different values of one layout never share one.
+
+Numbers are tried at every place where one could begin, also inside another candidate. A look-alike that fails its
+validation therefore hides nothing, and of valid values that overlap, the leftmost counts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import string
-from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Permute = Callable[[Column, Column], Column]
-
-_ROUNDS = 10
-_ALPHABETS = [string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"]
-
-# Dates are permuted among the 17 * 4,297 days from 1900 to 2099.
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_DAY_RANGES = [17, 4297]
-
-# Ways to write a date, as a pattern and Spark's format. The first that gives a real date applies.
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_DATE_LAYOUTS = [
-    (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    (r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    (r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
-    (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
-    (r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
-    (r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    (r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
-    (rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
-    (rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
-]
-
-# What each kind of value looks like before it is validated.
-_MAILBOX_SIGN = r"[\p{L}0-9._%+-]"
-PATTERNS = {
-    "email": rf"{_MAILBOX_SIGN}{{1,256}}+@(?:[\p{{L}}0-9-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,6} [A-Z0-9]{0,3}\d)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-    "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ -]?\d){7,14}",
-    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "date": "|".join(dict.fromkeys(pattern for pattern, _ in _DATE_LAYOUTS)),
-}
-
-# A number must not be part of a longer word or dotted number, though a time may follow a date.
-_NUMBERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-_CANDIDATE = (
-    rf"(?<!{_MAILBOX_SIGN}){PATTERNS['email']}"
-    rf"|(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<!\d\.)(?:{_NUMBERS})(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
+from trackloom.llm.feistel import feistel, let
+from trackloom.llm.personal_formats import (
+    MAILBOX,
+    NUMBER_END,
+    NUMBER_MAKERS,
+    NUMBER_PATTERNS,
+    NUMBER_START,
+    mailbox_pseudonym,
 )
 
+KINDS = ["email", *NUMBER_MAKERS]
+
+_BEFORE_CANDIDATE = f"{NUMBER_START}(?=({'|'.join(NUMBER_PATTERNS.values())}){NUMBER_END})"
+
+# The n-th letter stands for a value inside which n further candidates begin. No format has room for more.
+_REACHES = string.ascii_letters
+_VALUE_WITH_THOSE_INSIDE = "|".join(f"{letter}.{{{n}}}" for n, letter in enumerate(_REACHES))
+
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every whole ``text``, and list the ``pseudonyms`` as (kind, value) in order.
 
-    The kinds are those of :data:`PATTERNS`. A look-alike that fails validation, such as a wrong check digit or the
-    30th of February, is left alone. A null text stays null and lists nothing. Each row is handled by itself, and a
-    column named ``pseudonyms`` is replaced.
+    The kinds are those of :data:`KINDS`. A look-alike that fails validation, such as a wrong check digit or the
+    30th of February, is left alone. A null text stays null and lists nothing. Each row is handled by itself, in time
+    linear in its length, and no rows give none. A column named ``pseudonyms`` is replaced.
 
     Args:
         key: The secret that fixes the permutations. Whoever has it, or sees the query plan, can undo them.
     """
     digest = hashlib.sha256(key.encode()).hexdigest()
     text = F.col("text").cast("string")
+    gaps = F.when(text.contains("@"), F.split(text, MAILBOX)).otherwise(F.array(text))
 
-    def rewritten(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one["value"], one["original"]))
-        new_text = F.when(F.size(found) > 0, _filled(text, _CANDIDATE, values)).otherwise(text)
-        valid = F.filter(found, lambda one: one["value"].isNotNull())
-        listed = F.transform(valid, lambda one: one.dropFields("original"))
-        return F.struct(new_text.alias("text"), listed.alias("pseudonyms"))
-
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0)
-    both = docs.withColumn("text", _let(F.transform(candidates, lambda value: _judged(value, digest)), rewritten))
-    return both.withColumns({"text": F.col("text.text"), "pseudonyms": F.col("text.pseudonyms")})
-
-
-def feistel(key: str, digits: Column, ranges: Column) -> Column:
-    """A keyed permutation of all arrays whose i-th number lies from 0 to ``ranges[i] - 1``.
-
-    The halves are the even and the odd places. Each round adds a keyed hash of one half to the other, place by
-    place and modulo the place's range, so it can be undone and never leaves the format.
-    """
+    def after_mailbox(gap: Column, mailbox: Column) -> Column:
+        def joined(rest: Column, new: Column) -> Column:
+            address = F.concat(new, F.regexp_extract(rest["text"], r"^@[\p{L}\p{M}0-9.-]*[\p{L}\p{M}]", 0))
+            listed = F.array_prepend(rest["pseudonyms"], F.struct(F.lit("email").alias("kind"), address.alias("value")))
+            return F.when(new.isNull(), rest).otherwise(_rewritten(F.concat(new, rest["text"]), listed))
 
-    def with_ranges(sizes: Column) -> Column:
-        def one_round(state: Column, number: Column) -> Column:
-            resting = F.filter(state, lambda _, place: place % 2 != number % 2)
-            message = F.concat_ws("|", F.lit(key), number.cast("string"), sizes.cast("string"), resting.cast("string"))
-
-            def shifted(secret: Column, digit: Column, place: Column) -> Column:
-                step = F.pmod(F.xxhash64(F.concat(secret, place.cast("string"))), sizes[place])
-                return F.when(place % 2 == number % 2, (digit + step) % sizes[place]).otherwise(digit)
-
-            return _let(F.sha2(message, 256), lambda secret: F.transform(state, lambda d, i: shifted(secret, d, i)))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), digits.cast("array<long>"), one_round)
-
-    return _let(ranges, with_ranges).cast("array<int>")
-
-
-def _judged(value: Column, key: str) -> Column:
-    """A candidate's ``kind``, its pseudonym as ``value`` (null if it is not valid), and the ``original``."""
-    makers = {"email": _email, "iban": _iban, "card": _card, "ssn": _ssn, "phone": _phone, "ip": _ip, "date": _date}
-
-    def as_kind(kind: str) -> Column:
-        pseudonym = makers[kind](value, partial(feistel, f"{key}|{kind}"))
-        return F.struct(F.lit(kind).alias("kind"), pseudonym.alias("value"), value.alias("original"))
+        pseudonym = F.when(mailbox.isNotNull(), mailbox_pseudonym(mailbox, partial(feistel, f"{digest}|email")))
+        return let(_with_new_numbers(gap, digest), lambda rest: let(pseudonym, partial(joined, rest)))
 
-    return F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), as_kind(kind)) for kind, pattern in PATTERNS.items()))
+    def parts_of(own: Column) -> Column:
+        mailboxes = F.when(F.size(own) > 1, F.regexp_extract_all(text, F.lit(MAILBOX), 0)).otherwise(F.array())
+        return F.zip_with(own, F.array_prepend(mailboxes, F.lit(None).cast("string")), after_mailbox)
 
+    def whole(parts: Column) -> Column:
+        return _rewritten(F.when(text.isNotNull(), F.array_join(parts["text"], "")), F.flatten(parts["pseudonyms"]))
 
-def _card(value: Column, permute: Permute) -> Column:
-    """Valid by the Luhn check. The first digit, which names the card scheme, stays."""
-
-    def luhn_sum(digits: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        weighted = F.transform(F.reverse(digits), lambda d, place: F.when(place % 2 == 1, doubled[d]).otherwise(d))
-        return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit)
-
-    def with_check_digit(payload: Column) -> Column:
-        return F.array_append(payload, F.pmod(-luhn_sum(F.array_append(payload, 0)), F.lit(10)))
-
-    digits = _digits(value)
-    payload = _let(F.slice(digits, 1, F.size(digits) - 1), lambda own: _permute_last(own, F.size(own) - 1, permute))
-    return F.when(luhn_sum(digits) % 10 == 0, _filled(value, r"\d", _let(payload, with_check_digit)))
-
-
-def _iban(value: Column, permute: Permute) -> Column:
-    """Valid by its remainder modulo 97. The country and any letters of the account stay."""
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-
-    def check_digits(account: Column) -> Column:
-        signs = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
-        numbers = F.transform(signs, lambda sign: F.conv(sign, 36, 10).cast("int"))
-        rest = F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
-        return F.format_string("%02d", 98 - rest)
-
-    new_account = _filled(account, r"\d", _let(_digits(account), lambda own: _permute_last(own, F.size(own), permute)))
-    is_valid = check_digits(account) == F.substring(value, 3, 2)
-    return F.when(is_valid, _let(new_account, lambda new: F.concat(country, check_digits(new), new)))
-
-
-def _phone(value: Column, permute: Permute) -> Column:
-    """Valid by its layout and number of digits. The first digit after a plus, which names the world zone, stays."""
-    n_fixed = value.startswith("+").cast("int")
-    return _filled(value, r"\d", _let(_digits(value), lambda own: _permute_last(own, F.size(own) - n_fixed, permute)))
-
-
-def _ssn(value: Column, permute: Permute) -> Column:
-    """Valid unless a part is zero or the area is 666 or above 899."""
-    area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
-    is_valid = (area > 0) & (area != 666) & (area < 900) & (group > 0) & (serial > 0)
-    permuted = permute(F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), F.lit([898, 99, 9999]))
-
-    def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
-
-    return F.when(is_valid, _let(permuted, written))
+    both = docs.withColumn("text", let(let(gaps, parts_of), whole))
+    return both.withColumns({"text": F.col("text.text"), "pseudonyms": F.col("text.pseudonyms")})
 
 
-def _ip(value: Column, permute: Permute) -> Column:
-    """Valid if no part exceeds 255. Each part keeps its number of digits, leading zeros aside."""
-    parts = F.split(value, r"\.").cast("array<int>")
-    lowest = F.transform(parts, lambda part: F.when(part < 10, 0).when(part < 100, 10).otherwise(100))
-    ranges = F.transform(parts, lambda part: F.when(part < 10, 10).when(part < 100, 90).otherwise(156))
-    permuted = permute(F.zip_with(parts, lowest, lambda part, low: part - low), ranges)
-    new_parts = F.zip_with(permuted, lowest, lambda part, low: part + low)
-    return F.when(F.array_max(parts) <= 255, _filled(value, r"\d+", new_parts))
+def _rewritten(text: Column, pseudonyms: Column) -> Column:
+    return F.struct(text.alias("text"), pseudonyms.alias("pseudonyms"))
 
 
-def _date(value: Column, permute: Permute) -> Column:
-    """Valid if the day exists, from 1900 to 2099. With slashes the month comes first, unless it cannot."""
+def _with_new_numbers(text: Column, key: str) -> Column:
+    """The text with pseudonyms for its numbers and dates, and the list of those."""
 
-    def read_as(pattern: str, layout: str) -> Column:
-        day = F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, layout))
-        reading = F.struct(F.datediff(day, F.lit(_FIRST_DAY)).alias("number"), F.lit(layout).alias("layout"))
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), reading)
+    def rewritten(found: Column) -> Column:
+        # The space gives the first candidate a piece before it, even at the start of the text.
+        pieces = F.split(F.concat(F.lit(" "), text), _BEFORE_CANDIDATE)
+        changed = let(pieces, lambda own: let(_pieces_taken(found, own), partial(_put_together, found, own)))
+        has_value = F.exists(found, lambda one: one["value"].isNotNull())
+        return F.when(has_value, changed).otherwise(_rewritten(text, F.array()))
 
-    def moved(reading: Column) -> Column:
-        number, base = reading["number"], _DAY_RANGES[1]
-        permuted = permute(F.array(F.floor(number / base), number % base), F.lit(_DAY_RANGES))
-        day = F.date_add(F.lit(_FIRST_DAY), _let(permuted, lambda new: new[0] * base + new[1]))
-        return F.when(reading.isNotNull(), F.call_function("date_format", day, reading["layout"]))
+    candidates = F.regexp_extract_all(text, F.lit(_BEFORE_CANDIDATE), 1)
+    return let(F.transform(candidates, lambda value: _judged(value, key)), rewritten)
 
-    return _let(F.coalesce(*(read_as(*layout) for layout in _DATE_LAYOUTS)), moved)
 
+def _judged(value: Column, key: str) -> Column:
+    """A candidate's ``kind``, its pseudonym as ``value`` (null if it is not valid), and its own ``length``."""
 
-def _email(value: Column, permute: Permute) -> Column:
-    """The digits and Latin letters before the @ change and keep their case. Other signs and the domain stay."""
-    signs = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("."), 0)
+    def as_kind(kind: str) -> Column:
+        pseudonym = NUMBER_MAKERS[kind](value, partial(feistel, f"{key}|{kind}"))
+        judged = F.struct(F.lit(kind).alias("kind"), pseudonym.alias("value"), F.length(value).alias("length"))
+        return F.when(value.rlike(f"^(?:{NUMBER_PATTERNS[kind]})$"), judged)
 
-    def alphabet_of(sign: Column) -> Column:
-        return F.coalesce(F.get(F.filter(F.lit(_ALPHABETS), lambda known: known.contains(F.lower(sign))), 0), sign)
+    return F.coalesce(*map(as_kind, NUMBER_PATTERNS))
 
-    def written(sign: Column, digit: Column) -> Column:
-        new = F.substr(alphabet_of(sign), digit + 1, F.lit(1))
-        return F.when(sign == F.lower(sign), new).otherwise(F.upper(new))
 
-    digits = F.transform(signs, lambda sign: F.greatest(F.position(F.lower(sign), alphabet_of(sign)) - 1, F.lit(0)))
-    permuted = permute(digits, F.transform(signs, lambda sign: F.length(alphabet_of(sign))))
-    return F.concat_ws("@", F.array_join(F.zip_with(signs, permuted, written), ""), F.substring_index(value, "@", -1))
+def _pieces_taken(found: Column, pieces: Column) -> Column:
+    """For each candidate, how many pieces of the text it takes: its own and those inside it, or none if it is inside.
 
+    Going from left to right and skipping what a value covers is just what a pattern does, so it is left to one, on a
+    string with a letter for each candidate's reach.
+    """
 
-def _digits(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<int>")
+    def reaches(lengths: Column) -> Column:
+        def reach(one: Column, index: Column) -> Column:
+            def further(so_far: Column, piece: Column) -> Column:
+                end = so_far[0] + lengths[piece]
+                return F.array(end, so_far[1] + (end < one["length"]).cast("int"))
 
+            ahead = F.sequence(index + 1, F.least(index + one["length"], F.size(lengths) - 1))
+            n_inside = F.aggregate(ahead, F.lit([0, 0]), further)[1]
+            return F.substr(F.lit(_REACHES), F.when(one["value"].isNull(), 0).otherwise(n_inside) + 1, F.lit(1))
 
-def _permute_last(digits: Column, n: Column, permute: Permute) -> Column:
-    n_fixed = F.size(digits) - n
-    return F.concat(F.slice(digits, 1, n_fixed), permute(F.slice(digits, n_fixed + 1, n), F.array_repeat(F.lit(10), n)))
+        return F.array_join(F.transform(found, reach), "")
 
+    letters = let(F.transform(pieces, lambda piece: F.length(piece)), reaches)
+    values = F.regexp_extract_all(letters, F.lit(_VALUE_WITH_THOSE_INSIDE), 0)
+    sizes = F.transform(values, lambda value: F.length(value))
+    return F.flatten(F.transform(sizes, lambda size: F.array_prepend(F.array_repeat(F.lit(0), size - 1), size)))
 
-def _filled(text: Column, pattern: str, values: Column) -> Column:
-    """The text with the i-th match of the pattern replaced by the i-th value."""
-    parts = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.concat_ws("", gap, value.cast("string")))
-    return F.concat_ws("", parts)
 
+def _put_together(found: Column, pieces: Column, n_taken: Column) -> Column:
+    def written(one: Column, index: Column) -> Column:
+        taken = F.array_join(F.transform(F.sequence(index + 1, index + n_taken[index]), lambda i: pieces[i]), "")
+        replaced = F.concat(one["value"], F.substr(taken, one["length"] + 1))
+        return F.when(n_taken[index] == 0, "").when(one["value"].isNull(), pieces[index + 1]).otherwise(replaced)
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    used = F.filter(found, lambda one, index: one["value"].isNotNull() & (n_taken[index] > 0))
+    text = F.concat(F.substr(pieces[0], F.lit(2)), F.array_join(F.transform(found, written), ""))
+    return _rewritten(text, F.transform(used, lambda one: one.dropFields("length")))

@@ -6,6 +6,8 @@ indexes go to a new folder inside ``spark.checkpoint.dir``; vocabularies come fr
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from trackloom.llm.jaccard_join import JaccardJoin
 from trackloom.llm.language_id import train_language_model, with_language
 from trackloom.llm.lexical_search import rank_documents
 from trackloom.llm.packing import cut_into_pieces, pack_pieces
-from trackloom.llm.pseudonyms import PATTERNS, pseudonymize
+from trackloom.llm.pseudonyms import KINDS, pseudonymize
 from trackloom.llm.quality import resample_by_quality
 from trackloom.llm.secret_labels import bootstrap_findings
 from trackloom.llm.secret_rules import BASE_KINDS
@@ -29,6 +31,8 @@ from trackloom.llm.top_k import quantized, top_inner_products
 from trackloom.session import materialize_as_table, scratch_folder, temporary_tables
 from trackloom.sources.tables import split_into_loads, spread_if_small
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_LENGTH = 2048
 N_SHARDS = 40
 
@@ -113,8 +117,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many values of each kind it had."""
-    replaced = pseudonymize(spread_documents(spark, data_dir), spark.conf.get(PSEUDONYM_KEY, _PUBLIC_KEY))
-    return replaced.select("doc_id", "text", *_counts_by_kind("pseudonyms", list(PATTERNS)))
+    if (key := spark.conf.get(PSEUDONYM_KEY, _PUBLIC_KEY)) == _PUBLIC_KEY:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY)
+    replaced = pseudonymize(spread_documents(spark, data_dir), key)
+    return replaced.select("doc_id", "text", *_counts_by_kind("pseudonyms", KINDS))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
