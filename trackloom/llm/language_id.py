@@ -2,48 +2,66 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackloom.llm.batches import CHUNK_BYTES, chunked_udf, run_starts, share, whole_text, with_fields
-from trackloom.llm.hashing import count_features, top_bits
+from trackloom.llm.batches import chunked_udf, chunks, offsets_of, run_starts, share, stretches, whole_text, with_fields
+from trackloom.llm.hashing import top_bits
+from trackloom.session import materialize_as_table
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 
-# The model is broadcast, so its matrix has a bound: with many languages, each gets fewer buckets.
-_MAX_CELLS = 2**23
-_MAX_LANGUAGES = 2**11
+# Scoring spreads the sparse matrix out for so many cells at a time, and training sorts so many bytes by language.
+_CELLS_PER_BLOCK, _TRAINING_BYTES = 2**23, 2**24
+
+# The bucket under which a language's documents are counted.
+_DOCUMENTS = -1
 
 
-@dataclass(frozen=True)
 class LanguageModel:
-    """For each of the sorted ``languages``, its log prior and the log probability of each n-gram bucket."""
+    """For each of the sorted ``languages``, its log prior and the log probability of each of ``2**n_bits`` buckets.
+
+    The matrix is held sparsely: a language has one value for all buckets that it was never seen in.
+
+    Args:
+        counts: A ``count`` for each ``lang`` and ``bucket`` that has any.
+    """
 
-    languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
-    n_bits: int
+    def __init__(self, counts: pa.Table, n_bits: int, smoothing: float) -> None:
+        counts = counts.sort_by([("lang", "ascending"), ("bucket", "ascending")])
+        is_head = counts["bucket"].to_numpy() == _DOCUMENTS
+        n_docs, n_seen = counts["count"].to_numpy()[is_head], counts["count"].to_numpy()[~is_head]
+        self.languages, self.n_bits = counts["lang"].filter(is_head).to_pylist(), n_bits
+        self._log_priors = np.log(n_docs / n_docs.sum())
+        self._offsets = offsets_of(np.diff(np.flatnonzero(is_head), append=len(counts)) - 1)
+        self._log_unseen = np.log(smoothing / (np.diff(offsets_of(n_seen)[self._offsets]) + smoothing * 2**n_bits))
+        self._buckets = counts["bucket"].to_numpy()[~is_head]
+        self._log_lifts = np.log1p(n_seen / smoothing).astype(np.float32)
+        self._spread_out: tuple[int, np.ndarray] | None = None
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's most probable language and that probability."""
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
-            evidence = self._log_likelihoods(texts.filter(has_letter)) + self.log_priors
+            evidence = self.log_likelihoods(texts)[has_letter] + self._log_priors
             choices[has_letter] = evidence.argmax(axis=1)
             scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The sparse matrix of each text's bucket counts, multiplied with the model's matrix."""
         totals = np.zeros((len(self.languages), len(texts)))
         for rows, buckets in _ngrams(texts, self.n_bits):
@@ -52,71 +70,95 @@ class LanguageModel:
             counts, cells = np.diff(firsts, append=len(cells)).astype(float), cells[firsts].astype(np.intp)
             rows, buckets = cells >> self.n_bits, cells & (2**self.n_bits - 1)
             row_starts = np.flatnonzero(run_starts(rows))
-            for total, log_probabilities in zip(totals, self.log_probabilities):
-                total[rows[row_starts]] += np.add.reduceat(counts * log_probabilities[buckets], row_starts)
+            totals[:, rows[row_starts]] += np.outer(self._log_unseen, np.add.reduceat(counts, row_starts))
+            for language, total in enumerate(totals):
+                total[rows[row_starts]] += np.add.reduceat(counts * self._lifts_of(language)[buckets], row_starts)
         return totals.T
 
-
-def train_language_model(docs: DataFrame, n_bits: int = 18, smoothing: float = 0.1) -> LanguageModel:
+    def _lifts_of(self, language: int) -> np.ndarray:
+        """By how much each bucket's log probability exceeds that of an unseen one. One block stays spread out."""
+        per_block = max(_CELLS_PER_BLOCK >> self.n_bits, 1)
+        first = language - language % per_block
+        if self._spread_out is None or self._spread_out[0] != first:
+            offsets = self._offsets[first : first + per_block + 1]
+            self._spread_out = first, np.zeros((len(offsets) - 1, 2**self.n_bits), np.float32)
+            for lifts, (start, end) in zip(self._spread_out[1], pairwise(offsets)):
+                lifts[self._buckets[start:end]] = self._log_lifts[start:end]
+        return self._spread_out[1][language - first]
+
+
+def train_language_model(
+    docs: DataFrame, n_bits: int = 18, smoothing: float = 0.1, max_entries: int = 2**26
+) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
     Rows without a lang or with a null or empty text teach nothing; a repeated row counts each time. Without any
     other row, the model knows no language.
 
     Args:
-        n_bits: N-grams are hashed into ``2**n_bits`` buckets, or fewer if the languages are many.
+        n_bits: N-grams are hashed into ``2**n_bits`` buckets, however many languages there are.
         smoothing: Added to the count of every bucket.
+        max_entries: The model is broadcast, with eight bytes for each language and bucket that were seen together.
+            More of those than this are an error, never a reason to change the model.
     """
-    labelled = docs.select(docs["lang"].cast("string"), whole_text()).where("lang IS NOT NULL AND text != ''")
-    n_docs = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MAX_LANGUAGES + 1))
-    if len(n_docs) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
-    if not n_docs:
-        return LanguageModel([], np.empty(0), np.empty((0, 1)), 0)
-    languages = list(n_docs)
-    n_bits = min(n_bits, (_MAX_CELLS // len(languages)).bit_length() - 1)
 
-    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp) << n_bits
-        return (first_cells[rows] | buckets for rows, buckets in _ngrams(batch["text"], n_bits))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunks(batch["text"], _TRAINING_BYTES)):
+            for lang in some["lang"].unique():
+                yield _count_buckets(lang, some["text"].filter(pc.equal(some["lang"], lang)), n_bits)
 
-    counts = count_features(labelled, cells_of, len(languages) << n_bits).reshape(len(languages), -1) + smoothing
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    log_priors = np.log(np.array(list(n_docs.values())) / sum(n_docs.values()))
-    return LanguageModel(languages, log_priors, log_probabilities, n_bits)
+    labelled = docs.select(docs["lang"].cast("string"), whole_text()).where("lang IS NOT NULL AND text != ''")
+    parts = labelled.mapInArrow(count, "lang string, bucket int, count long")
+    counts, n_entries = materialize_as_table(parts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+    if n_entries > max_entries:
+        raise ValueError(f"the model would have {n_entries} entries; lower n_bits or raise max_entries")
+    return LanguageModel(counts.toArrow(), n_bits, smoothing)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model knows no
-    language. Ties go to the first language by name. Columns with the two new names are replaced.
+    language. Ties go to the first language by name. Each row is judged by itself, a long text in stretches, and
+    no rows give none. Columns with the two new names are replaced.
     """
     shared = share(docs.sparkSession, model)
     predict = chunked_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     return with_fields(docs, predict(whole_text()), "lang_pred", "score")
 
 
+def _count_buckets(lang: pa.Scalar, texts: pa.Array, n_bits: int) -> pa.RecordBatch:
+    counts = np.zeros(2**n_bits, np.int64)
+    for _, buckets in _ngrams(texts, n_bits):
+        np.add.at(counts, buckets, 1)
+    seen = np.flatnonzero(counts)
+    buckets, counts = np.append(seen, _DOCUMENTS).astype(np.int32), np.append(counts[seen], len(texts))
+    return pa.record_batch({"lang": pa.repeat(lang, len(buckets)), "bucket": buckets, "count": counts})
+
+
 def _ngrams(texts: pa.Array, n_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and bucket of every n-gram, for a bounded stretch of characters at a time."""
-    all_rows, all_points = _plain_characters(texts)
-    for first in range(0, len(all_rows), CHUNK_BYTES):
-        stretch = slice(first, first + CHUNK_BYTES + _LONGEST_NGRAM - 1)
-        rows, points = all_rows[stretch], all_points[stretch]
+    before = ""
+    for first_row, some, goes_on in stretches(texts, _CHARACTER_START):
+        padded = [f"{before or ' '}{text}{'' if goes_on else ' '}" for text in some.to_pylist()]
+        rows, points = _plain_characters(padded)
         hashes, found_rows, found_hashes = np.zeros(len(points), np.uint32), [], []
-        for last in (slice(place, place + CHUNK_BYTES) for place in range(_LONGEST_NGRAM)):
-            hashes = (hashes[: len(points[last])] + points[last]) * _MULTIPLIER
-            is_inside = rows[: len(hashes)] == rows[last]
-            found_rows.append(rows[last][is_inside])
-            found_hashes.append(hashes[is_inside])
-        yield np.concatenate(found_rows, dtype=np.intp), top_bits(np.concatenate(found_hashes), n_bits)
+        for last in range(_LONGEST_NGRAM):
+            hashes = (hashes[: len(points[last:])] + points[last:]) * _MULTIPLIER
+            is_new = rows[: len(hashes)] == rows[last:]
+            is_new[: max(len(before) - last, 0)] = False
+            found_rows.append(rows[last:][is_new])
+            found_hashes.append(hashes[is_new])
+        yield first_row + np.concatenate(found_rows, dtype=np.intp), top_bits(np.concatenate(found_hashes), n_bits)
+        before = "".join(map(chr, points[1 - _LONGEST_NGRAM :])) if goes_on else ""
 
 
-def _plain_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _plain_characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The row and code point of every character, in lower case and with each run of ASCII non-letters as one space."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    rows = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    # Which small sigma a capital becomes depends on its neighbours, so the two count as one.
+    lowered = [text.lower().replace("ς", "σ") for text in texts]
+    rows = np.repeat(np.arange(len(lowered), dtype=np.int32), list(map(len, lowered)))
+    points = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
     is_gap = (points < 128) & ((points < ord("a")) | (points > ord("z")))
     is_kept = ~is_gap | run_starts(is_gap) | run_starts(rows)
     return rows[is_kept], np.where(is_gap, np.uint32(ord(" ")), points)[is_kept]
