@@ -7,15 +7,19 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.builders import rows_of
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, sample_rows
-from trackloom.llm import language_id, queries
-from trackloom.llm.hashing import word_hashes
+from tests.llm.corpus import CLASHING, ODD_ROWS, document_table, documents, prose, sample_rows
+from trackloom.llm import batches, language_id, queries
+from trackloom.llm.hashing import CHAIN, word_hashes
 from trackloom.llm.language_id import train_language_model, with_language
 from trackloom.llm.quality import gumbel_noise, kth_highest, resample_by_quality
 
@@ -48,7 +52,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 @pytest.mark.parametrize("stretch", [2, 1000])
 def test_the_score_is_the_naive_bayes_posterior(spark, monkeypatch, stretch):
-    monkeypatch.setattr(language_id, "CHUNK_BYTES", stretch)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", stretch)
 
     def ngrams(text: str) -> list[str]:
         plain = re.sub("[^a-zé]+", " ", f" {text.lower()} ")
@@ -66,6 +70,18 @@ def test_the_score_is_the_naive_bayes_posterior(spark, monkeypatch, stretch):
     assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
 
 
+def test_many_languages_keep_the_number_of_buckets_and_their_own_likelihoods(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_CELLS_PER_BLOCK", 2**20)
+    texts = ["".join(chr(0x4E00 + 3 * number + place) for place in range(6)) for number in range(176)]
+    docs = documents(spark, list(enumerate(texts)), lang=[f"{number:03d}" for number in range(176)])
+    many, two = train_language_model(docs), train_language_model(docs.where("doc_id IN (0, 175)"))
+    assert (many.n_bits, len(many.languages)) == (18, 176)
+    assert many.log_likelihoods(pa.array(texts))[:, [0, 175]] == pytest.approx(two.log_likelihoods(pa.array(texts)))
+    assert with_language(docs, many).where("lang_pred != lang").isEmpty()
+    with pytest.raises(ValueError, match="max_entries"):
+        train_language_model(docs, max_entries=1000)
+
+
 def test_languages_of_odd_rows(spark):
     twins = documents(spark, [(1, "abc"), (1, "abc"), (2, None), (3, "x")], lang=["zz", "aa", "never", None])
     found = rows_of(with_language(documents(spark, [*ODD_ROWS, (6, "12 ½ !")]), train_language_model(twins)))
@@ -87,6 +103,45 @@ def test_resampling_keeps_good_documents_and_drops_junk_whose_labels_it_never_sa
     assert drawn.count() == docs.count() and good >= 0.98 and junk <= 0.1
 
 
+def plain_buckets(text: str) -> Counter:
+    words = re.findall(r"[0-9A-Za-zé]+|[^0-9A-Za-zé ]+", text)
+    spaced = " ".join(words).encode()
+    hashes = word_hashes(spaced, np.array([0, len(spaced)]), bytes(byte != 32 for byte in range(256)))[0].tolist()
+    hashes = [1 if own == before else own for before, own in pairwise([None, *hashes])]
+    return Counter(own >> 48 for own in hashes + [(a * int(CHAIN) + b) % 2**64 for a, b in pairwise(hashes)])
+
+
+def plain_gumbel(doc_id: int, text: str) -> float:
+    state = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little"), xxh64_intdigest(text.encode(), 42).to_bytes(8, "little")):
+        state = xxh64_intdigest(part, state)
+    return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+
+@pytest.mark.parametrize("stretch", [5, 2**18])
+def test_weights_are_the_ratio_of_the_two_models_at_any_length(spark, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr(batches, "CHUNK_BYTES", stretch)
+    draw = random.Random(3)
+    lengths = [10_000, 10_000, 1, *[10] * 60]
+    texts = [(" " if id % 3 else "é!! ").join(prose(draw, n_words, 50)) for id, n_words in enumerate(lengths)]
+    pq.write_table(document_table(list(enumerate(texts))), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": range(50), "quality": np.sign(np.arange(50) % 3)}), tmp_path / "labels.parquet")
+    in_target = rows_of(spark.range(50).where("id % 3 > 0 AND xxhash64('target', 0, id) % 4 != 0"), "id")
+
+    bags = list(map(plain_buckets, texts))
+    raw, target = sum(bags, Counter()), sum((bags[id] for id in in_target), Counter())
+
+    def log_probability(bag: Counter, model: Counter) -> float:
+        scale, total = target.total() / model.total(), target.total() + 2 * 2**16
+        return sum(n * math.log((scale * model[bucket] + 2) / total) for bucket, n in bag.items())
+
+    weights = [log_probability(bag, target) - log_probability(bag, raw) for bag in bags]
+    _, found, _, is_kept = zip(*rows_of(queries.quality_sample(spark, str(tmp_path))))
+    assert list(found) == pytest.approx(weights) and 0 < sum(is_kept) < len(texts)
+    by_key = sorted(range(len(texts)), key=lambda id: -weights[id] - plain_gumbel(id, texts[id]))
+    assert np.flatnonzero(is_kept).tolist() == sorted(by_key[: sum(is_kept)])
+
+
 def test_the_draw_is_the_top_k_of_the_keys_however_rows_are_partitioned(spark):
     draw = random.Random(2)
     docs = documents(spark, [(id, " ".join(prose(draw, 30))) for id in range(200)])

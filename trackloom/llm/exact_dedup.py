@@ -7,10 +7,12 @@ the index by a sort-merge anti-join, and what is left is appended. Only the load
 from __future__ import annotations
 
 import hashlib
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.llm.survivors import identity, keep_winners
 from trackloom.operators.keyed import first_per_key, skew_join
 from trackloom.session import materialize_as_table, shuffle_partitions
 from trackloom.sources.folders import Folder
@@ -28,7 +30,8 @@ def text_digest(name: str = "text") -> Column:
 class DigestIndex:
     """For every text seen so far, its ``digest``, the ``keep_id`` of its first document and the ``load`` that had it.
 
-    The index lives in its folder, and any later session can open it. It takes one writer at a time.
+    The index lives in its folder, and any later session can open it. It takes one writer at a time. Used in a
+    ``with`` block, it leaves the session's catalog at the end; its files, and frames made from them, stay.
 
     Args:
         n_buckets: For a new index, by default the session's shuffle partitions; an existing one keeps its own.
@@ -49,6 +52,12 @@ class DigestIndex:
             args={"location": folder.full_path()},
         )
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """All entries, partitioned by digest as they are stored."""
         self._spark.catalog.refreshTable(self._table)
@@ -60,12 +69,8 @@ class DigestIndex:
         # While the index is small, Spark would join before grouping, and so send all copies of a text to one task.
         return materialize_as_table(firsts)[0].join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def add(self, docs: DataFrame, load: str, digest: Column | None = None) -> DataFrame:
-        """Record a load's new texts, and return one whole row of ``docs`` for each: the one with the smallest doc_id.
-
-        A text of an earlier load stays with that load, whatever the ids. A null doc_id counts as the largest,
-        and of repeated rows one stays. Adding the same documents under the same name again, as after a crash,
-        completes the index and returns the same rows.
+    def record(self, docs: DataFrame, load: str, digest: Column | None = None) -> None:
+        """Append the texts of a load that the index lacks. Doing so again, as after a crash, completes the index.
 
         Args:
             load: A name that no other load has.
@@ -73,10 +78,19 @@ class DigestIndex:
         """
         new = self.unseen(docs, digest).withColumn("load", F.lit(load))
         new.repartition(self.n_buckets, "digest").write.insertInto(self._table)
-        firsts = first_per_key(_with_digests(docs, digest), ["digest"], F.asc_nulls_last("doc_id"))
+
+    def add(self, docs: DataFrame, load: str) -> DataFrame:
+        """:meth:`record` a load, and return one whole row for each of its new texts: that with the smallest doc_id.
+
+        A text of an earlier load stays with that load, whatever the ids. A null doc_id counts as the largest, of
+        repeated rows one stays, and an empty load gives no rows. Adding the same documents under the same name again
+        returns the same rows. Each text is digested once, and all decisions are made on the digests.
+        """
+        digests, _ = materialize_as_table(docs.select("doc_id", identity(), text_digest().alias("digest")))
+        self.record(digests, load, F.col("digest"))
+        firsts = first_per_key(digests, ["digest"], F.asc_nulls_last("identity.doc_id"), "identity.hash")
         own = self.entries().where(F.col("load") == load)
-        # Spark would move a semi join below the choice of first rows, and so send all copies of a text to one task.
-        return firsts.join(own.hint("merge"), "digest").select("row.*")
+        return keep_winners(docs, digests, firsts.join(own.hint("merge"), "digest"))
 
     def report(self, docs: DataFrame, digest: Column | None = None) -> DataFrame:
         """What became of each added document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.

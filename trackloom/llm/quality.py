@@ -18,17 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.llm.batches import bytes_and_offsets, chunked_udf, owners_of, run_starts, share, whole_text
-from trackloom.llm.hashing import CHAIN, WHITE_SPACE, count_features, top_bits, word_hashes
+from trackloom.llm.batches import chunked_udf, owners_of, run_starts, share, whole_text
+from trackloom.llm.hashing import CHAIN, WHITE_SPACE, WordReader, count_features, top_bits
+from trackloom.llm.survivors import drop_losers, identity
 from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.session import materialize, materialize_and_count, materialize_as_table
 
 # Runs of letters and digits are words, and so are runs of punctuation.
 _BYTE_CLASSES = bytes(0 if byte in WHITE_SPACE else 1 + (byte >= 128 or chr(byte).isalnum()) for byte in range(256))
+_WORDS = WordReader(_BYTE_CLASSES)
 _REPEATED_WORD = np.uint64(1)
 
-# A longer document is weighted like an average stretch of this many of its n-grams, or length would decide.
-_NGRAMS_PER_EXAMPLE = 256
 _PSEUDO_COUNT = 2.0
 _HELD_OUT_ONE_IN = 4
 _STEPS_PER_UNIT = 32
@@ -37,16 +37,20 @@ _QUANTILE_ERROR = 1e-4
 
 @dataclass(frozen=True)
 class Draw:
-    """The outcome of resampling.
+    """The outcome of resampling: the ``docs`` that it was given, and a narrow row of ``verdicts`` on each."""
 
-    Attributes:
-        scores: Every document's ``doc_id``, ``log_weight``, Gumbel ``sampling_key``, and whether it is ``kept``.
-        documents: The whole rows that are kept. They are weighed again as they are read, so no text is ever stored
-            or shuffled.
-    """
+    docs: DataFrame
+    verdicts: DataFrame
+
+    @property
+    def scores(self) -> DataFrame:
+        """Every document's ``doc_id``, ``log_weight``, Gumbel ``sampling_key``, and whether it is ``kept``."""
+        return self.verdicts.drop("identity")
 
-    scores: DataFrame
-    documents: DataFrame
+    @property
+    def documents(self) -> DataFrame:
+        """The whole rows that are kept."""
+        return drop_losers(self.docs, self.verdicts.where("NOT kept"))
 
 
 def resample_by_quality(
@@ -59,9 +63,10 @@ def resample_by_quality(
 ) -> Draw:
     """Weigh every whole ``text`` and draw ``k`` documents.
 
-    A text that is null or only white space has no weight and is never kept. Rows with the same doc_id and text get
-    the same key, and all rows that tie with the k-th are kept. A doc_id counts as good if most of its labels say
-    so; labels with a null or an unknown doc_id are ignored. Without a target, all weights are equal. Other columns
+    The log weight is the sum of the log ratios of all n-grams of a text, however many; a long one is read in
+    stretches. A text that is null or only white space has no weight and is never kept. Rows with the same doc_id and
+    text get the same key, and all rows that tie with the k-th are kept. A doc_id counts as good if most of its labels
+    say so; labels with a null or an unknown doc_id are ignored. Without a target, all weights are equal. Other columns
     play no part, whatever their names, and no documents give no rows.
 
     Args:
@@ -80,19 +85,15 @@ def resample_by_quality(
 
     log_ratios = share(docs.sparkSession, _fit_log_ratios(docs, target, n_bits))
     weight = chunked_udf(lambda texts: _log_weights(texts, log_ratios.value, n_bits), "double")(whole_text())
-    weighted, _ = materialize_as_table(docs.select("doc_id", weight.alias("log_weight")))
+    weighted, _ = materialize_as_table(docs.select("doc_id", identity(), weight.alias("log_weight")))
     if k is None:
         labelled = skew_join(weighted, broadcast_if_few(judged, n_judged), ["doc_id"])
         cut = _best_cut(labelled.join(target, "doc_id", "left"))
         k = weighted.where(F.col("log_weight") >= cut).count()
 
-    def key_of(log_weight: Column) -> Column:
-        return log_weight + gumbel_noise(seed, "doc_id", log_weight)
-
-    keyed = weighted.withColumn("sampling_key", key_of(F.col("log_weight")))
+    keyed = weighted.withColumn("sampling_key", F.col("log_weight") + gumbel_noise(seed, "identity"))
     lowest_kept = kth_highest(keyed, "sampling_key", k)
-    scores = keyed.withColumn("kept", F.coalesce(F.col("sampling_key") >= lowest_kept, F.lit(False)))
-    return Draw(scores, docs.where(key_of(weight) >= lowest_kept))
+    return Draw(docs, keyed.withColumn("kept", F.coalesce(F.col("sampling_key") >= lowest_kept, F.lit(False))))
 
 
 def gumbel_noise(seed: int, *columns: Column | str) -> Column:
@@ -130,8 +131,8 @@ def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarr
     """For each bucket, the log of its probability in the target over that in the corpus, from one pass."""
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        rows, buckets = _ngrams(batch["text"], n_bits)
-        yield 2 * buckets + batch["is_target"].is_valid().to_numpy(zero_copy_only=False)[rows]
+        is_target = batch["is_target"].is_valid().to_numpy(zero_copy_only=False)
+        return (2 * buckets + is_target[rows] for rows, buckets in _ngrams(batch["text"], n_bits))
 
     texts = docs.select("doc_id", whole_text()).join(target, "doc_id", "left").drop("doc_id")
     outside, in_target = count_features(texts, cells_of, 2 << n_bits).reshape(-1, 2).T
@@ -142,20 +143,22 @@ def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarr
 
 
 def _log_weights(texts: pa.Array, log_ratios: np.ndarray, n_bits: int) -> pa.Array:
-    rows, buckets = _ngrams(texts, n_bits)
-    totals, n_ngrams = np.bincount(rows, log_ratios[buckets], len(texts)), np.bincount(rows, minlength=len(texts))
-    return pa.array(totals / np.maximum(n_ngrams / _NGRAMS_PER_EXAMPLE, 1), mask=n_ngrams == 0)
+    totals, is_blank = np.zeros(len(texts)), np.ones(len(texts), bool)
+    for rows, buckets in _ngrams(texts, n_bits):
+        totals += np.bincount(rows, log_ratios[buckets], len(texts))
+        is_blank[rows] = False
+    return pa.array(totals, mask=is_blank)
 
 
-def _ngrams(texts: pa.Array, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: pa.Array, n_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and bucket of every word and word pair. All words that repeat the one before them count as one."""
-    data, offsets = bytes_and_offsets(texts)
-    words, first_words = word_hashes(data.tobytes(), offsets, _BYTE_CLASSES)
-    rows = owners_of(first_words)
-    is_first = run_starts(rows)
-    words = np.where(is_first | run_starts(words), words, _REPEATED_WORD)
-    pairs = (words[:-1] * CHAIN + words[1:])[~is_first[1:]]
-    return np.concatenate([rows, rows[~is_first]]), top_bits(np.concatenate([words, pairs]), n_bits)
+    for first_row, words, first_words, n_old in _WORDS.read(texts, overlap=2):
+        rows = first_row + owners_of(first_words)
+        is_first = run_starts(rows)
+        words = np.where(is_first | run_starts(words), words, _REPEATED_WORD)
+        seconds = n_old + np.flatnonzero(~is_first[n_old:])
+        pairs = words[seconds - 1] * CHAIN + words[seconds]
+        yield np.concatenate([rows[n_old:], rows[seconds]]), top_bits(np.concatenate([words[n_old:], pairs]), n_bits)
 
 
 def _best_cut(labelled: DataFrame) -> float:

@@ -133,10 +133,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a digest index from the older half of the documents, add the newer half, and report on them all."""
     docs = spread_documents(spark, data_dir)
     digests, _ = materialize_as_table(docs.select("doc_id", text_digest().alias("digest")))
-    index = DigestIndex(spark, scratch_folder(spark, "digests"))
-    for number, load in enumerate(split_into_loads(digests, "doc_id", 2)):
-        index.add(load, f"load-{number}", F.col("digest"))
-    return index.report(digests, F.col("digest"))
+    with DigestIndex(spark, scratch_folder(spark, "digests")) as index:
+        for number, load in enumerate(split_into_loads(digests, "doc_id", 2)):
+            index.record(load, f"load-{number}", F.col("digest"))
+        return index.report(digests, F.col("digest"))
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
