@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, assert_matches_statement, document_table, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_matches_statement, document_table, documents, prose, sample_rows
 from tests.test_scaling import NO_BROADCASTS, plan_of
-from trackloom.llm import jaccard_join, queries
+from trackloom.llm import batches, frequent_hashes, jaccard_join, queries
 from trackloom.llm.exact_dedup import DigestIndex
 from trackloom.llm.jaccard_join import JaccardJoin
-from trackloom.llm.shingles import prefix_length
+from trackloom.llm.shingles import prefix_length, shingle_sets
+from trackloom.operators import keyed
 
 
 def test_a_text_stays_with_its_first_load_also_after_reopening_and_replaying(spark, folder):
@@ -48,6 +52,25 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_being_shuffled(spark,
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_no_text_is_digested_again_or_shuffled_unless_it_may_have_to_go(spark, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    with DigestIndex(spark, folder) as index:
+        stayed = index.add(spark.range(3000).selectExpr("id AS doc_id", "string(id % 2900) AS text"), "first")
+    plan = plan_of(stayed)
+    assert "sha2" not in plan and "BroadcastHashJoin" in plan
+    assert not broadcast_limit or "Exchange hashpartitioning" not in plan
+    assert rows_of(stayed, "doc_id") == list(range(2900))
+
+
+def test_the_duplicate_report_equals_grouping_the_texts_themselves(spark, sample_dir):
+    texts = {id: re.sub(r"[ \t-\r]+", " ", text or "") for id, text in sorted(sample_rows(sample_dir), reverse=True)}
+    first, sizes = {text: id for id, text in texts.items()}, Counter(texts.values())
+    digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in sizes}
+    expected = [(id, first[text], sizes[text], id == first[text], digests[text]) for id, text in texts.items()]
+    assert_same_rows(queries.exact_duplicates(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("name", ["exact_duplicates", "jaccard_components"])
 class TestQueries:
     def test_on_the_sample(self, spark, sample_dir, name):
@@ -66,6 +89,29 @@ def test_a_prefix_grows_only_while_that_saves_candidates():
     assert prefix_length(np.array([9.0]), 1) == 1
 
 
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_shingles_do_not_depend_on_the_stretches_that_a_text_is_read_in(monkeypatch, width):
+    draw = random.Random(width)
+    texts = pa.array("".join(draw.choices(["a", "B", "é ", " ", " " * 9], k=draw.randrange(30))) for _ in range(500))
+    whole = shingle_sets(texts, width)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 3)
+    assert list(map(list, shingle_sets(texts, width))) == list(map(list, whole))
+
+
+@pytest.mark.parametrize(("max_listed", "lowest_listed"), [(1000, 3), (5, 36), (0, 99)])
+def test_the_commonest_hashes_get_their_exact_counts(spark, monkeypatch, max_listed, lowest_listed):
+    monkeypatch.setattr(frequent_hashes, "_HASHES_AT_ONCE", 16)
+    texts = documents(spark, [(id, " ".join(map(str, range(id, 41)))) for id in range(1, 41)])
+    table = frequent_hashes.count_frequent(texts.select("text"), lambda some: shingle_sets(some, 1), max_listed)
+    counts = table.counts_of(np.concatenate(shingle_sets(pa.array(map(str, range(1, 41))), 1)))
+    assert counts.tolist() == [n if n >= lowest_listed else 1 for n in range(1, 41)]
+
+
+def test_common_shingles_stay_out_of_the_prefixes_when_all_shingles_outnumber_the_table_a_thousand_times(spark):
+    rows = [(id, " ".join([*(f"{id}-{n}" for n in range(40)), *map(str, range(id % 9, 60))])) for id in range(2000)]
+    assert JaccardJoin(documents(spark, rows), width=1, order_bits=6)._postings.count() == 0
+
+
 def copy_families(draw: random.Random) -> list[tuple[int, str]]:
     """Chains and crowds of lightly edited texts from a small vocabulary, many of them near any threshold."""
     texts, families = [], [(4, 9, True), (20, 40, True), (60, 120, False), (90, 60, True), (900, 12, True)]

@@ -12,17 +12,15 @@ not connected yet are compared. No filter loses a link; shingles are compared by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.batches import chunked_udf, share, whole_text
-from trackloom.llm.hashing import count_features, top_bits
+from trackloom.llm.frequent_hashes import count_frequent
 from trackloom.llm.shingles import BITMAP_WORDS, PROFILE, Profiler, as_lists, shingle_sets
+from trackloom.llm.survivors import identity, keep_winners
 from trackloom.operators.components import component_roots
 from trackloom.operators.keyed import broadcast_if_few, first_per_key, pruned_by, skew_join
 from trackloom.session import materialize_and_count, materialize_as_table, no_rows, shuffle_partitions, temporary_tables
@@ -34,20 +32,24 @@ _CROWD = 8
 _PARTNERS_TRIED = 3
 _POSTINGS_PER_LANE = 512
 
+# The bytes of a posting with its bitmap, and of a set's digest with its two numbers.
+_POSTING_BYTES, _DIGEST_ROW_BYTES = 96 + 8 * BITMAP_WORDS, 48
+
 
 class JaccardJoin:
     """The documents' prefix index, built once, from which links and groups are read.
 
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer than ``width`` words has
     one shingle. A text that is null or has no word has none and is linked with nothing. Every row is a document,
-    also one that repeats another or has no doc_id. Other columns play no part, whatever their names.
+    also one that repeats another or has no doc_id. Other columns play no part, whatever their names, and no
+    documents give no rows. A task needs about 40 bytes for each distinct shingle of its longest text.
     The results of :meth:`components` and :meth:`one_per_component` do not need the index any more, so it can be
     built in a block of :func:`trackloom.session.temporary_tables`.
 
     Args:
         threshold: Two documents are linked if at least this share of their joint shingles is in both.
-        order_bits: Shingles are ordered by their counts over all documents in ``2**order_bits`` buckets, which are
-            broadcast. More buckets mean fewer chance matches on a large corpus; the result is the same.
+        order_bits: All shingles of all documents are counted. The commonest ``2**order_bits`` are broadcast with
+            their counts, and the others taken as equally rare. More mean fewer chance matches; the result is the same.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, order_bits: int = 22) -> None:
@@ -90,21 +92,17 @@ class JaccardJoin:
         """The whole row with the smallest doc_id of each component. Null counts as largest; repeated rows as one."""
         first = F.min_by("identity", F.struct(F.isnull("doc_id"), "identity")).alias("identity")
         alone = F.when(F.isnull("root"), F.col("identity")).alias("alone")
-        firsts = self._rooted_rows()[0].groupBy("root", alone).agg(first).select("identity")
-        rows = first_per_key(self._docs.select(F.struct("*").alias("row"), _identity()), ["identity"], "identity.hash")
-        return rows.join(firsts.hint("merge"), "identity").select("row.*")
+        rows, _ = self._rooted_rows()
+        return keep_winners(self._docs, rows, rows.groupBy("root", alone).agg(first))
 
     def _describe(self, order_bits: int) -> DataFrame:
         """Every row's ``identity``, a unique ``node`` number, and the profile of its set."""
         width = self._width
-
-        def buckets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            yield top_bits(np.concatenate(shingle_sets(batch["text"], width)), order_bits)
-
-        counts = count_features(self._docs.select(whole_text()), buckets_of, 2**order_bits).astype(np.float32)
-        profiler = share(self._docs.sparkSession, Profiler(width, self._threshold, counts, float(np.median(counts))))
+        texts = self._docs.select(whole_text())
+        frequent = count_frequent(texts, lambda some: shingle_sets(some, width), 2**order_bits)
+        profiler = share(self._docs.sparkSession, Profiler(width, self._threshold, frequent))
         profile = chunked_udf(lambda texts: profiler.value.describe(texts), PROFILE)(whole_text())
-        described = self._docs.select(_identity(), profile.alias("profile"))
+        described = self._docs.select(identity(), profile.alias("profile"))
         return _stored(described.select("identity", F.monotonically_increasing_id().alias("node"), "profile.*"))
 
     def _shared_postings(self) -> DataFrame:
@@ -116,9 +114,10 @@ class JaccardJoin:
         postings = self._sets.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
         sizes_fit = self._suffices(F.min("size"), F.min("size") + F.max("size")).alias("sizes_fit")
         lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), sizes_fit)
-        useful = lists.where("n_sets > 2 OR (n_sets = 2 AND sizes_fit)").drop("sizes_fit")
+        useful, n_useful = materialize_as_table(lists.where("n_sets > if(sizes_fit, 1, 2)").drop("sizes_fit"))
+        likely = pruned_by(postings.drop("size"), useful, n_useful, ["shingle"])
         described = self._sets.select("node", "size", "suffix", "bitmap")
-        shared = skew_join(postings.drop("size"), useful, ["shingle"]).join(described, "node")
+        shared = skew_join(likely, useful, ["shingle"]).join(described, "node")
         return self._with_reach(shared.withColumn("bitmap", F.when(F.col("n_sets") > _CROWD, F.col("bitmap"))))
 
     def _with_reach(self, postings: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ class JaccardJoin:
     def _with_leaders(self) -> DataFrame:
         """Pairs of each set in a crowd with a few of its leaders: the sets in which a crowded shingle comes soonest."""
         crowded, order = self._postings.where(F.col("n_sets") > _CROWD), ["position", F.desc("size"), "node"]
-        leaders = broadcast_if_few(first_per_key(crowded, ["shingle"], *order), self._n_postings)
+        leaders = broadcast_if_few(first_per_key(crowded, ["shingle"], *order), self._n_postings, _POSTING_BYTES)
         met = skew_join(_side(crowded, "left"), _side(leaders, "right"), ["shingle"])
         return self._likeliest(met.where("left_node != right_node"))
 
@@ -219,7 +218,7 @@ class JaccardJoin:
         nodes = pairs.select(F.explode(F.array("left_node", "right_node")).alias("node")).distinct()
         named = self._sets.select("node", "identity").join(broadcast_if_few(nodes, 2 * n_pairs), "node")
         wanted, n_wanted = materialize_as_table(named)
-        texts = pruned_by(self._docs.select(_identity(), "text"), wanted, n_wanted, ["identity"])
+        texts = pruned_by(self._docs.select(identity(), "text"), wanted, n_wanted, ["identity"])
         shingles = chunked_udf(lambda texts: as_lists(shingle_sets(texts, width)), "array<long>")(whole_text())
         one_each = first_per_key(texts, ["identity"], "identity.hash").join(wanted.hint("merge"), "identity")
         sets = _stored(one_each.select("node", shingles.alias("set")))
@@ -240,7 +239,7 @@ class JaccardJoin:
         """Every row's identity and size, with the ``node`` and doc_id that stand for its set, unless that is empty."""
         sets = self._sets.selectExpr("digest", "node", "identity.doc_id AS representative_id")
         rows = self._profiles.select("identity", "identity.doc_id", "size", "digest")
-        return skew_join(rows, broadcast_if_few(sets, self._n_sets), ["digest"], "left")
+        return skew_join(rows, broadcast_if_few(sets, self._n_sets, _DIGEST_ROW_BYTES), ["digest"], "left")
 
     def _rooted_rows(self) -> tuple[DataFrame, int]:
         """Every row with the ``root`` of its component, which is null for an empty set, and the number of rows."""
@@ -259,11 +258,6 @@ class JaccardJoin:
         return self._suffices(by_reach, both_sizes) & self._suffices(by_bitmap, both_sizes)
 
 
-def _identity() -> Column:
-    """What finds a document's text again, even if its doc_id is null or not unique."""
-    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id:long,hash:long>").alias("identity")
-
-
 def _least_difference() -> Column:
     """A lower bound on the number of shingles that only one of two sets has."""
     differing = " + ".join(f"bit_count(left_bitmap[{i}] ^ right_bitmap[{i}])" for i in range(BITMAP_WORDS))

@@ -10,13 +10,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from trackloom.llm.batches import bytes_and_offsets, offsets_of, owners_of, run_starts
-from trackloom.llm.hashing import CHAIN, WHITE_SPACE, mixed, top_bits, word_hashes
+from trackloom.llm.batches import offsets_of, owners_of, run_starts
+from trackloom.llm.frequent_hashes import FrequentHashes
+from trackloom.llm.hashing import CHAIN, WHITE_SPACE, WordReader, mixed
 
 BITMAP_WORDS = 8
 PROFILE = "size long, digest binary, suffix long, prefix array<long>, bitmap array<long>"
 
-_BYTE_CLASSES = bytes(byte not in WHITE_SPACE for byte in range(256))
+_WORDS = WordReader(bytes(byte not in WHITE_SPACE for byte in range(256)), lower_case=True)
 
 # A prefix grows by at most this many shingles, and verifying costs as much as one posting per so many shingles.
 _MAX_EXTENSION = 15
@@ -26,10 +27,25 @@ _SHINGLES_PER_POSTING = 4
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words, with A-Z in lower case.
 
-    A text with fewer words has them all as its one shingle, and a text without words has none.
+    A text with fewer words has them all as its one shingle, and a text without words has none. A long text is read
+    in stretches, so it takes little more memory than two copies of its set.
     """
-    data, offsets = bytes_and_offsets(texts)
-    words, first_words = word_hashes(data.tobytes().lower(), offsets, _BYTE_CLASSES)
+    parts = [[] for _ in range(len(texts))]
+    for first_row, words, first_words, _ in _WORDS.read(texts, overlap=width - 1):
+        for row, shingles in enumerate(_shingles(words, first_words, width), first_row):
+            parts[row].append(_distinct(shingles))
+    sets = []
+    while parts:
+        sets.append(parts.pop()[0] if len(parts[-1]) == 1 else _distinct(np.concatenate(parts.pop())))
+    return sets[::-1]
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    shingles.sort()
+    return shingles[run_starts(shingles)]
+
+
+def _shingles(words: np.ndarray, first_words: np.ndarray, width: int) -> list[np.ndarray]:
     words_left = first_words[1:][owners_of(first_words)] - np.arange(len(words))
     shingles = words.copy()
     for ahead in range(1, width):
@@ -38,8 +54,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = mixed(shingles)
     n_words = np.diff(first_words)
     n_shingles = np.maximum(n_words - width + 1, n_words > 0)
-    in_order = (np.sort(shingles[first : first + n]) for first, n in zip(first_words.tolist(), n_shingles.tolist()))
-    return [own[run_starts(own)] for own in in_order]
+    return [shingles[first : first + n] for first, n in zip(first_words.tolist(), n_shingles.tolist())]
 
 
 def as_lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -62,17 +77,14 @@ def prefix_length(n_others: np.ndarray, shortest: int) -> int:
 
 @dataclass(frozen=True)
 class Profiler:
-    """Describes shingle sets under one global order: by the count of a shingle's bucket, then by its hash.
+    """Describes shingle sets under one global order: rare shingles, then the ``frequent`` ones by their counts.
 
-    Attributes:
-        bucket_counts: For each range of hashes, how many shingles of all texts fall into it.
-        background: The count of a typical bucket, which is taken for the share of other shingles in any bucket.
+    Equal ones are ordered by their hashes.
     """
 
     width: int
     threshold: Fraction
-    bucket_counts: np.ndarray
-    background: float
+    frequent: FrequentHashes
 
     def describe(self, texts: pa.Array) -> pa.Array:
         """Each set's ``size``, ``digest``, ``prefix`` of rarest shingles, ``suffix`` length and parity ``bitmap``."""
@@ -88,9 +100,9 @@ class Profiler:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def _prefix(self, shingles: np.ndarray) -> np.ndarray:
-        counts = self.bucket_counts[top_bits(shingles, len(self.bucket_counts).bit_length() - 1)]
+        counts = self.frequent.counts_of(shingles)
         rarest_first = np.argsort(counts, kind="stable")
-        n_others = np.maximum(counts[rarest_first] - (self.background + 1), 0)
+        n_others = counts[rarest_first] - 1
         shortest = len(shingles) - math.ceil(self.threshold * len(shingles)) + 1
         return shingles[rarest_first[: prefix_length(n_others, shortest)]]
 
