@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from trackloom.llm.exact_dedup import DigestIndex
 from trackloom.llm.jaccard_join import JaccardJoin
@@ -33,7 +34,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text equals the empty one, and a null doc_id counts as the largest.
     """
-    return DigestIndex(spark, scratch_folder(spark, "digests")).add(docs, "corpus")
+    with DigestIndex(spark, scratch_folder(spark, "digests")) as index, temporary_tables():
+        return index.add(docs, "corpus")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +48,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every credential, and move ``n_chars`` by as much as the text.
+    """Put a marker in place of every credential. A numeric ``n_chars``, if there is one, moves with the text.
 
     Every row stays, repeated ones too, and so does every null.
     """
-    length = F.coalesce(F.length("text"), F.lit(0))
     scanner = train_secret_scanner(bootstrap_findings(docs))
+    count_type = next((field.dataType for field in docs.schema if field.name == "n_chars"), None)
+    if not isinstance(count_type, NumericType):
+        return redact_secrets(docs, scanner)
+    length = F.coalesce(F.length("text"), F.lit(0))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), scanner)
-    return redacted.withColumn("n_chars", F.col("n_chars") + length)
+    return redacted.withColumn("n_chars", (F.col("n_chars") + length).try_cast(count_type))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
