@@ -80,6 +80,12 @@ def test_the_last_stage_packs_every_odd_row(spark):
     assert count_sound_sequences(placed, 2048) > 50
 
 
+def test_ids_and_texts_are_all_that_the_pipeline_needs(spark, tmp_path):
+    write_corpus(tmp_path, [], pa.table({"doc_id": [1], "quality": [1]}))
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a b", "a  b", "c"]}), tmp_path / "documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [1, 3]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     write_corpus(tmp_path, [], pq.read_table(f"{sample_dir}/labels.parquet")[:0])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
