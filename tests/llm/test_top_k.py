@@ -50,6 +50,20 @@ def test_scores_are_exact_and_short_lists_are_whole(spark, kind, vectors):
     assert_same_rows(top_inner_products(rows, F.col("v"), F.lit(True), 20), brute_force(list(enumerate(vectors)), 20))
 
 
+def test_one_oversized_vector_does_not_widen_the_others(spark, monkeypatch):
+    matrix = top_k._matrix
+
+    def small_matrix(vectors, width):
+        assert len(vectors) * width <= 100_000
+        return matrix(vectors, width)
+
+    monkeypatch.setattr(top_k, "_matrix", small_matrix)
+    draw = random.Random(2)
+    rows = [(id, draw.choices(range(-9, 9), k=id % 5 if id else 100_000)) for id in range(200)]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, v array<int>"), F.col("v"), F.lit(True), 3)
+    assert_same_rows(found, brute_force(rows, 3))
+
+
 def test_a_score_that_could_overflow_is_refused(spark):
     rows = spark.createDataFrame([(1, [2**32]), (2, [2**32])], "vec_id long, v array<long>")
     with pytest.raises(Exception, match="may not fit"):

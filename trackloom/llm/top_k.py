@@ -41,7 +41,8 @@ def top_inner_products(
     Ranks count from 1, ties go to the smaller ``vec_id``, and with fewer than k other rows all are listed. Scores of
     integer vectors are exact longs, and vectors so long that a score could overflow are an error; other scores are
     doubles. Rows without a vec_id, or whose vector is null or holds a null or non-finite component, take no part.
-    A shorter vector is padded with zeros. A repeated row is a query and a candidate of its own.
+    A shorter vector is padded with zeros. A repeated row is a query and a candidate of its own. Other columns play no
+    part, whatever their names, and no rows give none.
 
     Args:
         is_query: Which of the rows are queries.
@@ -55,22 +56,31 @@ def top_inner_products(
             {"vector": F.col("vector").cast(f"array<{number_type}>"), "row": F.monotonically_increasing_id()}
         )
     )
-    n_queries, width = stored.agg(F.count_if("is_query"), F.max(F.size("vector"))).first()
-    rows_per_side = max(components_per_side // (width or 1), 1)
-    n_blocks = max(math.ceil(n_queries / rows_per_side), 1)
-    n_shards = max(math.ceil(n_rows / rows_per_side), math.ceil(spark.sparkContext.defaultParallelism / n_blocks))
-
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n_own)))
+    sized = stored.withColumn("bits", F.length(F.bin(F.size("vector"))))
+    # At most 31 rows. Vectors of very different lengths never share a block or a shard, so none is padded much.
+    classes = sized.groupBy("bits").agg(F.max(F.size("vector")), F.count_if("is_query"), F.count("*")).collect()
+
+    def n_parts(n_vectors: int, width: int) -> int:
+        return math.ceil(n_vectors / max(components_per_side // max(width, 1), 1))
+
+    blocks = {bits: n_parts(n_queries, width) for bits, width, n_queries, _ in classes}
+    n_blocks = max(sum(blocks.values()), 1)
+    busy = spark.sparkContext.defaultParallelism / n_blocks
+    shards = {bits: max(n_parts(n, width), math.ceil(busy * n / n_rows)) for bits, width, _, n in classes}
+    n_shards = max(sum(shards.values()), 1)
+
+    def dealt(side: DataFrame, own: str, parts: dict[int, int], other: str, n_other: int) -> GroupedData:
+        firsts, bits = F.lit(offsets_of([parts.get(bits, 0) for bits in range(32)]).tolist()), F.col("bits")
+        placed = side.withColumn(own, firsts[bits] + F.pmod(F.xxhash64("row"), firsts[bits + 1] - firsts[bits]))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1))))
         # A stated number of partitions keeps adaptive execution from merging small inputs that mean much work.
         return copied.repartition(shuffle_partitions(spark), "block", "shard").groupBy("block", "shard")
 
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(queries, shard, width, k)
+        return _search_shard(queries, shard, k)
 
-    queries = dealt(stored.where("is_query").toDF(*stored.columns), "block", n_blocks, "shard", n_shards)
-    lists = queries.cogroup(dealt(stored, "shard", n_shards, "block", n_blocks)).applyInArrow(
+    queries = dealt(sized.where("is_query").toDF(*sized.columns), "block", blocks, "shard", n_shards)
+    lists = queries.cogroup(dealt(sized, "shard", shards, "block", n_blocks)).applyInArrow(
         search, f"row long, query_id long, shard long, best array<struct<minus_score:{number_type},vec_id:long>>"
     )
     return (
@@ -89,8 +99,9 @@ def _merged(lists: DataFrame, n_lists: int, k: int) -> DataFrame:
     return lists
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, width: int, k: int) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
+    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries, shard))
     # One more than k are selected, since the query's own row may be among them.
     scores, places = _best_by_tiles(_matrix(queries["vector"], width), _matrix(shard["vector"], width), k + 1)
     by_rank = np.argsort(-scores, axis=1, kind="stable")
@@ -105,7 +116,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, width: int, k: int) -> pa.
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    components = pc.list_flatten(vectors).to_numpy()
+    components = pc.list_flatten(pc.list_slice(vectors, 0, width) if width else vectors[:0]).to_numpy()
     matrix = np.zeros((len(vectors), width), components.dtype)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     return matrix
