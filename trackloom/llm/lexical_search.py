@@ -70,12 +70,14 @@ def rank_documents(
     spark = docs.sparkSession
     item_terms, n_item_terms = materialize_as_table(_item_terms(items))
     tiles, _ = materialize_as_table(_document_tiles(docs, item_terms))
-    n_docs, n_terms, n_postings = tiles.agg(*map(F.sum, ["n_docs", "n_terms", "n_postings"])).first()
-    if not n_postings:
+    has_postings = F.col("n_postings") > 0
+    entries = F.when(has_postings, F.col("n_postings") + F.size("doc_ids"))
+    n_docs, n_terms, n_entries = tiles.agg(*map(F.sum, ["n_docs", "n_terms", entries])).first()
+    if not n_entries:
         return no_rows(spark, _RANKING)
     scorer = _Scorer(n_docs, n_terms, k1_tenths, b_percent, k)
     n_blocks = math.ceil(n_item_terms / entries_per_side)
-    n_shards = math.ceil(max(n_postings / entries_per_side, spark.sparkContext.defaultParallelism / n_blocks))
+    n_shards = math.ceil(max(n_entries / entries_per_side, spark.sparkContext.defaultParallelism / n_blocks))
 
     def dealt(side: DataFrame, by: str, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         placed = side.selectExpr("*", f"pmod(xxhash64({by}), {n_own}) AS {own}")
@@ -87,7 +89,7 @@ def rank_documents(
         return scorer.search(block, shard)
 
     blocks = dealt(_with_weights(item_terms, tiles, n_docs), "item", "block", n_blocks, "shard", n_shards)
-    shards = dealt(tiles.drop("dfs"), "tile", "shard", n_shards, "block", n_blocks)
+    shards = dealt(tiles.where(has_postings).drop("dfs"), "tile", "shard", n_shards, "block", n_blocks)
     hits = blocks.cogroup(shards).applyInArrow(search, "item long, item_id long, doc_id long, score long")
     # Spark applies the limit inside every partition first, so an item's task gets k rows from each of those.
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
