@@ -48,6 +48,7 @@ IS_VALID = {
 
 SAME_VALUE = [
     ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+    ["6200000000000000018", "6200 0000 0000 0000 018"],
     ["+1 (415) 555-0132", "415-555-0132", "(415)555-0132", "+14155550132", "415 555 0132", "1.415.555.0132"],
     ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"],
     ["MT84 MALT 0110 0001 2345 MTLC AST0 01S", "MT84MALT011000012345MTLCAST001S"],

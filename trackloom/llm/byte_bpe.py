@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.llm.batches import bytes_and_offsets, chunked_udf, cut_at, share, whole_text
+from trackloom.llm.batches import bytes_and_offsets, chunked_udf, share, whole_text
 from trackloom.llm.tokenizing import ENCODE_BYTES, TOKEN_ID, TextEncoder
 
 # The usual split: English contractions; letters, digits or other signs with the space before them; white space.

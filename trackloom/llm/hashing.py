@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackloom.llm.batches import bytes_and_offsets, chunks, offsets_of, owners_of, run_starts, stretches
+from trackloom.llm.batches import bytes_and_offsets, chunks, offsets_of, owners_of, stretches
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

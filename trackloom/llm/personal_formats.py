@@ -82,7 +82,7 @@ _LISTED_IBANS = (rf"{_either(codes)}\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for leng
 _CHECKED = {
     "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_LISTED_IBANS)}|[A-Z0-9]{{15,34}})",
     # No card scheme begins as a year does.
-    "card": r"\d{13,19}|(?![01]|20)\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    "card": r"\d{13,19}|(?![01]|20)\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": "|".join(dict.fromkeys(pattern for pattern, _ in _DATE_LAYOUTS)),
@@ -123,20 +123,27 @@ _ALPHABETS = [
 _NEIGHBOURHOOD = 128
 
 
+def without_neighbour(value: Column) -> Column:
+    """A candidate less three digits that only seem to belong to it, as the sixteen before them are a card already."""
+    card = F.regexp_extract(value, r"^((?:\d{4}[ -]){3}\d{4})[ -]\d{3}$", 1)
+    return F.when((card != "") & (_luhn_sum(_digits(card)) % 10 == 0), card).otherwise(value)
+
+
+def _luhn_sum(digits: Column) -> Column:
+    doubled = _numbers([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    weighted = F.transform(F.reverse(digits), lambda d, place: F.when(place % 2 == 1, doubled[d]).otherwise(d))
+    return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit)
+
+
 def _card(value: Column, permute: Permute) -> Column:
     """Valid by the Luhn check. The first two digits, which name the card scheme, stay."""
 
-    def luhn_sum(digits: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        weighted = F.transform(F.reverse(digits), lambda d, place: F.when(place % 2 == 1, doubled[d]).otherwise(d))
-        return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit)
-
     def with_check_digit(payload: Column) -> Column:
-        return F.array_append(payload, F.pmod(-luhn_sum(F.array_append(payload, 0)), F.lit(10)))
+        return F.array_append(payload, F.pmod(-_luhn_sum(F.array_append(payload, 0)), F.lit(10)))
 
     digits = _digits(value)
     payload = let(F.slice(digits, 1, F.size(digits) - 1), lambda own: _permute_after(own, 2, permute))
-    return F.when(luhn_sum(digits) % 10 == 0, _filled(value, r"\d", let(payload, with_check_digit)))
+    return F.when(_luhn_sum(digits) % 10 == 0, _filled(value, r"\d", let(payload, with_check_digit)))
 
 
 def _iban(value: Column, permute: Permute) -> Column:

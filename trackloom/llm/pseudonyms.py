@@ -26,6 +26,7 @@ from trackloom.llm.personal_formats import (
     NUMBER_PATTERNS,
     NUMBER_START,
     mailbox_pseudonym,
+    without_neighbour,
 )
 
 KINDS = ["email", *NUMBER_MAKERS]
@@ -85,7 +86,7 @@ def _with_new_numbers(text: Column, key: str) -> Column:
         has_value = F.exists(found, lambda one: one["value"].isNotNull())
         return F.when(has_value, changed).otherwise(_rewritten(text, F.array()))
 
-    candidates = F.regexp_extract_all(text, F.lit(_BEFORE_CANDIDATE), 1)
+    candidates = F.transform(F.regexp_extract_all(text, F.lit(_BEFORE_CANDIDATE), 1), without_neighbour)
     return let(F.transform(candidates, lambda value: _judged(value, key)), rewritten)
 
 
