@@ -80,8 +80,8 @@ def _pair_counts(stations: DataFrame, n_shards: int) -> DataFrame:
 
     # Past one of the start's own lines, all ends are one number lower than they were taken for. The start itself was
     # taken for an end too.
-    itself = f"int(turn = 1 AND line % {n_shards} = remainder)"
-    moves = f"stack(2, base + remainder, n_after, base + remainder + 1, if(turn = 0, 0, -n_after - {itself})) AS (idx, n)"
+    taken_back = f"if(turn = 0, 0, n_after + int(turn = 1 AND line % {n_shards} = remainder))"
+    moves = f"stack(2, base + remainder, n_after, base + remainder + 1, -{taken_back}) AS (idx, n)"
     return counted.selectExpr("start_class", moves).selectExpr(
         f"pmod(idx, {n_shards}) AS shard", f"if(start_class = '{_ALL}', n, -n) AS n"
     )

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 # An object store answers each listing slowly, but many of them at once.
@@ -58,17 +58,12 @@ class Folder:
         return sorted(entry.path for entry in self.entries_of([""])) if self.is_folder() else []
 
     def entries_of(self, folders: Sequence[str]) -> Iterator[Entry]:
-        """All that some folders hold, given by their paths below this one. Paths cross to and from the JVM in bulk."""
-        top, jvm = self.full_path().rstrip("/"), self.spark._jvm
-        split = getattr(jvm, "org.apache.commons.lang3.StringUtils").split
-        as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
-        as_paths = getattr(jvm, "org.apache.hadoop.util.StringUtils").stringToPath
-        paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        """All that some folders hold, given by their paths below this one."""
+        top, bridge = self.full_path().rstrip("/"), _path_bridge(self.spark._jvm)
 
         def listed(some: Sequence[str]) -> list[Entry]:
-            statuses = self._files.listStatus(as_paths(split("\0".join(f"{top}/{one}" for one in some), "\0")))
-            paths = filter(None, as_sequence(paths_of(statuses)).mkString("\0").split("\0"))
-            return [Entry(path[len(top) + 1 :], statuses, index) for index, path in enumerate(paths)]
+            statuses = self._files.listStatus(bridge.to_jvm(f"{top}/{folder}" for folder in some))
+            return [Entry(path[len(top) + 1 :], statuses, n) for n, path in enumerate(bridge.paths_of(statuses))]
 
         calls = [folders[first : first + _FOLDERS_PER_CALL] for first in range(0, len(folders), _FOLDERS_PER_CALL)]
         with ThreadPoolExecutor(_LISTING_THREADS) as pool:
@@ -103,6 +98,25 @@ class Folder:
         self._files.delete(self._location, True)
 
 
+class _PathBridge:
+    """Takes many paths to and from the JVM as one string, instead of with a call for each."""
+
+    def __init__(self, jvm: JVMView) -> None:
+        self._split = jvm.org.apache.commons.lang3.StringUtils.split
+        self._as_sequence = jvm.scala.Predef.genericWrapArray
+        self._as_paths = jvm.org.apache.hadoop.util.StringUtils.stringToPath
+        self._paths_of = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+
+    def to_jvm(self, paths: Iterable[str]) -> JavaObject:
+        return self._as_paths(self._split("\0".join(paths), "\0"))
+
+    def paths_of(self, statuses: JavaObject) -> list[str]:
+        return list(filter(None, self._as_sequence(self._paths_of(statuses)).mkString("\0").split("\0")))
+
+
+_path_bridge = cache(_PathBridge)
+
+
 def count_input_files(scan: DataFrame) -> int:
     """The number of files behind a scan. ``inputFiles`` would fetch their names from the JVM one by one."""
     return len(scan._jdf.inputFiles())
