@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 # Work arrays are tens of times larger than their text; at this size they stay in the processor's cache.
 CHUNK_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has been told another size.
+
+    Every task holds several copies of its batch outside the JVM's heap, which at Spark's default is hundreds of MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
@@ -62,7 +73,8 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
         start = stop
     # A worker outlives its task, and what it holds on to is missing from the executor in all later stages.
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class Stretch(NamedTuple):

@@ -26,7 +26,8 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> Dat
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
     A null text is empty: its one piece is the encoder's end id, and without an end id it has none. Every row is
-    cut by itself, also one that repeats another or has no doc_id. Other columns are ignored.
+    cut by itself, also one that repeats another or has no doc_id. Other columns are ignored, and no rows give none.
+    What a very long text costs is up to the encoder.
     """
     shared = share(docs.sparkSession, encoder)
 

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.llm.batches import with_fields
+from trackloom.llm.batches import use_small_batches, with_fields
 from trackloom.llm.byte_bpe import ByteBpe, read_ranks
 from trackloom.llm.exact_dedup import DigestIndex, text_digest
 from trackloom.llm.jaccard_join import JaccardJoin
@@ -45,7 +45,8 @@ _PUBLIC_KEY = "trackloom"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings``, in a session set up for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,7 +14,6 @@ count. So a lost or repeated task changes nothing, and the corpus appears only o
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -39,13 +38,13 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder) -> None:
 
     A null text is empty, and so consists of the encoder's end id. Every row is stored, repeated ones too. Rows
     with the same doc_id are ordered by a hash of their text, and those without one come last. An empty table
-    gives a corpus without parts. Other columns are ignored.
+    gives a corpus without parts. Other columns are ignored. What a very long text costs is up to the encoder.
 
     Args:
         path: A folder that all executors reach, on a file system that both Spark and PyArrow know.
     """
     spark = docs.sparkSession
-    folder, shared = Folder(spark, path).uri(), share(spark, encoder)
+    folder, shared = Folder(spark, path).arrow_uri(), share(spark, encoder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -70,7 +69,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids``."""
-    folder, manifest = Folder(spark, path).uri(), read_manifest(spark, path)
+    folder, manifest = Folder(spark, path).arrow_uri(), read_manifest(spark, path)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +84,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEnc
     part = TaskContext.get().partitionId()
     name = f"part-{part:05d}-{uuid.uuid4().hex[:12]}"
     id_type = "<u2" if encoder.n_ids <= 2**16 else "<u4"
-    files, path = _locate(folder)
+    files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
     n_docs = n_tokens = 0
     with (
@@ -126,9 +125,5 @@ def _read_part(stem: str, id_type: np.dtype, base: int) -> Iterator[pa.RecordBat
 
 def _open(uri: str) -> pa.NativeFile:
     """Map a file of a mounted file system into memory; on any other, read it range by range."""
-    files, path = _locate(uri)
+    files, path = FileSystem.from_uri(uri)
     return pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -25,8 +25,8 @@ from trackloom.llm.hashing import edge_hashes, top_bits
 
 TOKEN_ID = np.dtype("<u4")
 
-# Texts are encoded this many bytes at a time, which spreads the cost of extending the remembered words.
-ENCODE_BYTES = 2**22
+# Texts are encoded this many bytes at a time.
+ENCODE_BYTES = 2**19
 
 _REMEMBERED_BYTES = 2**26
 _SLOT_BITS = 23
@@ -125,7 +125,7 @@ class _WordMemory:
     """Words with their ids, and a hash table that points to the latest word of each slot."""
 
     def __init__(self) -> None:
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
         self._slots = np.zeros(2**_SLOT_BITS, np.int32)
 
     @property
@@ -136,14 +136,37 @@ class _WordMemory:
         """The ids of each word. One that differs from the word in its slot is encoded and takes the slot."""
         slots = top_bits(edge_hashes(*bytes_and_offsets(words)), _SLOT_BITS)
         places = self._slots[slots]
-        missed = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(places), words.view(pa.binary()))).to_numpy()
         new = words.take(missed).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, encode(new.dictionary)])
+        self._ids.extend(encode(new.dictionary))
         places[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
-        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._words.extend(new.dictionary)
         return self._ids.take(places)
 
 
+class _GrowingColumn:
+    """Binary values, the first of them empty, to which more are appended without copying the earlier ones."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = bytes_and_offsets(values)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).astype(np.int32).tobytes())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 def load_tokenizer(path: str, end_id: int | None = None) -> TextEncoder:
     """An encoder that gives the ids of a ``tokenizers`` file, without padding, truncation or a template.
 
