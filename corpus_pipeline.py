@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from trackloom.llm.batches import use_small_batches
 from trackloom.llm.exact_dedup import DigestIndex
 from trackloom.llm.jaccard_join import JaccardJoin
 from trackloom.llm.packing import cut_into_pieces, pack_pieces
@@ -43,6 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or blank text is connected with nothing and stays. Repeated rows become one, and a null doc_id is largest.
     """
+    use_small_batches(spark)
     with temporary_tables():
         return JaccardJoin(docs, width=5, threshold=0.8).one_per_component()
 
@@ -52,6 +54,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, repeated ones too, and so does every null.
     """
+    use_small_batches(spark)
     scanner = train_secret_scanner(bootstrap_findings(docs))
     count_type = next((field.dataType for field in docs.schema if field.name == "n_chars"), None)
     if not isinstance(count_type, NumericType):
@@ -66,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated or without a doc_id. A null or empty text is one piece that holds the end id.
     """
+    use_small_batches(spark)
     pieces = cut_into_pieces(docs, sequence_encoder(), SEQUENCE_LENGTH)
     return pack_pieces(pieces, SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
