@@ -22,25 +22,33 @@ from trackloom.session import materialize_as_table, shuffle_partitions, temporar
 _RARE = 2
 _TEXT_BYTES_PER_STRIPE = 2**23
 _HASHES_AT_ONCE = 2**20
-_MARK_BITS, _FILTER_BITS = 32, 23
+_MARK_BITS = 32
 
 
 class FrequentHashes:
-    """A table of hashes, known by their leading ``key_bits``, and their counts."""
+    """A sorted table of hashes, known by their leading ``key_bits``, and their counts.
+
+    Hashes are spread evenly, so a directory by leading bits points at most a few places before any of them.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, key_bits: int) -> None:
-        by_key = np.argsort(keys)
-        self._keys, self._counts, self._key_bits = keys[by_key], counts[by_key].astype(np.float32), key_bits
-        self._may_be_listed = np.zeros(2**_FILTER_BITS, bool)
-        self._may_be_listed[keys >> (key_bits - _FILTER_BITS)] = True
+        by_key, self._key_bits, self._cell_bits = np.argsort(keys), key_bits, len(keys).bit_length()
+        self._keys, self._counts = np.append(keys[by_key], 2**key_bits), counts[by_key].astype(np.float32)
+        cell_starts = np.arange(2**self._cell_bits) << (key_bits - self._cell_bits)
+        self._directory = np.searchsorted(self._keys, cell_starts).astype(np.int32)
 
     def counts_of(self, hashes: np.ndarray) -> np.ndarray:
         """The count of each hash, or 1 if the table does not list it."""
         counts = np.ones(len(hashes), np.float32)
-        asked = np.flatnonzero(self._may_be_listed[top_bits(hashes, _FILTER_BITS)])
-        keys = top_bits(hashes[asked], self._key_bits)
-        places = np.searchsorted(self._keys[:-1], keys)
-        counts[asked] = np.where(self._keys[places] == keys, self._counts[places], 1)
+        for first in range(0, len(hashes), _HASHES_AT_ONCE):
+            keys = top_bits(hashes[first : first + _HASHES_AT_ONCE], self._key_bits)
+            places = self._directory.take(keys >> (self._key_bits - self._cell_bits)).astype(np.intp)
+            behind = np.flatnonzero(self._keys.take(places) < keys)
+            while len(behind):
+                places[behind] += 1
+                behind = behind[self._keys.take(places[behind]) < keys[behind]]
+            listed = np.flatnonzero(self._keys.take(places) == keys)
+            counts[first + listed] = self._counts.take(places[listed])
         return counts
 
 

@@ -69,6 +69,8 @@ def prefix_length(n_others: np.ndarray, shortest: int) -> int:
     added shingle costs its posting and its matches. In return, candidates that need m matches are at most an m-th
     of all matches, and never more than those of the shortest prefix.
     """
+    if not n_others[shortest - 1]:
+        return shortest
     matches = np.cumsum(n_others[: shortest + _MAX_EXTENSION])[shortest - 1 :]
     needed = np.arange(1, len(matches) + 1)
     candidates = np.minimum(matches[0], matches / needed)
@@ -89,7 +91,8 @@ class Profiler:
     def describe(self, texts: pa.Array) -> pa.Array:
         """Each set's ``size``, ``digest``, ``prefix`` of rarest shingles, ``suffix`` length and parity ``bitmap``."""
         sets = shingle_sets(texts, self.width)
-        prefixes = [self._prefix(shingles) if len(shingles) else shingles for shingles in sets]
+        counts = np.split(self.frequent.counts_of(np.concatenate(sets)), offsets_of(list(map(len, sets)))[1:-1])
+        prefixes = [self._prefix(shingles, own) if len(own) else shingles for shingles, own in zip(sets, counts)]
         fields = {
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(hashlib.sha256(shingles).digest()[:16] for shingles in sets),
@@ -99,8 +102,7 @@ class Profiler:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def _prefix(self, shingles: np.ndarray) -> np.ndarray:
-        counts = self.frequent.counts_of(shingles)
+    def _prefix(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         rarest_first = np.argsort(counts, kind="stable")
         n_others = counts[rarest_first] - 1
         shortest = len(shingles) - math.ceil(self.threshold * len(shingles)) + 1
