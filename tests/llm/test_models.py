@@ -100,7 +100,7 @@ def test_resampling_keeps_good_documents_and_drops_junk_whose_labels_it_never_sa
     drawn = resample_by_quality(docs, labels.where("doc_id % 3 != 0")).scores
     shares = drawn.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))
     (_, junk), (_, good) = rows_of(shares)
-    assert drawn.count() == docs.count() and good >= 0.98 and junk <= 0.1
+    assert drawn.count() == docs.count() and good >= 0.99 and junk <= 0.1
 
 
 def plain_buckets(text: str) -> Counter:
@@ -130,12 +130,15 @@ def test_weights_are_the_ratio_of_the_two_models_at_any_length(spark, tmp_path,
 
     bags = list(map(plain_buckets, texts))
     raw, target = sum(bags, Counter()), sum((bags[id] for id in in_target), Counter())
+    expected = {bucket: n * target.total() / raw.total() for bucket, n in raw.items()}
+    bounds = {bucket: [target[bucket] + side * math.sqrt(target[bucket] + 1) for side in (-3, 3)] for bucket in raw}
+    drawn_in = {bucket: sorted([n, *bounds[bucket]])[1] for bucket, n in expected.items()}
 
-    def log_probability(bag: Counter, model: Counter) -> float:
-        scale, total = target.total() / model.total(), target.total() + 2 * 2**16
-        return sum(n * math.log((scale * model[bucket] + 2) / total) for bucket, n in bag.items())
+    def log_probability(bag: Counter, counts: dict) -> float:
+        total = sum(counts.values()) + 2 * 2**16
+        return sum(n * math.log((counts[bucket] + 2) / total) for bucket, n in bag.items())
 
-    weights = [log_probability(bag, target) - log_probability(bag, raw) for bag in bags]
+    weights = [log_probability(bag, drawn_in) - log_probability(bag, expected) for bag in bags]
     _, found, _, is_kept = zip(*rows_of(queries.quality_sample(spark, str(tmp_path))))
     assert list(found) == pytest.approx(weights) and 0 < sum(is_kept) < len(texts)
     by_key = sorted(range(len(texts)), key=lambda id: -weights[id] - plain_gumbel(id, texts[id]))

@@ -29,7 +29,7 @@ _BYTE_CLASSES = bytes(0 if byte in WHITE_SPACE else 1 + (byte >= 128 or chr(byte
 _WORDS = WordReader(_BYTE_CLASSES)
 _REPEATED_WORD = np.uint64(1)
 
-_PSEUDO_COUNT = 2.0
+_PSEUDO_COUNT, _STANDARD_ERRORS = 2.0, 3.0
 _HELD_OUT_ONE_IN = 4
 _STEPS_PER_UNIT = 32
 _QUANTILE_ERROR = 1e-4
@@ -128,7 +128,11 @@ def kth_highest(rows: DataFrame, column: str, k: int) -> float:
 
 
 def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarray:
-    """For each bucket, the log of its probability in the target over that in the corpus, from one pass."""
+    """For each bucket, the log of its probability in the target over that in the corpus, from one pass.
+
+    The target's counts are drawn towards the corpus's by as much as chance could explain. The noise of a small target
+    would otherwise count against every document outside it, the more the longer that is.
+    """
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         is_target = batch["is_target"].is_valid().to_numpy(zero_copy_only=False)
@@ -139,7 +143,10 @@ def _fit_log_ratios(docs: DataFrame, target: DataFrame, n_bits: int) -> np.ndarr
     raw = outside + in_target
     # With the raw counts scaled to the target's size, both models are smoothed alike and rare buckets say little.
     expected = raw * (in_target.sum() / max(raw.sum(), 1))
-    return np.log((in_target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
+    margin = _STANDARD_ERRORS * np.sqrt(in_target + 1)
+    models = np.array([expected.clip(in_target - margin, in_target + margin), expected]) + _PSEUDO_COUNT
+    target_model, raw_model = models / models.sum(axis=1, keepdims=True)
+    return np.log(target_model / raw_model)
 
 
 def _log_weights(texts: pa.Array, log_ratios: np.ndarray, n_bits: int) -> pa.Array:
