@@ -30,6 +30,9 @@ _CLASS_PAIR = ["start_class", "end_class"]
 _SCOPE = ["network_id", "start_class"]
 _ALL = "all"
 
+# A bound on the bytes of a row that names classes.
+_CLASS_ROW_BYTES = 96
+
 
 def planned_per_shard(stations: DataFrame, settings: CrawlSettings) -> DataFrame:
     """For each ``shard_tag`` of the run, ``planned``: the number of distinct pairs whose first listing it is dealt.
@@ -58,7 +61,7 @@ def shard_workload(stations: DataFrame, log: DataFrame, settings: CrawlSettings)
 def _pair_counts(stations: DataFrame, n_shards: int) -> DataFrame:
     """Rows of ``shard`` and ``n``, some of them negative, that add up to each shard's distinct pairs."""
     lines, n_lines = _described_lines(stations)
-    repeats = broadcast_if_few(*materialize_and_count(_repeated_class_pairs(lines, n_lines)))
+    repeats = broadcast_if_few(*materialize_and_count(_repeated_class_pairs(lines)), _CLASS_ROW_BYTES)
     in_all = lines.withColumn("start_class", F.lit(_ALL))
     own_class = repeats.where("start_class = end_class")
     starts = in_all.unionByName(skew_join(lines, own_class, ["network_id", "end_class"]))
@@ -100,12 +103,12 @@ def _described_lines(stations: DataFrame) -> tuple[DataFrame, int]:
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "network_id"))) for half in range(2))
     members = lines.select(*_MEMBER).distinct()
     classes = members.groupBy("station_id").agg(F.concat_ws("-", *halves), F.count("*") > 1)
-    named = broadcast_if_few(classes.toDF("station_id", "end_class", "is_shared"), n_lines)
+    named = broadcast_if_few(classes.toDF("station_id", "end_class", "is_shared"), n_lines, _CLASS_ROW_BYTES)
     described = skew_join(turns, named, ["station_id"]).drop("first_pair_idx")
     return materialize_and_count(described.withColumnRenamed("first_number", "first_pair_idx"))
 
 
-def _repeated_class_pairs(lines: DataFrame, n_lines: int) -> DataFrame:
+def _repeated_class_pairs(lines: DataFrame) -> DataFrame:
     """Each (network_id, start_class, end_class) whose two classes, equal or not, a lower network has too.
 
     Two classes that share several networks share one that is not the start's fullest. Only there are partners looked
@@ -115,13 +118,13 @@ def _repeated_class_pairs(lines: DataFrame, n_lines: int) -> DataFrame:
     members, n_members = materialize_and_count(shared_lines.distinct())
     sized = skew_join(members, broadcast_if_few(members.groupBy("network_id").count(), n_members), ["network_id"])
     fullest = sized.groupBy("station_id").agg(F.max(F.struct("count", "network_id"))["network_id"].alias("network_id"))
-    probes = skew_join(sized.where("count > 1"), broadcast_if_few(fullest, n_members), _MEMBER, "left_anti")
+    probes = skew_join(sized.where("count > 1"), fullest, _MEMBER, "left_anti")
     probes, n_probes = materialize_and_count(probes.select(*_MEMBER).toDF(*_SCOPE))
 
     listed = members.selectExpr("station_id AS start_class", "station_id AS end_class", "network_id")
     if n_probes:
         met = fan_out_join(probes, members.toDF("network_id", "end_class"), ["network_id"], "start_class")
         pairs = met.select(*_CLASS_PAIR).distinct()
-        listed = listed.unionByName(in_shared_networks(pairs, members, _CLASS_PAIR, n_lines))
+        listed = listed.unionByName(in_shared_networks(pairs, members, _CLASS_PAIR))
     lowest = listed.groupBy(*_CLASS_PAIR).agg(F.min("network_id").alias("network_id"))
     return skew_join(listed, lowest, [*_CLASS_PAIR, "network_id"], "left_anti")

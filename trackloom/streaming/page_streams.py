@@ -7,8 +7,7 @@ at which a page was fetched never matters; each job says what happens to a page
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +24,7 @@ from trackloom.operators.extraction import (
     with_fares,
     with_text,
 )
+from trackloom.operators.keyed import skew_join
 from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
@@ -52,7 +52,7 @@ def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: P
     services = Dataset(pages.sparkSession, f"{folder}/services", PAGE_SERVICE)
     texts = with_text(pages)
     keys = texts.select(F.explode(train_numbers("text")).alias("train_no"), *SERVICE_PAIR)
-    new_keys = _without_nearby_repeats(keys).dropDuplicates()
+    new_keys = _thinned(keys, SERVICE_KEY).dropDuplicates()
     sightings = extract_services(texts, rules).select(*SERVICE_KEY, F.struct("*").alias("row"))
 
     def unseen(batch: DataFrame) -> DataFrame:
@@ -64,14 +64,18 @@ def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: P
     return StreamJob([append_each_batch(both, unseen, services)], services.read)
 
 
-def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Thin repeated rows out before a shuffle, which a stream's own deduplication does not do for a hot key."""
+def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows that are read together, only each key's greatest. A stream's state would get all rows of a hot key."""
+    others = [name for name in rows.columns if name not in keys]
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def greatest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+            in_order = pa.table(batch).sort_by([(name, "ascending") for name in batch.column_names])
+            last = in_order.group_by(keys, use_threads=False).aggregate([(name, "last") for name in others])
+            yield from last.rename_columns(batch.column_names).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
+    keys_first = rows.select(*keys, *others)
+    return keys_first.mapInArrow(greatest, keys_first.schema.toNullable())
 
 
 def stop_tables(pages: DataFrame, folder: str) -> StreamJob:
@@ -90,33 +94,35 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     """Append an event whenever a page shows another price than the last known one of its pair and class.
 
     Events that are out cannot be taken back, so a price from a page older than one of an earlier batch gives
-    none. It is set aside for :func:`late_prices` instead.
+    none. It is set aside for :func:`late_prices` instead. Only the newest prices go through the state.
     """
     log = _price_log(pages.sparkSession, folder)
     prices = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
-    known = record(known_page=LONG, known_fare=DOUBLE)
 
-    def with_known_price(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = state.getOption
-        known_page, known_fare = latest or (None, math.nan)
+    def known_before(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = latest = state.getOption
         for part in parts:
             newest = max(zip(part["page_id"].tolist(), part["fare"].tolist()))
             latest = max(newest, latest or newest)
-            part["known_page"], part["known_fare"] = pd.array([known_page] * len(part), "Int64"), known_fare
-            yield part
         state.update(latest)
+        if known:
+            yield part[:1].assign(page_id=known[0], fare=known[1])
 
     def events(batch: DataFrame) -> DataFrame:
-        stored = materialize(batch.distinct().withColumnRenamed("fare", "new_fare"))
+        both = materialize(batch.distinct())
+        known = both.where("is_known").selectExpr(*_FARE_KEY, "page_id AS known_page", "fare AS known_fare")
+        stored = skew_join(both.where("NOT is_known").withColumnRenamed("fare", "new_fare"), known, _FARE_KEY, "left")
         in_order = stored.where("known_page IS NULL OR page_id > known_page")
-        compared = GroupOrder.measured(stored, _FARE_KEY, ["page_id"]).with_previous(in_order, "new_fare")
+        compared = GroupOrder.measured(both, _FARE_KEY, ["page_id"]).with_previous(in_order, "new_fare")
         changes = compared.withColumn("old_fare", F.coalesce("previous.new_fare", "known_fare"))
         late = stored.where("page_id < known_page").withColumn("is_late", F.lit(True))
         return changes.where("old_fare != new_fare").unionByName(late, allowMissingColumns=True)
 
-    tracked = prices.groupBy(*_FARE_KEY).applyInPandasWithState(
-        with_known_price, record(prices.schema, known).toNullable(), known, "append", "NoTimeout"
+    newest = _thinned(prices, _FARE_KEY)
+    remembered = newest.groupBy(*_FARE_KEY).applyInPandasWithState(
+        known_before, newest.schema, record(known_page=LONG, known_fare=DOUBLE), "append", "NoTimeout"
     )
+    tracked = prices.selectExpr("*", "false AS is_known").unionByName(remembered.selectExpr("*", "true AS is_known"))
     writer = append_each_batch(tracked, events, log)
     return StreamJob([writer], lambda: log.read().where("is_late IS NULL").drop("is_late"))
 
