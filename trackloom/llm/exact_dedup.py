@@ -95,7 +95,8 @@ class DigestIndex:
     def report(self, docs: DataFrame, digest: Column | None = None) -> DataFrame:
         """What became of each added document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-        ``group_size`` counts the equal texts among ``docs``. Of repeated rows, only one is marked as kept.
+        ``group_size`` counts the equal texts among ``docs``. Of repeated rows, only one is marked as kept. No
+        documents give no rows.
         """
         numbered = _with_digests(docs, digest).drop("row").withColumn("number", F.monotonically_increasing_id())
         stored, _ = materialize_as_table(numbered)

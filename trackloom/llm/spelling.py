@@ -56,6 +56,7 @@ def group_spellings(
     commonest near word, the first in code-point order among equals, provided that it is ``dominance`` times as
     common; otherwise ``form`` and ``form_n`` are null. Following forms to their end gives the root, which is the word
     itself if it has no form. Null and empty words are ignored, as are all other columns, and no words give no rows.
+    Words of any length are compared whole; two giant ones of adjacent lengths cost their task 20 bytes a letter.
 
     Args:
         min_length: Words with fewer code points take no part; too many short words are near each other.
@@ -113,6 +114,8 @@ def near_pairs(words: DataFrame, words_per_block: int = 1024) -> DataFrame:
 
 def _pairs_of_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     shorter, by_head, _, low_lane, high_lane = (part.as_py() for part in key)
+    if len(block) == 1:
+        return _side_by_side(block[:0], block[:0])
     lanes, is_longer = block["lane"].to_numpy(), pc.utf8_length(block["word"]).to_numpy() > shorter
     padded = "".join(word.ljust(shorter + 1) for word in block["word"].to_pylist())
     points = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(block), -1)
@@ -129,8 +132,11 @@ def _pairs_of_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         is_near = n_before + n_after >= shorter + is_longer[others[some]] - 1
         # A pair that shares both halves is left to the block of its first.
         is_kept[some] = is_near & ((n_before >= shorter // 2) == by_head)
-    sides = (block.select(["word", "n"]).take(side[is_kept]) for side in (own, others))
-    return pa.table([column for side in sides for column in side.columns], ["word", "n", "near", "near_n"])
+    return _side_by_side(block.take(own[is_kept]), block.take(others[is_kept]))
+
+
+def _side_by_side(words: pa.Table, others: pa.Table) -> pa.Table:
+    return pa.table({"word": words["word"], "n": words["n"], "near": others["word"], "near_n": others["n"]})
 
 
 def _letter_counts(points: np.ndarray, is_longer: np.ndarray) -> np.ndarray:
