@@ -72,6 +72,36 @@ def test_one_more_shard_or_some_more_rows_move_few(spark, slack, most_moved):
         assert {wider[id] for id, shard in before.items() if wider[id] != shard} == {40}
 
 
+@pytest.mark.parametrize(("slack", "max_group_rows"), [(0, 10), (0.1, 10_000)])
+def test_a_weighted_row_goes_where_its_first_unit_would_walk(spark, configure, slack, max_group_rows):
+    configure({MAX_GROUP_ROWS: max_group_rows})
+    rows, ring = numbered(spark, 600).selectExpr("*", "if(doc_id % 97 = 0, 400, doc_id % 9 + 1) AS load"), Ring(7, 4)
+    placed = assign_shards(rows, ring, slack=slack, weight="load").withColumn("hash", F.xxhash64("doc_id"))
+    found = rows_of(placed, "hash", "load", "shard")
+    capacities = ring.capacities(sum(load for _, load, _ in found), slack)
+
+    positions, filled, first_shards = ring.positions.tolist(), Counter(), {}
+    units = ((bisect_left(positions, hash) % 28, hash, unit) for hash, load, _ in found for unit in range(load))
+    waiting = deque(sorted(units))
+    while waiting:
+        node, hash, unit = waiting.popleft()
+        if filled[shard := ring.owners[node]] == capacities[shard]:
+            waiting.append(((node + 1) % 28, hash, unit))
+        else:
+            filled[shard] += 1
+            first_shards.setdefault(hash, shard)
+    assert {hash: shard for hash, _, shard in found} == first_shards
+    assert sum(loads_without_gaps(placed)) == 600
+    but_last = placed.groupBy("shard").agg((F.sum("load") - F.max_by("load", "slot")).alias("load"))
+    assert all(load < capacities[shard] for shard, load in rows_of(but_last))
+
+
+@pytest.mark.parametrize("n_rows", [0, 90])
+def test_missing_and_negative_weights_count_as_one(spark, n_rows):
+    rows, weight = numbered(spark, n_rows).selectExpr("doc_id % 60 AS doc_id"), F.expr("nullif(-(doc_id % 3), -1)")
+    assert rows_of(assign_shards(rows, Ring(4), weight=weight)) == rows_of(assign_shards(rows, Ring(4)))
+
+
 def test_odd_rows_keep_their_columns_and_their_places_however_they_are_partitioned(spark):
     docs = documents(spark, ODD_ROWS).withColumn("tags", F.create_map("hash", "arc"))
     clashing = docs.withColumns({"shard": F.lit("extra"), "slot": F.lit("extra")})

@@ -5,7 +5,8 @@ hash; if that node's shard is full, it goes on clockwise until one has room. So
 adding rows or a shard moves few of the others.
 
 All rows in the arc before one node pass the same nodes. Spark therefore counts the rows of each arc, the overflow is
-worked out on those counts alone, and a row's turn within its arc then tells its shard and its slot there.
+worked out on those counts alone, and a row's turn within its arc then tells its shard and its slot there. Loads may
+also be weights, such as bytes or tokens; the overflow is then worked out on each arc's total weight.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,15 +45,17 @@ class Ring:
         """For each hash, the number of the first node at or after it."""
         return np.searchsorted(self.positions, hashes) % len(self.positions)
 
-    def capacities(self, n_rows: int, slack: float) -> list[int]:
-        """The most rows of each shard. Without slack they add up to ``n_rows``, so every shard is filled."""
+    def capacities(self, total: int, slack: float) -> list[int]:
+        """The highest load of each shard. Without slack they add up to ``total``, so every shard is filled."""
         if slack:
-            return [math.ceil((1 + slack) * n_rows / self.n_shards)] * self.n_shards
-        return [(n_rows + self.n_shards - 1 - shard) // self.n_shards for shard in range(self.n_shards)]
+            return [math.ceil((1 + slack) * total / self.n_shards)] * self.n_shards
+        return [(total + self.n_shards - 1 - shard) // self.n_shards for shard in range(self.n_shards)]
 
 
-def assign_shards(rows: DataFrame, ring: Ring, key: Column | str = "doc_id", slack: float = 0.0) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, both counting from 0 without gaps.
+def assign_shards(
+    rows: DataFrame, ring: Ring, key: Column | str = "doc_id", slack: float = 0.0, weight: Column | str | None = None
+) -> DataFrame:
+    """Add each row's ``shard`` and its ``slot`` there. Both count from 0, and slots have no gaps.
 
     The result does not depend on how the rows are partitioned. Rows with the same key, null included, start at the
     same node and each take a slot; if they are too many for one shard, they flow on like any others. All columns
@@ -61,6 +65,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: Column | str = "doc_id", sla
     Args:
         slack: By what share a shard may exceed the mean load. With none, the loads are at most one row apart. With
             some, fewer rows overflow, and so fewer move when rows or shards are added.
+        weight: What a row adds to its shard's load, as a whole number; null or less than 1 counts as 1. Rows stay
+            whole, so a shard may exceed its capacity by less than its last row, and others then fall short of theirs.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
@@ -70,18 +76,23 @@ def assign_shards(rows: DataFrame, ring: Ring, key: Column | str = "doc_id", sla
     def arc_of(hashes: pa.Array) -> pa.Array:
         return pa.array(shared_ring.value.arcs_of(hashes.to_numpy()))
 
-    hashed = rows.select(F.struct("*").dropFields("shard", "slot").alias("row"), F.xxhash64(key).alias("hash"))
+    load = F.lit(1) if weight is None else F.greatest(F.ceil(weight).cast("long"), F.lit(1))
+    row = F.struct("*").dropFields("shard", "slot")
+    hashed = rows.select(row.alias("row"), F.xxhash64(key).alias("hash"), load.alias("load"))
     on_ring = hashed.withColumns({"arc": arc_of("hash"), "content": F.xxhash64(F.col("row").cast("string"))})
-    counted = on_ring.groupBy("arc").count().toArrow()
-    arc_sizes = np.zeros(len(ring.positions), np.int64)
-    arc_sizes[counted["arc"].to_numpy()] = counted["count"].to_numpy()
-    placement = share(rows.sparkSession, _Placement(ring, arc_sizes, slack))
+    arc_sizes, arc_loads = _totals(on_ring, "arc", len(ring.positions), F.count("*"), F.sum("load"))
+    in_arc = GroupOrder.measured(on_ring, ["arc"], ["hash", "content"], at_most=arc_sizes.max())
+    planned = _Placement.of(ring, arc_loads, slack)
+    if weight is not None:
+        loaded = in_arc.with_running_totals(on_ring.drop("row"), through=F.col("load"))
+        planned = planned.in_rows(arc_sizes, _rows_per_run(loaded, planned))
+    placement = share(rows.sparkSession, planned)
 
     @F.arrow_udf("shard int, slot long")
     def place_of(arcs: pa.Array, turns: pa.Array) -> pa.Array:
         return placement.value.find(arcs.to_numpy(), turns.to_numpy() - 1)
 
-    in_turn = GroupOrder.measured(on_ring, ["arc"], ["hash", "content"]).with_position(on_ring, "turn")
+    in_turn = in_arc.with_position(on_ring.drop("load"), "turn")
     return in_turn.select("row", place_of("arc", "turn").alias("place")).select("row.*", "place.*")
 
 
@@ -94,24 +105,66 @@ def write_shards(placed: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _totals(rows: DataFrame, number: str, n_numbers: int, *aggregates: Column) -> np.ndarray:
+    """For each aggregate, its value over the rows of each ``number`` from 0 on; 0 where there are none."""
+    numbers, *found = (column.to_numpy() for column in rows.groupBy(number).agg(*aggregates).toArrow().columns)
+    totals = np.zeros((len(aggregates), n_numbers), np.int64)
+    totals[:, numbers] = found
+    return totals
+
+
+def _rows_per_run(loaded: DataFrame, planned: _Placement) -> np.ndarray:
+    """How many rows start inside each run, given the load of their arc up to and ``through`` each of them."""
+    placement = share(loaded.sparkSession, planned)
+
+    @F.arrow_udf("long")
+    def run_of(arcs: pa.Array, loads_before: pa.Array) -> pa.Array:
+        return pa.array(placement.value.runs_of(arcs.to_numpy(), loads_before.to_numpy()))
+
+    in_runs = loaded.select(run_of("arc", F.col("through") - F.col("load")).alias("run"))
+    return _totals(in_runs, "run", len(planned.starts), F.count("*"))[0]
+
+
+@dataclass(frozen=True)
 class _Placement:
-    """All rows in one line, arc after arc, cut into runs that take consecutive slots of one shard."""
+    """The whole load in one line, arc after arc, cut into runs that each go to one shard.
+
+    Attributes:
+        loads_before: For each run, what its shard held before it. If loads are rows, that is the run's first slot.
+    """
 
-    def __init__(self, ring: Ring, arc_sizes: np.ndarray, slack: float) -> None:
-        self._arc_starts = offsets_of(arc_sizes)
-        runs = sorted(_runs(ring, self._arc_starts.tolist(), ring.capacities(int(arc_sizes.sum()), slack)))
-        self._starts, self._shards, self._first_slots = np.array(runs, np.int64).reshape(-1, 3).T.copy()
+    arc_starts: np.ndarray
+    starts: np.ndarray
+    shards: np.ndarray
+    loads_before: np.ndarray
+
+    @classmethod
+    def of(cls, ring: Ring, arc_loads: np.ndarray, slack: float) -> _Placement:
+        arc_starts = offsets_of(arc_loads)
+        runs = sorted(_runs(ring, arc_starts.tolist(), ring.capacities(int(arc_loads.sum()), slack)))
+        return cls(arc_starts, *np.array(runs, np.int64).reshape(-1, 3).T.copy())
+
+    def in_rows(self, arc_sizes: np.ndarray, run_sizes: np.ndarray) -> _Placement:
+        """The same runs with rows for loads, from the number of rows in each arc and in each run."""
+        as_filled = np.lexsort([self.loads_before, self.shards])
+        shards, rows_before = self.shards[as_filled], offsets_of(run_sizes[as_filled])[:-1]
+        first_slots = np.empty_like(rows_before)
+        first_slots[as_filled] = rows_before - rows_before[np.searchsorted(shards, shards)]
+        return _Placement(offsets_of(arc_sizes), offsets_of(run_sizes)[:-1], self.shards, first_slots)
+
+    def runs_of(self, arcs: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """The run of each row, from its arc and that arc's load before it."""
+        return np.searchsorted(self.starts, self.arc_starts[arcs] + turns, "right") - 1
 
     def find(self, arcs: np.ndarray, turns: np.ndarray) -> pa.Array:
         """The shard and slot of each row, from its arc and the number of that arc's rows before it."""
-        places = self._arc_starts[arcs] + turns
-        runs = np.searchsorted(self._starts, places, "right") - 1
-        slots = self._first_slots[runs] + places - self._starts[runs]
-        return pa.StructArray.from_arrays([self._shards[runs].astype(np.int32), slots], ["shard", "slot"])
+        runs = self.runs_of(arcs, turns)
+        slots = self.loads_before[runs] + self.arc_starts[arcs] + turns - self.starts[runs]
+        return pa.StructArray.from_arrays([self.shards[runs].astype(np.int32), slots], ["shard", "slot"])
 
 
 def _runs(ring: Ring, arc_starts: list[int], capacities: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Each run's start, shard and first slot. All arcs try their own node first, then the next one, and so on.
+    """Each run's start, shard and load before. All arcs try their own node first, then the next one, and so on.
 
     A run either ends its arc or fills its shard, so there are no more of them than nodes and shards together.
     """
