@@ -3,34 +3,32 @@
 What a job must remember about earlier pages is in Spark's state store or in a table that is folded regularly, so
 a batch costs the same however many came before it. A batch that is replayed after a crash adds nothing. The time
 at which a page was fetched never matters; each job says what happens to a page that arrives out of order.
+
+Where rows go both through the state and past it, they part behind a shuffle and keep all their columns on both ways.
+Spark then runs that shuffle once, so every page is read and parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import Literal
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from trackloom.analytics.fares import one_row_per_fare
-from trackloom.operators.extraction import (
-    DEFAULT_RULES,
-    PageRules,
-    extract_services,
-    train_numbers,
-    with_fares,
-    with_text,
-)
+from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
 from trackloom.operators.keyed import skew_join
 from trackloom.operators.ordering import GroupOrder
 from trackloom.operators.stations import with_station_names
 from trackloom.operators.stop_pages import last_stop_lists, one_row_per_stop, stop_list
 from trackloom.plans.service_tables import PAGE_ORDER, PAGE_SERVICE
 from trackloom.schemas import DOUBLE, FLAG, LONG, SERVICE_KEY, SERVICE_PAIR, STOP, STOP_LIST, TEXT, record
-from trackloom.session import materialize
+from trackloom.session import materialize, shuffle_partitions
 from trackloom.sources.datasets import Dataset, KeyedTable
 from trackloom.streaming.jobs import StreamJob, append_each_batch, for_each_batch
 
@@ -50,32 +48,30 @@ def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: P
     pass by the state, so a service is stored only in the table.
     """
     services = Dataset(pages.sparkSession, f"{folder}/services", PAGE_SERVICE)
-    texts = with_text(pages)
-    keys = texts.select(F.explode(train_numbers("text")).alias("train_no"), *SERVICE_PAIR)
-    new_keys = _thinned(keys, SERVICE_KEY).dropDuplicates()
-    sightings = extract_services(texts, rules).select(*SERVICE_KEY, F.struct("*").alias("row"))
+    sightings = extract_services(with_text(pages.select("page_id", *SERVICE_PAIR, "html")), rules)
+    by_key = _thinned(sightings, SERVICE_KEY, PAGE_ORDER, "first").repartition(*SERVICE_KEY)
+    new_keys = by_key.dropDuplicates(SERVICE_KEY)
 
     def unseen(batch: DataFrame) -> DataFrame:
-        order = F.when(F.isnotnull("row"), F.struct(*(f"row.{name}" for name in PAGE_ORDER)))
-        firsts = batch.groupBy(*SERVICE_KEY).agg(F.min_by("row", order), F.bool_or(F.isnull("row")))
-        return with_station_names(firsts.toDF(*SERVICE_KEY, "row", "is_new").where("is_new").select("row.*"), stations)
+        first = F.min_by(F.struct(*sightings.columns), F.struct(*PAGE_ORDER))
+        firsts = batch.groupBy(*SERVICE_KEY).agg(first.alias("row"), F.bool_or("is_new").alias("is_new"))
+        return with_station_names(firsts.where("is_new").select("row.*"), stations)
 
-    both = sightings.unionByName(new_keys, allowMissingColumns=True)
+    both = by_key.selectExpr("*", "false AS is_new").union(new_keys.selectExpr("*", "true AS is_new"))
     return StreamJob([append_each_batch(both, unseen, services)], services.read)
 
 
-def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of rows that are read together, only each key's greatest. A stream's state would get all rows of a hot key."""
-    others = [name for name in rows.columns if name not in keys]
+def _thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Literal["first", "last"]) -> DataFrame:
+    """Of rows that are read together, one whole row per key. A stream's state would get all rows of a hot key."""
 
-    def greatest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = pa.table(batch).sort_by([(name, "ascending") for name in batch.column_names])
-            last = in_order.group_by(keys, use_threads=False).aggregate([(name, "last") for name in others])
-            yield from last.rename_columns(batch.column_names).to_batches()
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            in_order = pc.sort_indices(batch, [(name, "ascending") for name in order])
+            numbered = batch.select(keys).take(in_order).append_column("index", in_order)
+            kept = numbered.group_by(keys, use_threads=False).aggregate([("index", keep)])
+            yield from batch.take(kept[f"index_{keep}"]).to_batches()
 
-    keys_first = rows.select(*keys, *others)
-    return keys_first.mapInArrow(greatest, keys_first.schema.toNullable())
+    return rows.mapInArrow(thin, rows.schema.toNullable())
 
 
 def stop_tables(pages: DataFrame, folder: str) -> StreamJob:
@@ -97,7 +93,8 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     none. It is set aside for :func:`late_prices` instead. Only the newest prices go through the state.
     """
     log = _price_log(pages.sparkSession, folder)
-    prices = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
+    shown = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
+    prices = shown.repartition(shuffle_partitions(pages.sparkSession))
 
     def known_before(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = latest = state.getOption
@@ -118,11 +115,12 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
         late = stored.where("page_id < known_page").withColumn("is_late", F.lit(True))
         return changes.where("old_fare != new_fare").unionByName(late, allowMissingColumns=True)
 
-    newest = _thinned(prices, _FARE_KEY)
+    newest = _thinned(prices, _FARE_KEY, ["page_id", "fare"], "last")
     remembered = newest.groupBy(*_FARE_KEY).applyInPandasWithState(
         known_before, newest.schema, record(known_page=LONG, known_fare=DOUBLE), "append", "NoTimeout"
     )
-    tracked = prices.selectExpr("*", "false AS is_known").unionByName(remembered.selectExpr("*", "true AS is_known"))
+    # As a union's first side the prices would get aliases of their own, and Spark would not see that they are shared.
+    tracked = remembered.selectExpr("*", "true AS is_known").unionByName(prices.selectExpr("*", "false AS is_known"))
     writer = append_each_batch(tracked, events, log)
     return StreamJob([writer], lambda: log.read().where("is_late IS NULL").drop("is_late"))
 
