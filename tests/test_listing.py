@@ -13,9 +13,9 @@ import pytest
 
 from tests.builders import rows_of
 from trackloom.cli import main
-from trackloom.plans.shards import account_for_pattern, merge_shard_files, merged_dataset
+from trackloom.plans.shards import account_dataset, account_for_pattern, merge_shard_files, merged_dataset
 from trackloom.sources import text_files
-from trackloom.sources.crawl_files import read_log_files
+from trackloom.sources.crawl_files import FileKind, read_log_files
 from trackloom.sources.csv_lines import folder_lines
 from trackloom.sources.folders import Folder
 from trackloom.sources.listing import list_files
@@ -109,6 +109,24 @@ def test_a_merge_takes_hidden_shards_in_path_order_and_accounts_for_them(spark,
     ]
 
 
+def test_an_account_adds_up_to_its_merge_while_crawlers_go_on_writing(spark, tmp_path, folder, monkeypatch):
+    shards, read = tmp_path / "shards", FileKind.read
+    write_files(shards, {"a.csv": f"{HEADER}1,1,2\n2,1,2\n", "_b.csv": f"{HEADER}02,1,2\ntorn", "c.csv": ""})
+
+    def read_and_write_on(*args):
+        parsed = read(*args)
+        write_files(shards, {"c.csv": f"{HEADER}3,1,2", f"late-{len(os.listdir(shards))}.csv": f"{HEADER}4,1,2"})
+        return parsed
+
+    monkeypatch.setattr(FileKind, "read", read_and_write_on)
+    assert main(["merge", f"{shards}/*.csv", "--output", folder, "--account"]) == 0
+    account = [("_b.csv", 2, 1, 0, 1), ("a.csv", 2, 0, 1, 1), ("c.csv", 0, 0, 0, 0)]
+    assert rows_of(account_dataset(spark, folder).read()) == account
+    assert rows_of(merged_dataset(spark, folder).read(), "train_no") == ["1", "2"]
+    later = [*account[:2], ("c.csv", 1, 0, 0, 1), ("late-3.csv", 1, 0, 0, 1)]
+    assert rows_of(account_for_pattern(spark, f"{shards}/*.csv")) == later
+
+
 def test_the_account_command_shows_each_file(spark, capsys, tmp_path, folder):
     write_files(tmp_path, {"_b.csv": f"{HEADER}1,1,2"})
     assert main(["account", f"{tmp_path}/*.csv", "--output", folder]) == 0

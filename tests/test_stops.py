@@ -16,7 +16,7 @@ from tests.builders import card_page, rows_of, stop_page, write_tables
 from tests.comparing import as_tuples, run_sql
 from trackloom.operators.stop_pages import links_to_fetch, train_cards, with_linked_stops
 from trackloom.operators.stops import match_station_names
-from trackloom.plans.stop_export import StopExport, latest_stop_tables
+from trackloom.plans.stop_export import OtherFiling, StopExport, latest_stop_tables
 from trackloom.queries import stops as queries
 from trackloom.queries.sql import statement
 from trackloom.sources.tables import read_table
@@ -94,6 +94,18 @@ class TestStopExport:
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             export.read("1001").collect()
 
+    @pytest.mark.parametrize(("first", "other", "is_folded"), [(0, 3, False), (2, 0, True)])
+    def test_an_export_keeps_the_filing_of_its_first_run(self, spark, folder, run, first, other, is_folded):
+        run(StopExport(spark, folder, first), ("2001", "/3"), ("7", "/2"))
+        export = StopExport(spark, folder)
+        if is_folded:
+            export.per_train.fold()
+        with pytest.raises(OtherFiling):
+            run(StopExport(spark, folder, other), ("2001", "/2"))
+        run(export, ("2001", "/1"))
+        assert rows_of(export.read(), "train_no", "stop_seq") == [("2001", 1), ("7", 1), ("7", 2)]
+        assert export.read("2001").count() == 1
+
     def test_a_file_holds_whole_trains_in_stop_order(self, spark, folder, run):
         run(StopExport(spark, folder), *((str(number), "/3") for number in (9, 3, 7, 1, 5)))
         (file,) = Path(folder).glob("train_stops/*/*/*.csv")

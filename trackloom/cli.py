@@ -26,7 +26,7 @@ from trackloom.plans.refresh import TimetableRefresh
 from trackloom.plans.route_crawl import RouteCrawl, rebuild_offline
 from trackloom.plans.service_tables import Recrawl, Validation, current_services, publish_mended, publish_page_services
 from trackloom.plans.shards import ShardFinalizer, account_for_pattern, merge_crawl, merge_shard_files
-from trackloom.plans.stop_export import SHARED_DIGITS, StopExport, latest_stop_tables
+from trackloom.plans.stop_export import OtherFiling, StopExport, latest_stop_tables
 from trackloom.plans.stop_routes import chosen_routes, publish_route_cover
 from trackloom.plans.transit_feed import FeedInputs, FeedSettings, build_feed, feed_manifest, publish_feed
 from trackloom.queries import all_queries
@@ -120,8 +120,10 @@ class Commands:
 
     def merge(self) -> None:
         """Merge shard CSV files into one deduplicated service table."""
-        merge = merge_crawl if self.args.crawl else merge_shard_files
-        merge(self.spark, self.args.crawl or self.args.pattern, self.args.output, self.args.keep_last)
+        if self.args.crawl:
+            merge_crawl(self.spark, self.args.crawl, self.args.output, self.args.keep_last)
+        else:
+            merge_shard_files(self.spark, self.args.pattern, self.args.output, self.args.keep_last, self.args.account)
 
     def account(self) -> None:
         """Publish, for every file that a pattern matches, how many lines a merge would reject, drop and keep."""
@@ -312,6 +314,7 @@ def build_parser() -> argparse.ArgumentParser:
     any_pattern = "a shell pattern; ** stands for any number of folders"
     add(Commands.account, _output, _keep_last).add_argument("pattern", help=any_pattern)
     merge = add(Commands.merge, _output, _keep_last)
+    merge.add_argument("--account", action="store_true", help="also publish what became of each file's lines")
     shards = merge.add_mutually_exclusive_group(required=True)
     shards.add_argument("pattern", nargs="?", help=any_pattern)
     shards.add_argument("--crawl", help="instead of a pattern, the output folder of the crawl or finalize command")
@@ -319,7 +322,7 @@ def build_parser() -> argparse.ArgumentParser:
     stops = add(Commands.stops, _input, _output)
     by_default = "default: the routes that cover chose in the output folder, or else the table stop_routes"
     stops.add_argument("--route", type=_route, action="append", metavar="START:END", help=by_default)
-    stops.add_argument("--shared-digits", type=int, default=SHARED_DIGITS, help="0 gives every train its own folder")
+    stops.add_argument("--shared-digits", type=int, help="for a new export; 0 gives every train its own folder")
 
     feed = add(Commands.feed, _input, _output)
     feed.add_argument("--valid-from", type=date.fromisoformat, default=date.today())
@@ -356,6 +359,8 @@ def _crawl_settings(args: argparse.Namespace) -> CrawlSettings:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
+    if args.command is Commands.merge and args.account and args.crawl:
+        parser.error("--account needs a file pattern")
     if "shards" in args:
         try:
             args.settings = _crawl_settings(args)
@@ -366,7 +371,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trackloom").setLevel(logging.INFO)
     try:
         args.command(Commands(SparkSession.getActiveSession() or build_session(), args))
-    except (NoFilesFound, UnreadableFiles) as error:
+    except (NoFilesFound, OtherFiling, UnreadableFiles) as error:
         print(f"trackloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +13,9 @@ from trackloom.operators.services import unique_services
 from trackloom.schemas import LOCAL_TIME, LONG, SERVICE, TEXT, record
 from trackloom.session import materialize, side_by_side
 from trackloom.sources.crawl_files import SHARD_FILE, ParsedLines
-from trackloom.sources.csv_lines import Files
+from trackloom.sources.csv_lines import Files, file_paths, look_up
 from trackloom.sources.datasets import Dataset
-from trackloom.sources.listing import NoFilesFound, list_files
+from trackloom.sources.listing import NoFilesFound
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +73,12 @@ def merged_dataset(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(spark, f"{folder}/merged", SERVICE, "csv")
 
 
+def account_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """What the last merge that was asked for an account did with the lines of each file."""
+    row = record(file_path=TEXT, n_lines=LONG, n_rejected=LONG, n_repeated=LONG, n_kept=LONG)
+    return Dataset(spark, f"{folder}/file_account", row, "csv", sort_by=["file_path"])
+
+
 def merge_shard_lines(parsed: ParsedLines, folder: str, keep_last: bool = False) -> MergeResult:
     """Replace the merged headed CSV with one row per train and pair, and store rejected lines beside it.
 
@@ -89,15 +94,24 @@ def merge_shard_lines(parsed: ParsedLines, folder: str, keep_last: bool = False)
     return MergeResult(services.select(*SERVICE.names, "file_path"), written.n_rows, n_rejected)
 
 
-def merge_shard_files(spark: SparkSession, files: Files | str, folder: str, keep_last: bool = False) -> MergeResult:
+def merge_shard_files(
+    spark: SparkSession, files: Files | str, folder: str, keep_last: bool = False, with_account: bool = False
+) -> MergeResult:
     """Merge shard CSV files, whatever the name and the column layout of each.
 
+    Args:
+        with_account: Also publish the :func:`account_dataset`. It comes from the same reading of the files, so it
+            adds up to the merged table even if crawlers are still appending to them.
+
     Raises:
         NoFilesFound: If nothing matches; an earlier merge then stays in place.
         UnreadableFiles: If a file matches that cannot be reached; the message names it, and nothing is written.
     """
+    files = look_up(spark, files)
     parsed, n_files = SHARD_FILE.read(spark, files)
     result = replace(merge_shard_lines(parsed, folder, keep_last), n_files=n_files)
+    if with_account:
+        account_dataset(spark, folder).replace(_account(file_paths(spark, files), parsed.lines, keep_last))
     logger.info("Merged %d files: %d rows kept, %d lines rejected", n_files, result.n_kept, result.n_rejected)
     return result
 
@@ -131,9 +145,9 @@ def account_for_pattern(spark: SparkSession, pattern: str, keep_last: bool = Fal
     Raises:
         NoFilesFound: If nothing matches.
     """
-    parsed, _ = _SHARD_KEYS.read(spark, pattern)
-    files = spark.createDataFrame(pa.table({"file_path": list(list_files(spark, pattern).sizes)}))
-    return _account(files, parsed.lines, keep_last)
+    files = look_up(spark, pattern)
+    parsed, _ = _SHARD_KEYS.read(spark, files)
+    return _account(file_paths(spark, files), parsed.lines, keep_last)
 
 
 def _account(files: DataFrame, keyed: DataFrame, keep_last: bool = False) -> DataFrame:

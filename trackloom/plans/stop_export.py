@@ -13,6 +13,7 @@ from trackloom.operators.stops import latest_visits
 from trackloom.schemas import LONG, STOP, TEXT, record
 from trackloom.session import materialize, materialize_and_count
 from trackloom.sources.datasets import Dataset, KeyedTable
+from trackloom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ TRAIN_STOP = record(record(train_no=TEXT, stop_seq=LONG), STOP, page_id=LONG)
 CARD_STOP = record(record(page_id=LONG, card_seq=LONG, stop_seq=LONG, train_no=TEXT), STOP)
 
 
+class OtherFiling(ValueError):
+    """A stop export was opened with other ``shared_digits`` than it was written with."""
+
+
 def route_stop_lists(routes: DataFrame, card_pages: DataFrame, stop_pages: DataFrame) -> DataFrame:
     """Every train card of the chosen routes with the ``stops`` behind its link."""
     return with_linked_stops(route_cards(card_pages, routes), stop_pages)
@@ -34,12 +39,17 @@ class StopExport:
     then opens one small file whatever the size of the table, without the millions of files that a folder per
     train would need. Pass 0 for a folder per train.
 
+    An export keeps the filing of its first run, as a train would otherwise keep its old stops in one series and get
+    the new ones in another. Leave ``shared_digits`` out to follow it; another number raises :class:`OtherFiling`.
+
     Attributes:
         per_train: The last stop table found for each train, in stop order.
         combined: The stops of every card of the latest run, all copies of a train included.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shared_digits: int = SHARED_DIGITS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shared_digits: int | None = None) -> None:
+        if shared_digits is not None and shared_digits < 0:
+            raise ValueError("shared_digits must not be negative")
         self.shared_digits = shared_digits
         self.per_train = Dataset(
             spark, f"{folder}/train_stops", record(TRAIN_STOP, series=TEXT), "csv", "series", ["train_no", "stop_seq"]
@@ -60,10 +70,10 @@ class StopExport:
         Raises:
             ConcurrentWrite: If another run published meanwhile. Nothing is lost, and this one can be repeated.
         """
-        last_lists = last_stop_lists(stop_lists, "page_id", "card_seq")
+        last_lists, version = last_stop_lists(stop_lists, "page_id", "card_seq"), self.per_train.version()
         found, n_trains = materialize_and_count(last_lists.withColumn("series", self._series(F.col("train_no"))))
         if n_trains:
-            stops, version = self.per_train.conform(one_row_per_stop(found)), self.per_train.version()
+            stops = self.per_train.conform(one_row_per_stop(found))
             if version:
                 stops = stops.union(self._neighbours(found, n_trains))
             self.per_train.replace_partitions(stops, based_on=version)
@@ -94,8 +104,19 @@ class StopExport:
         return skew_join(in_series, broadcast_if_few(found.select("train_no"), n_trains), ["train_no"], "left_anti")
 
     def _series(self, train_no: Column) -> Column:
-        shared = F.left(train_no, F.length(train_no) - self.shared_digits)
-        return F.concat(shared, F.lit("x" * self.shared_digits))
+        stored = self._stored_digits()
+        digits = next(known for known in (self.shared_digits, stored, SHARED_DIGITS) if known is not None)
+        if stored not in (None, digits):
+            raise OtherFiling(f"{self.per_train.path} is filed with {stored} shared digits, not {digits}")
+        return F.concat(F.left(train_no, F.length(train_no) - digits), F.lit("x" * digits))
+
+    def _stored_digits(self) -> int | None:
+        """The shared digits of the stored series, which their names show; None if there are none yet."""
+        for path in self.per_train.folders():
+            for name in (path.rpartition("/")[2], *Folder(self.per_train.spark, path).names()):
+                if name.startswith("series="):
+                    return len(name) - len(name.rstrip("x"))
+        return None
 
 
 def latest_stop_tables(spark: SparkSession, folder: str) -> KeyedTable:

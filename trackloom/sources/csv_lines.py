@@ -8,9 +8,10 @@ line is bound by name to the header of its own file.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -20,7 +21,7 @@ from trackloom.operators.keyed import broadcast_if_few, skew_join
 from trackloom.schemas import LONG, TEXT, record
 from trackloom.session import materialize_and_count, materialize_as_table
 from trackloom.sources.folders import Folder
-from trackloom.sources.listing import NoFilesFound, list_files
+from trackloom.sources.listing import Listing, NoFilesFound, list_files
 from trackloom.sources.text_files import scan_lines
 
 # A non-empty line with the column names of its file. Lines count from 1, the header and empty lines included.
@@ -40,12 +41,37 @@ class Files:
         n_expected: How many files there must be, if that is known.
         known_as: The path to report for a file, from its path below the pattern's fixed leading folders.
         dot_names: Whether wildcards also match names that start with a dot.
+        listing: The matches, once they have been looked up. Files that appear after that are left out.
     """
 
     pattern: str
     n_expected: int | None = None
     known_as: Callable[[Column], Column] = lambda path: path
     dot_names: bool = False
+    listing: Listing | None = None
+
+
+def look_up(spark: SparkSession, files: Files | str) -> Files:
+    """The files with their ``listing``, so that all steps of a job see the same ones while crawlers add more.
+
+    Raises:
+        NoFilesFound: If nothing matches.
+    """
+    files = Files(files) if isinstance(files, str) else files
+    listing = files.listing or list_files(spark, files.pattern, files.dot_names)
+    n_files = len(listing.sizes)
+    if files.n_expected not in (None, n_files):
+        raise OSError(f"{files.pattern} matches {n_files} files instead of {files.n_expected}")
+    if not n_files:
+        raise NoFilesFound(f"no file matches {files.pattern}")
+    return replace(files, listing=listing)
+
+
+def file_paths(spark: SparkSession, files: Files | str) -> DataFrame:
+    """The ``file_path`` of each file as :func:`folder_lines` reports it, also of those that have no lines."""
+    files = look_up(spark, files)
+    paths = spark.createDataFrame(pa.table({"path": list(files.listing.sizes)}))
+    return paths.select(files.known_as(F.col("path")).alias("file_path"))
 
 
 def folder_lines(
@@ -59,14 +85,8 @@ def folder_lines(
     Lines go through ``parse`` where they are read, and are stored once. It keeps every row, and may set the
     ``line`` to null unless it is empty. A large file is read by many tasks: each numbers the lines of its own block.
     """
-    files = Files(files) if isinstance(files, str) else files
-    listing = list_files(spark, files.pattern, files.dot_names)
-    n_files = len(listing.sizes)
-    if files.n_expected not in (None, n_files):
-        raise OSError(f"{files.pattern} matches {n_files} files instead of {files.n_expected}")
-    if not n_files:
-        raise NoFilesFound(f"no file matches {files.pattern}")
-
+    files = look_up(spark, files)
+    listing, n_files = files.listing, len(files.listing.sizes)
     scanned = scan_lines(listing, skip_unreadable).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     path = files.known_as(_relative_path(F.col("uri"), listing.folder))
     tops = scanned.where("block = 0").groupBy("uri").agg(F.min_by("line", "row").alias("top"))
