@@ -17,11 +17,15 @@ CHARS_BEFORE, CHARS_AFTER = 24, 8
 
 @dataclass(frozen=True)
 class Rule:
-    """Proposes the last group of each leftmost, non-overlapping match, if ``must_hold`` is found in that group."""
+    """Proposes the last group of each leftmost, non-overlapping match, if ``must_hold`` is found in that group.
+
+    That value is what gets judged and redacted. With ``reports_match``, the reported span begins with the match.
+    """
 
     kind: str
     pattern: str
     must_hold: str = ""
+    reports_match: bool = False
 
 
 # What these rules find is always reported: a value assigned to a telling name, an access key id, a long hex string.
@@ -30,6 +34,7 @@ BASE_RULES = (
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         must_hold=".{6}",
+        reports_match=True,
     ),
     Rule("access", r"(AKIA[A-Z0-9]{16,})"),
     Rule("hex", r"([0-9a-f]{24,})"),
@@ -52,13 +57,14 @@ BASE_KINDS = [rule.kind for rule in BASE_RULES]
 
 
 class Candidate(NamedTuple):
-    """A span of the text in a ``row``, in code points and with an exclusive end."""
+    """A value in the text of a ``row``, in code points and with an exclusive end, and where its report starts."""
 
     row: int
     kind: str
     start: int
     end: int
     in_context: InContext
+    reported_start: int
 
 
 def find_candidates(texts: pa.Array, rules: Sequence[Rule] = ALL_RULES) -> list[Candidate]:
@@ -75,4 +81,4 @@ def _proposals(texts: pa.Array, rule: Rule) -> Iterator[Candidate]:
             start, end = match.span(pattern.groups)
             if must_hold.search(text, start, end):
                 in_context = text[max(start - CHARS_BEFORE, 0) : start], text[start:end], text[end : end + CHARS_AFTER]
-                yield Candidate(row, rule.kind, start, end, in_context)
+                yield Candidate(row, rule.kind, start, end, in_context, match.start() if rule.reports_match else start)

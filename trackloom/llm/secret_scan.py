@@ -17,13 +17,22 @@ from pyspark.sql import functions as F
 
 from trackloom.llm.batches import chunked_udf, share, whole_text
 from trackloom.llm.char_cnn import CharCnn, sigmoid
-from trackloom.llm.secret_rules import BASE_KINDS, CHARS_AFTER, CHARS_BEFORE, WIDE_RULES, find_candidates
+from trackloom.llm.secret_rules import (
+    ALL_RULES,
+    BASE_KINDS,
+    CHARS_AFTER,
+    CHARS_BEFORE,
+    WIDE_RULES,
+    Candidate,
+    find_candidates,
+)
 from trackloom.session import materialize_as_table
 
 REDACTED = "[REDACTED]"
 
 _SPANS = "array<struct<kind:string,start:long,end:long,probability:double>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+_RULE_ORDER = {rule.kind: number for number, rule in enumerate(ALL_RULES)}
 
 _HELD_OUT_ONE_IN = 4
 _MAX_LOGIT, _STEPS_PER_LOGIT = 40, 8
@@ -43,33 +52,44 @@ class SecretScanner:
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int, float]]]:
         """Each text's secrets as (kind, start, end, probability), by start and then in the order of the rules.
 
-        Spans of the base rules always stay. Another is added if it reaches its threshold, unless an earlier span
-        covers it already.
+        An ``assign`` span is the whole assignment, from its name to the end of its value.
         """
-        candidates = find_candidates(texts)
-        logits = self.network.logits([candidate.in_context for candidate in candidates]).astype(float)
-        judged = zip(candidates, sigmoid(self.slope * logits + self.intercept).tolist())
-        spans = [[] for _ in range(len(texts))]
-        for row, own in groupby(judged, key=lambda one: one[0].row):
-            covered_to = 0
-            for (_, kind, start, end, _), probability in own:
-                if kind in BASE_KINDS or (probability >= self.thresholds[kind] and end > covered_to):
-                    spans[row].append((kind, start, end, probability))
-                    covered_to = max(covered_to, end)
-        return spans
+        spans = [
+            [(one.kind, one.reported_start, one.end, probability) for one, probability in own]
+            for own in self._accepted(texts)
+        ]
+        return [sorted(own, key=lambda span: (span[1], _RULE_ORDER[span[0]])) for own in spans]
 
     def redact(self, texts: pa.Array, marker: str) -> pa.Array:
-        """The texts with the marker in place of each secret; secrets that overlap get one marker."""
+        """The texts with the marker in place of each secret value; values that overlap get one marker."""
         redacted = texts.to_pylist()
-        for row, spans in enumerate(self.scan(texts)):
+        for row, own in enumerate(self._accepted(texts)):
             text, kept, covered_to = redacted[row], [], 0
-            for _, start, end, _ in spans:
-                if start >= covered_to:
-                    kept.append(text[covered_to:start])
-                covered_to = max(covered_to, end)
+            for one, _ in own:
+                if one.start >= covered_to:
+                    kept.append(text[covered_to : one.start])
+                covered_to = max(covered_to, one.end)
             redacted[row] = marker.join([*kept, text[covered_to:]])
         return pa.array(redacted, pa.string())
 
+    def _accepted(self, texts: pa.Array) -> list[list[tuple[Candidate, float]]]:
+        """Each text's candidates that count as secrets, with their probabilities, by the start of their values.
+
+        Those of the base rules always stay. Another is added if it reaches its threshold, unless an earlier value
+        covers it already.
+        """
+        candidates = find_candidates(texts)
+        logits = self.network.logits([candidate.in_context for candidate in candidates]).astype(float)
+        judged = zip(candidates, sigmoid(self.slope * logits + self.intercept).tolist())
+        accepted = [[] for _ in range(len(texts))]
+        for row, own in groupby(judged, key=lambda one: one[0].row):
+            covered_to = 0
+            for one, probability in own:
+                if one.kind in BASE_KINDS or (probability >= self.thresholds[one.kind] and one.end > covered_to):
+                    accepted[row].append((one, probability))
+                    covered_to = max(covered_to, one.end)
+        return accepted
+
 
 def train_secret_scanner(
     findings: DataFrame, min_recall: float = 0.99, max_examples: int = 6_000, n_steps: int = 2_400, seed: int = 0
