@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from trackloom.sources.datasets import Dataset
 from trackloom.sources.tables import split_into_loads
 
+# A row group is read by one task, and at Parquet's default size it can hold minutes of parsing.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -78,7 +81,7 @@ def backfill(
     """
     inbox, job = f"{folder}/inbox", None
     for number, batch in enumerate(split_into_loads(history, arrival_id, n_batches)):
-        batch.write.parquet(f"{inbox}/backfill-{number}")
+        batch.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{inbox}/backfill-{number}")
         job = job or build(arriving(history.sparkSession, inbox, history.schema), folder)
         job.catch_up()
     return job.result()

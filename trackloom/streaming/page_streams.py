@@ -1,7 +1,7 @@
 """Tables that follow result pages and detail pages as they arrive.
 
 What a job must remember about earlier pages is in Spark's state store or in a table that is folded regularly, so
-a batch costs the same however many came before it. A batch that is replayed after a crash adds nothing. The time
+a batch never goes through the batches before it. A batch that is replayed after a crash adds nothing. The time
 at which a page was fetched never matters; each job says what happens to a page that arrives out of order.
 
 Where rows go both through the state and past it, they part behind a shuffle and keep all their columns on both ways.
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import ArrayType
 
 from trackloom.analytics.fares import one_row_per_fare
 from trackloom.operators.extraction import DEFAULT_RULES, PageRules, extract_services, with_fares, with_text
@@ -38,6 +39,9 @@ _FARE_EVENT = record(
     page_id=LONG, fare_class=TEXT, start_station_id=LONG, end_station_id=LONG, old_fare=DOUBLE, new_fare=DOUBLE
 )
 
+# Into how many buckets the last known prices are hashed. A checkpoint is only valid for the number it was made with.
+_PRICE_BUCKETS = 4096
+
 
 def unseen_services(pages: DataFrame, folder: str, stations: DataFrame, rules: PageRules = DEFAULT_RULES) -> StreamJob:
     """Append each train and pair from the first batch that shows it, there from the lowest ``page_id``.
@@ -96,15 +100,6 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
     shown = one_row_per_fare(with_fares(with_text(pages), rules), "page_id", *SERVICE_PAIR).dropna()
     prices = shown.repartition(shuffle_partitions(pages.sparkSession))
 
-    def known_before(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = latest = state.getOption
-        for part in parts:
-            newest = max(zip(part["page_id"].tolist(), part["fare"].tolist()))
-            latest = max(newest, latest or newest)
-        state.update(latest)
-        if known:
-            yield part[:1].assign(page_id=known[0], fare=known[1])
-
     def events(batch: DataFrame) -> DataFrame:
         both = materialize(batch.distinct())
         known = both.where("is_known").selectExpr(*_FARE_KEY, "page_id AS known_page", "fare AS known_fare")
@@ -115,16 +110,38 @@ def fare_changes(pages: DataFrame, folder: str, rules: PageRules = DEFAULT_RULES
         late = stored.where("page_id < known_page").withColumn("is_late", F.lit(True))
         return changes.where("old_fare != new_fare").unionByName(late, allowMissingColumns=True)
 
-    newest = _thinned(prices, _FARE_KEY, ["page_id", "fare"], "last")
-    remembered = newest.groupBy(*_FARE_KEY).applyInPandasWithState(
-        known_before, newest.schema, record(known_page=LONG, known_fare=DOUBLE), "append", "NoTimeout"
-    )
+    remembered = _known_before(prices)
     # As a union's first side the prices would get aliases of their own, and Spark would not see that they are shared.
     tracked = remembered.selectExpr("*", "true AS is_known").unionByName(prices.selectExpr("*", "false AS is_known"))
     writer = append_each_batch(tracked, events, log)
     return StreamJob([writer], lambda: log.read().where("is_late IS NULL").drop("is_late"))
 
 
+def _known_before(prices: DataFrame) -> DataFrame:
+    """For each pair and class in a batch of prices, its newest price from earlier batches, if it has one.
+
+    Handing a group to Python takes milliseconds however small it is. So the state is kept per bucket of pairs, which
+    bounds the number of groups in a batch. A batch reads and rewrites only the buckets that its pairs fall into.
+    """
+    newest = _thinned(prices, _FARE_KEY, ["page_id", "fare"], "last").select(*_FARE_KEY, "page_id", "fare")
+    columns, key_length = newest.columns, len(_FARE_KEY)
+
+    def remember(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {row[:key_length]: row for row in zip(*(state.getOption or ()))}
+        latest = {}
+        for part in parts:
+            for row in zip(*(part[name].tolist() for name in columns)):
+                key = row[:key_length]
+                latest[key] = max(row, latest.get(key) or known.get(key, row))
+        state.update(tuple(zip(*(known | latest).values())))
+        if earlier := [known[key] for key in latest if key in known]:
+            yield pd.DataFrame(earlier, columns=columns)
+
+    stored = record(**{field.name: ArrayType(field.dataType) for field in newest.schema})
+    buckets = newest.withColumn("bucket", F.pmod(F.xxhash64(*SERVICE_PAIR), _PRICE_BUCKETS)).groupBy("bucket")
+    return buckets.applyInPandasWithState(remember, newest.schema, stored, "append", "NoTimeout")
+
+
 def late_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that :func:`fare_changes` set aside, from pages that came out of order or came again."""
     return _price_log(spark, folder).read().where("is_late").selectExpr("page_id", *_FARE_KEY, "new_fare AS fare")
